@@ -1,0 +1,252 @@
+"""Column profiles, and audits that stand in for the constraints of a database."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+    VarcharType,
+)
+
+from tabwright.errors import DataError
+from tabwright.functions.columns import as_column
+from tabwright.functions.text import is_filled
+from tabwright.functions.times import parse_us_date
+from tabwright.operators.columns import nan_to_null
+from tabwright.operators.filters import all_of, distinct_rows, drop_nulls
+from tabwright.operators.reshape import as_rows, per_column, record
+from tabwright.plans.sizing import local_frame
+
+
+def type_family(data_type: DataType) -> str:
+    """'integer', 'real' or 'text', or Spark's own name for any other type."""
+    families = ((IntegralType, "integer"), (NumericType, "real"), (StringType, "text"))
+    matches = (family for kind, family in families if isinstance(data_type, kind))
+    return next(matches, data_type.simpleString())
+
+
+def null_counts(df: DataFrame, only_nonzero: bool = False) -> DataFrame:
+    """Per `column_name`, the table's `n_rows` and the `n_null` values that are null or NaN."""
+    counts = per_column(
+        nan_to_null(df),
+        df.columns,
+        lambda name: {"n_rows": F.count("*"), "n_null": F.count("*") - F.count(as_column(name))},
+    )
+    return counts.where(F.col("n_null") > 0) if only_nonzero else counts
+
+
+class ObservedCounts:
+    """Counts rows and missing values while `frame` is being written, which saves a second scan."""
+
+    def __init__(self, df: DataFrame):
+        self._schema = df.schema
+        self._observation = Observation()
+        missing = [F.count_if(_is_missing(field.name, field.dataType)) for field in df.schema]
+        self.frame = df.observe(
+            self._observation,
+            F.count("*").alias("rows"),
+            *(count.alias(f"missing_{at}") for at, count in enumerate(missing)),
+        )
+
+    def report(self) -> dict:
+        """The row count, and each column's type and nulls. Call this after the write."""
+        seen = self._observation.get
+        return {
+            "rows": seen["rows"],
+            "types": {field.name: field.dataType.simpleString() for field in self._schema},
+            "nulls": {name: seen[f"missing_{at}"] for at, name in enumerate(self._schema.names)},
+        }
+
+
+def _is_missing(name: str, data_type: DataType) -> Column:
+    value = as_column(name)
+    is_floating = isinstance(data_type, DoubleType | FloatType)
+    return value.isNull() | F.isnan(value) if is_floating else value.isNull()
+
+
+def duplicate_value_columns(df: DataFrame) -> list[str]:
+    """The columns in which some value occurs twice. Two missing values count as a repeat."""
+    if not df.columns:
+        return []
+    slots = {kind: f"value_{at}" for at, kind in enumerate(sorted(set(dict(df.dtypes).values())))}
+    cells = [
+        record(
+            position=at,
+            **{
+                slot: (as_column(name) if kind == own else F.lit(None).cast(kind))
+                for kind, slot in slots.items()
+            },
+        )
+        for at, (name, own) in enumerate(df.dtypes)
+    ]
+    repeated = (
+        nan_to_null(df)
+        .select(as_rows(cells))
+        .groupBy("position", *slots.values())
+        .count()
+        .where(F.col("count") > 1)
+        .select("position")
+        .distinct()
+    )
+    return [df.columns[at] for (at,) in sorted(repeated.collect())]
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column: its type family, its present and missing values, and whether any repeats.
+
+    A column with two missing values repeats already, so only the others are shuffled by value.
+    """
+    counts = null_counts(df).collect()
+    undecided = [name for name, _, n_missing in counts if n_missing < 2]
+    repeating = duplicate_value_columns(df.select(*map(as_column, undecided)))
+    rows = [
+        (
+            name,
+            type_family(df.schema[name].dataType),
+            n_rows,
+            n_rows - n_missing,
+            n_missing,
+            n_missing >= 2 or name in repeating,
+        )
+        for name, n_rows, n_missing in counts
+    ]
+    return local_frame(
+        df.sparkSession,
+        rows,
+        "column_name STRING, data_type STRING, n_rows BIGINT, n_present BIGINT, n_missing BIGINT,"
+        " has_repeats BOOLEAN",
+    )
+
+
+def approx_distinct_counts(df: DataFrame, log2_buckets: int = 15) -> DataFrame:
+    """Per column, its `n_present` values and an estimate of how many of them differ.
+
+    The default HyperLogLog sketch has a standard error of 0.6%. Values are hashed first, because
+    the sketch takes no doubles and skips empty text.
+    """
+
+    def figures(name: str) -> dict[str, Column]:
+        value = as_column(name)
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), log2_buckets)
+        estimate = F.least(F.hll_sketch_estimate(sketch), F.count(value))
+        return {"n_present": F.count(value), "approx_distinct": estimate}
+
+    return per_column(nan_to_null(df), df.columns, figures)
+
+
+def check_domain(df: DataFrame, bounds: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """Count each column's values inside, below and above its inclusive bounds. Nulls pass."""
+
+    def figures(name: str) -> dict[str, Column]:
+        value, (low, high) = as_column(name), bounds[name]
+        below, above = F.count_if(value < low), F.count_if(value > high)
+        return {
+            "n_valid": F.count(value) - below - above,
+            "n_below": below,
+            "n_above": above,
+            "n_null": F.count("*") - F.count(value),
+            "min_value": F.min(value),
+            "max_value": F.max(value),
+            "passed": below + above == 0,
+        }
+
+    return per_column(nan_to_null(df), list(bounds), figures)
+
+
+def check_unique(
+    df: DataFrame, keys: Sequence[str], *figures: Column, allow_null: bool = True
+) -> DataFrame:
+    """The keys that break uniqueness, with their `problem`, `n_rows` and any further `figures`.
+
+    The problem is 'repeated', or 'null_key' for a key with a null part unless `allow_null`.
+    """
+    is_complete = all_of(as_column(name).isNotNull() for name in keys)
+    problem = F.when(is_complete, "repeated").otherwise("null_key")
+    return (
+        (df.where(is_complete) if allow_null else df)
+        .groupBy(*map(as_column, keys))
+        .agg(problem.alias("problem"), F.count("*").alias("n_rows"), *figures)
+        .where((F.col("n_rows") > 1) | ~is_complete)
+    )
+
+
+def check_foreign_key(
+    child: DataFrame, parent: DataFrame, on: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The non-null child keys without a parent, and the `n_rows` per `by` group that use each.
+
+    `on` maps child columns to parent columns. Both sides are reduced to one row per key before
+    they meet, so a frequent key costs no more than a rare one.
+    """
+    keys = list(on)
+    grouped = drop_nulls(child, keys).groupBy(*map(as_column, [*by, *keys]))
+    used = grouped.agg(F.count("*").alias("n_rows"))
+    known = distinct_rows(parent, list(on.values())).toDF(*keys)
+    return used.join(known, keys, "left_anti")
+
+
+def _limit_problem(text: Column, declared: str) -> Column:
+    data_type = DataType.fromDDL(declared)
+    if isinstance(data_type, VarcharType):
+        return F.when(F.length(text) > data_type.length, "too_long")
+    if isinstance(data_type, NumericType):
+        return F.when(text.try_cast(data_type).isNull(), "bad_number")
+    if data_type.simpleString() == "date":
+        return F.when(parse_us_date(text).isNull(), "bad_date")
+    raise ValueError(f"no limit check for {declared}")
+
+
+def check_type_limits(
+    df: DataFrame, limits: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per value that does not fit its column's declared type, beside the `keep` columns.
+
+    Types are VARCHAR(n) (`problem` 'too_long'), any numeric type ('bad_number'), or DATE for
+    month/day/year text ('bad_date'). Null and empty text always fit.
+    """
+    texts = {name: as_column(name).cast("string") for name in limits}
+    checks = [
+        record(column_name=name, problem=_limit_problem(text, limits[name]), bad_value=text)
+        for name, text in texts.items()
+    ]
+    return (
+        df.select(*map(as_column, keep), as_rows(checks))
+        .where(F.col("problem").isNotNull() & is_filled("bad_value"))
+        .withColumn("n_chars", F.length("bad_value"))
+    )
+
+
+def period_check(df: DataFrame, year: str, month: str, by: Sequence[str] = ()) -> DataFrame:
+    """Whether each group lies in a single month: its `status`, and `year` and `month` if 'ok'."""
+    periods = distinct_rows(df, [*by, year, month]).groupBy(*by)
+    n_months, n_years = F.count_distinct(as_column(month)), F.count_distinct(as_column(year))
+    status = (
+        F.when((n_months == 0) | (n_years == 0), "no_period")
+        .when(n_months > 1, "multiple_months")
+        .when(n_years > 1, "multiple_years")
+        .otherwise("ok")
+    )
+    return periods.agg(
+        n_months.cast("int").alias("n_months"),
+        n_years.cast("int").alias("n_years"),
+        status.alias("status"),
+        F.when(status == "ok", F.min(as_column(year))).alias("year"),
+        F.when(status == "ok", F.min(as_column(month))).alias("month"),
+    )
+
+
+def single_period(df: DataFrame, year: str = "year", month: str = "month") -> tuple[int, int]:
+    """The only year and month of a table. No period, or several, is an error."""
+    found = period_check(df, year, month).first()
+    if found["status"] != "ok":
+        raise DataError(
+            f"expected one month and year, found {found['n_months']} months"
+            f" and {found['n_years']} years"
+        )
+    return found["year"], found["month"]

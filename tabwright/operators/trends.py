@@ -1,0 +1,164 @@
+"""Lines through a cloud of points: a straight one with its band, and a robust local one."""
+
+from fractions import Fraction
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.functions.columns import as_column
+from tabwright.functions.numbers import grid_point
+from tabwright.operators.filters import complete_rows
+from tabwright.operators.quantiles import extent, quantiles, values_at_ranks
+from tabwright.operators.reshape import finite_values
+from tabwright.operators.tails import student_critical
+from tabwright.plans.sizing import local_frame
+from tabwright.plans.skew import spread
+from tabwright.plans.workspace import cached
+
+
+def _points(df: DataFrame, x: str, y: str) -> DataFrame:
+    return complete_rows(df, [x, y]).select(
+        as_column(x).cast("double").alias("x"), as_column(y).cast("double").alias("y")
+    )
+
+
+def prediction_fit(
+    df: DataFrame, actual: str, predicted: str, grid: int = 100, confidence: float = 0.95
+) -> DataFrame:
+    """The least-squares line of `predicted` on `actual`, at `grid` points across the actuals.
+
+    `band_low` and `band_high` are the confidence limits of the mean response. There are no rows
+    for fewer than three pairs or a constant `actual`.
+    """
+    n, low, high, mean_x, mean_y, sxx, sxy, syy = (
+        _points(df, actual, predicted)
+        .agg(
+            *extent("x"),
+            F.avg("x"),
+            F.avg("y"),
+            *(total("y", "x") for total in (F.regr_sxx, F.regr_sxy, F.regr_syy)),
+        )
+        .first()
+    )
+    schema = (
+        "point INT, actual DOUBLE, fitted DOUBLE, band_low DOUBLE, band_high DOUBLE,"
+        " slope DOUBLE, intercept DOUBLE"
+    )
+    if n < 3 or low == high:
+        return local_frame(df.sparkSession, [], schema)
+    slope = sxy / sxx
+    intercept = mean_y - slope * mean_x
+    variance = max(syy - slope * sxy, 0.0) / (n - 2)
+    x = grid_point(F.col("id"), F.lit(low), F.lit(high), grid - 1)
+    fitted = intercept + slope * x
+    margin = student_critical(confidence, n - 2) * F.sqrt(
+        variance * (1 / n + (x - mean_x) ** 2 / sxx)
+    )
+    return df.sparkSession.range(grid).select(
+        F.col("id").cast("int").alias("point"),
+        x.alias("actual"),
+        fitted.alias("fitted"),
+        (fitted - margin).alias("band_low"),
+        (fitted + margin).alias("band_high"),
+        F.lit(slope).alias("slope"),
+        F.lit(intercept).alias("intercept"),
+    )
+
+
+def residual_lowess(
+    df: DataFrame,
+    fitted: str,
+    resid: str,
+    frac: float = 2 / 3,
+    iters: int = 3,
+    grid: int = 50,
+) -> DataFrame:
+    """Cleveland's robust locally linear `trend` of `resid` on `fitted`, at `grid` even points.
+
+    Each point fits a line to the nearest `frac` of all pairs, with tricube weights. `iters`
+    refits then discount the pairs far from the previous trend. Every fit is one aggregate over all
+    pairs, and only the grid's own values are collected between fits.
+    """
+    with cached(spread(_points(df, fitted, resid))) as pairs:
+        n, low, high = pairs.agg(*extent("x")).first()
+        xs = np.linspace(low, high, grid) if n else np.empty(0)
+        trend = np.zeros(len(xs))
+        neighbours = int(Fraction(frac).limit_denominator() * n)
+        if neighbours and low < high:
+            radii = _neighbourhood_radii(pairs, n, xs, neighbours)
+            trend = _local_lines(pairs, F.lit(1.0), xs, radii, trend)
+            for _ in range(iters):
+                weight = _robustness_weight(pairs, xs, trend)
+                if weight is None:
+                    break
+                trend = _local_lines(pairs, weight, xs, radii, trend)
+    rows = zip(range(grid), xs.tolist(), trend.tolist())
+    return local_frame(df.sparkSession, rows, "point INT, fitted DOUBLE, trend DOUBLE")
+
+
+def _literal(numbers: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers.tolist())})")
+
+
+def _neighbourhood_radii(pairs: DataFrame, n: int, xs: np.ndarray, neighbours: int) -> np.ndarray:
+    """The exact distance from each grid point to its `neighbours`-th nearest pair."""
+    distances = pairs.select("x", F.posexplode(_literal(xs)).alias("point", "at")).select(
+        "point", F.abs(F.col("x") - F.col("at")).alias("value")
+    )
+    groups = local_frame(
+        pairs.sparkSession,
+        [(point, n, 0.0, max(at - xs[0], xs[-1] - at)) for point, at in enumerate(xs)],
+        "point INT, n BIGINT, min_value DOUBLE, max_value DOUBLE",
+    )
+    rank = neighbours - 1
+    # Every point sees every pair, so ranges are kept far smaller here than for a single column.
+    found = values_at_ranks(
+        distances, ["point"], groups, F.array(F.lit(rank)), cells=1024, sort_rows=2048
+    )
+    radii = dict(found.select("point", F.col("at_rank")[rank]).collect())
+    return np.array([radii[point] for point in range(len(xs))])
+
+
+def _local_lines(
+    pairs: DataFrame, robustness: Column, xs: np.ndarray, radii: np.ndarray, previous: np.ndarray
+) -> np.ndarray:
+    """Each point's weighted line, evaluated there. A point without a line keeps its last value."""
+    y, gap, weight = F.col("y"), F.col("gap"), F.col("weight")
+    radius = _literal(radii)[F.col("point")]
+    reach = F.try_divide(F.abs(gap), radius)
+    nearness = 1 - reach * reach * reach
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    slope = F.try_divide(mean(gap * y) - mean(gap) * mean(y), mean(gap * gap) - mean(gap) ** 2)
+    lines = (
+        pairs.withColumn("robustness", robustness)
+        .where(F.col("robustness") > 0)
+        .select("*", F.posexplode(_literal(xs)).alias("point", "at"))
+        .withColumn("gap", F.col("x") - F.col("at"))
+        .where(F.abs(gap) < radius)
+        .withColumn("weight", F.col("robustness") * nearness * nearness * nearness)
+        .groupBy("point")
+        .agg(F.when(F.min("x") < F.max("x"), mean(y) - slope * mean(gap)).alias("trend"))
+        .dropna()
+    )
+    trend = previous.copy()
+    for point, value in lines.collect():
+        trend[point] = value
+    return trend
+
+
+def _robustness_weight(pairs: DataFrame, xs: np.ndarray, trend: np.ndarray) -> Column | None:
+    """Bisquare weights from each pair's distance to the trend; None if its median is 0."""
+    position = (F.col("x") - float(xs[0])) * float((len(xs) - 1) / (xs[-1] - xs[0]))
+    left = F.least(F.floor(position), F.lit(len(xs) - 2)).cast("int")
+    on_trend = _literal(trend)[left] + _literal(np.diff(trend))[left] * (position - left)
+    error = F.abs(F.col("y") - on_trend)
+    errors = finite_values(pairs.select(error.alias("error")), ["error"])
+    median = quantiles(errors, ["column_name"], {"median": 0.5}).collect()[0]["median"]
+    if median == 0:
+        return None
+    closeness = 1 - (error / (6 * median)) ** 2
+    return F.when(error < 6 * median, closeness * closeness).otherwise(0.0)
