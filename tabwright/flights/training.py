@@ -62,33 +62,18 @@ def _errors(fit: RidgeFit, role: str) -> dict[str, float | None]:
 
 
 def train_delay_model(
-    cleaned: DataFrame,
-    output: str,
-    design: RidgeDesign = DELAY_DESIGN,
-    alphas: Sequence[float] = tuple(penalty_grid(DEFAULT_NUM_ALPHAS)),
-    *,
-    boundary: str = "drop",
-    seed: int = 0,
+    slots: DataFrame, output: str, design: RidgeDesign, alphas: Sequence[float], seed: int = 0
 ) -> dict:
-    """Choose a penalty on validation slots, test that model and save it; return the report.
+    """Choose a penalty on validation slots, test that model and save it; return its figures.
 
-    `output` gets the `model` folder that scoring loads, the `predictions` of all slots beside their
-    actual delays, and the report with every fit's validation error. The flights must lie in one
-    month, because the split is by day of the month.
+    `output` gets the `model` folder that scoring loads, and the `predictions` of all slots beside
+    their actual delays. The chosen model is not refitted on the validation slots.
     """
-    spark = cleaned.sparkSession
-    (year, month), slots = run_together(
-        spark,
-        [
-            lambda: single_period(cleaned),
-            lambda: checkpoint(assign_roles(build_slots(cleaned, boundary=boundary), seed)),
-        ],
-    )
+    spark = slots.sparkSession
+    slots = checkpoint(assign_roles(slots, seed).select("split", *SLOT_KEYS, "mean_delay", "role"))
     fits = ridge_sweep(slots, design, alphas, _WITH_VALIDATION)
     best = best_fit(fits, "validation")
-    predictions = best.model.predict(slots).select(
-        "split", *SLOT_KEYS, "mean_delay", "role", F.lit(best.model.alpha).alias("alpha"), "predicted"
-    )
+    predictions = best.model.predict(slots.withColumn("alpha", F.lit(best.model.alpha)))
     run_together(
         spark,
         [
@@ -96,9 +81,7 @@ def train_delay_model(
             lambda: write_table(predictions, f"{output}/predictions"),
         ],
     )
-    report = {
-        "year": year,
-        "month": month,
+    return {
         "train_slots": best.n["fit"] + best.n.get("validation", 0),
         "test_slots": best.n.get("test", 0),
         "destinations": len(best.model.codes),
@@ -110,7 +93,6 @@ def train_delay_model(
             for fit in fits
         ],
     }
-    return write_report(spark, output, report)
 
 
 def run_training(
@@ -121,23 +103,28 @@ def run_training(
     order: int = 1,
     seed: int = 0,
 ) -> dict:
-    """Train on saved cleaned flights, with unscaled features and without the cutoff day."""
-    design = replace(DELAY_DESIGN, order=order)
-    alphas = penalty_grid(num_alphas)
-    return train_delay_model(read_flights(spark, source), output, design, alphas, seed=seed)
+    """Train a month's model on saved cleaned flights, and report every fit.
+
+    Features stay unscaled and the cutoff day is left out. Several months or years are refused.
+    """
+    cleaned = read_flights(spark, source)
+    year, month = single_period(cleaned)
+    design, alphas = replace(DELAY_DESIGN, order=order), penalty_grid(num_alphas)
+    figures = train_delay_model(build_slots(cleaned), output, design, alphas, seed)
+    return write_report(spark, output, {"year": year, "month": month, **figures})
 
 
 def run_standardized_training(
     spark: SparkSession, source: str, output: str, num_alphas: int = 21, seed: int = 0
 ) -> dict:
-    """Train on saved cleaned flights, with standardised features and the cutoff day for testing.
+    """Train on saved cleaned flights with standardised features, testing from the cutoff day on.
 
     Unscaled, the penalty hardly touches the two times, whose weights are tiny. Standardised, it
-    shrinks times and destinations alike.
+    shrinks times and destinations alike. Each flight is split by the cutoff of its own month.
     """
-    design = replace(DELAY_DESIGN, standardize=True)
-    cleaned, alphas = read_flights(spark, source), penalty_grid(num_alphas)
-    return train_delay_model(cleaned, output, design, alphas, boundary="test", seed=seed)
+    slots = build_slots(read_flights(spark, source), boundary="test")
+    design, alphas = replace(DELAY_DESIGN, standardize=True), penalty_grid(num_alphas)
+    return write_report(spark, output, train_delay_model(slots, output, design, alphas, seed))
 
 
 def penalty_path(spark: SparkSession, report: dict) -> DataFrame:

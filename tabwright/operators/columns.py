@@ -71,9 +71,14 @@ def coerce_numeric(df: DataFrame, cols: Iterable[str], *, whole: bool = True) ->
     """Make columns INT, or DOUBLE unless `whole`. A value that is no such number becomes null."""
 
     def coerced(name: str) -> Column:
-        if isinstance(df.schema[name].dataType, IntegralType):
-            return as_column(name).try_cast("int" if whole else "double")
-        return (parse_integer if whole else parse_real)(as_column(name).cast("string"))
+        value, data_type = as_column(name), df.schema[name].dataType
+        if not isinstance(data_type, NumericType):
+            return (parse_integer if whole else parse_real)(value.cast("string"))
+        if not whole:
+            return F.nanvl(value.cast("double"), F.lit(None))
+        if isinstance(data_type, IntegralType):
+            return value.try_cast("int")
+        return F.when(value % 1 == 0, value.try_cast("int"))
 
     return df.withColumns({name: coerced(name) for name in cols})
 

@@ -48,6 +48,10 @@ def csv_options(multiline: bool = True, null_text: str | None = None) -> dict[st
         "enforceSchema": False,
         "multiLine": multiline,
         "nullValue": _NO_NULL_TEXT if null_text is None else null_text,
+        # Python's spellings. Java's, which `write_csv` uses, are always understood.
+        "nanValue": "nan",
+        "positiveInf": "inf",
+        "negativeInf": "-inf",
     }
 
 

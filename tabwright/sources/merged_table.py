@@ -61,6 +61,8 @@ class MergedTable:
         latest = max(current, default=-1)
         version = latest + 1 if version is None else version
         if version <= latest:
+            # A replayed batch must still be computed, since that is what commits a stream's state.
+            rows.write.format("noop").mode("overwrite").save()
             return
         if 0 < len(current) < self.snapshot_every:
             folder = f"{self.path}/changes-{version:010d}"

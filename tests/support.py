@@ -1,16 +1,19 @@
 """Comparing Spark results with independent answers."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright import settings
+from tabwright.plans.sizing import local_frame
 
 _DUCKDB_TYPES = {
     "int": "INTEGER",
@@ -104,3 +107,26 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     declared = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert declared == [(name, str(kind)) for name, kind, *_ in answer.description]
     assert_same_rows(result, answer.fetchall())
+
+
+def frame(spark: SparkSession, schema: str, *values: object) -> DataFrame:
+    """A small table. A table of one column takes plain values instead of tuples."""
+    return local_frame(spark, [v if isinstance(v, tuple) else (v,) for v in values], schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, *values: object) -> list:
+    """An expression's result for each of the given rows, in order."""
+    return [result for (result,) in frame(spark, schema, *values).select(expression).collect()]
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of all rows that the fullest task of the last stage produces."""
+    sizes = [n for _, n in df.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
