@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import ColumnOrName, as_column
-from tabwright.functions.text import strip_space
 
 SECONDS_PER_DAY = 86_400
 
@@ -60,12 +59,12 @@ def parse_hhmm_strict(text: ColumnOrName) -> Column:
     """Check a typed time: a struct of its `seconds` since midnight and its first `fault`.
 
     After stripping, the text must be four ASCII digits (else the fault is 'format'), with an
-    hour up to 23 ('hour') and a minute up to 59 ('minute'). Exactly one field is null.
+    hour up to 23 ('hour') and a minute up to 59 ('minute').
     """
-    digits = strip_space(text)
-    hhmm = F.when(digits.rlike(r"\A[0-9]{4}\z"), digits.try_cast("int"))
-    fault = (
-        F.when(hhmm.isNull(), "format").when(hhmm >= 2400, "hour").when(hhmm % 100 >= 60, "minute")
-    )
+    digits = F.regexp_extract(as_column(text), r"(?U)\A\s*+([0-9]{4})\s*+\z", 1)
+    # The leading 1 turns a failed match into a negative number. With a conditional in its place,
+    # Spark would run the pattern again for every use of the value.
+    hhmm = F.concat(F.lit("1"), digits).cast("int") - 10_000
+    fault = F.when(hhmm < 0, "format").when(hhmm >= 2400, "hour").when(hhmm % 100 >= 60, "minute")
     seconds = F.when(hhmm < 2400, _seconds_into_day(hhmm))
     return F.struct(seconds.alias("seconds"), fault.alias("fault"))
