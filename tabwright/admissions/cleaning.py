@@ -9,8 +9,9 @@ from tabwright.operators.quality import ObservedCounts, profile_columns
 from tabwright.operators.recoding import normalize_timezones, recode_values, to_boolean
 from tabwright.plans.concurrency import run_together
 from tabwright.sources.csv_files import read_saved_csv, write_csv
+from tabwright.sources.inputs import read_input
 from tabwright.sources.reports import write_report
-from tabwright.sources.tables import read_input, write_table
+from tabwright.sources.tables import write_table
 
 # The mean for roughly even measures, the median for skewed ones, the mode for yes-or-no answers.
 FILL_METHODS = {
@@ -29,7 +30,7 @@ GENDER_CODES = {"Female": "F", "Male": "M", "Prefer not to answer": "NP"}
 
 def read_admissions(spark: SparkSession, source: str) -> DataFrame:
     """Raw admissions from Parquet, or from header CSV with 'NA' markers and any index column."""
-    return read_input(spark, source, RAW_SCHEMA, null_text="NA")
+    return read_input(spark, source, RAW_SCHEMA, reused=True, null_text="NA")
 
 
 def run_assessment(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -51,7 +51,7 @@ def prepare_features(accounts: DataFrame) -> DataFrame:
 
 def run_preparation(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Prepare accounts, overwrite the prepared header CSV and return it as saved."""
-    prepared = prepare_features(read_accounts(spark, source))
+    prepared = prepare_features(read_accounts(spark, source, reused=True))
     write_csv(prepared, output)
     return read_saved_csv(spark, output, prepared.schema)
 

@@ -16,8 +16,8 @@ from tabwright.models.ols import (
     ols_fit,
     prune_by_pvalue,
 )
+from tabwright.operators.lowess import residual_lowess
 from tabwright.operators.reshape import stack
-from tabwright.operators.trends import residual_lowess
 from tabwright.plans.concurrency import run_together
 from tabwright.sources.reports import write_report
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.sources.tables import read_input
+from tabwright.sources.inputs import read_input
 
 ACCOUNT_SCHEMA = (
     "caseorder BIGINT, customer_id STRING, interaction STRING, city STRING, state STRING,"
@@ -55,6 +55,6 @@ PERSONAL_COLUMNS = (
 )
 
 
-def read_accounts(spark: SparkSession, source: str) -> DataFrame:
+def read_accounts(spark: SparkSession, source: str, *, reused: bool = False) -> DataFrame:
     """Accounts from Parquet or header CSV. The text 'None' is an internet service, not a null."""
-    return read_input(spark, source, ACCOUNT_SCHEMA, null_text="NA")
+    return read_input(spark, source, ACCOUNT_SCHEMA, reused=reused, null_text="NA")

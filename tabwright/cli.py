@@ -26,7 +26,8 @@ from tabwright.records import queries as record_queries
 from tabwright.records import streams as record_streams
 from tabwright.session import build_session
 from tabwright.sources.csv_files import write_csv
-from tabwright.sources.tables import is_parquet, write_table
+from tabwright.sources.inputs import is_parquet
+from tabwright.sources.tables import write_table
 from tabwright.streaming.feeds import Feed
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -94,7 +95,8 @@ def _add_command(commands, name: str, function: Callable) -> None:
             parser.add_argument(parameter.name, **form)
         else:
             option = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(option, default=parameter.default, help="default: %(default)s", **form)
+            form = {**form, "default": parameter.default, "help": "default: %(default)s"}
+            parser.add_argument(option, **form)
         if parameter.annotation is Feed:
             parser.add_argument("--file-format", choices=["parquet", "csv"], default="parquet")
             parser.add_argument("--files-per-batch", type=int)

@@ -13,6 +13,10 @@ class MissingInputError(TabwrightError, FileNotFoundError):
     """An input file, table or model does not exist."""
 
 
+class OccupiedOutputError(TabwrightError, FileExistsError):
+    """An output path holds something that is not the output of an earlier run."""
+
+
 class SchemaError(TabwrightError, ValueError):
     """A table lacks a column that the caller named."""
 

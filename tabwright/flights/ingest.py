@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.flights.schema import AIRPORT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMAS
 from tabwright.operators.columns import coerce_numeric, conform_schema, missing_columns
 from tabwright.operators.quality import ObservedCounts
+from tabwright.plans.skew import spread
 from tabwright.sources.csv_files import read_saved_csv, write_csv
+from tabwright.sources.inputs import read_input
 from tabwright.sources.reports import read_report, write_report
-from tabwright.sources.tables import read_input
 
 
 def import_flights(report: DataFrame) -> DataFrame:
@@ -16,7 +17,8 @@ def import_flights(report: DataFrame) -> DataFrame:
     No row is dropped: an unreadable number becomes null, and codes stay exactly as reported.
     """
     flights = conform_schema(report, REPORT_COLUMNS)
-    return coerce_numeric(flights, [name for name in flights.columns if name not in AIRPORT_COLUMNS])
+    numeric = [name for name in flights.columns if name not in AIRPORT_COLUMNS]
+    return coerce_numeric(flights, numeric)
 
 
 def save_flights(flights: DataFrame, output: str, **notes: object) -> dict:
@@ -39,4 +41,4 @@ def run_import(spark: SparkSession, source: str, output: str) -> dict:
     """
     report = read_input(spark, source, REPORT_SCHEMAS["csv"], multiline=False, allow_missing=True)
     missing = missing_columns(report, REPORT_COLUMNS)
-    return save_flights(import_flights(report), output, missing_columns=missing)
+    return save_flights(import_flights(spread(report)), output, missing_columns=missing)

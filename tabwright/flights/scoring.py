@@ -15,7 +15,8 @@ from tabwright.functions.times import parse_hhmm_strict
 from tabwright.models.encoding import lookup_codes
 from tabwright.models.ridge_model import LEVEL_WEIGHTS, RidgeModel, load_model
 from tabwright.plans.sizing import collect_bounded
-from tabwright.sources.tables import read_input, write_table
+from tabwright.sources.inputs import read_input
+from tabwright.sources.tables import write_table
 
 REQUEST_FIELDS = ("arrival_airport", "departure_time", "arrival_time")
 

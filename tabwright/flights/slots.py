@@ -115,4 +115,5 @@ def polynomial_terms(slots: DataFrame, order: int = 2) -> DataFrame:
     times = [(F.lit(destinations + at), F.col(name)) for at, name in enumerate(SLOT_TIMES)]
     inputs = destinations + len(times)
     terms = sparse_polynomial_terms(coded, [(F.col("dest_code"), F.lit(1)), *times], inputs, order)
-    return terms.drop("dest_code").withColumn("width", F.lit(term_count(inputs, order)).cast("long"))
+    width = F.lit(term_count(inputs, order)).cast("bigint")
+    return terms.drop("dest_code").withColumn("width", width)

@@ -20,9 +20,9 @@ from tabwright.models.ridge import (
 from tabwright.models.ridge_model import RidgeDesign, RidgeModel, save_model
 from tabwright.models.splits import random_split
 from tabwright.operators.distributions import histogram
+from tabwright.operators.fit_line import prediction_fit
 from tabwright.operators.quality import single_period
-from tabwright.operators.trends import prediction_fit
-from tabwright.plans.concurrency import run_together
+from tabwright.plans.concurrency import run_together, write_together
 from tabwright.plans.sizing import local_frame
 from tabwright.plans.workspace import checkpoint
 from tabwright.sources.reports import write_report
@@ -52,8 +52,8 @@ def penalty_grid(num_alphas: int) -> list[float]:
 
 def assign_roles(slots: DataFrame, seed: int = 0) -> DataFrame:
     """Add `role`: train slots are 'fit' or 'validation' by lot, and test slots are 'test'."""
-    drawn = random_split(slots, SLOT_KEYS, VALIDATION_FRACTION, seed)
-    return drawn.withColumn("role", F.when(F.col("split") == "test", "test").otherwise(F.col("role")))
+    role = F.when(F.col("split") == "test", "test").otherwise(F.col("role"))
+    return random_split(slots, SLOT_KEYS, VALIDATION_FRACTION, seed).withColumn("role", role)
 
 
 def _errors(fit: RidgeFit, role: str) -> dict[str, float | None]:
@@ -181,15 +181,12 @@ def performance_chart(predictions: DataFrame, output: str, bins: int = 20) -> Da
     `output` gets the `line` with its confidence band, and a histogram for each axis.
     """
     tested = checkpoint(held_out_slots(predictions).select("mean_delay", "predicted"))
-    line, *_ = run_together(
-        tested.sparkSession,
-        [
-            lambda: write_table(prediction_fit(tested, "mean_delay", "predicted"), f"{output}/line"),
-            lambda: write_table(histogram(tested, "mean_delay", bins), f"{output}/actual"),
-            lambda: write_table(histogram(tested, "predicted", bins), f"{output}/predicted"),
-        ],
-    )
-    return line
+    parts = {
+        "line": lambda: prediction_fit(tested, "mean_delay", "predicted"),
+        "actual": lambda: histogram(tested, "mean_delay", bins),
+        "predicted": lambda: histogram(tested, "predicted", bins),
+    }
+    return write_together(tested.sparkSession, parts, output)["line"]
 
 
 def train_per_origin(cleaned: DataFrame, output: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
@@ -198,7 +195,8 @@ def train_per_origin(cleaned: DataFrame, output: str, alpha: float = DEFAULT_ALP
     Each row of the saved table is one model, with its own dictionary and weights.
     """
     slots = build_slots(cleaned, by=MODEL_GROUP)
-    models = write_table(ridge_by_group(slots, DELAY_DESIGN, [alpha], MODEL_GROUP, _BY_DATE), output)
+    fits = ridge_by_group(slots, DELAY_DESIGN, [alpha], MODEL_GROUP, _BY_DATE)
+    models = write_table(fits, output)
     return models.where(F.map_contains_key("n", "test")).select(
         F.col("org_airport").alias("origin"),
         "year",

@@ -1,6 +1,6 @@
 """Uploaded report files, each held whole in a `content` column and with a header of its own.
 
-Lines end in LF or CRLF and never span rows. Columns are found by their exact header name.
+Lines end in LF or CRLF, and no field spans lines. Columns are found by their exact header name.
 """
 
 import logging
@@ -13,7 +13,8 @@ from tabwright.flights.schema import AIRPORT_COLUMNS, REPORT_COLUMNS
 from tabwright.functions.csv_text import csv_fields, csv_lines
 from tabwright.functions.numbers import parse_integer
 from tabwright.operators.quality import period_check
-from tabwright.plans.skew import spread
+from tabwright.plans.skew import shuffle_partitions, spread
+from tabwright.settings import LARGE_FILE_BYTES
 from tabwright.sources.tables import scan_table, write_table
 
 log = logging.getLogger(__name__)
@@ -33,14 +34,22 @@ class ImportedUploads(NamedTuple):
 def _lines(files: DataFrame) -> DataFrame:
     """One row per line, header included, with its `fields` and what its file's header says.
 
-    A file without lines keeps one row, whose `line_number` is null.
+    A file without lines keeps one row, whose `line_number` is null. Only the lines of large files
+    are shuffled, so that no task has to parse such a file alone.
     """
+    files = files.select("file_id", "content")
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES.get(files.sparkSession)
+    ordinary = _split_files(spread(files).where(~is_large))
+    large = _split_files(files.where(is_large)).repartition(shuffle_partitions(files))
+    return ordinary.union(large).withColumn("fields", csv_fields("line"))
+
+
+def _split_files(files: DataFrame) -> DataFrame:
     header = F.coalesce(csv_fields(F.get("lines", 0)), F.array().cast("array<string>"))
     positions = [F.array_position("header", name).cast("int") - 1 for name in REPORT_COLUMNS]
     missing = [F.when(~F.array_contains("header", name), name) for name in REPORT_COLUMNS]
     return (
-        spread(files.select("file_id", "content"))
-        .select("file_id", csv_lines("content").alias("lines"))
+        files.select("file_id", csv_lines("content").alias("lines"))
         .withColumn("header", header)
         .select(
             "file_id",
@@ -51,7 +60,6 @@ def _lines(files: DataFrame) -> DataFrame:
         )
         .select("*", F.posexplode_outer("lines").alias("line_number", "line"))
         .drop("lines")
-        .withColumn("fields", csv_fields("line"))
     )
 
 

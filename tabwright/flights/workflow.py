@@ -45,13 +45,11 @@ def run_delay_workflow(
     with every stage's status and seconds. The first failure is recorded there and raised. `resume`
     skips the leading stages that have already succeeded with the same settings.
     """
+    imported, cleaned = f"{run_dir}/import", f"{run_dir}/clean"
     stages = {
         "import": (run_import, {"source": source}),
-        "clean": (run_cleaning, {"source": f"{run_dir}/import", "airport": airport, "month": month}),
-        "train": (
-            run_training,
-            {"source": f"{run_dir}/clean", "num_alphas": num_alphas, "order": order},
-        ),
+        "clean": (run_cleaning, {"source": imported, "airport": airport, "month": month}),
+        "train": (run_training, {"source": cleaned, "num_alphas": num_alphas, "order": order}),
     }
     log_path = f"{run_dir}/run.json"
     log = []
@@ -61,7 +59,8 @@ def run_delay_workflow(
         log.append(entry)
     for name, (job, settings) in list(stages.items())[len(log) :]:
         log.append({"stage": name, "settings": settings})
-        _run_stage(spark, partial(job, spark, output=f"{run_dir}/{name}", **settings), log, log_path)
+        stage = partial(job, spark, output=f"{run_dir}/{name}", **settings)
+        _run_stage(spark, stage, log, log_path)
     return log
 
 

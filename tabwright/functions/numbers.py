@@ -1,6 +1,7 @@
 """Numbers from text, and the treatment of NaN and infinity as missing."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,12 @@ def log1p_transform(value: ColumnOrName) -> Column:
     return F.log1p(finite(value))
 
 
+def number_array(numbers: Iterable[float]) -> Column:
+    """An exact array literal of doubles. `lit` would make several JVM calls for each element."""
+    text = ",".join(repr(float(number)) for number in numbers)
+    return F.split(F.lit(text), ",").cast("array<double>")
+
+
 def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Column:
     """The bin, from 0, of a value within [low, high]. The last bin includes `high`."""
     position = F.try_divide(bins * (value - low), high - low)

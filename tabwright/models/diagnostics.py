@@ -23,7 +23,9 @@ def ols_fit_summary(df: DataFrame, fit: LinearFit, order_by: str) -> DataFrame:
     """
     residual = as_column(fit.response) - fit.prediction()
     rows = fit.rows_of(df)
-    shape = rows.agg(F.skewness(residual), F.kurtosis(residual) + 3)
+    # Spark's `skewness` and `kurtosis` would repeat the long prediction in every update formula.
+    second, third, fourth = (F.avg((residual - fit.mean_residual) ** power) for power in (2, 3, 4))
+    shape = rows.agg(F.try_divide(third, second**1.5), F.try_divide(fourth, second**2))
     steps = squared_successive_differences(rows, residual, order_by)
     (skewness, kurtosis), (jumps,) = run_together(df.sparkSession, [shape.first, steps.first])
     has_shape = skewness is not None

@@ -35,10 +35,8 @@ def one_hot(code: ColumnOrName, width: int) -> Column:
 
 def assemble_features(df: DataFrame, cols: Sequence[str], name: str = "features") -> DataFrame:
     """Append one array of doubles that strings together numeric and array columns."""
-    parts = [
-        as_column(col) if isinstance(df.schema[col].dataType, ArrayType) else F.array(as_column(col))
-        for col in cols
-    ]
+    arrays = {field.name for field in df.schema if isinstance(field.dataType, ArrayType)}
+    parts = [as_column(col) if col in arrays else F.array(as_column(col)) for col in cols]
     return df.withColumn(name, F.concat(*(part.cast("array<double>") for part in parts)))
 
 

@@ -59,6 +59,14 @@ class LinearFit:
     def p_values(self) -> np.ndarray:
         return np.array([student_two_sided(t, self.dof) for t in self.t_values])
 
+    @property
+    def mean_residual(self) -> float:
+        """Zero for a fit with an intercept."""
+        if CONST in self.terms:
+            return 0.0
+        means = self.moments.select([*self.terms, self.response]).mean
+        return float(means[-1] - means[:-1] @ self.coefficients)
+
     def refit(self, terms: Sequence[str]) -> "LinearFit":
         """The fit of the same rows on other terms."""
         return _solve(self.moments, self.response, terms)

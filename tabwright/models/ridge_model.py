@@ -59,7 +59,8 @@ class RidgeDesign:
     def own_names(self, code: int, factors: tuple[str, ...]) -> list[str]:
         """The names of the `copies` of one level's own term."""
         level = f"{self.level_prefix}{code}"
-        return [term_name([level] * (extra + 1) + [*factors]) for extra in range(self.copies(factors))]
+        powers = range(1, self.copies(factors) + 1)
+        return [term_name((level,) * power + factors) for power in powers]
 
 
 @dataclass(frozen=True, eq=False)

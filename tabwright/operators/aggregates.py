@@ -9,6 +9,7 @@ from tabwright.functions.bands import Bands, band_values
 from tabwright.functions.columns import as_column
 from tabwright.functions.numbers import finite
 from tabwright.operators.filters import drop_nulls
+from tabwright.plans.sizing import measure
 
 
 def group_count(df: DataFrame, by: Sequence[str], counted: str) -> DataFrame:
@@ -65,11 +66,8 @@ def kpi_rate(df: DataFrame, flag: str, positive: object) -> DataFrame:
 
 
 def rate_with_reference(df: DataFrame, by: Sequence[str], flag: str, positive: object) -> DataFrame:
-    """`rate_by_group` with `reference_rate`, the unweighted mean of the groups' rates.
-
-    The mean is a scalar subquery over the same shuffle, so the input is scanned once.
-    """
-    rates = rate_by_group(df, by, flag, positive)
+    """`rate_by_group` with `reference_rate`, the unweighted mean of the groups' rates."""
+    rates = measure(rate_by_group(df, by, flag, positive)).frame
     return rates.withColumn("reference_rate", rates.agg(F.avg("rate")).scalar())
 
 

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_column
 from tabwright.operators.filters import drop_nulls
-from tabwright.plans.skew import balanced_join
+from tabwright.plans.sizing import Measured, measure
+from tabwright.plans.skew import attach, balanced_join
 
 
-def bridge_join(facts: DataFrame, dim: DataFrame, on: str, keep: Sequence[str]) -> DataFrame:
-    """Resolve a natural key that is not unique in `dim`: one row per matching pair.
+def bridge_join(
+    facts: DataFrame, dim: DataFrame | Measured, on: str, how: str = "inner"
+) -> DataFrame:
+    """Resolve a key that need not be unique in `dim`: one row per matching pair.
 
-    Only the `keep` columns are carried through the shuffle.
+    The dimension is measured first. A small one is broadcast, so that the facts are not shuffled.
     """
-
-    def needed(side: DataFrame) -> DataFrame:
-        return side.select(*(as_column(name) for name in side.columns if name in (on, *keep)))
-
-    return balanced_join(needed(facts), [needed(dim)], [on]).select(*map(as_column, keep))
+    return attach(facts, dim if isinstance(dim, Measured) else measure(dim), [on], how)
 
 
 def left_join_chain(base: DataFrame, children: Sequence[DataFrame], on: str) -> DataFrame:

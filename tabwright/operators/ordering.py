@@ -32,8 +32,16 @@ def sort_rows(
 
 
 def head_rows(df: DataFrame, n: int, order_by: Sequence[str], name: str = "place") -> DataFrame:
-    """The first `n` rows in an order, numbered from 1. Each task keeps only its own first `n`."""
+    """The first `n` rows in an order, nulls last, numbered from 1.
+
+    The leading key is scanned alone first. Its n-th value then lets the scan of all other columns
+    skip nearly every block.
+    """
     order = [as_column(key).asc_nulls_last() for key in order_by]
+    leading = as_column(order_by[0])
+    keys = df.select(leading).orderBy(order[0]).take(n)
+    if keys and keys[-1][0] is not None:
+        df = df.where(leading <= keys[-1][0])
     first = df.orderBy(*order).limit(n)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 

@@ -33,76 +33,64 @@ def extent(value: str = "value") -> list[Column]:
 
 
 def values_at_ranks(
-    values: DataFrame,
-    keys: Sequence[str],
-    groups: DataFrame,
-    ranks: Column,
-    *,
-    cells: int = CELLS_PER_RANGE,
-    sort_rows: int | None = None,
+    values: DataFrame, keys: Sequence[str], groups: DataFrame, ranks: Column
 ) -> DataFrame:
     """Add to each group `at_rank`, a map from rank (counted from 0) to the value at that rank.
 
     `values` holds non-null `keys` and a finite `value`. `groups` has one row per key, with the
-    number `n` of its values and bounds `min_value` and `max_value` on them. `ranks` is an array
-    expression over `groups`.
+    number `n` of its values and bounds `min_value` and `max_value` on them. `ranks` is an
+    expression over `groups` that gives a short array.
     """
-    if sort_rows is None:
-        sort_rows = QUANTILE_SORT_ROWS.get(values.sparkSession)
+    sort_rows = QUANTILE_SORT_ROWS.get(values.sparkSession)
     is_narrow = (F.col("_inside") <= sort_rows) | (F.col("_low") == F.col("_high"))
     whole_range = {
         "_low": F.col("min_value"),
         "_high": F.col("max_value"),
         "_inside": F.col("n"),
-        "_before": F.lit(0),
+        "_before": F.lit(0).cast("bigint"),
         "_ranks": F.array_distinct(ranks.cast("array<bigint>")),
     }
     ranges = start = measure(groups.withColumns(whole_range), wide=F.count_if(~is_narrow))
     values = values.select(*keys, "value")
     while ranges.figures["wide"]:
-        narrowed = _narrow(values, keys, ranges, is_narrow, cells)
-        ranges = measure(narrowed, wide=F.count_if(~is_narrow))
+        ranges = measure(_narrow(values, keys, ranges, is_narrow), wide=F.count_if(~is_narrow))
     found = (
-        _narrow(values, keys, ranges, is_narrow, cells)
-        .select(*keys, F.explode("_ranks").alias("rank"), "_low")
+        _narrow(values, keys, ranges, is_narrow)
+        .select(*keys, F.explode("_ranks").alias("_rank"), "_low")
         .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("rank", "_low"))).alias("at_rank"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("at_rank"))
     )
     return attach(found, start, keys).drop(*whole_range)
 
 
 def _narrow(
-    values: DataFrame, keys: Sequence[str], ranges: Measured, is_narrow: Column, cells: int
+    values: DataFrame, keys: Sequence[str], ranges: Measured, is_narrow: Column
 ) -> DataFrame:
-    """Replace each range by those of its cells that hold a wanted rank."""
+    """Replace each range by those of its cells that hold a wanted rank.
+
+    A range has a bounded number of cells, so the cells of one group can share a task.
+    """
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
     cell = (
         F.when(is_narrow, value)
-        .when(value == high, cells)
-        .otherwise(F.floor((value - low) / (high - low) * cells))
+        .when(value == high, CELLS_PER_RANGE)
+        .otherwise(F.floor((value - low) / (high - low) * CELLS_PER_RANGE))
     )
-    counted = (
+    cells = (
         attach(values, ranges, keys)
         .where(value.between(low, high))
-        .groupBy(*keys, "_low", cell.alias("_position"))
-        .agg(F.count("*").alias("_count"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+        .groupBy(*keys, "_before", "_ranks", cell.alias("_position"))
+        .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_inside"))
     )
-    so_far = Window.partitionBy(*keys, "_low").orderBy("_position")
-    before, count = F.col("_before"), F.col("_count")
+    before, inside = F.col("_before"), F.col("_inside")
+    so_far = Window.partitionBy(*keys, "_before").orderBy("_position")
+    held_ranks = F.filter("_ranks", lambda rank: rank.between(before, before + inside - 1))
     return (
-        attach(counted, ranges, [*keys, "_low"])
-        .withColumn("_before", before + F.sum(count).over(so_far) - count)
-        .select(
-            *keys,
-            F.col("_min").alias("_low"),
-            F.col("_max").alias("_high"),
-            count.alias("_inside"),
-            before,
-            F.filter("_ranks", lambda rank: rank.between(before, before + count - 1)).alias(
-                "_ranks"
-            ),
-        )
+        cells.repartition(*keys)
+        .withColumn("_before", before + F.sum(inside).over(so_far) - inside)
+        .withColumn("_ranks", held_ranks)
         .where(F.size("_ranks") > 0)
+        .drop("_position")
     )
 
 

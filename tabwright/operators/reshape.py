@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_column
 from tabwright.functions.numbers import is_finite
-from tabwright.operators.filters import drop_nulls
+from tabwright.operators.filters import complete_rows, drop_nulls
 
 
 def record(**fields: Column | str | int | float | None) -> Column:
@@ -40,6 +40,13 @@ def finite_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
     return melt(drop_nulls(df, by), cols, "double", by).where(is_finite("value"))
 
 
+def finite_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Two measures as the doubles `x` and `y`, for the rows in which both are finite."""
+    return complete_rows(df, [x, y]).select(
+        as_column(x).cast("double").alias("x"), as_column(y).cast("double").alias("y")
+    )
+
+
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of the named tables, with the name in `label` and null for absent columns."""
     named = [table.select(F.lit(name).alias(label), "*") for name, table in tables.items()]

@@ -1,11 +1,14 @@
 """Submitting independent Spark actions together, so that one's tail does not idle the cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tabwright.sources.tables import write_table
 
 T = TypeVar("T")
 
@@ -15,3 +18,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def write_together(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Build and overwrite independent tables of a folder side by side; return them as stored."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(builders[name](), f"{folder}/{name}")
+
+    return dict(zip(builders, run_together(spark, [partial(write, name) for name in builders])))

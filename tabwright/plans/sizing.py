@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -45,13 +45,13 @@ def measure(df: DataFrame, **figures: Column) -> Measured:
     Catalyst cannot estimate the output of an aggregate, so it would shuffle every fact row just
     to join a handful of group statistics. `figures` are further aggregates for the same pass.
     """
-    frame = checkpoint(df)
-    size = F.coalesce(F.sum(_row_bytes(frame.schema)), F.lit(0))
-    rows, size, *values = frame.agg(F.count("*"), size, *figures.values()).collect()[0]
+    observation = Observation()
+    metrics = {"_rows": F.count("*"), "_bytes": F.sum(_row_bytes(df.schema)), **figures}
+    frame = checkpoint(df.observe(observation, *(metrics[name].alias(name) for name in metrics)))
+    seen = dict(observation.get)
+    rows, size = seen.pop("_rows"), seen.pop("_bytes") or 0
     is_small = size < SMALL_TABLE_BYTES.get(df.sparkSession)
-    return Measured(
-        frame.coalesce(1) if is_small else frame, rows, is_small, dict(zip(figures, values))
-    )
+    return Measured(frame.coalesce(1) if is_small else frame, rows, is_small, seen)
 
 
 def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -62,7 +62,9 @@ def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS
     return rows
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few computed rows as a local relation, which has an exact size and starts no worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -89,9 +89,10 @@ def _views(cells: DataFrame) -> DataFrame:
     line = record(view_name="service_reference", member=ALL)
     targets = F.when(view == "rate_by_service", F.array(itself, line)).otherwise(F.array(itself))
     overall = ("average_charge", "readmission_rate", "service_reference")
+    blanks = local_frame(cells.sparkSession, [(name, ALL, None) for name in overall], VIEW_SCHEMA)
     return (
         shown.select(F.inline(targets), figure.alias("measure"))
-        .union(local_frame(cells.sparkSession, [(name, ALL, None) for name in overall], VIEW_SCHEMA))
+        .union(blanks)
         .groupBy("view_name", "member")
         .agg(F.avg("measure").alias("measure"))
     )
@@ -134,7 +135,8 @@ def current_views(spark: SparkSession, output: str) -> DataFrame:
 
 def service_rates(admissions: DataFrame, selections: Selections) -> DataFrame:
     """The service view in detail: counts and rate per service, with the average line."""
-    rates = rate_with_reference(filter_members(admissions, selections), ["services"], "readmis", "Yes")
+    selected = filter_members(admissions, selections)
+    rates = rate_with_reference(selected, ["services"], "readmis", "Yes")
     return rates.withColumnRenamed("n_positive", "n_readmitted")
 
 

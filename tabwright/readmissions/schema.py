@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.sources.tables import read_input
+from tabwright.sources.inputs import read_input
 
 EXTRACT_SCHEMA = (
     "caseorder BIGINT, customer_id STRING, interaction STRING, uid STRING, city STRING,"

@@ -10,7 +10,8 @@ from tabwright.operators.joins import bridge_join
 from tabwright.operators.ordering import surrogate_key
 from tabwright.records.schema import CATALOG_COLUMNS, CATALOG_FILE_SCHEMA, TABLE_SCHEMAS
 from tabwright.sources.files import exists
-from tabwright.sources.tables import insert_select, read_input, scan_table
+from tabwright.sources.inputs import read_input
+from tabwright.sources.tables import insert_select, scan_table
 
 
 def read_listings(spark: SparkSession, source: str) -> DataFrame:
@@ -32,14 +33,15 @@ def run_catalog_load(spark: SparkSession, source: str, table: str) -> DataFrame:
     return scan_table(spark, table, schema)
 
 
-def link_trackers(records: DataFrame, listings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record and listing of the model that it names as its tracker.
+def link_trackers(
+    records: DataFrame, fitness_records: DataFrame, details: Sequence[str] = ()
+) -> DataFrame:
+    """One row per record and numbered listing of the model that it names as its tracker.
 
-    A listing's `id`, if it has one, is called `fitness_record_id` in `keep`.
+    A link has `patient_id`, `fitness_record_id`, `model_name` and further `details` of the listing.
     """
-    return bridge_join(
-        records.withColumnRenamed("tracker", "model_name"),
-        listings.withColumnRenamed("id", "fitness_record_id"),
-        "model_name",
-        keep,
+    wearers = records.select("patient_id", F.col("tracker").alias("model_name"))
+    listings = fitness_records.select(
+        F.col("id").alias("fitness_record_id"), "model_name", *details
     )
+    return bridge_join(wearers, listings, "model_name").select("patient_id", *listings.columns)

@@ -13,14 +13,15 @@ from tabwright.functions.times import parse_us_date
 from tabwright.operators.filters import distinct_rows, filter_non_blank
 from tabwright.operators.ordering import surrogate_key
 from tabwright.operators.reshape import stack
-from tabwright.plans.concurrency import run_together
+from tabwright.plans.concurrency import write_together
 from tabwright.plans.sizing import local_frame
 from tabwright.records.audits import audit_tables
 from tabwright.records.catalog import link_trackers, read_listings
 from tabwright.records.patients import patient_versions
 from tabwright.records.schema import DETAIL_TABLES, RECORD_LIMITS, RECORD_SCHEMA, TABLE_SCHEMAS
+from tabwright.sources.inputs import read_input
 from tabwright.sources.reports import write_report
-from tabwright.sources.tables import read_input, scan_table, write_table
+from tabwright.sources.tables import scan_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -35,34 +36,24 @@ def detail_table(records: DataFrame, name: str) -> DataFrame:
     """One of the `DETAIL_TABLES`: a row per staging row whose entry is not blank."""
     source, column = DETAIL_TABLES[name]
     value = parse_us_date(source) if RECORD_LIMITS[source] == "DATE" else F.col(source)
-    return surrogate_key(filter_non_blank(records, source).select("patient_id", value.alias(column)))
+    entries = filter_non_blank(records, source)
+    return surrogate_key(entries.select("patient_id", value.alias(column)))
 
 
 def tracker_table(records: DataFrame, fitness_records: DataFrame) -> DataFrame:
     """The bridge from patients to every numbered listing of the model that they wear."""
-    return surrogate_key(link_trackers(records, fitness_records, ["patient_id", "fitness_record_id"]))
-
-
-def write_tables(
-    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
-) -> dict[str, DataFrame]:
-    """Build and overwrite independent tables side by side, and return them as stored."""
-
-    def write(name: str) -> DataFrame:
-        return write_table(builders[name](), f"{folder}/{name}")
-
-    return dict(zip(builders, run_together(spark, [partial(write, name) for name in builders])))
+    return surrogate_key(link_trackers(records, fitness_records).drop("model_name"))
 
 
 def detail_builders(records: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The four detail tables, for `write_tables`."""
+    """The four detail tables, for `write_together`."""
     return {name: partial(detail_table, records, name) for name in DETAIL_TABLES}
 
 
 def normalize_tables(records: DataFrame, listings: DataFrame, folder: str) -> Tables:
     """Write all seven tables, parents first, and return them as stored."""
     spark = records.sparkSession
-    parents = write_tables(
+    parents = write_together(
         spark,
         {
             "patients": partial(patient_table, records),
@@ -71,13 +62,14 @@ def normalize_tables(records: DataFrame, listings: DataFrame, folder: str) -> Ta
         folder,
     )
     bridge = {"trackers": partial(tracker_table, records, parents["fitness_records"])}
-    return parents | write_tables(spark, bridge | detail_builders(records), folder)
+    return parents | write_together(spark, bridge | detail_builders(records), folder)
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """The seven tables that `normalize_tables` wrote to a folder."""
     return {
-        name: scan_table(spark, f"{folder}/{name}", schema) for name, schema in TABLE_SCHEMAS.items()
+        name: scan_table(spark, f"{folder}/{name}", schema)
+        for name, schema in TABLE_SCHEMAS.items()
     }
 
 
@@ -113,7 +105,7 @@ def run_normalization(spark: SparkSession, records: str, catalog: str, folder: s
     The findings are stored under `audits` and counted in the folder's report. Every table is
     overwritten, so a run that was stopped can simply be started again.
     """
-    staged, listings = read_input(spark, records, RECORD_SCHEMA), read_listings(spark, catalog)
-    tables = normalize_tables(staged, listings, folder)
+    staged = read_input(spark, records, RECORD_SCHEMA, reused=True)
+    tables = normalize_tables(staged, read_listings(spark, catalog), folder)
     write_report(spark, folder, audit_tables(tables, staged, f"{folder}/audits"))
     return table_summary(tables)

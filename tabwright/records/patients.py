@@ -16,8 +16,9 @@ from tabwright.plans.sizing import measure
 from tabwright.plans.skew import attach
 from tabwright.plans.workspace import stage
 from tabwright.records.schema import PATIENT_DETAILS, RECORD_SCHEMA, UPDATE_SCHEMA
+from tabwright.sources.inputs import read_input
 from tabwright.sources.merged_table import MergedTable
-from tabwright.sources.tables import read_input, scan_table, write_table
+from tabwright.sources.tables import scan_table, write_table
 
 _STORED_SCHEMA = (
     "patient_id BIGINT, sent_at TIMESTAMP_NTZ, update_id BIGINT, name STRING,"
@@ -32,7 +33,7 @@ def patient_versions(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    """The winning version per patient. Starting rows have no `sent_at`, so any update beats them."""
+    """The winning version per patient. Starting rows lack `sent_at`, so any update beats them."""
     winner = F.max(F.struct("sent_at", "update_id", *PATIENT_DETAILS))
     return (
         versions.groupBy("patient_id")
@@ -58,11 +59,11 @@ class PatientTable:
         """
         if self._patients.exists():
             return
-        details = F.struct(*PATIENT_DETAILS)
+        first, last = (end(F.struct(*PATIENT_DETAILS)) for end in (F.min, F.max))
         patients = stage(
             drop_nulls(patient_versions(records), ["patient_id"])
             .groupBy("patient_id")
-            .agg(F.min(details).alias("details"), (F.min(details) == F.max(details)).alias("agrees")),
+            .agg(first.alias("details"), (first == last).alias("agrees")),
             "patients",
         )
         conflicts = measure(patients.where(~F.col("agrees")).select("patient_id", "agrees"))
@@ -93,7 +94,7 @@ class PatientTable:
         )
 
     def read(self) -> DataFrame:
-        """The patients, each with its winning update and whether it was kept, updated or inserted."""
+        """The patients with their winning updates. `action` is 'kept', 'updated' or 'inserted'."""
         action = (
             F.when(F.col("update_id").isNull(), "kept")
             .when(F.col("is_original"), "updated")

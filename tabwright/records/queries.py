@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.ordering import surrogate_key
 from tabwright.operators.reshape import stack
+from tabwright.plans.concurrency import write_together
 from tabwright.plans.workspace import new_work_dir
 from tabwright.records import audits, catalog, normalize, patients, reports, streams
 from tabwright.sources.tables import load_table, table_path, write_table
@@ -33,7 +34,7 @@ def patients_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def patient_details_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four detail tables as written, one below the other."""
     builders = normalize.detail_builders(load_table(spark, sf_dir, RECORDS))
-    tables = normalize.write_tables(spark, builders, new_work_dir(spark, "records"))
+    tables = write_together(spark, builders, new_work_dir(spark, "records"))
     return stack(tables, "table_name").select(
         "table_name",
         "id",
@@ -46,8 +47,8 @@ def patient_details_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tracker_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bridge from patients to every listing of the model that they wear."""
     listings = surrogate_key(load_table(spark, sf_dir, LISTINGS))
-    keep = ["patient_id", "fitness_record_id", "model_name", "brand_name", "color", "selling_price"]
-    return catalog.link_trackers(load_table(spark, sf_dir, RECORDS), listings, keep)
+    details = ["brand_name", "color", "selling_price"]
+    return catalog.link_trackers(load_table(spark, sf_dir, RECORDS), listings, details)
 
 
 def patient_device_report(spark: SparkSession, sf_dir: str) -> DataFrame:

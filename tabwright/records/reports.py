@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.text import concat_label
 from tabwright.operators.filters import filter_below, filter_below_as_text
-from tabwright.operators.joins import join_group_count, left_join_cast_keys, left_join_chain
+from tabwright.operators.joins import (
+    bridge_join,
+    join_group_count,
+    left_join_cast_keys,
+    left_join_chain,
+)
 from tabwright.operators.ordering import rank_rows, sort_rows
 from tabwright.plans.workspace import checkpoint
 from tabwright.records.normalize import Tables, read_tables
@@ -33,10 +38,11 @@ def device_report(tables: Tables) -> DataFrame:
         F.col("id").alias("fitness_record_id"),
         concat_label("brand_name", "model_name").alias("device_model"),
     )
-    worn = left_join_chain(tables["trackers"].drop("id"), [devices], "fitness_record_id")
-    children = [*(tables[name].drop("id") for name in DETAIL_TABLES), worn.drop("fitness_record_id")]
+    worn = bridge_join(tables["trackers"].drop("id"), devices, "fitness_record_id", "left")
+    details = [tables[name].drop("id") for name in DETAIL_TABLES]
     patients = tables["patients"].select("patient_id", "name", "date_of_birth")
-    return sort_rows(left_join_chain(patients, children, "patient_id").drop("patient_id"), ["name"])
+    report = left_join_chain(patients, [*details, worn.drop("fitness_record_id")], "patient_id")
+    return sort_rows(report.drop("patient_id"), ["name"])
 
 
 def full_export(tables: Tables) -> DataFrame:
@@ -46,11 +52,11 @@ def full_export(tables: Tables) -> DataFrame:
     ranked before the joins multiply the patients.
     """
     patients = rank_rows(tables["patients"], F.lower("name"), "name_rank", dense=True)
-    worn = left_join_cast_keys(
-        tables["trackers"].withColumnRenamed("id", "tracker_id"),
-        [tables["fitness_records"].withColumnRenamed("id", "fitness_record_id")],
-        "fitness_record_id",
-    )
+    links = tables["trackers"].withColumn("listing", F.col("fitness_record_id").cast("string"))
+    listings = tables["fitness_records"].withColumn("listing", F.col("id").cast("string"))
+    worn = bridge_join(
+        links.withColumnRenamed("id", "tracker_id"), listings.drop("id"), "listing", "left"
+    ).drop("listing")
     details = [tables[name].withColumnRenamed("id", key) for name, key in _EXPORTED_IDS.items()]
     export = left_join_cast_keys(patients, [*details, worn], "patient_id").select(
         "name_rank",

@@ -24,7 +24,9 @@ _CATALOG_FILE = {
 }
 CATALOG_FILE_SCHEMA = ", ".join(f"`{name}` {kind}" for name, kind in _CATALOG_FILE.items())
 CATALOG_COLUMNS = {name: name.lower().replace(" ", "_") for name in _CATALOG_FILE}
-LISTING_SCHEMA = ", ".join(f"{CATALOG_COLUMNS[name]} {kind}" for name, kind in _CATALOG_FILE.items())
+LISTING_SCHEMA = ", ".join(
+    f"{CATALOG_COLUMNS[name]} {kind}" for name, kind in _CATALOG_FILE.items()
+)
 
 PATIENT_DETAILS = ("name", "date_of_birth", "gender")
 

@@ -1,18 +1,20 @@
 """Keeping patients and their device links current as updates arrive, late or twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.operators.filters import drop_nulls
+from tabwright.operators.joins import bridge_join
+from tabwright.plans.sizing import measure
 from tabwright.plans.workspace import cached
-from tabwright.records.catalog import link_trackers, read_listings
+from tabwright.records.catalog import read_listings
 from tabwright.records.patients import PatientTable
 from tabwright.records.schema import RECORD_SCHEMA, UPDATE_SCHEMA
-from tabwright.sources.tables import read_input
+from tabwright.sources.inputs import read_input
 from tabwright.streaming.feeds import Feed, read_batches, write_batch
 from tabwright.streaming.repeats import first_arrivals
 
-_LINK_COLUMNS = ("update_id", "patient_id", "model_name", "brand_name", "color")
 _LINK_SCHEMA = (
     "update_id BIGINT, patient_id BIGINT, model_name STRING, brand_name STRING, color STRING"
 )
@@ -28,15 +30,16 @@ def start_upserts(spark: SparkSession, records: str, updates: Feed, table: str)
 
 def start_linking(spark: SparkSession, updates: Feed, catalog: str, bridge: str) -> StreamingQuery:
     """Append the links of each new update to the bridge. Copies of an update link nothing."""
-    listings = read_listings(spark, catalog)
+    listings = measure(read_listings(spark, catalog).select("model_name", "brand_name", "color"))
 
     def append_links(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            write_batch(link_trackers(batch, listings, _LINK_COLUMNS), bridge, number)
+            write_batch(bridge_join(batch, listings, "model_name"), bridge, number)
 
-    worn = updates.read(spark, UPDATE_SCHEMA).select("update_id", "patient_id", "tracker")
-    new = first_arrivals(drop_nulls(worn, ["tracker"]))
-    return updates.for_each_batch(new, bridge, append_links, mode="update")
+    wearers = drop_nulls(updates.read(spark, UPDATE_SCHEMA), ["tracker"]).select(
+        "update_id", "patient_id", F.col("tracker").alias("model_name")
+    )
+    return updates.for_each_batch(first_arrivals(wearers), bridge, append_links, mode="update")
 
 
 def links_so_far(spark: SparkSession, bridge: str) -> DataFrame:

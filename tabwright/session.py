@@ -11,6 +11,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs run many small plans, more than Spark's default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column makes wide plans slow to build.

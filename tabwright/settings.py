@@ -24,5 +24,8 @@ SMALL_TABLE_BYTES = Setting("spark.tabwright.smallTableBytes", 16 * 1024 * 1024)
 # A join key that yields more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.tabwright.hotKeyRows", 20_000)
 
+# The lines of an uploaded file over this size are parsed by several tasks.
+LARGE_FILE_BYTES = Setting("spark.tabwright.largeFileBytes", 1024 * 1024)
+
 # Exact quantiles narrow a value range until it holds this many rows, and only then sort it.
 QUANTILE_SORT_ROWS = Setting("spark.tabwright.quantileSortRows", 50_000)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tabwright.errors import SchemaError
 from tabwright.functions.columns import as_column
 from tabwright.functions.numbers import REAL_NUMBER
-from tabwright.sources.files import require_input
+from tabwright.sources.files import require_input, require_replaceable
 
 # Spark reads "" as null when its null text is empty. This noncharacter keeps the two apart.
 _NO_NULL_TEXT = "\uffff"
@@ -32,7 +32,7 @@ def write_csv(df: DataFrame, path: str, *, index: Column | None = None) -> None:
     if index is not None:
         df = df.select(index.alias(""), "*")
     df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        path,
+        require_replaceable(df.sparkSession, path),
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

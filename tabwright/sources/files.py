@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tabwright.errors import MissingInputError
+from tabwright.errors import MissingInputError, OccupiedOutputError
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -32,6 +32,17 @@ def require_input(spark: SparkSession, path: str) -> str:
     return path
 
 
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Return `path`, or raise if overwriting it would destroy anything but an earlier output.
+
+    Spark empties a folder before it overwrites it, so a mistyped path could cost someone's files.
+    """
+    is_taken = is_file(spark, path) or exists(spark, f"{path}/*")
+    if is_taken and not exists(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}"):
+        raise OccupiedOutputError(f"not overwriting {path}: Spark did not write what is there")
+    return path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)

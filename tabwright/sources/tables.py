@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import as_column
-from tabwright.sources.csv_files import read_typed_csv
-from tabwright.sources.files import require_input
+from tabwright.sources.files import require_input, require_replaceable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,23 +25,10 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(folder, name))
 
 
-def is_parquet(path: str) -> bool:
-    """Whether a job input is a Parquet table. Inputs under any other name are header CSV."""
-    return path.rstrip("/").endswith(".parquet")
-
-
-def read_input(spark: SparkSession, path: str, schema: str, **csv_options) -> DataFrame:
-    """A job input: a Parquet table as stored, or header CSV under the declared `schema`."""
-    if is_parquet(path):
-        return scan_table(spark, path)
-    return read_typed_csv(spark, path, schema, **csv_options)
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` and return its stored rows. Repeating this doubles nothing."""
-    df.write.mode("overwrite").partitionBy(*partition_by).option(
-        "partitionOverwriteMode", "static"
-    ).parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(require_replaceable(df.sparkSession, path))
     stored = scan_table(df.sparkSession, path, df.schema)
     return stored.select(*map(as_column, df.columns)) if partition_by else stored
 
@@ -52,9 +38,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
     Rows are not gathered by partition first, so a large partition is written by many tasks.
     """
-    df.write.mode("overwrite").partitionBy(*partition_by).option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def insert_select(

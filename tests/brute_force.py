@@ -55,7 +55,8 @@ def ridge(
 
     def predict(*inputs) -> float:
         with localcontext(prec=120):
-            return float(sum(value * weights.get(name, 0) for name, value in terms(*inputs).items()))
+            row = terms(*inputs)
+            return float(sum(value * weights.get(name, 0) for name, value in row.items()))
 
     return predict
 

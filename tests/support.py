@@ -8,6 +8,7 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ _DUCKDB_TYPES = {
 LARGE_TABLE_PLANS = {
     settings.SMALL_TABLE_BYTES.key: "0",
     settings.HOT_KEY_ROWS.key: "20",
+    settings.LARGE_FILE_BYTES.key: "30",
     settings.QUANTILE_SORT_ROWS.key: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -72,6 +74,10 @@ def rows(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def _plain(value: object) -> object:
+    return value.item() if isinstance(value, np.generic) else value
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]
@@ -79,8 +85,8 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _is_close(actual: object, expected: object, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance / 100)
+        is_near = math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance / 100)
+        return is_near or (math.isnan(actual) and math.isnan(expected))
     return actual == expected
 
 
@@ -90,8 +96,7 @@ def assert_same_rows(
     """Both hold the same rows, in any order, with doubles equal up to a relative tolerance."""
 
     def prepared(table: Iterable[Sequence]) -> list[list]:
-        plain = ([value.item() if hasattr(value, "item") else value for value in row] for row in table)
-        return sorted(plain, key=_sort_key)
+        return sorted(([_plain(value) for value in row] for row in table), key=_sort_key)
 
     found = prepared(rows(actual) if isinstance(actual, DataFrame) else actual)
     wanted = prepared(expected)

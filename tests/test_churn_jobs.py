@@ -1,6 +1,7 @@
 """The churn models against least squares on all rows in NumPy, and the jobs on CSV input."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -41,16 +42,11 @@ def models(accounts):
 
 def test_coefficient_tables(spark, folder, accounts, models):
     table = queries.churn_regression(spark, folder)
-    assert_same_rows(
-        table.drop("ci_low", "ci_high"),
-        [
-            (name, *row)
-            for name, model in models.items()
-            for row in zip(
-                model["terms"], model["coefficients"], model["errors"], model["t"], model["p"].round(6)
-            )
-        ],
-    )
+    expected = []
+    for name, model in models.items():
+        columns = (model[figure] for figure in ("terms", "coefficients", "errors", "t"))
+        expected += [(name, *row) for row in zip(*columns, model["p"].round(6))]
+    assert_same_rows(table.drop("ci_low", "ci_high"), expected)
     for row in table.collect():
         dof = len(accounts) - len(models[row["model"]]["terms"])
         for limit in (row["ci_low"], row["ci_high"]):
@@ -64,11 +60,12 @@ def test_model_comparison(spark, folder, accounts, models):
         n, k, c = len(y), len(model["terms"]), int("const" in model["terms"])
         variance = (model["residuals"] ** 2).mean()
         r2 = 1 - variance / ((y - c * y.mean()) ** 2).mean()
-        densities = np.exp(-(model["residuals"] ** 2) / 2 / variance) / np.sqrt(2 * np.pi * variance)
-        likelihood = np.log(densities).sum()
+        normal = NormalDist(0, math.sqrt(variance))
+        likelihood = sum(math.log(normal.pdf(residual)) for residual in model["residuals"])
         f = r2 / (k - c) / ((1 - r2) / (n - k))
         criteria = 2 * k - 2 * likelihood, k * math.log(n) - 2 * likelihood
-        expected.append((name, n, k, r2, 1 - (1 - r2) * (n - c) / (n - k), f, likelihood, *criteria))
+        adjusted = 1 - (1 - r2) * (n - c) / (n - k)
+        expected.append((name, n, k, r2, adjusted, f, likelihood, *criteria))
     assert_same_rows(queries.churn_model_comparison(spark, folder), expected)
 
 

@@ -44,7 +44,7 @@ def test_conform_schema_warns_and_keeps_what_is_there(spark, caplog):
 
 def test_coerce_numeric(spark):
     df = frame(spark, "t STRING, d DOUBLE, n BIGINT", ("830.0", 2e7, 5), ("1.5", 1.5, 2**40))
-    assert rows(columns.coerce_numeric(df, df.columns)) == [(830, 20_000_000, 5), (None, None, None)]
+    assert rows(columns.coerce_numeric(df, df.columns)) == [(830, 20_000_000, 5), (None,) * 3]
     assert rows(columns.coerce_numeric(df, ["t"], whole=False).select("t")) == [(830.0,), (1.5,)]
 
 
@@ -65,7 +65,7 @@ def test_text_filters(spark):
 
 
 def test_funnel_counts_each_step_on_what_the_last_one_left(spark):
-    df = frame(spark, "a INT, b INT", (None, 1), (0, 1), (1, None), (1, None), (1, 2), (1, 2), (2, 2))
+    df = frame(spark, "a INT, b INT", (None, 1), (0, 1), (2, 2), *[(1, None), (1, 2)] * 2)
     steps = [Keep("a", F.col("a") > 0), Deduplicate("once"), Keep("b", F.col("b").isNotNull())]
     expected = [(0, "loaded", 0, 7), (1, "a", 2, 5), (2, "once", 2, 3), (3, "b", 1, 2)]
     assert rows(cleaning_funnel(df, steps)) == expected
@@ -77,7 +77,11 @@ def test_funnel_counts_each_step_on_what_the_last_one_left(spark):
 
 @pytest.mark.parametrize(
     ("impute", "fill"),
-    [(imputation.impute_mean, 15.0), (imputation.impute_median, 3.0), (imputation.impute_mode, 2.0)],
+    [
+        (imputation.impute_mean, 15.0),
+        (imputation.impute_median, 3.0),
+        (imputation.impute_mode, 2.0),
+    ],
 )
 def test_imputation_fills_null_nan_and_infinity(spark, impute, fill):
     values = [*VALUES, None, math.nan, math.inf]
@@ -111,4 +115,5 @@ def test_levels_sort_text_by_code_point_and_numbers_by_size(spark, either_plan):
 
 def test_value_shares_place_ties_by_level(spark, either_plan):
     shares = categories.value_shares(frame(spark, "v STRING", "c", "c", "b", "a", None), ["v"])
-    assert_same_rows(shares, [("v", "c", 2, 50.0, 1), ("v", "a", 1, 25.0, 2), ("v", "b", 1, 25.0, 3)])
+    expected = [("v", "c", 2, 50.0, 1), ("v", "a", 1, 25.0, 2), ("v", "b", 1, 25.0, 3)]
+    assert_same_rows(shares, expected)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.flights import queries, sql, training
 from tabwright.models.ridge_model import load_model
@@ -112,11 +113,12 @@ def test_standardized_path(spark, folder, held_out, tmp_path, monkeypatch):
 
 def test_held_out_delays_never_affect_the_model(spark, tmp_path):
     slots = queries.delay_slots(spark, tables("sf0.001"))
-    shifted = slots.selectExpr("* EXCEPT (mean_delay)", "if(split = 'test', 99, mean_delay) mean_delay")
-    for name, table in (("plain", slots), ("shifted", shifted)):
-        training.train_delay_model(table, f"{tmp_path}/{name}", training.DELAY_DESIGN, ALPHAS)
-    plain, shifted = (load_model(spark, f"{tmp_path}/{name}/model") for name in ("plain", "shifted"))
-    assert_same_rows(plain.terms(), shifted.terms())
+    altered = slots.withColumn("mean_delay", F.expr("if(split = 'test', 99, mean_delay)"))
+    weights = []
+    for table in (slots, altered):
+        training.train_delay_model(table, str(tmp_path), training.DELAY_DESIGN, ALPHAS)
+        weights.append(load_model(spark, f"{tmp_path}/model").terms())
+    assert_same_rows(*weights)
 
 
 def test_prediction_line(spark, folder, train, held_out, tmp_path, monkeypatch):
@@ -129,7 +131,8 @@ def test_prediction_line(spark, folder, train, held_out, tmp_path, monkeypatch):
     grid = np.vander(np.linspace(actual.min(), actual.max(), 100), 2)
     assert line["actual"].to_numpy() == pytest.approx(grid[:, 0])
     assert line["fitted"].to_numpy() == pytest.approx(grid @ coefficients)
-    assert line[["slope", "intercept"]].drop_duplicates().to_numpy()[0] == pytest.approx(coefficients)
+    (repeated,) = line[["slope", "intercept"]].drop_duplicates().to_numpy()
+    assert repeated == pytest.approx(coefficients)
     t = (line["band_high"] - line["band_low"]) / 2 / np.sqrt((grid @ covariance * grid).sum(axis=1))
     for end in (t.min(), t.max()):
         assert brute_force.student_two_sided(end, len(actual) - 2) == pytest.approx(0.05)

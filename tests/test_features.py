@@ -21,7 +21,8 @@ def test_the_two_scalings_differ_in_divisor_and_on_constants(spark):
 def test_an_unseen_category_has_no_code_and_all_indicators_zero(spark, either_plan):
     dictionary = encoding.label_encode(frame(spark, "v STRING", "b", "a", "b", None, "B"), "v")
     df = frame(spark, "v STRING, x INT", ("a", 5), ("new", 6), (None, 7))
-    coded = encoding.lookup_codes(df, "v", dictionary).withColumn("hot", encoding.one_hot("code", 3))
+    coded = encoding.lookup_codes(df, "v", dictionary)
+    coded = coded.withColumn("hot", encoding.one_hot("code", 3))
     assert_same_rows(
         encoding.assemble_features(coded, ["hot", "x"]).select("code", "features"),
         [(1, [0.0, 1.0, 0.0, 5.0]), (None, [0.0, 0.0, 0.0, 6.0]), (None, [0.0, 0.0, 0.0, 7.0])],
@@ -29,7 +30,8 @@ def test_an_unseen_category_has_no_code_and_all_indicators_zero(spark, either_pl
 
 
 def test_dummies_drop_the_first_level_and_give_null_all_zeros(spark):
-    df = frame(spark, "id INT, v STRING, one STRING", (1, "a", "x"), (2, "b.c", "x"), (3, None, "x"))
+    values = [(1, "a", "x"), (2, "b.c", "x"), (3, None, "x")]
+    df = frame(spark, "id INT, v STRING, one STRING", *values)
     wide = encoding.dummy_columns(df, ["v", "one"])
     assert (wide.columns, rows(wide)) == (["id", "v_b.c"], [(1, 0), (2, 1), (3, 0)])
     long = encoding.dummy_rows(df, ["v", "one"], ["id"])
@@ -40,7 +42,8 @@ def test_dummies_drop_the_first_level_and_give_null_all_zeros(spark):
 
 def test_polynomial_features(spark):
     expanded = polynomials.polynomial_features(frame(spark, "a INT, b INT", (2, 3)), ["a", "b"], 2)
-    assert expanded.first().asDict() == {"intercept": 1, "a": 2, "b": 3, "a*a": 4, "a*b": 6, "b*b": 9}
+    terms = {"intercept": 1, "a": 2, "b": 3, "a*a": 4, "a*b": 6, "b*b": 9}
+    assert expanded.first().asDict() == terms
 
 
 @pytest.mark.parametrize("degree", [1, 2, 3])
@@ -54,7 +57,8 @@ def test_sparse_terms_are_the_non_zero_terms_of_the_dense_expansion(spark, degre
         for at, factors in enumerate(polynomials.monomials(dense, degree))
         if math.prod(factors)
     ]
-    assert_same_rows(polynomials.sparse_polynomial_terms(df, entries, 5, degree).drop("x"), expected)
+    terms = polynomials.sparse_polynomial_terms(df, entries, 5, degree)
+    assert_same_rows(terms.drop("x"), expected)
 
 
 @pytest.mark.parametrize(

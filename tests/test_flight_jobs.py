@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabwright.errors import DataError, MissingInputError
 from tabwright.flights import cleaning, ingest, queries, slots, uploads, workflow
@@ -27,8 +26,8 @@ def write_report_file(path, flights):
 @pytest.mark.parametrize("mark", ["", "\ufeff"])
 def test_import_reads_csv_and_reports_rows_nulls_and_missing_columns(spark, tmp_path, caplog, mark):
     source, output = tmp_path / "report.csv", str(tmp_path / "import")
-    text = 'YEAR,DEST,CRS_DEP_TIME,REMARK,DEP_DELAY\r\n2025,sfo ,830.0,"a,""b""",-5.00\r\n2025,,x,,NA'
-    source.write_text(mark + text, encoding="utf-8")
+    header = f"{mark}YEAR,DEST,CRS_DEP_TIME,REMARK,DEP_DELAY\r\n"
+    source.write_text(header + '2025,sfo ,830.0,"a,""b""",-5.00\r\n2025,,x,,NA', encoding="utf-8")
     for _ in range(2):
         report = ingest.run_import(spark, str(source), output)
     assert_same_rows(
@@ -64,7 +63,8 @@ def test_a_reload_replaces_only_its_own_month(spark, tmp_path):
     cleaning.load_months(first, table)
     for _ in range(2):
         cleaning.load_months(frame(spark, FLIGHT_SCHEMA, flight(delay=9)), table)
-    assert_same_rows(cleaning.monthly_totals(spark, table), [(2025, 1, 1, 1, 9), (2025, 2, 1, 1, 4)])
+    totals = cleaning.monthly_totals(spark, table)
+    assert_same_rows(totals, [(2025, 1, 1, 1, 9), (2025, 2, 1, 1, 4)])
 
 
 def test_a_departure_at_2400_belongs_to_the_next_day(spark):
@@ -77,9 +77,10 @@ def test_a_departure_at_2400_belongs_to_the_next_day(spark):
 
 
 @pytest.fixture
-def files(spark):
+def files(spark, either_plan):
     contents = [
-        '\ufeff\r\n"MONTH",YEAR,dest,DEST,MONTH\r\n1,2025,x,"A,""B""",2\n\n01.0\n1,2,3,4,5,6\n"1,2025',
+        '\ufeff\r\n"MONTH",YEAR,dest,DEST,MONTH\r\n'
+        + '1,2025,x,"A,""B""",2\n\n01.0\n1,2,3,4,5,6\n"1,2025',
         "",
         HEADER,
         "YEAR,MONTH\n2025,1\n2024,1\n2025,1",
@@ -99,15 +100,15 @@ def test_uploads_are_imported_by_exact_name_and_bad_lines_set_aside(files, tmp_p
 
 
 def test_every_upload_gets_a_header_and_a_period_verdict(files):
-    headers = uploads.check_headers(files).withColumn("missing_columns", F.length("missing_columns"))
-    assert [row[:5] for row in sorted(rows(headers))] == [
+    headers = sorted(rows(uploads.check_headers(files)))
+    assert [row[:5] for row in headers] == [
         (0, 5, 4, 1, 2),
         (1, 0, 0, 0, 0),
         (2, 12, 0, 0, 0),
         (3, 2, 3, 0, 0),
         (4, 2, 2, 0, 0),
     ]
-    assert [row[5] for row in sorted(rows(headers))][1:3] == [len(HEADER), 0]
+    assert [row[5] for row in headers][1:3] == [HEADER, ""]
     assert sorted(rows(uploads.check_periods(files))) == [
         (0, 1, 1, "ok", 2025, 1),
         (1, 0, 0, "no_period", None, None),
@@ -131,7 +132,7 @@ def test_a_run_stops_at_the_first_failed_stage(spark, tmp_path):
     assert statuses(tmp_path) == ["succeeded", "succeeded", "failed"]
 
 
-def test_a_resumed_run_skips_finished_stages_and_ends_like_a_fresh_one(spark, tmp_path, monkeypatch):
+def test_a_resumed_run_skips_finished_stages_and_ends_the_same(spark, tmp_path, monkeypatch):
     source = table_path(tables("sf0.001"), "flights")
 
     def interrupted(*args, **settings):

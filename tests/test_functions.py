@@ -34,7 +34,8 @@ def test_names_with_dots_and_backticks_are_taken_literally(spark):
 def test_parse_integer(spark):
     readable = {"0830": 830, " 830 ": 830, "830.0": 830, "-5.00": -5, "+7": 7, "-0": 0}
     extremes = {"-2147483648": -(2**31), "2147483648": None, "0" * 30 + "1": 1}
-    junk = ["", " ", "NA", "NaN", "12.5", "8:30", "12 min", "1e3", "\t5", "5\n", "\uff15", "-", None]
+    junk = ["", " ", "NA", "NaN", "12.5", "8:30", "12 min", "1e3", "-", None]
+    junk += ["\t5", "5\n", "\uff15"]
     check(spark, parse_integer("v"), "v STRING", readable | extremes | dict.fromkeys(junk))
 
 
@@ -99,7 +100,8 @@ def test_timestamps_roll_over_at_2400_and_ignore_the_session_zone(spark, zone):
     }
     with configured(spark, {"spark.sql.session.timeZone": zone}):
         check(spark, date_plus_hhmm("d", "t"), "d DATE, t INT", cases)
-        features = evaluate(spark, time_features("t"), "t TIMESTAMP_NTZ", datetime(2025, 3, 9, 2, 30))
+        skipped_hour = datetime(2025, 3, 9, 2, 30)
+        features = evaluate(spark, time_features("t"), "t TIMESTAMP_NTZ", skipped_hour)
     assert features == [(date(2025, 3, 9), 6, 9000)]
 
 

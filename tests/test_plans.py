@@ -64,7 +64,8 @@ def test_run_together_keeps_order_and_raises(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_balanced_join_equals_a_plain_join_whichever_side_is_hot(spark, either_plan, how):
     lot = random.Random(3)
-    sizes = {None: (60, 5, 5), 1: (90, 2, 1), 2: (1, 80, 0), 3: (9, 8, 7), 4: (0, 50, 3), 5: (70, 0, 0)}
+    sizes = {1: (90, 2, 1), 2: (1, 80, 0), 3: (9, 8, 7), 4: (0, 50, 3), 5: (70, 0, 0)}
+    sizes[None] = (60, 5, 5)
     sizes |= {key: tuple(lot.randrange(3) for _ in range(3)) for key in range(6, 30)}
     base, *others = (
         frame(

@@ -62,7 +62,8 @@ def staging_files(tmp_path):
         ",Zed,,M,cold,,,,Band\n"
     )
     (tmp_path / "catalog.csv").write_text(
-        f'{CATALOG_HEADER}\n"A, ""B""",,Band,"",9.50,,,4.0,,7,\n,,Band, \u00e9 ,,,,,,,\n', encoding="utf-8"
+        f'{CATALOG_HEADER}\n"A, ""B""",,Band,"",9.50,,,4.0,,7,\n,,Band, \u00e9 ,,,,,,,\n',
+        encoding="utf-8",
     )
     return str(tmp_path / "records.csv"), str(tmp_path / "catalog.csv")
 
@@ -125,7 +126,8 @@ def test_the_latest_update_wins_whatever_the_order_of_merges(spark, tmp_path):
     refused = [record(2, "Bea"), record(2, None), record(None, "Cy")]
     table = PatientTable(spark, str(tmp_path))
     table.start_from(frame(spark, RECORD_SCHEMA, *agreeing, *refused))
-    newer = updates((5, 9, record(1, "Tied")), (6, 9, record(1, None, "")), (7, 9, record(2, "Bea")))
+    same_day = (5, 9, record(1, "Tied")), (6, 9, record(1, None, "")), (7, 9, record(2, "Bea"))
+    newer = updates(*same_day)
     for delivery in (newer, updates((8, 1, record(1, "Stale"))), newer):
         table.merge(delivery)
     assert_same_rows(

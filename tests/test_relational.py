@@ -18,10 +18,11 @@ from tests.support import (
 )
 
 
-def test_repeats_on_both_sides_multiply_links_and_their_counts(spark):
-    facts = frame(spark, "model STRING, who INT", ("a", 1), ("a", 1), ("a", None), (None, 2), ("x", 3))
+def test_repeats_on_both_sides_multiply_links_and_their_counts(spark, either_plan):
+    wearers = [("a", 1), ("a", 1), ("a", None), (None, 2), ("x", 3)]
+    facts = frame(spark, "model STRING, who INT", *wearers)
     dim = frame(spark, "model STRING, id INT", ("a", 10), ("a", 11), (None, 12), ("b", 13))
-    links = joins.bridge_join(facts, dim, "model", ["who", "id"])
+    links = joins.bridge_join(facts, dim, "model").drop("model")
     assert_same_rows(links, [(who, id_) for who in (1, 1, None) for id_ in (10, 11)])
     assert rows(joins.join_group_count(facts, dim, "model", "who")) == [("a", 4, 1)]
 

@@ -7,11 +7,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tabwright.errors import MissingInputError, SchemaError
+from tabwright.errors import MissingInputError, OccupiedOutputError, SchemaError
 from tabwright.sources.csv_files import read_csv, read_saved_csv, read_typed_csv, write_csv
 from tabwright.sources.dictionaries import load_dictionary, save_dictionary
 from tabwright.sources.merged_table import MergedTable
-from tabwright.sources.tables import insert_select, replace_partitions, scan_table
+from tabwright.sources.tables import insert_select, replace_partitions, scan_table, write_table
 from tests.support import assert_same_rows, frame, rows
 
 AWKWARD = ["", None, " a ", "a,b", '"', "\\", '\\"', "x\ny", "x\r\ny", "#", "\u00e9", "NA", "None"]
@@ -49,12 +49,12 @@ def test_a_second_round_trip_changes_nothing(spark, tmp_path):
         df = read_csv(spark, str(tmp_path / name), index_col=True)
         trips.append(sorted(rows(df)))
     assert trips[0] == trips[1]
-    assert trips[0] == [(at, None if text in ("", "NA") else text) for at, text in enumerate(AWKWARD)]
+    assert trips[0] == list(enumerate(None if text in ("", "NA") else text for text in AWKWARD))
 
 
 def test_typed_csv_finds_columns_by_name(spark, tmp_path):
     path = tmp_path / "in.csv"
-    path.write_text('\ufeff"",PRICE,Extra,Brand Name\r\n1,9.50,x,""\r\n2,NA,y,\r\n', encoding="utf-8")
+    path.write_text('"",PRICE,Extra,Brand Name\r\n1,9.50,x,""\r\n2,NA,y,\r\n', encoding="utf-8-sig")
     df = read_typed_csv(spark, str(path), "`brand name` STRING, price DECIMAL(4,2)", null_text="NA")
     assert rows(df) == [("", Decimal("9.50")), (None, None)]
     with pytest.raises(SchemaError, match="rating"):
@@ -81,6 +81,17 @@ def test_a_missing_input_is_an_error(spark, tmp_path, read):
         read(spark, str(tmp_path / "absent"))
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_only_an_earlier_output_is_ever_overwritten(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for _ in range(2):
+        write(spark.range(1), str(tmp_path / "output"))
+    for taken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(OccupiedOutputError):
+            write(spark.range(1), str(taken))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_insert_select_renames_casts_and_appends(spark, tmp_path):
     df, table = frame(spark, "`Unit Price` STRING, id INT", ("1.5", 1)), str(tmp_path / "table")
     for _ in range(2):

@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabwright.operators import contingency, distributions, tails, trends
+from tabwright.operators import contingency, distributions, tails
 from tabwright.operators.correlation import correlation_matrix, correlation_with
 from tabwright.operators.density import kernel_density
+from tabwright.operators.fit_line import prediction_fit
+from tabwright.operators.lowess import residual_lowess
 from tabwright.operators.quantiles import quantiles
 from tabwright.settings import QUANTILE_SORT_ROWS
 from tests import brute_force
@@ -66,7 +68,8 @@ def test_histograms(spark):
     spread, constant = frame(spark, "v DOUBLE", *VALUES), frame(spark, "v DOUBLE", 2.0, 2.0)
     expected = [(0, 1.0, 34.0, 7), (1, 34.0, 67.0, 0), (2, 67.0, 100.0, 1)]
     assert_same_rows(distributions.histogram(spread, "v", 3), expected)
-    assert rows(distributions.histogram_auto(constant, "v", density=True)) == [(0, 1.5, 2.5, 2, 1.0)]
+    widened = distributions.histogram_auto(constant, "v", density=True)
+    assert rows(widened) == [(0, 1.5, 2.5, 2, 1.0)]
     assert rows(distributions.histogram(constant.limit(0), "v", 3, density=True)) == []
     assert rows(distributions.histogram_auto(constant.limit(0), "v")) == []
 
@@ -170,7 +173,7 @@ def test_chi_square_tail_at_the_five_percent_points(critical, dof):
 
 @pytest.mark.parametrize("pairs", [[(1, 1), (2, 2)], [(1, 1), (1, 2), (1, 3)]])
 def test_prediction_fit_needs_three_pairs_and_some_spread(spark, pairs):
-    assert rows(trends.prediction_fit(frame(spark, "x INT, y INT", *pairs), "x", "y")) == []
+    assert rows(prediction_fit(frame(spark, "x INT, y INT", *pairs), "x", "y")) == []
 
 
 @pytest.mark.parametrize("shape", ["curve with outliers", "two stacks", "exact zeros"])
@@ -180,4 +183,4 @@ def test_lowess_equals_the_literal_method(spark, shape):
     y = np.zeros(len(x)) if shape == "exact zeros" else np.sin(x) + lot.standard_cauchy(len(x))
     df = frame(spark, "x DOUBLE, y DOUBLE", *zip(x, y), (None, 1.0), (1.0, math.nan))
     expected = zip(range(50), *brute_force.lowess(x, y))
-    assert_same_rows(trends.residual_lowess(df, "x", "y"), expected)
+    assert_same_rows(residual_lowess(df, "x", "y"), expected)

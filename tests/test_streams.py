@@ -12,8 +12,8 @@ from tabwright.flights import streams as flight_streams
 from tabwright.readmissions import dashboard
 from tabwright.readmissions.sql import READMISSION_DASHBOARD
 from tabwright.records import sql as record_sql
-from tabwright.records import streams as record_streams
 from tabwright.records.patients import PatientTable
+from tabwright.records.streams import links_so_far, start_linking, start_upserts
 from tabwright.sources.tables import load_table, scan_table, table_path
 from tabwright.streaming.feeds import STATE_DEFAULTS, Feed
 from tests.support import assert_matches_sql, tables
@@ -93,7 +93,7 @@ def test_dashboard(spark, odd_folder, deliver, output):
 
 def test_upserts(spark, odd_folder, deliver, output):
     records = table_path(odd_folder, "medical_records")
-    deliver("medical_updates", lambda feed: record_streams.start_upserts(spark, records, feed, output))
+    deliver("medical_updates", lambda feed: start_upserts(spark, records, feed, output))
     table = PatientTable(spark, output)
     assert_matches_sql(table.read(), record_sql.PATIENTS_UPSERT, odd_folder)
     anonymous = "SELECT DISTINCT * FROM medical_updates WHERE patient_id IS NULL"
@@ -102,6 +102,6 @@ def test_upserts(spark, odd_folder, deliver, output):
 
 def test_tracker_links(spark, odd_folder, deliver, output):
     catalog = table_path(odd_folder, "fitness_staging")
-    deliver("medical_updates", lambda feed: record_streams.start_linking(spark, feed, catalog, output))
-    links = record_streams.links_so_far(spark, output)
+    deliver("medical_updates", lambda feed: start_linking(spark, feed, catalog, output))
+    links = links_so_far(spark, output)
     assert_matches_sql(links, record_sql.TRACKER_LINKS_STREAM, odd_folder)
