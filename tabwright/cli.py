@@ -109,6 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs, and of all queries under the command `query`."""
     parser = argparse.ArgumentParser(prog="tabwright", description=sys.modules["tabwright"].__doc__)
     parser.add_argument("--master", help="a Spark master, unless spark-submit names one")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark property"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
         _add_command(commands, name, job)
@@ -145,8 +148,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
+    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
     try:
-        _deliver(_call(build_session(options.master), options), getattr(options, "save", None))
+        _deliver(_call(spark, options), getattr(options, "save", None))
     except TabwrightError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.errors import MissingInputError
 from tabwright.functions.columns import as_column
 from tabwright.models.polynomials import monomials, term_count, term_name, term_value
 from tabwright.plans.sizing import collect_bounded, local_frame
@@ -142,7 +143,11 @@ def model_table(spark: SparkSession, model: RidgeModel) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: RidgeModel, path: str) -> None:
-    """Write weights, dictionary and settings to one folder. The settings, last, complete it."""
+    """Write weights, dictionary and settings to one folder.
+
+    The settings are blank until the rest is written, so a half-replaced model cannot be loaded.
+    """
+    write_json(spark, f"{path}/model.json", {})
     write_table(model_table(spark, model).coalesce(1), f"{path}/weights")
     save_dictionary(spark, model.codes, f"{path}/dictionary.json")
     write_json(spark, f"{path}/model.json", {"alpha": model.alpha, **asdict(model.design)})
@@ -151,6 +156,8 @@ def save_model(spark: SparkSession, model: RidgeModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> RidgeModel:
     """Read a saved model. Its order and inputs come from the folder, not from the caller."""
     settings = read_json(spark, f"{path}/model.json")
+    if not settings:
+        raise MissingInputError(f"the model in {path} was not saved completely")
     alpha = settings.pop("alpha")
     design = RidgeDesign(**{**settings, "numeric": tuple(settings["numeric"])})
     weights = scan_table(spark, f"{path}/weights", WEIGHTS_SCHEMA).select("term", "weight")

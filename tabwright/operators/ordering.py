@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import ColumnOrName, as_column
 from tabwright.plans.sizing import Measured, local_frame, measure
-from tabwright.plans.skew import attach, salt
+from tabwright.plans.skew import attach, salt, shuffle_partitions
 from tabwright.plans.workspace import checkpoint, stage
 
 # `monotonically_increasing_id` holds a row's position in its partition in this many low bits.
@@ -87,18 +87,23 @@ def running_place(
     """
     order = [as_column(key) for key in order_by]
     amount = F.lit(1) if weight is None else as_column(weight)
+    in_block = start + _sum_before(amount, [*by, "_block"], order)
     measured = measure(summary)
     if measured.is_small:
-        blocks = measured.frame.withColumns({"_block": F.spark_partition_id(), "_before": F.lit(0)})
-    else:
-        ranges = measured.frame.repartitionByRange(*by, *order)
-        blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
-        totals = blocks.groupBy(*by, "_block").agg(F.sum(amount).alias("_total"))
-        before = _sum_before(F.col("_total"), by, ["_block"]).alias("_before")
-        blocks = attach(blocks, measure(totals.select(*by, "_block", before)), [*by, "_block"])
-    place = start + F.col("_before") + _sum_before(amount, [*by, "_block"], order)
-    columns = map(as_column, summary.columns)
-    return replace(measured, frame=blocks.select(*columns, place.alias(name)))
+        block = measured.frame.withColumn("_block", F.spark_partition_id())
+        return replace(measured, frame=block.withColumn(name, in_block).drop("_block"))
+
+    partitions = shuffle_partitions(summary)
+    ranges = measured.frame.repartitionByRange(partitions, *by, *order)
+    blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
+    totals = blocks.groupBy(*by, "_block").agg(F.sum(amount).alias("_total"))
+    before = _sum_before(F.col("_total"), by, ["_block"]).alias("_before")
+    return measure(
+        attach(blocks, measure(totals.select(*by, "_block", before)), [*by, "_block"])
+        .repartitionById(partitions, "_block")
+        .withColumn(name, F.col("_before") + in_block)
+        .select(*map(as_column, [*summary.columns, name]))
+    )
 
 
 def _sum_before(amount: Column, by: Sequence[str], order: Sequence[ColumnOrName]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.times import parse_us_date
 from tabwright.operators.filters import distinct_rows, filter_non_blank
 from tabwright.operators.ordering import surrogate_key
-from tabwright.operators.reshape import stack
+from tabwright.operators.reshape import melt, stack
 from tabwright.plans.concurrency import write_together
 from tabwright.plans.sizing import local_frame
 from tabwright.records.audits import audit_tables
@@ -74,21 +74,32 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def table_summary(tables: Tables) -> DataFrame:
-    """Per table: its rows, distinct patients, distinct ids and highest id."""
+    """Per table: its rows, distinct patients, distinct ids and highest id.
+
+    Distinct values are counted as the set bits of 64-bit words. That is exact, and dense ids
+    shrink to a 64th before the shuffle.
+    """
     spark = next(iter(tables.values())).sparkSession
     names = local_frame(
         spark,
         [(name, "patient_id" in table.columns) for name, table in tables.items()],
         "table_name STRING, has_patients BOOLEAN",
     )
+    is_id, distinct = F.col("column_name") == "id", F.bit_count("word")
     counts = (
-        stack(tables, "table_name")
+        melt(stack(tables, "table_name"), ["id", "patient_id"], "bigint", keep=["table_name"])
+        .groupBy("table_name", "column_name", F.shiftright("value", 6))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, int(value & 63))")).alias("word"),
+            F.count("*").alias("rows"),
+            F.max("value").alias("highest"),
+        )
         .groupBy("table_name")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("patient_id").alias("n_patients"),
-            F.count_distinct("id").alias("n_ids"),
-            F.max("id").alias("max_id"),
+            F.sum(F.when(is_id, F.col("rows"))).alias("n_rows"),
+            F.sum(F.when(~is_id, distinct)).alias("n_patients"),
+            F.sum(F.when(is_id, distinct)).alias("n_ids"),
+            F.max(F.when(is_id, F.col("highest"))).alias("max_id"),
         )
     )
     return (

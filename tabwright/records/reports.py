@@ -12,7 +12,7 @@ from tabwright.operators.joins import (
     left_join_chain,
 )
 from tabwright.operators.ordering import rank_rows, sort_rows
-from tabwright.plans.workspace import checkpoint
+from tabwright.plans.workspace import checkpoint, stage
 from tabwright.records.normalize import Tables, read_tables
 from tabwright.records.schema import CATALOG_COLUMNS, DETAIL_TABLES, PATIENT_DETAILS
 
@@ -51,7 +51,8 @@ def full_export(tables: Tables) -> DataFrame:
     Rows come in the order of `name_rank`, the dense rank of the name regardless of case. Names are
     ranked before the joins multiply the patients.
     """
-    patients = rank_rows(tables["patients"], F.lower("name"), "name_rank", dense=True)
+    ranked = rank_rows(tables["patients"], F.lower("name"), "name_rank", dense=True)
+    patients = stage(ranked, "ranked-patients")
     links = tables["trackers"].withColumn("listing", F.col("fitness_record_id").cast("string"))
     listings = tables["fitness_records"].withColumn("listing", F.col("id").cast("string"))
     worn = bridge_join(

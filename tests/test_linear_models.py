@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -155,6 +156,11 @@ def test_a_loaded_model_predicts_like_the_exact_minimiser(spark, tmp_path, order
         assert predicted == pytest.approx(exact(level, x, y), abs=1e-5)
 
 
-def test_a_folder_without_settings_is_no_model(spark, tmp_path):
+def test_a_half_replaced_model_cannot_be_loaded(spark, tmp_path, monkeypatch):
+    model = ridge.ridge_fit(frame(spark, SLOT_SCHEMA, *slots_of("single row")), DESIGN, 3.8)
+    save_model(spark, model, str(tmp_path))
+    monkeypatch.setattr("tabwright.models.ridge_model.save_dictionary", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        save_model(spark, model, str(tmp_path))
     with pytest.raises(MissingInputError):
         load_model(spark, str(tmp_path))
