@@ -39,6 +39,6 @@ def run_import(spark: SparkSession, source: str, output: str) -> dict:
 
     Missing expected columns are warned about, and those present are kept.
     """
-    report = read_input(spark, source, REPORT_SCHEMAS["csv"], multiline=False, allow_missing=True)
+    report = read_input(spark, source, REPORT_SCHEMAS["csv"], multiline=False, strict=False)
     missing = missing_columns(report, REPORT_COLUMNS)
     return save_flights(import_flights(spread(report)), output, missing_columns=missing)

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A name in backticks, so that Spark takes its dots and backticks literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: ColumnOrName) -> Column:
-    """The column of exactly this name, dots and backticks included. A Column passes through."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    """The column of exactly this name. A Column passes through."""
+    return F.col(quoted(value)) if isinstance(value, str) else value

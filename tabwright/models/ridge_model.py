@@ -112,7 +112,10 @@ class RidgeModel:
         return self.shared + np.pad(self.own, ((0, 1), (0, missing_terms)))
 
     def with_level_weights(self, df: DataFrame) -> DataFrame:
-        """Add `LEVEL_WEIGHTS`, the total weights of each row's level, or null if it is unseen."""
+        """Add `LEVEL_WEIGHTS`, the total weights of each row's level, or null if it is unseen.
+
+        The weights are broadcast. They are no larger than the model, which is already in memory.
+        """
         if self.design.category is None:
             return df.withColumn(LEVEL_WEIGHTS, F.lit(None).cast("array<double>"))
         levels = local_frame(

@@ -1,15 +1,15 @@
 """The levels of categorical columns, and their frequencies."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import as_column
 from tabwright.operators.columns import nan_to_null, numeric_columns, project_columns
 from tabwright.operators.ordering import running_place
 from tabwright.operators.reshape import melt
-from tabwright.plans.sizing import Measured, collect_bounded
+from tabwright.plans.sizing import collect_bounded
 from tabwright.plans.skew import attach
 
 
@@ -37,18 +37,13 @@ def value_shares(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def coded_levels(df: DataFrame, cols: Sequence[str]) -> Measured:
-    """`category_levels` as a measured table, ready to be joined."""
+def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each column's distinct `level`s with a `code` from 0: text by code point, numbers by size."""
     is_number = F.col("column_name").isin(numeric_columns(df))
     order = [F.when(is_number, F.col("level").try_cast("double")), "level"]
     levels = value_counts(df, cols).drop("n")
-    coded = running_place(levels, order, "code", by=["column_name"], start=0)
-    return replace(coded, frame=coded.frame.withColumn("code", F.col("code").cast("int")))
-
-
-def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Each column's distinct `level`s with a `code` from 0: text by code point, numbers by size."""
-    return coded_levels(df, cols).frame
+    coded = running_place(levels, order, "code", by=["column_name"], start=0).frame
+    return coded.withColumn("code", F.col("code").cast("int"))
 
 
 def level_lists(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
@@ -62,9 +57,11 @@ def level_lists(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
 
 def as_category(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Mark columns as categorical: values stay, and sorted `levels` go into their metadata."""
-    for name, levels in level_lists(df, cols).items():
-        df = df.withMetadata(name, {"levels": levels})
-    return df
+    marked = {
+        name: as_column(name).alias(name, metadata={"levels": levels})
+        for name, levels in level_lists(df, cols).items()
+    }
+    return df.select(*(marked.get(name, as_column(name)) for name in df.columns))
 
 
 def for_each_level(df: DataFrame, levels: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, quoted
 from tabwright.operators.categories import for_each_level
 from tabwright.operators.filters import drop_nulls
 from tabwright.operators.reshape import melt
@@ -49,7 +49,7 @@ def crosstab(df: DataFrame, row: str, col: str, levels: Sequence[str] | None = N
     Naming the `levels` fixes the schema and saves the pass that finds them.
     """
     pivoted = drop_nulls(df, [row, col]).groupBy(as_column(row))
-    return pivoted.pivot(col, None if levels is None else list(levels)).count().fillna(0)
+    return pivoted.pivot(quoted(col), None if levels is None else list(levels)).count().fillna(0)
 
 
 def crosstab_margins(df: DataFrame, row: str, col: str) -> DataFrame:

@@ -28,7 +28,8 @@ def salt(df: DataFrame) -> Column:
 
     `rand()` would not do: it depends on the order of rows in a partition, which a retry changes.
     """
-    return F.xxhash64(F.spark_partition_id(), *map(as_column, df.columns))
+    hashable = (as_column(name) for name, kind in df.dtypes if "map<" not in kind)
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
 def spread(df: DataFrame) -> DataFrame:

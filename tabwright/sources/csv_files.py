@@ -77,25 +77,30 @@ def read_typed_csv(
     *,
     null_text: str | None = None,
     multiline: bool = True,
-    allow_missing: bool = False,
+    strict: bool = True,
 ) -> DataFrame:
-    """Read the columns of `schema` under their declared types.
+    """Read the columns of `schema` under their declared types. Empty and `null_text` are null.
 
-    Columns are found by name in any order and any case. Others, such as a leading index, are set
-    aside. A declared column that is absent is an error, unless `allow_missing` leaves it out.
-    A value that does not fit its type fails the read. Empty fields and `null_text` are null.
+    Columns are found by name in any order and any case, the first if a name repeats. Others, such
+    as a leading index, are set aside. An absent column, or a value that does not fit its type, is
+    an error; unless `strict`, the column is left out and the value is null.
     """
-    declared = {field.name.lower(): field for field in StructType.fromDDL(schema)}
-    header = _header(spark, path)
-    found = {name.lower() for name in header}
-    missing = [field.name for key, field in declared.items() if key not in found]
-    if missing and not allow_missing:
+    declared = StructType.fromDDL(schema)
+    header = [name.lower() for name in _header(spark, path)]
+    missing = [name for name in declared.names if name.lower() not in header]
+    if missing and strict:
         raise SchemaError(f"{path} lacks the columns {missing}")
-    layout = StructType(
-        [declared.get(name.lower(), StructField(name, StringType())) for name in header]
+
+    # Spark can compare the other files' headers with this one only if its names are usable.
+    names = [f"_c{at}" if name in ("", *header[:at]) else name for at, name in enumerate(header)]
+    fields = {field.name.lower(): field for field in declared}
+    rows = _reader(spark, multiline, null_text).csv(
+        path,
+        StructType([fields.get(name, StructField(name, StringType())) for name in names]),
+        enforceSchema=names != header,
+        mode="FAILFAST" if strict else "PERMISSIVE",
     )
-    rows = _reader(spark, multiline, null_text).csv(path, layout, mode="FAILFAST")
-    return rows.select(*(as_column(field.name) for key, field in declared.items() if key in found))
+    return rows.select(*(as_column(name) for name in declared.names if name not in missing))
 
 
 def read_csv(

@@ -68,7 +68,7 @@ def raw_csv(tmp_path):
     path = tmp_path / "raw.csv"
     indexed = "SELECT caseorder AS position, * FROM admissions_raw"
     duck(SMALL).execute(f"COPY ({indexed}) TO '{path}' (NULLSTR 'NA', FORCE_QUOTE (job))")
-    path.write_text(path.read_text().replace("position,caseorder", '"",CaseOrder', 1))
+    path.write_text(path.read_text().replace("position,caseorder", ",CaseOrder", 1))
     return str(path)
 
 

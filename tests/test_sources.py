@@ -61,6 +61,18 @@ def test_typed_csv_finds_columns_by_name(spark, tmp_path):
         read_typed_csv(spark, str(path), "rating INT")
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_typed_csv_sets_unnamed_and_repeated_columns_aside(spark, tmp_path, multiline):
+    (tmp_path / "in.csv").write_text(",a,A,\n0,1,2,\n")
+    assert rows(read_typed_csv(spark, str(tmp_path), "a INT", multiline=multiline)) == [(1,)]
+
+
+def test_a_lenient_read_leaves_out_absent_columns_and_pads_short_lines(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b\n1\n")
+    lenient = read_typed_csv(spark, str(tmp_path), "a INT, b INT, c INT", strict=False)
+    assert rows(lenient) == [(1, None)]
+
+
 @pytest.mark.parametrize("value", ["many", "123.45"])
 def test_typed_csv_fails_on_a_value_that_does_not_fit(spark, tmp_path, value):
     (tmp_path / "in.csv").write_text(f"price\n{value}\n")
