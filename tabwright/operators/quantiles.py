@@ -17,7 +17,7 @@ from tabwright.settings import QUANTILE_SORT_ROWS
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-CELLS_PER_RANGE = 8192
+CELLS_PER_RANGE = 4096
 
 # The sketch behind approximate quantiles is off by at most n / this many ranks.
 SKETCH_ACCURACY = 10_000

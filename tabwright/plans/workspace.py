@@ -2,7 +2,6 @@
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -36,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder. It lasts as long as the application."""
-    return make_scratch_folder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return make_scratch_folder(spark, shared_folder(spark), label)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

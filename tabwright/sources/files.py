@@ -1,6 +1,7 @@
 """Paths and small documents, through the same file systems that Spark reads its tables from."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,14 +50,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def make_scratch_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder under `parent` that is removed again when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+def make_scratch_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder of a new, random name. It alone is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    system, created = _resolve(spark, path)
+    system.mkdirs(created)
+    system.deleteOnExit(created)
     return path
 
 

@@ -1,5 +1,9 @@
 """Every query that has a SQL statement returns that statement's columns, types and rows."""
 
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tabwright.admissions import sql as admissions
@@ -8,7 +12,7 @@ from tabwright.cli import QUERIES
 from tabwright.flights import sql as flights
 from tabwright.readmissions import sql as readmissions
 from tabwright.records import sql as records
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan, tables
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -21,7 +25,38 @@ STATEMENTS = {
     "readmission_dashboard_stream": readmissions.READMISSION_DASHBOARD,
 }
 
+# The queries that keep their rows when the tables have none, and how many those are.
+FIXED_ROWS = {
+    "flights_cleaning_funnel": 6,
+    "flights_null_counts": 24,
+    "admissions_quality_profile": 52,
+    "admissions_distinct_approx": 52,
+    "admissions_survey_range_check": 8,
+    "admissions_fill_values": 7,
+    "readmission_dashboard": 3,
+    "readmission_filter_cube": 64,
+    "readmission_factor_tests": 18,
+    "churn_describe": 19,
+    "churn_correlation_matrix": 361,
+    "records_normalize": 7,
+}
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+    result = QUERIES[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, STATEMENTS[name], folder)
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory):
+    target = tmp_path_factory.mktemp("empty")
+    for path in Path(tables("sf0.001")).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), target / path.name)
+    return str(target)
+
+
+@pytest.mark.parametrize("name", FIXED_ROWS)
+def test_report_keeps_its_rows_on_empty_tables(spark, empty_folder, name):
+    assert len(QUERIES[name](spark, empty_folder).collect()) == FIXED_ROWS[name]
