@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.numbers import finite, is_finite
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.moments import pair_moments
-from tabwright.operators.reshape import melt
+from tabwright.operators.reshape import COLUMN, finite_values, with_column_names
 from tabwright.plans.sizing import local_frame
 
 
@@ -41,15 +41,6 @@ def correlation_with(df: DataFrame, target: str, cols: Sequence[str] | None = No
     """`n` and `r` of each of `cols` with one target, at a cost linear in the number of columns."""
     cols = numeric_columns(df) if cols is None else cols
     rows = df.where(is_finite(target)).withColumn("_target", finite(target))
-    pair = "value", "_target"
-    found = (
-        melt(rows, cols, "double", keep=["_target"])
-        .where(is_finite("value"))
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n"),
-            _pearson(F.covar_pop(*pair), F.var_pop("value"), F.var_pop("_target")),
-        )
-    )
-    names = local_frame(df.sparkSession, [(name,) for name in cols], "column_name STRING")
-    return names.join(found, "column_name", "left").fillna({"n": 0})
+    r = _pearson(F.covar_pop("value", "_target"), F.var_pop("value"), F.var_pop("_target"))
+    pairs = finite_values(rows, cols, keep=["_target"]).groupBy(COLUMN)
+    return with_column_names(pairs.agg(F.count("*").alias("n"), r), cols, with_empty=True)

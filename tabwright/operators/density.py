@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import grid_point
 from tabwright.operators.quantiles import QUARTILES, extent, quantiles
-from tabwright.operators.reshape import finite_values
+from tabwright.operators.reshape import COLUMN, finite_values, with_column_names
 from tabwright.plans.sizing import measure
 from tabwright.plans.skew import attach
 
@@ -36,20 +36,21 @@ def kernel_density(
     first pools the values into narrow bins, so that a row costs one count instead of one kernel
     per nearby point.
     """
-    keys = [*by, "column_name"]
+    keys = [*by, COLUMN]
     values = finite_values(df, cols, by)
     summary = values.groupBy(*keys).agg(*extent(), F.stddev_samp("value").alias("std"))
-    return _curves(values, keys, summary, grid, overhang=0, binned=approximate)
+    curves = _curves(values, keys, summary, grid, overhang=0, binned=approximate)
+    return with_column_names(curves, cols)
 
 
 def violin_density(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), grid: int = 100
 ) -> DataFrame:
     """Density curves that reach two bandwidths past the extremes, with each group's quartiles."""
-    keys = [*by, "column_name"]
+    keys = [*by, COLUMN]
     values = finite_values(df, cols, by)
     summary = quantiles(values, keys, QUARTILES, F.stddev_samp("value").alias("std"))
-    return _curves(values, keys, summary, grid, overhang=2, binned=False)
+    return with_column_names(_curves(values, keys, summary, grid, overhang=2, binned=False), cols)
 
 
 def _curves(

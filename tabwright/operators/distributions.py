@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_column
-from tabwright.functions.numbers import equal_width_bin, grid_point, is_finite
+from tabwright.functions.numbers import equal_width_bin, grid_point
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.filters import complete_rows, drop_nulls
 from tabwright.operators.quantiles import QUARTILES, extent, quantiles
-from tabwright.operators.reshape import finite_values, melt
-from tabwright.plans.sizing import Measured, local_frame, measure
+from tabwright.operators.reshape import COLUMN, finite_values, with_column_names
+from tabwright.plans.sizing import Measured, measure
 from tabwright.plans.skew import attach
 
 # Box-plot fences lie this many interquartile ranges outside the quartiles.
@@ -34,14 +34,12 @@ def describe(
     `cols` defaults to all numeric columns. Without groups, an empty column gets a row with n 0.
     """
     cols = numeric_columns(df) if cols is None else cols
-    keys = [*by, "column_name"]
+    keys = [*by, COLUMN]
     moments = F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
     values = finite_values(df, cols, by)
     summary = quantiles(values, keys, QUARTILES, *moments, approximate=approximate)
-    if not by:
-        names = local_frame(df.sparkSession, [(name,) for name in cols], "column_name STRING")
-        summary = names.join(summary, keys, "left").fillna({"n": 0})
-    return summary.select(*keys, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
+    ordered = summary.select(*keys, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
+    return with_column_names(ordered, cols, with_empty=not by)
 
 
 def _fences(values: DataFrame, keys: Sequence[str]) -> Measured:
@@ -56,7 +54,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Dat
 
     A whisker reaches from its quartile to the furthest value that is not beyond the fence.
     """
-    keys = [*by, "column_name"]
+    keys = [*by, COLUMN]
     values = finite_values(df, cols, by)
     value = F.col("value")
     is_low, is_high = value < F.col("low_fence"), value > F.col("high_fence")
@@ -69,17 +67,18 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Dat
             F.count_if(is_low).alias("outliers_low"),
             F.count_if(is_high).alias("outliers_high"),
         )
+        .transform(with_column_names, cols)
     )
 
 
 def list_outliers(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per value strictly beyond its column's box-plot fences, beside the `keep` columns."""
-    fences = _fences(finite_values(df, cols), ["column_name"])
-    value = F.col("value")
+    values, value = finite_values(df, cols, keep=keep), F.col("value")
     side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
     return (
-        attach(melt(df, cols, "double", keep).where(is_finite(value)), fences, ["column_name"])
+        attach(values, _fences(values, [COLUMN]), [COLUMN])
         .where(side.isNotNull())
+        .transform(with_column_names, cols)
         .select(
             "column_name",
             *map(as_column, keep),
@@ -104,7 +103,7 @@ def histogram(df: DataFrame, col: str, bins: int, density: bool = False) -> Data
 def histogram_auto(df: DataFrame, col: str, density: bool = False) -> DataFrame:
     """A `histogram` with the narrower of the Freedman-Diaconis and the Sturges bin width."""
     values = finite_values(df, [col])
-    summary = quantiles(values, ["column_name"], {"q1": 0.25, "q3": 0.75}).collect()
+    summary = quantiles(values, [COLUMN], {"q1": 0.25, "q3": 0.75}).collect()
     if not summary:
         return _count_bins(values, 0, None, None, 1, density)
     _, n, low, high, q1, q3 = summary[0]

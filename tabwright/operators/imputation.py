@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import as_column
 from tabwright.operators.columns import non_finite_to_null, numeric_columns, project_columns
 from tabwright.operators.quantiles import quantiles
-from tabwright.operators.reshape import finite_values, per_column
+from tabwright.operators.reshape import COLUMN, finite_values, per_column
 from tabwright.plans.concurrency import run_together
 
 
@@ -23,8 +23,8 @@ def _means(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
 
 def _medians(df: DataFrame, cols: Sequence[str], approximate: bool) -> dict[str, object]:
     values = finite_values(df, cols)
-    medians = quantiles(values, ["column_name"], {"median": 0.5}, approximate=approximate)
-    return dict(medians.select("column_name", "median").collect())
+    medians = quantiles(values, [COLUMN], {"median": 0.5}, approximate=approximate)
+    return {cols[at]: median for at, median in medians.select(COLUMN, "median").collect()}
 
 
 def _modes(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:

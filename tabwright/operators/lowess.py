@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import equal_width_bin, number_array
 from tabwright.operators.quantiles import extent, quantiles, values_at_ranks
-from tabwright.operators.reshape import finite_pairs, finite_values
+from tabwright.operators.reshape import COLUMN, finite_pairs, finite_values
 from tabwright.plans.sizing import local_frame
 from tabwright.plans.skew import spread
 from tabwright.plans.workspace import cached
@@ -148,7 +148,7 @@ def _robustness(pairs: DataFrame, points: np.ndarray, trend: np.ndarray) -> Colu
     on_trend = number_array(trend)[left] + number_array(np.diff(trend))[left] * (position - left)
     error = F.abs(F.col("y") - on_trend)
     errors = finite_values(pairs.select(error.alias("error")), ["error"])
-    (summary,) = quantiles(errors, ["column_name"], {"median": 0.5}).collect()
+    (summary,) = quantiles(errors, [COLUMN], {"median": 0.5}).collect()
     limit = 6 * summary["median"]
     if limit == 0:
         return None

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import as_column
 from tabwright.functions.numbers import is_finite
 from tabwright.operators.filters import complete_rows, drop_nulls
+from tabwright.plans.sizing import local_frame
+
+COLUMN = "_column"
 
 
 def record(**fields: Column | str | int | float | None) -> Column:
@@ -35,9 +38,29 @@ def melt(df: DataFrame, cols: Sequence[str], as_type: str, keep: Sequence[str] =
     return df.unpivot([as_column(name) for name in keep], values, "column_name", "value")
 
 
-def finite_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The finite values of `cols` in long form. Rows with a null in `by` belong to no group."""
-    return melt(drop_nulls(df, by), cols, "double", by).where(is_finite("value"))
+def finite_values(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per finite `value` of `cols`, beside `by` and `keep`. Null groups are left out.
+
+    A value's column is given by its position, `COLUMN`, because grouping and joining on an integer
+    is twice as fast as on a name. `with_column_names` restores the names.
+    """
+    values = F.array(*(as_column(name).cast("double") for name in cols))
+    return (
+        drop_nulls(df, by)
+        .select(*map(as_column, [*by, *keep]), F.posexplode(values).alias(COLUMN, "value"))
+        .where(is_finite("value"))
+    )
+
+
+def with_column_names(df: DataFrame, cols: Sequence[str], *, with_empty: bool = False) -> DataFrame:
+    """Replace `COLUMN` by `column_name`. `with_empty` adds a row with `n` 0 for absent columns."""
+    if with_empty:
+        positions = local_frame(df.sparkSession, zip(range(len(cols))), f"{COLUMN} INT")
+        df = positions.join(df, COLUMN, "left").fillna({"n": 0})
+    named = df.withColumn(COLUMN, F.lit(list(cols))[F.col(COLUMN)])
+    return named.withColumnRenamed(COLUMN, "column_name")
 
 
 def finite_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
