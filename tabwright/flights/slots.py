@@ -55,19 +55,20 @@ def flight_clock(report: DataFrame) -> DataFrame:
 
 
 def schedulable_flights(flights: DataFrame) -> DataFrame:
-    """The flights that belong to a slot, with their `departure` timestamp and slot times.
+    """The flights that belong to a slot, with the slot's times and their `departure_date`.
 
-    They have a real date, a destination, valid scheduled times and a delay under the limit.
+    They have a real date, a destination, valid scheduled times and a delay under the limit. A
+    departure at 2400 falls on the next day.
     """
-    date = date_from_parts("year", "month", "day")
+    days_later = (F.col("scheduled_departure") == 2400).cast("int")
     timed = filter_below(flights, "departure_delay", DELAY_LIMIT).withColumns(
         {
-            "departure": date_plus_hhmm(date, "scheduled_departure"),
+            "departure_date": F.date_add(date_from_parts("year", "month", "day"), days_later),
             "hour_depart": hhmm_to_seconds("scheduled_departure"),
             "hour_arrive": hhmm_to_seconds("scheduled_arrival"),
         }
     )
-    return drop_nulls(timed, ["departure", *SLOT_KEYS])
+    return drop_nulls(timed, ["departure_date", *SLOT_KEYS])
 
 
 def build_slots(cleaned: DataFrame, by: Sequence[str] = (), boundary: str = "drop") -> DataFrame:
@@ -76,9 +77,9 @@ def build_slots(cleaned: DataFrame, by: Sequence[str] = (), boundary: str = "dro
     `boundary` says where the flights of the cutoff day itself go.
     """
     cutoff = date_from_parts("year", "month", F.lit(CUTOFF_DAY))
-    flights = temporal_split(schedulable_flights(cleaned), "departure", cutoff, boundary)
+    flights = temporal_split(schedulable_flights(cleaned), "departure_date", cutoff, boundary)
     return slot_means(
-        flights.withColumn("weekday", time_features("departure")["weekday"]),
+        flights.withColumn("weekday", F.weekday("departure_date")),
         [*by, "split", *SLOT_KEYS],
         {"departure_delay": "mean_delay", "weekday": "mean_weekday"},
         count="n_flights",

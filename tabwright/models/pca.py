@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.errors import DataError
 from tabwright.functions.numbers import finite
@@ -81,10 +82,12 @@ def pca_loadings(spark: SparkSession, components: Components) -> DataFrame:
 def pca_scores(df: DataFrame, components: Components) -> DataFrame:
     """Add each row's scores `pc1`, `pc2`, ...; all null if one of its features is not finite."""
     scales = zip(components.features, components.mean.tolist(), components.deviation.tolist())
-    standardized = [(finite(name) - mean) / deviation for name, mean, deviation in scales]
-    return df.withColumns(
-        {
-            f"pc{number}": sum(value * loading for value, loading in zip(standardized, loadings))
-            for number, loadings in enumerate(components.loadings.tolist(), start=1)
-        }
-    )
+    standardized = {
+        f"_z{at}": (finite(name) - mean) / deviation
+        for at, (name, mean, deviation) in enumerate(scales)
+    }
+    scores = {
+        f"pc{number}": sum(F.col(name) * loading for name, loading in zip(standardized, loadings))
+        for number, loadings in enumerate(components.loadings.tolist(), start=1)
+    }
+    return df.withColumns(standardized).withColumns(scores).drop(*standardized)

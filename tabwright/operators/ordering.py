@@ -42,8 +42,14 @@ def head_rows(df: DataFrame, n: int, order_by: Sequence[str], name: str = "place
     keys = df.select(leading).orderBy(order[0]).take(n)
     if keys and keys[-1][0] is not None:
         df = df.where(leading <= keys[-1][0])
-    first = df.orderBy(*order).limit(n)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    nulls_last = (F.struct(F.isnull(as_column(key)), as_column(key)) for key in order_by)
+    entry = F.struct(*nulls_last, F.struct(*map(as_column, df.columns)).alias("row"))
+    return (
+        df.orderBy(*order)
+        .limit(n)
+        .select(F.posexplode(F.sort_array(F.collect_list(entry))))
+        .select((F.col("pos") + 1).alias(name), "col.row.*")
+    )
 
 
 def surrogate_key(

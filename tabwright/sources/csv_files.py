@@ -117,9 +117,13 @@ def read_csv(
     knows a single marker, and would also turn text into dates and booleans. `index_col` sets the
     first column aside.
     """
-    raw = _reader(spark, multiline).csv(require_input(spark, path), enforceSchema=True)
+    # The parser handles one marker and empty text itself, far more cheaply than a projection.
+    marker, *others = [text for text in na_values if text] or [_NO_NULL_TEXT]
+    raw = _reader(spark, multiline, marker).csv(
+        require_input(spark, path), enforceSchema=True, emptyValue=marker if "" in na_values else ""
+    )
     names = raw.columns[1:] if index_col else raw.columns
-    texts = raw.select(*map(as_column, names)).replace(list(na_values), None)
+    texts = raw.select(*map(as_column, names)).replace(dict.fromkeys(others))
     kinds = texts.agg(*(F.max(_kind(as_column(name))) for name in names)).first()
     return texts.select(
         *(_typed(as_column(name), kind).alias(name) for name, kind in zip(names, kinds))

@@ -62,6 +62,7 @@ def test_null_sorts_as_the_largest_value(spark):
     by_letter = ordering.sort_rows(df, [F.lower("v")], descending=True)
     assert rows(by_letter) == [(None,), ("C",), ("b",), ("a",)]
     assert rows(ordering.head_rows(df, 2, ["v"])) == [(1, "C"), (2, "a")]
+    assert rows(ordering.head_rows(df, 9, ["v"]))[2:] == [(3, "b"), (4, None)]
 
 
 def test_sorting_spreads_copies_of_one_row(spark):

@@ -41,6 +41,15 @@ def test_read_csv_infers_types_and_honours_only_the_given_markers(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize(
+    ("markers", "expected"),
+    [(["?", "-"], [None, None, "", "NA"]), ([""], ["?", "-", None, "NA"])],
+)
+def test_read_csv_takes_any_set_of_markers(spark, tmp_path, markers, expected):
+    (tmp_path / "in.csv").write_text('id,text\n1,?\n2,-\n3,""\n4,NA\n')
+    assert [text for _, text in rows(read_csv(spark, str(tmp_path), markers))] == expected
+
+
 def test_a_second_round_trip_changes_nothing(spark, tmp_path):
     df = frame(spark, "id BIGINT, text STRING", *enumerate(AWKWARD))
     trips = []
