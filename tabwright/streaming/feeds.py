@@ -16,6 +16,9 @@ from tabwright.sources.csv_files import csv_options
 from tabwright.sources.files import is_file, require_input
 from tabwright.sources.tables import scan_table
 
+# A backlog is worked off in batches of this size, which bounds what a stop can undo.
+BATCH_BYTES_PER_CORE = 1 << 30
+
 # State that must remember every key belongs on disk, not on the executors' heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,6 +48,11 @@ class Feed:
             reader = reader.options(**csv_options())
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        # By default Spark ignores a file whose timestamp is a week older than the newest one's.
+        reader = reader.option("maxFileAge", "36500d")
         path = require_input(spark, self.path)
         if is_file(spark, path):
             # The file source takes only folders and patterns, so a single file becomes a pattern.

@@ -1,5 +1,8 @@
 """Every stream ends like its batch twin, across deliveries, restarts and a replayed batch."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.csv
 import pyarrow.parquet as pq
@@ -18,6 +21,8 @@ from tabwright.sources.tables import load_table, scan_table, table_path
 from tabwright.streaming.feeds import STATE_DEFAULTS, Feed
 from tests.support import assert_matches_sql, tables
 
+A_YEAR_AGO = time.time() - 365 * 86_400
+
 
 @pytest.fixture
 def output(tmp_path):
@@ -26,7 +31,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def deliver(odd_folder, tmp_path):
-    """Feed a table to a stream in three shuffled deliveries, with a crash after the second."""
+    """Feed a table to a stream in three shuffled deliveries: two, a crash, and a very late one."""
 
     def run(table, start):
         arrivals = tmp_path / "arrivals"
@@ -42,6 +47,7 @@ def deliver(odd_folder, tmp_path):
         for record in ("1", ".1.crc"):
             (tmp_path / "output" / "_checkpoint" / "commits" / record).unlink(missing_ok=True)
         pq.write_table(parts[2], arrivals / "2.parquet")
+        os.utime(arrivals / "2.parquet", (A_YEAR_AGO, A_YEAR_AGO))
         resumed = start(feed)
         resumed.awaitTermination()
         assert [progress["batchId"] for progress in resumed.recentProgress] == [1, 2]
