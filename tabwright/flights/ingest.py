@@ -2,23 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.flights.schema import AIRPORT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMAS
+from tabwright.flights.schema import AIRPORT_COLUMNS, FLIGHT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMAS
 from tabwright.operators.columns import coerce_numeric, conform_schema, missing_columns
 from tabwright.operators.quality import ObservedCounts
 from tabwright.plans.skew import spread
-from tabwright.sources.csv_files import read_saved_csv, write_csv
+from tabwright.sources.csv_files import read_saved_csv, read_typed_csv, write_csv
+from tabwright.sources.files import is_file
 from tabwright.sources.inputs import read_input
 from tabwright.sources.reports import read_report, write_report
 
 
+def _with_integers(flights: DataFrame) -> DataFrame:
+    numeric = [name for name in flights.columns if name not in AIRPORT_COLUMNS]
+    return coerce_numeric(flights, numeric)
+
+
 def import_flights(report: DataFrame) -> DataFrame:
     """Keep and rename the expected columns, and make the numeric ones integers.
 
     No row is dropped: an unreadable number becomes null, and codes stay exactly as reported.
     """
-    flights = conform_schema(report, REPORT_COLUMNS)
-    numeric = [name for name in flights.columns if name not in AIRPORT_COLUMNS]
-    return coerce_numeric(flights, numeric)
+    return _with_integers(conform_schema(report, REPORT_COLUMNS))
 
 
 def save_flights(flights: DataFrame, output: str, **notes: object) -> dict:
@@ -29,7 +33,13 @@ def save_flights(flights: DataFrame, output: str, **notes: object) -> dict:
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
-    """Read what `save_flights` wrote. A folder whose writing did not finish counts as missing."""
+    """Read what `save_flights` wrote, or a single CSV file in the imported columns.
+
+    A folder whose writing did not finish counts as missing.
+    """
+    if is_file(spark, path):
+        as_text = FLIGHT_SCHEMA.replace("INT", "STRING")
+        return _with_integers(read_typed_csv(spark, path, as_text, multiline=False, strict=False))
     types = read_report(spark, path)["types"]
     return read_saved_csv(spark, path, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 

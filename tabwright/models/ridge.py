@@ -133,7 +133,7 @@ def ridge_sweep(
     moments = collect_bounded(_level_moments(df, design, roles), "levels in one model")
     fits = _fit_moments(moments, design, roles, alphas)
     if not fits:
-        raise DataError(f"no complete rows with {roles.column} {roles.fit!r} to fit on")
+        raise DataError("there are no complete rows to fit on")
     return fits
 
 

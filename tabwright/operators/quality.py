@@ -23,6 +23,8 @@ from tabwright.operators.filters import all_of, distinct_rows, drop_nulls
 from tabwright.operators.reshape import as_rows, per_column, record
 from tabwright.plans.sizing import local_frame
 
+_SKETCH_MERGERS = 512
+
 
 def type_family(data_type: DataType) -> str:
     """'integer', 'real' or 'text', or Spark's own name for any other type."""
@@ -128,16 +130,23 @@ def approx_distinct_counts(df: DataFrame, log2_buckets: int = 15) -> DataFrame:
     """Per column, its `n_present` values and an estimate of how many of them differ.
 
     The default HyperLogLog sketch has a standard error of 0.6%. Values are hashed first, because
-    the sketch takes no doubles and skips empty text.
+    the sketch takes no doubles and skips empty text. Sketches are merged in two levels, since one
+    task could not take in those of every file split.
     """
 
-    def figures(name: str) -> dict[str, Column]:
+    def partial_figures(name: str) -> Column:
         value = as_column(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), log2_buckets)
-        estimate = F.least(F.hll_sketch_estimate(sketch), F.count(value))
-        return {"n_present": F.count(value), "approx_distinct": estimate}
+        return record(n=F.count(value), sketch=sketch).alias(name)
+
+    def figures(name: str) -> dict[str, Column]:
+        present = F.coalesce(F.sum(as_column(name)["n"]), F.lit(0))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(as_column(name)["sketch"]))
+        return {"n_present": present, "approx_distinct": F.least(estimate, present)}
 
-    return per_column(nan_to_null(df), df.columns, figures)
+    merger = (F.spark_partition_id() % _SKETCH_MERGERS).alias("_merger")
+    sketches = nan_to_null(df).groupBy(merger).agg(*map(partial_figures, df.columns))
+    return per_column(sketches, df.columns, figures)
 
 
 def check_domain(df: DataFrame, bounds: Mapping[str, tuple[float, float]]) -> DataFrame:
@@ -246,7 +255,7 @@ def single_period(df: DataFrame, year: str = "year", month: str = "month") -> tu
     found = period_check(df, year, month).first()
     if found["status"] != "ok":
         raise DataError(
-            f"expected one month and year, found {found['n_months']} months"
-            f" and {found['n_years']} years"
+            f"expected a single period, found {found['n_months']} month(s)"
+            f" and {found['n_years']} year(s)"
         )
     return found["year"], found["month"]

@@ -20,7 +20,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 CELLS_PER_RANGE = 4096
 
 # The sketch behind approximate quantiles is off by at most n / this many ranks.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2500
 
 
 def extent(value: str = "value") -> list[Column]:
@@ -42,7 +42,8 @@ def values_at_ranks(
     expression over `groups` that gives a short array.
     """
     sort_rows = QUANTILE_SORT_ROWS.get(values.sparkSession)
-    is_narrow = (F.col("_inside") <= sort_rows) | (F.col("_low") == F.col("_high"))
+    is_one_value = F.col("_low") == F.col("_high")
+    is_narrow = is_one_value | (F.col("_inside") <= sort_rows)
     whole_range = {
         "_low": F.col("min_value"),
         "_high": F.col("max_value"),
@@ -50,13 +51,14 @@ def values_at_ranks(
         "_before": F.lit(0).cast("bigint"),
         "_ranks": F.array_distinct(ranks.cast("array<bigint>")),
     }
-    ranges = start = measure(groups.withColumns(whole_range), wide=F.count_if(~is_narrow))
+    progress = {"wide": F.count_if(~is_narrow), "open": F.count_if(~is_one_value)}
+    ranges = start = measure(groups.withColumns(whole_range), **progress)
     values = values.select(*keys, "value")
     while ranges.figures["wide"]:
-        ranges = measure(_narrow(values, keys, ranges, is_narrow), wide=F.count_if(~is_narrow))
+        ranges = measure(_narrow(values, keys, ranges, is_narrow), **progress)
+    closed = _narrow(values, keys, ranges, is_narrow) if ranges.figures["open"] else ranges.frame
     found = (
-        _narrow(values, keys, ranges, is_narrow)
-        .select(*keys, F.explode("_ranks").alias("_rank"), "_low")
+        closed.select(*keys, F.explode("_ranks").alias("_rank"), "_low")
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("at_rank"))
     )

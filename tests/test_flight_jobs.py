@@ -51,6 +51,11 @@ def test_cleaning_reports_its_steps_and_is_stable(spark, tmp_path):
     assert cleaning.run_cleaning(spark, imported, twice, airport="JFK")["rows"] == 0
 
 
+def test_imported_flights_may_come_from_another_tool(spark, tmp_path):
+    (tmp_path / "imported.csv").write_text("ORG_AIRPORT,DEPARTURE_DELAY,MONTH\nLAX,-5.0,1\n")
+    assert rows(ingest.read_flights(spark, str(tmp_path / "imported.csv"))) == [(1, "LAX", -5)]
+
+
 def test_the_origin_and_month_filters_reach_the_scan(spark):
     plan = physical_plan(queries.delay_slots(spark, tables("sf0.001")))
     assert "EqualTo(origin,LAX)" in plan and "EqualTo(month,1)" in plan
@@ -127,7 +132,7 @@ def test_a_run_stops_at_the_first_failed_stage(spark, tmp_path):
         workflow.run_delay_workflow(spark, str(tmp_path / "absent.csv"), str(tmp_path))
     assert statuses(tmp_path) == ["failed"]
     two_years = write_report_file(tmp_path / "report.csv", [flight(), flight(year=2024)])
-    with pytest.raises(DataError, match="2 years"):
+    with pytest.raises(DataError, match="2 year"):
         workflow.run_delay_workflow(spark, two_years, str(tmp_path), resume=True)
     assert statuses(tmp_path) == ["succeeded", "succeeded", "failed"]
 
