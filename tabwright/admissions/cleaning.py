@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.admissions.schema import CATEGORIES, FLAGS, RAW_SCHEMA
 from tabwright.operators.categories import category_levels
 from tabwright.operators.imputation import impute
-from tabwright.operators.quality import ObservedCounts, profile_columns
+from tabwright.operators.profiling import ObservedCounts, profile_columns
 from tabwright.operators.recoding import normalize_timezones, recode_values, to_boolean
 from tabwright.plans.concurrency import run_together
 from tabwright.sources.csv_files import read_saved_csv, write_csv

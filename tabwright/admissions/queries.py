@@ -10,10 +10,11 @@ from tabwright.models.pca import fit_pca, pca_eigenvalues, pca_loadings, pca_sco
 from tabwright.models.scaling import zscore
 from tabwright.operators.categories import category_levels, value_shares
 from tabwright.operators.columns import nan_to_null
+from tabwright.operators.constraints import check_domain, check_unique
 from tabwright.operators.distributions import box_stats, describe, list_outliers
 from tabwright.operators.imputation import imputation_report, impute_mean, impute_median
 from tabwright.operators.ordering import head_rows
-from tabwright.operators.quality import approx_distinct_counts, check_domain, check_unique
+from tabwright.operators.profiling import approx_distinct_counts
 from tabwright.operators.reshape import melt
 from tabwright.plans.workspace import new_work_dir
 from tabwright.readmissions.dashboard import AGE_BANDS

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.flights.schema import AIRPORT_COLUMNS, FLIGHT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMAS
 from tabwright.operators.columns import coerce_numeric, conform_schema, missing_columns
-from tabwright.operators.quality import ObservedCounts
+from tabwright.operators.profiling import ObservedCounts
 from tabwright.plans.skew import spread
 from tabwright.sources.csv_files import read_saved_csv, read_typed_csv, write_csv
 from tabwright.sources.files import is_file

@@ -16,7 +16,7 @@ from tabwright.operators.columns import coerce_numeric
 from tabwright.operators.distributions import describe
 from tabwright.operators.filters import filter_equals
 from tabwright.operators.funnel import cleaning_funnel
-from tabwright.operators.quality import null_counts
+from tabwright.operators.profiling import null_counts
 from tabwright.operators.reshape import stack
 from tabwright.plans.sizing import local_frame
 from tabwright.plans.workspace import checkpoint, new_work_dir

@@ -19,9 +19,9 @@ from tabwright.models.ridge import (
 )
 from tabwright.models.ridge_model import RidgeDesign, RidgeModel, save_model
 from tabwright.models.splits import random_split
+from tabwright.operators.constraints import single_period
 from tabwright.operators.distributions import histogram
 from tabwright.operators.fit_line import prediction_fit
-from tabwright.operators.quality import single_period
 from tabwright.plans.concurrency import run_together, write_together
 from tabwright.plans.sizing import local_frame
 from tabwright.plans.workspace import checkpoint

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabwright.flights.schema import AIRPORT_COLUMNS, REPORT_COLUMNS
 from tabwright.functions.csv_text import csv_fields, csv_lines
 from tabwright.functions.numbers import parse_integer
-from tabwright.operators.quality import period_check
+from tabwright.operators.constraints import period_check
 from tabwright.plans.skew import shuffle_partitions, spread
 from tabwright.settings import LARGE_FILE_BYTES
 from tabwright.sources.tables import scan_table, write_table

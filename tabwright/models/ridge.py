@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tabwright.errors import DataError
 from tabwright.functions.columns import as_column
 from tabwright.models.polynomials import term_value
-from tabwright.models.ridge_blocks import Blocks, solve_path
+from tabwright.models.ridge_blocks import Blocks, RidgePath
 from tabwright.models.ridge_model import RidgeDesign, RidgeModel
 from tabwright.operators.filters import complete_rows
 from tabwright.plans.sizing import collect_bounded
@@ -113,10 +113,11 @@ def _fit_moments(
     n = {name: int(part.n.sum()) for name, (part, _) in parts.items()}
 
     fitted, fitted_codes = parts[roles.fit]
+    path = RidgePath(fitted, *_penalties(design, fitted))
     fits = []
-    for alpha, weights in zip(alphas, solve_path(fitted, *_penalties(design, fitted), alphas)):
+    for alpha in alphas:
         own = np.zeros((unseen + 1, len(design.own_terms)))
-        shared, own[fitted_codes] = weights
+        shared, own[fitted_codes] = path.weights(alpha)
         model = RidgeModel(design, alpha, codes, shared, own[:unseen])
         totals = model.total_weights()
         mse = {name: part.mean_squared_error(totals[at]) for name, (part, at) in parts.items()}

@@ -3,13 +3,12 @@
 With one indicator per category, a polynomial model is a shared polynomial in the numeric inputs
 plus a lower one per category. Categories meet only through the shared weights, so each is
 eliminated on its own and a system of a few shared weights remains. The cost is linear in the number
-of categories, where the full normal equations would be cubic in their square.
+of categories, while the full system at order two has a row for every pair of them.
 
 Inputs are unscaled and terms repeat, so the work is done on square roots of the moments, by
 rotations. Forming and subtracting the normal equations would lose the penalty in rounding.
 """
 
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -79,50 +78,68 @@ def _least_squares(inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(inputs / sizes, target, rcond=0)[0] / sizes[0]
 
 
-def solve_path(
-    blocks: Blocks, shared_penalty: np.ndarray, own_penalty: np.ndarray, alphas: Sequence[float]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each alpha, the shared weights and every category's own weights.
+class _Binding(NamedTuple):
+    """The binding `rows` without noise, one exact `fit` to them, and the directions left `free`."""
 
-    They minimise the squared error plus alpha times the sum of penalty * weight squared. Alpha 0
-    is the limit from above. A category has own weights for as many leading terms as `own_penalty`
-    has columns.
+    rows: np.ndarray
+    fit: np.ndarray
+    free: np.ndarray
+
+
+def _reduce_binding(rows: np.ndarray, sizes: np.ndarray) -> _Binding:
+    """Reduce rows [inputs, target] to their real directions, relative to the inputs' `sizes`."""
+    triangle = np.linalg.qr(np.pad(rows, ((0, rows.shape[1]), (0, 0))), mode="r")
+    left, singular, right = np.linalg.svd(triangle[:, :-1] / sizes, full_matrices=False)
+    is_real = singular > _NO_DIRECTION
+    singular, target = singular[is_real], left[:, is_real].T @ triangle[:, -1]
+    return _Binding(
+        rows=np.column_stack([singular[:, None] * right[is_real] * sizes, target]),
+        fit=(target / singular) @ (right[is_real] / sizes),
+        free=(right[~is_real] / sizes).T,
+    )
+
+
+class RidgePath:
+    """All ridge solutions of one problem, from factorisations that do not depend on alpha.
+
+    A solution minimises the squared error plus alpha times the sum of penalty * weight squared. A
+    category has own weights for as many leading terms as `own_penalty` has columns.
+
+    Each category's rows are rotated so that a row is either *absorbed* by one direction of the own
+    weights, at a price that vanishes with alpha, or out of their reach and so *binding* on the
+    shared weights alone.
     """
-    rows = _equivalent_rows(blocks)
-    own_terms = own_penalty.shape[1]
-    own_inputs, own_scale = rows[:, :, :own_terms], np.sqrt(own_penalty)
-    rank = np.linalg.matrix_rank(own_inputs / _column_sizes(own_inputs), tol=_NO_DIRECTION)
-    rotation, strength, directions = np.linalg.svd(own_inputs / own_scale[:, None, :])
-    rotated = rotation.mT @ rows
-
-    # After the rotation, a row is either absorbed by one direction of the category's own weights,
-    # at a price that shrinks with alpha, or out of their reach and binding on the shared weights.
-    is_absorbed = np.arange(rotated.shape[1]) < rank[:, None]
-    absorbs = is_absorbed[:, :own_terms]
-    absorbed, binding, strength = rotated[is_absorbed], rotated[~is_absorbed], strength[absorbs]
-    binding[:, :own_terms] = 0.0
-
-    sizes = _column_sizes(rows.reshape(-1, rows.shape[2])[:, :-1])
-    binding = np.linalg.qr(np.vstack([binding, np.zeros(rows.shape[1:])]), mode="r")
-    left, singular, right = np.linalg.svd(binding[:, :-1] / sizes, full_matrices=False)
-    is_bound = singular > _NO_DIRECTION
-    bound_inputs = singular[is_bound, None] * right[is_bound] * sizes
-    bound_target = left[:, is_bound].T @ binding[:, -1]
-    penalties = np.pad(np.diag(np.sqrt(shared_penalty)), ((0, 0), (0, 1)))
-
-    for alpha in alphas:
-        priced = np.vstack([absorbed / np.sqrt(strength**2 + alpha)[:, None], penalties])
-        inputs, target = priced[:, :-1], priced[:, -1]
+
+    def __init__(self, blocks: Blocks, shared_penalty: np.ndarray, own_penalty: np.ndarray):
+        rows = _equivalent_rows(blocks)
+        own_terms = own_penalty.shape[1]
+        own_inputs, own_scale = rows[:, :, :own_terms], np.sqrt(own_penalty)[:, None, :]
+        rank = np.linalg.matrix_rank(own_inputs / _column_sizes(own_inputs), tol=_NO_DIRECTION)
+        rotation, strength, directions = np.linalg.svd(own_inputs / own_scale)
+        rotated = rotation.mT @ rows
+        is_absorbed = np.arange(rotated.shape[1]) < rank[:, None]
+
+        self._absorbs = is_absorbed[:, :own_terms]
+        self._absorbed, self._strength = rotated[is_absorbed], strength[self._absorbs]
+        self._directions = directions / own_scale
+        self._penalty_rows = np.pad(np.diag(np.sqrt(shared_penalty)), ((0, 0), (0, 1)))
+        binding = rotated[~is_absorbed]
+        binding[:, :own_terms] = 0.0
+        self._binding = _reduce_binding(binding, _column_sizes(np.vstack(rows)[:, :-1]))
+
+    def weights(self, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+        """The shared weights and every category's own. Alpha 0 is the limit from above."""
+        price = 1 / (self._strength**2 + alpha)
+        priced = np.vstack([self._absorbed * np.sqrt(price)[:, None], self._penalty_rows])
         if alpha > 0:
-            shared = _least_squares(
-                np.vstack([bound_inputs, np.sqrt(alpha) * inputs]),
-                np.append(bound_target, np.sqrt(alpha) * target),
-            )
+            rows = np.vstack([self._binding.rows, np.sqrt(alpha) * priced])
+            shared = _least_squares(rows[:, :-1], rows[:, -1])
         else:
-            shared = (bound_target / singular[is_bound]) @ (right[is_bound] / sizes)
-            free = (right[~is_bound] / sizes).T
-            shared += free @ _least_squares(inputs @ free, target - inputs @ shared)
-        along = np.zeros(absorbs.shape)
-        miss = absorbed[:, -1] - absorbed[:, :-1] @ shared
-        along[absorbs] = miss * strength / (strength**2 + alpha)
-        yield shared, np.einsum("kij,ki->kj", directions, along) / own_scale
+            # The binding rows come first, and the prices settle only what those leave free.
+            _, fit, free = self._binding
+            inputs, target = priced[:, :-1], priced[:, -1]
+            shared = fit + free @ _least_squares(inputs @ free, target - inputs @ fit)
+        miss = self._absorbed[:, -1] - self._absorbed[:, :-1] @ shared
+        along = np.zeros(self._absorbs.shape)
+        along[self._absorbs] = miss * self._strength * price
+        return shared, np.einsum("kij,ki->kj", self._directions, along)

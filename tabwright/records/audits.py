@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.operators.constraints import check_foreign_key, check_type_limits, check_unique
 from tabwright.operators.filters import drop_nulls, filter_non_blank
-from tabwright.operators.quality import check_foreign_key, check_type_limits, check_unique
 from tabwright.operators.reshape import stack
 from tabwright.plans.concurrency import run_together
 from tabwright.records.patients import patient_versions

@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", config)
+    # Two attempts per task, as a cluster would allow, so that retries can be tested.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

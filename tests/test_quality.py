@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tabwright.errors import DataError
-from tabwright.operators import quality
+from tabwright.operators import constraints, profiling
 from tests.support import assert_same_rows, frame, rows
 
 
@@ -17,26 +17,26 @@ def test_profile_counts_nan_as_missing_and_two_missing_values_as_a_repeat(spark)
         (2, math.nan, "A", -0.0),
         (3, 1.0, None, 1.0),
     )
-    assert rows(quality.profile_columns(df)) == [
+    assert rows(profiling.profile_columns(df)) == [
         ("id", "integer", 3, 3, 0, False),
         ("gaps", "real", 3, 1, 2, True),
         ("text", "text", 3, 2, 1, False),
         ("zero", "real", 3, 3, 0, True),
     ]
-    assert quality.duplicate_value_columns(df) == ["gaps", "zero"]
-    assert rows(quality.null_counts(df, only_nonzero=True)) == [("gaps", 3, 2), ("text", 3, 1)]
+    assert profiling.duplicate_value_columns(df) == ["gaps", "zero"]
+    assert rows(profiling.null_counts(df, only_nonzero=True)) == [("gaps", 3, 2), ("text", 3, 1)]
 
 
 def test_distinct_estimates_count_empty_text_and_stay_within_the_present_values(spark):
     df = frame(spark, "text STRING, absent DOUBLE", ("", None), ("", math.nan), ("a", None))
-    assert rows(quality.approx_distinct_counts(df)) == [("text", 3, 2), ("absent", 0, 0)]
-    ((_, present, estimate),) = rows(quality.approx_distinct_counts(spark.range(500_000)))
+    assert rows(profiling.approx_distinct_counts(df)) == [("text", 3, 2), ("absent", 0, 0)]
+    ((_, present, estimate),) = rows(profiling.approx_distinct_counts(spark.range(500_000)))
     assert 0.97 * present <= estimate <= present
 
 
 def test_check_domain(spark):
     df = frame(spark, "a INT, b INT", (0, None), (1, None), (8, None), (9, None), (None, None))
-    assert rows(quality.check_domain(df, {"a": (1, 8), "b": (1, 8)})) == [
+    assert rows(constraints.check_domain(df, {"a": (1, 8), "b": (1, 8)})) == [
         ("a", 2, 1, 1, 1, 0, 9, False),
         ("b", 0, 0, 0, 5, None, None, True),
     ]
@@ -44,14 +44,14 @@ def test_check_domain(spark):
 
 def test_a_null_breaks_a_primary_key_but_not_a_unique_constraint(spark):
     df = frame(spark, "k INT", 1, 1, 2, None)
-    assert rows(quality.check_unique(df, ["k"])) == [(1, "repeated", 2)]
-    primary = quality.check_unique(df, ["k"], allow_null=False)
+    assert rows(constraints.check_unique(df, ["k"])) == [(1, "repeated", 2)]
+    primary = constraints.check_unique(df, ["k"], allow_null=False)
     assert_same_rows(primary, [(1, "repeated", 2), (None, "null_key", 1)])
 
 
 def test_nulls_and_repeats_among_parents_change_no_foreign_key_finding(spark):
     child, parent = frame(spark, "ref INT", 1, 2, 2, None), frame(spark, "id INT", 1, 1, None)
-    assert rows(quality.check_foreign_key(child, parent, {"ref": "id"})) == [(2, 2)]
+    assert rows(constraints.check_foreign_key(child, parent, {"ref": "id"})) == [(2, 2)]
 
 
 def test_type_limits_count_code_points(spark):
@@ -63,7 +63,7 @@ def test_type_limits_count_code_points(spark):
         (3, None, "", ""),
     )
     limits = {"name": "VARCHAR(2)", "price": "DECIMAL(3,1)", "day": "DATE"}
-    assert rows(quality.check_type_limits(df, limits, keep=["id"])) == [
+    assert rows(constraints.check_type_limits(df, limits, keep=["id"])) == [
         (2, "name", "too_long", "ab ", 3),
         (2, "price", "bad_number", "100", 3),
         (2, "day", "bad_date", "2/30/2024", 9),
@@ -73,9 +73,9 @@ def test_type_limits_count_code_points(spark):
 @pytest.mark.parametrize("periods", [[], [(2025, 1), (2025, 2)], [(2024, 1), (2025, 1)]])
 def test_single_period_refuses_none_or_several(spark, periods):
     with pytest.raises(DataError):
-        quality.single_period(frame(spark, "year INT, month INT", *periods))
+        constraints.single_period(frame(spark, "year INT, month INT", *periods))
 
 
 def test_single_period_ignores_nulls(spark):
     df = frame(spark, "year INT, month INT", (2025, None), (None, 1), (2025, 1))
-    assert quality.single_period(df) == (2025, 1)
+    assert constraints.single_period(df) == (2025, 1)
