@@ -6,16 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.flights.ingest import read_flights, save_flights
 from tabwright.flights.schema import FLIGHT_SCHEMA
 from tabwright.operators.columns import require_columns
-from tabwright.operators.funnel import (
-    Deduplicate,
-    Keep,
-    Step,
-    apply_steps,
-    funnel_from_trace,
-    surviving_rows,
-    trace_steps,
-)
-from tabwright.plans.workspace import checkpoint
+from tabwright.operators.funnel import Deduplicate, Keep, ObservedFunnel, Step, apply_steps
 from tabwright.sources.tables import replace_partitions, scan_table
 
 DEFAULT_AIRPORT = "LAX"
@@ -59,10 +50,8 @@ def run_cleaning(
     """
     flights = read_flights(spark, source)
     require_columns(flights, ["org_airport", "month", "departure_delay", "scheduled_departure"])
-    steps = cleaning_steps(airport, month)
-    trace = checkpoint(trace_steps(flights, steps))
-    funnel = [row.asDict() for row in funnel_from_trace(trace, steps).collect()]
-    return save_flights(surviving_rows(trace, steps), output, steps=funnel)
+    funnel = ObservedFunnel(flights, cleaning_steps(airport, month))
+    return save_flights(funnel.frame, output, lambda: {"steps": funnel.report()})
 
 
 def load_months(flights: DataFrame, table: str) -> None:

@@ -1,5 +1,7 @@
 """Importing the raw on-time report."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.flights.schema import AIRPORT_COLUMNS, FLIGHT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMAS
@@ -25,11 +27,11 @@ def import_flights(report: DataFrame) -> DataFrame:
     return _with_integers(conform_schema(report, REPORT_COLUMNS))
 
 
-def save_flights(flights: DataFrame, output: str, **notes: object) -> dict:
-    """Overwrite a header CSV of flights, and put its row count, nulls and `notes` on record."""
+def save_flights(flights: DataFrame, output: str, notes: Callable[[], dict] = dict) -> dict:
+    """Overwrite a header CSV of flights, then report its rows, its nulls and any `notes`."""
     counts = ObservedCounts(flights)
     write_csv(counts.frame, output)
-    return write_report(flights.sparkSession, output, {**counts.report(), **notes})
+    return write_report(flights.sparkSession, output, counts.report() | notes())
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
@@ -51,4 +53,5 @@ def run_import(spark: SparkSession, source: str, output: str) -> dict:
     """
     report = read_input(spark, source, REPORT_SCHEMAS["csv"], multiline=False, strict=False)
     missing = missing_columns(report, REPORT_COLUMNS)
-    return save_flights(import_flights(spread(report)), output, missing_columns=missing)
+    flights = import_flights(spread(report))
+    return save_flights(flights, output, lambda: {"missing_columns": missing})

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_column
@@ -44,7 +44,7 @@ def _deduplication(steps: Sequence[Step]) -> int | None:
     return next((at for at, step in enumerate(steps) if isinstance(step, Deduplicate)), None)
 
 
-def trace_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
+def _trace(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Count rows by the first filter that they fail: `stopped_at`, `row` and `copies`.
 
     Only rows that get as far as the deduplication keep their values in `row`. All others collapse
@@ -64,32 +64,46 @@ def trace_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
     ).agg(F.count("*").alias("copies"))
 
 
-def surviving_rows(trace: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """The result of `apply_steps`, taken from the trace of steps that deduplicate."""
-    if _deduplication(steps) is None:
-        raise ValueError("a trace holds rows only if one of its steps deduplicates")
-    return trace.where(F.col("stopped_at") == len(steps)).select("row.*")
-
-
-def funnel_from_trace(trace: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """The report of `cleaning_funnel`, taken from a trace."""
+def _remaining(steps: Sequence[Step]) -> Column:
+    """An aggregate over a trace: the number of rows before the first step and after each."""
     deduplication = _deduplication(steps)
 
-    def remaining_after(done: int) -> Column:
+    def after(done: int) -> Column:
         is_distinct = deduplication is not None and done > deduplication
         weight = F.lit(1) if is_distinct else F.col("copies")
         return F.coalesce(F.sum(F.when(F.col("stopped_at") >= done, weight)), F.lit(0))
 
-    names = ["loaded", *(step.name for step in steps)]
-    left = F.col("remaining")
-    rows = [
-        record(step=at, step_name=name, removed=left[max(at - 1, 0)] - left[at], remaining=left[at])
-        for at, name in enumerate(names)
+    return F.array(*map(after, range(len(steps) + 1))).alias("remaining")
+
+
+def _report(steps: Sequence[Step], left: Column | Sequence[int]) -> list[dict]:
+    return [
+        {
+            "step": at,
+            "step_name": name,
+            "removed": left[max(at - 1, 0)] - left[at],
+            "remaining": left[at],
+        }
+        for at, name in enumerate(["loaded", *(step.name for step in steps)])
     ]
-    totals = trace.agg(F.array(*map(remaining_after, range(len(names)))).alias("remaining"))
-    return totals.select(as_rows(rows))
 
 
 def cleaning_funnel(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Rows `removed` and `remaining` per `step`, from one scan. Step 0, 'loaded', is the input."""
-    return funnel_from_trace(trace_steps(df, steps), steps)
+    rows = [record(**fields) for fields in _report(steps, F.col("remaining"))]
+    return _trace(df, steps).agg(_remaining(steps)).select(as_rows(rows))
+
+
+class ObservedFunnel:
+    """Counts the funnel while `frame`, the cleaned rows, is being written, in the same scan."""
+
+    def __init__(self, df: DataFrame, steps: Sequence[Step]):
+        if _deduplication(steps) is None:
+            raise ValueError("an observed funnel needs a Deduplicate step")
+        self._steps, self._observation = steps, Observation()
+        trace = _trace(df, steps).observe(self._observation, _remaining(steps))
+        self.frame = trace.where(F.col("stopped_at") == len(steps)).select("row.*")
+
+    def report(self) -> list[dict]:
+        """The rows of `cleaning_funnel`. Call this after the write."""
+        return _report(self._steps, self._observation.get["remaining"])

@@ -10,10 +10,9 @@ from tabwright.operators import categories, columns, filters, imputation, recodi
 from tabwright.operators.funnel import (
     Deduplicate,
     Keep,
+    ObservedFunnel,
     apply_steps,
     cleaning_funnel,
-    surviving_rows,
-    trace_steps,
 )
 from tests.support import assert_same_rows, frame, rows
 
@@ -70,7 +69,9 @@ def test_funnel_counts_each_step_on_what_the_last_one_left(spark):
     expected = [(0, "loaded", 0, 7), (1, "a", 2, 5), (2, "once", 2, 3), (3, "b", 1, 2)]
     assert rows(cleaning_funnel(df, steps)) == expected
     assert_same_rows(apply_steps(df, steps), [(1, 2), (2, 2)])
-    assert_same_rows(surviving_rows(trace_steps(df, steps), steps), [(1, 2), (2, 2)])
+    observed = ObservedFunnel(df, steps)
+    assert_same_rows(observed.frame, [(1, 2), (2, 2)])
+    assert [tuple(step.values()) for step in observed.report()] == expected
     assert rows(cleaning_funnel(df, steps[::2]))[-1] == (2, "b", 2, 3)
     assert [row[2:] for row in rows(cleaning_funnel(df.limit(0), steps))] == [(0, 0)] * 4
 

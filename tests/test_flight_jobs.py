@@ -49,6 +49,7 @@ def test_cleaning_reports_its_steps_and_is_stable(spark, tmp_path):
     cleaning.run_cleaning(spark, once, twice)
     assert_same_rows(ingest.read_flights(spark, twice), [flight(), flight(dest=None)])
     assert cleaning.run_cleaning(spark, imported, twice, airport="JFK")["rows"] == 0
+    assert cleaning.run_cleaning(spark, twice, once)["steps"][0]["remaining"] == 0
 
 
 def test_imported_flights_may_come_from_another_tool(spark, tmp_path):
