@@ -6,36 +6,34 @@ from pyspark.sql import DataFrame
 
 from tabwright.functions.text import recode, yes_no
 
-# The label for each zone of the United States and its neighbours, by name below 'America/'.
-_AMERICAN_ZONES = {
-    "Eastern Daylight Time": (
-        "New_York",
-        "Detroit",
-        "Toronto",
-        "Kentucky/Louisville",
-        "Indiana/Indianapolis",
-        "Indiana/Vincennes",
-        "Indiana/Marengo",
-        "Indiana/Winamac",
-        "Indiana/Vevay",
-    ),
-    "Central Daylight Time": (
-        "Chicago",
-        "Menominee",
-        "Indiana/Tell_City",
-        "Indiana/Knox",
-        "North_Dakota/Beulah",
-        "North_Dakota/New_Salem",
-    ),
-    "Mountain Daylight Time": ("Denver", "Boise"),
-    "Mountain Standard Time": ("Phoenix",),
-    "Pacific Daylight Time": ("Los_Angeles",),
-    "Alaska Daylight Time": ("Anchorage", "Nome", "Sitka", "Yakutat"),
-    "Atlantic Standard Time": ("Puerto_Rico",),
-    "Hawaii-Aleutian Standard Time": ("Adak", "Honolulu"),
-}
+# The time zone names that occur in United States addresses, each with its zone's label.
 ZONE_LABELS = {
-    **{f"America/{zone}": label for label, zones in _AMERICAN_ZONES.items() for zone in zones},
+    "America/Adak": "Hawaii-Aleutian Standard Time",
+    "America/Anchorage": "Alaska Daylight Time",
+    "America/Boise": "Mountain Daylight Time",
+    "America/Chicago": "Central Daylight Time",
+    "America/Denver": "Mountain Daylight Time",
+    "America/Detroit": "Eastern Daylight Time",
+    "America/Honolulu": "Hawaii-Aleutian Standard Time",
+    "America/Indiana/Indianapolis": "Eastern Daylight Time",
+    "America/Indiana/Knox": "Central Daylight Time",
+    "America/Indiana/Marengo": "Eastern Daylight Time",
+    "America/Indiana/Tell_City": "Central Daylight Time",
+    "America/Indiana/Vevay": "Eastern Daylight Time",
+    "America/Indiana/Vincennes": "Eastern Daylight Time",
+    "America/Indiana/Winamac": "Eastern Daylight Time",
+    "America/Kentucky/Louisville": "Eastern Daylight Time",
+    "America/Los_Angeles": "Pacific Daylight Time",
+    "America/Menominee": "Central Daylight Time",
+    "America/New_York": "Eastern Daylight Time",
+    "America/Nome": "Alaska Daylight Time",
+    "America/North_Dakota/Beulah": "Central Daylight Time",
+    "America/North_Dakota/New_Salem": "Central Daylight Time",
+    "America/Phoenix": "Mountain Standard Time",
+    "America/Puerto_Rico": "Atlantic Standard Time",
+    "America/Sitka": "Alaska Daylight Time",
+    "America/Toronto": "Eastern Daylight Time",
+    "America/Yakutat": "Alaska Daylight Time",
     "Pacific/Honolulu": "Hawaii-Aleutian Standard Time",
 }
 

@@ -17,6 +17,9 @@ ROWS = 3000
 
 @pytest.fixture
 def unreliable(spark):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("a session that was already running allows no retries")
+
     def fail_once(batches):
         table = pa.Table.from_batches(list(batches))
         if TaskContext.get().attemptNumber() == 0:
