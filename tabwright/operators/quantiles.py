@@ -41,6 +41,8 @@ def values_at_ranks(
     number `n` of its values and bounds `min_value` and `max_value` on them. `ranks` is an
     expression over `groups` that gives a short array.
     """
+    if not keys:
+        raise ValueError("selection needs a key column; `finite_values` provides one")
     sort_rows = QUANTILE_SORT_ROWS.get(values.sparkSession)
     is_one_value = F.col("_low") == F.col("_high")
     is_narrow = is_one_value | (F.col("_inside") <= sort_rows)

@@ -53,14 +53,11 @@ def detail_builders(records: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 def normalize_tables(records: DataFrame, listings: DataFrame, folder: str) -> Tables:
     """Write all seven tables, parents first, and return them as stored."""
     spark = records.sparkSession
-    parents = write_together(
-        spark,
-        {
-            "patients": partial(patient_table, records),
-            "fitness_records": partial(surrogate_key, listings),
-        },
-        folder,
-    )
+    builders = {
+        "patients": partial(patient_table, records),
+        "fitness_records": partial(surrogate_key, listings),
+    }
+    parents = write_together(spark, builders, folder)
     bridge = {"trackers": partial(tracker_table, records, parents["fitness_records"])}
     return parents | write_together(spark, bridge | detail_builders(records), folder)
 

@@ -22,7 +22,10 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """Start or reuse a session with the `DEFAULTS`, which only `config` overrides.
+
+    Without `master`, the one given to spark-submit applies.
+    """
     conf = SparkConf().setAll(list({**DEFAULTS, **(config or {})}.items()))
     if master:
         conf.setMaster(master)
