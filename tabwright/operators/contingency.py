@@ -83,7 +83,8 @@ def _test_counts(counts: DataFrame, correction: bool, alpha: float) -> dict[str,
     """Test each `factor`'s table from the pairs that occur; absent pairs are never built.
 
     An absent pair adds its expected count to the statistic, and the expected counts sum to n. So
-    the absent pairs of a row add what its occurring pairs leave of the row's total.
+    the absent pairs of a row add what its occurring pairs leave of the row's total. Only one row
+    per factor is broadcast or collected.
     """
     observed, n = F.col("observed"), F.col("n")
     col_totals = _totals(counts, "col", ["factor"])

@@ -60,7 +60,8 @@ def _radii(pairs: DataFrame, points: np.ndarray, neighbours: int) -> np.ndarray:
     """The exact distance from each grid point to its `neighbours`-th nearest pair.
 
     A histogram shows which few cells straddle the edge of a point's neighbourhood. Distances are
-    computed only for the pairs in those cells.
+    computed only for the pairs in those cells. The broadcast list of them is bounded by the
+    number of cells times the number of points.
     """
     cell = equal_width_bin(F.col("x"), F.lit(points[0]), F.lit(points[-1]), _CELLS)
     binned = pairs.withColumn("cell", cell)

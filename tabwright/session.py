@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed row counts arrive as events, which a full queue would drop during a very wide stage.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Iterative jobs run many small plans, more than Spark's default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column makes wide plans slow to build.
