@@ -1,5 +1,7 @@
 """Referring to columns whose names come from file headers or from the data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def quoted(name: str) -> str:
 def as_column(value: ColumnOrName) -> Column:
     """The column of exactly this name. A Column passes through."""
     return F.col(quoted(value)) if isinstance(value, str) else value
+
+
+def as_columns(values: Iterable[ColumnOrName]) -> list[Column]:
+    """`as_column` of each value."""
+    return [as_column(value) for value in values]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabwright.functions.columns import ColumnOrName, as_column
+from tabwright.functions.columns import ColumnOrName, as_column, as_columns
 from tabwright.operators.categories import category_levels, for_each_level, level_lists
 from tabwright.operators.columns import project_columns
 from tabwright.plans.sizing import measure
@@ -21,7 +21,7 @@ def label_encode(df: DataFrame, col: str) -> DataFrame:
 def lookup_codes(df: DataFrame, col: str, dictionary: DataFrame, name: str = "code") -> DataFrame:
     """Append each value's code in a `label_encode` dictionary; null for an unseen value."""
     codes = measure(dictionary.select(F.col("level").alias(col), F.col("code").alias(name)))
-    return attach(df, codes, [col], "left").select(*map(as_column, [*df.columns, name]))
+    return attach(df, codes, [col], "left").select(*as_columns([*df.columns, name]))
 
 
 def one_hot(code: ColumnOrName, width: int) -> Column:
@@ -63,7 +63,7 @@ def dummy_columns(
         for level in levels[col][int(drop_first) :]
     ]
     others = project_columns(df, drop=list(levels)).columns
-    return df.select(*map(as_column, others), *dummies)
+    return df.select(*as_columns(others), *dummies)
 
 
 def dummy_rows(
@@ -74,7 +74,7 @@ def dummy_rows(
     source = F.col("column_name")
     own_value = F.coalesce(*(F.when(source == col, as_column(col).cast("string")) for col in cols))
     return for_each_level(project_columns(df, [*keep, *cols]), levels).select(
-        *map(as_column, keep),
+        *as_columns(keep),
         F.concat_ws("_", source, "level").alias("dummy"),
         indicator(own_value, F.col("level")).alias("flag"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_columns
 from tabwright.functions.numbers import finite
 
 
@@ -15,6 +15,6 @@ def regression_metrics(
     """Per group, the mean squared error `mse` over its `n` finite pairs, and its root `rmse`."""
     error = finite(predicted) - finite(actual)
     mse = F.avg(error * error)
-    return df.groupBy(*map(as_column, by)).agg(
+    return df.groupBy(*as_columns(by)).agg(
         F.count(error).alias("n"), mse.alias("mse"), F.sqrt(mse).alias("rmse")
     )

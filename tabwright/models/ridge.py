@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabwright.errors import DataError
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.models.polynomials import term_value
 from tabwright.models.ridge_blocks import Blocks, RidgePath
 from tabwright.models.ridge_model import RidgeDesign, RidgeModel
@@ -65,7 +65,7 @@ def _level_moments(
     return (
         complete_rows(df, [*design.numeric, design.target])
         .where(level.isNotNull() & role.isNotNull())
-        .groupBy(*by, role.alias("role"), level.alias("level"))
+        .groupBy(*as_columns(by), role.alias("role"), level.alias("level"))
         .agg(
             F.count("*").alias("n"),
             F.array(*map(F.avg, values)).alias("mean"),
@@ -165,7 +165,8 @@ def ridge_by_group(
     `mse`. The task that solves a group receives one row of moments per level, never the group's
     own rows, so a group may hold any share of the data.
     """
-    schema = StructType([*df.select(*by).schema, *StructType.fromDDL(_FIT_COLUMNS)])
+    keys = as_columns(by)
+    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL(_FIT_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def solve(key: tuple, moments: pa.Table) -> pa.Table:
@@ -185,5 +186,5 @@ def ridge_by_group(
         return pa.Table.from_pylist(rows, arrow_schema)
 
     # Moments are few bytes but much arithmetic, so their partitions must not be merged by size.
-    moments = _level_moments(df, design, roles, by).repartition(shuffle_partitions(df), *by)
-    return moments.groupBy(*by).applyInArrow(solve, schema)
+    moments = _level_moments(df, design, roles, by).repartition(shuffle_partitions(df), *keys)
+    return moments.groupBy(*keys).applyInArrow(solve, schema)

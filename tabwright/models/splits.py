@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import ColumnOrName, as_column
+from tabwright.functions.columns import ColumnOrName, as_column, as_columns
 
 _LOTS = 1 << 30
 
@@ -33,5 +33,5 @@ def random_split(
 
     The role is a seeded hash of the key, so partitioning, row order and retries never change it.
     """
-    lot = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), *map(as_column, keys)), F.lit(_LOTS))
+    lot = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), *as_columns(keys)), F.lit(_LOTS))
     return df.withColumn("role", F.when(lot < fraction * _LOTS, "validation").otherwise("fit"))

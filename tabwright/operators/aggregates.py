@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.bands import Bands, band_values
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.functions.numbers import finite
 from tabwright.operators.filters import drop_nulls
 from tabwright.plans.sizing import measure
@@ -14,7 +14,7 @@ from tabwright.plans.sizing import measure
 
 def group_count(df: DataFrame, by: Sequence[str], counted: str) -> DataFrame:
     """The number `n` of non-null `counted` values per group. Null is a group of its own."""
-    return df.groupBy(*map(as_column, by)).agg(F.count(as_column(counted)).alias("n"))
+    return df.groupBy(*as_columns(by)).agg(F.count(as_column(counted)).alias("n"))
 
 
 def group_mean(
@@ -22,7 +22,7 @@ def group_mean(
 ) -> DataFrame:
     """The number `n` of finite values per group, and their `mean`."""
     rows = df if keep_null_keys else drop_nulls(df, by)
-    return rows.groupBy(*map(as_column, by)).agg(
+    return rows.groupBy(*as_columns(by)).agg(
         F.count(finite(value)).alias("n"), F.avg(finite(value)).alias("mean")
     )
 
@@ -47,13 +47,13 @@ def slot_means(
     """
     averages = (F.avg(as_column(source)).alias(name) for source, name in means.items())
     complete = drop_nulls(df, [*keys, *means])
-    return complete.groupBy(*map(as_column, keys)).agg(F.count("*").alias(count), *averages)
+    return complete.groupBy(*as_columns(keys)).agg(F.count("*").alias(count), *averages)
 
 
 def rate_by_group(df: DataFrame, by: Sequence[str], flag: str, positive: object) -> DataFrame:
     """Per group, `n_known` rows with a non-null flag, `n_positive` of them, and their `rate`."""
     known, positives = F.count(as_column(flag)), F.count_if(as_column(flag) == positive)
-    return df.groupBy(*map(as_column, by)).agg(
+    return df.groupBy(*as_columns(by)).agg(
         known.alias("n_known"),
         positives.alias("n_positive"),
         F.try_divide(positives, known).alias("rate"),
@@ -74,4 +74,4 @@ def rate_with_reference(df: DataFrame, by: Sequence[str], flag: str, positive: o
 def banded_counts(df: DataFrame, by: Sequence[str], col: str, bands: Bands) -> DataFrame:
     """One row per group, null included, with one count column per band of `col`."""
     counts = (F.count_if(F.col("_band") == label).alias(label) for label in bands)
-    return df.withColumn("_band", band_values(col, bands)).groupBy(*map(as_column, by)).agg(*counts)
+    return df.withColumn("_band", band_values(col, bands)).groupBy(*as_columns(by)).agg(*counts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, VarcharType
 
 from tabwright.errors import DataError
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.functions.text import is_filled
 from tabwright.functions.times import parse_us_date
 from tabwright.operators.columns import nan_to_null
@@ -45,7 +45,7 @@ def check_unique(
     problem = F.when(is_complete, "repeated").otherwise("null_key")
     return (
         (df.where(is_complete) if allow_null else df)
-        .groupBy(*map(as_column, keys))
+        .groupBy(*as_columns(keys))
         .agg(problem.alias("problem"), F.count("*").alias("n_rows"), *figures)
         .where((F.col("n_rows") > 1) | ~is_complete)
     )
@@ -60,7 +60,7 @@ def check_foreign_key(
     they meet, so a frequent key costs no more than a rare one.
     """
     keys = list(on)
-    grouped = drop_nulls(child, keys).groupBy(*map(as_column, [*by, *keys]))
+    grouped = drop_nulls(child, keys).groupBy(*as_columns([*by, *keys]))
     used = grouped.agg(F.count("*").alias("n_rows"))
     known = distinct_rows(parent, list(on.values())).toDF(*keys)
     return used.join(known, keys, "left_anti")
@@ -91,7 +91,7 @@ def check_type_limits(
         for name, text in texts.items()
     ]
     return (
-        df.select(*map(as_column, keep), as_rows(checks))
+        df.select(*as_columns(keep), as_rows(checks))
         .where(F.col("problem").isNotNull() & is_filled("bad_value"))
         .withColumn("n_chars", F.length("bad_value"))
     )
@@ -99,7 +99,7 @@ def check_type_limits(
 
 def period_check(df: DataFrame, year: str, month: str, by: Sequence[str] = ()) -> DataFrame:
     """Whether each group lies in a single month: its `status`, and `year` and `month` if 'ok'."""
-    periods = distinct_rows(df, [*by, year, month]).groupBy(*by)
+    periods = distinct_rows(df, [*by, year, month]).groupBy(*as_columns(by))
     n_months, n_years = F.count_distinct(as_column(month)), F.count_distinct(as_column(year))
     status = (
         F.when((n_months == 0) | (n_years == 0), "no_period")

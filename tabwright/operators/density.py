@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import as_columns
 from tabwright.functions.numbers import grid_point
 from tabwright.operators.quantiles import QUARTILES, extent, quantiles
 from tabwright.operators.reshape import COLUMN, finite_values, with_column_names
@@ -38,7 +39,7 @@ def kernel_density(
     """
     keys = [*by, COLUMN]
     values = finite_values(df, cols, by)
-    summary = values.groupBy(*keys).agg(*extent(), F.stddev_samp("value").alias("std"))
+    summary = values.groupBy(*as_columns(keys)).agg(*extent(), F.stddev_samp("value").alias("std"))
     curves = _curves(values, keys, summary, grid, overhang=0, binned=approximate)
     return with_column_names(curves, cols)
 
@@ -67,7 +68,7 @@ def _curves(
     centres = attach(values.withColumn("_weight", F.lit(1)), curves, keys)
     if binned:
         narrow_bin = F.floor((value - start) / bandwidth * BINS_PER_BANDWIDTH).alias("_bin")
-        pooled = centres.groupBy(*keys, narrow_bin).agg(
+        pooled = centres.groupBy(*as_columns(keys), narrow_bin).agg(
             F.avg(value).alias("value"), F.count("*").alias("_weight")
         )
         centres = attach(pooled, curves, keys)
@@ -80,7 +81,7 @@ def _curves(
     mass = (
         centres.where(first <= last)
         .withColumn("point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-        .groupBy(*keys, "point")
+        .groupBy(*as_columns(keys), "point")
         .agg(F.sum(F.col("_weight") * F.exp(-0.5 * distance * distance)).alias("_mass"))
     )
     density = F.col("_mass") / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))

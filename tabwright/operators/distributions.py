@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.functions.numbers import equal_width_bin, grid_point
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.filters import complete_rows, drop_nulls
@@ -38,8 +38,8 @@ def describe(
     moments = F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
     values = finite_values(df, cols, by)
     summary = quantiles(values, keys, QUARTILES, *moments, approximate=approximate)
-    ordered = summary.select(*keys, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
-    return with_column_names(ordered, cols, with_empty=not by)
+    figures = ("n", "mean", "std", "min_value", *QUARTILES, "max_value")
+    return with_column_names(summary.select(*as_columns(keys), *figures), cols, with_empty=not by)
 
 
 def _fences(values: DataFrame, keys: Sequence[str]) -> Measured:
@@ -60,7 +60,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Dat
     is_low, is_high = value < F.col("low_fence"), value > F.col("high_fence")
     return (
         attach(values, _fences(values, keys), keys)
-        .groupBy(*keys, "n", *QUARTILES)
+        .groupBy(*as_columns(keys), "n", *QUARTILES)
         .agg(
             F.least(F.min(F.when(~is_low, value)), "q1").alias("whisker_low"),
             F.greatest(F.max(F.when(~is_high, value)), "q3").alias("whisker_high"),
@@ -81,7 +81,7 @@ def list_outliers(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> Da
         .transform(with_column_names, cols)
         .select(
             "column_name",
-            *map(as_column, keep),
+            *as_columns(keep),
             value.alias("outlier"),
             side.alias("side"),
             "low_fence",
@@ -144,4 +144,4 @@ def scatter_grid(df: DataFrame, x: str, y: str, bins: int, by: Sequence[str] = (
         equal_width_bin(axis, *(F.lit(end).cast("double") for end in span), bins).alias(name)
         for (name, axis), span in zip(axes.items(), spans)
     ]
-    return rows.groupBy(*map(as_column, by), *cells).agg(F.count("*").alias("n"))
+    return rows.groupBy(*as_columns(by), *cells).agg(F.count("*").alias("n"))

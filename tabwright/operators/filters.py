@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.functions.numbers import is_finite
 from tabwright.functions.text import is_filled
 
@@ -59,4 +59,4 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One of each distinct row, or of each combination of `cols`. Null equals null."""
-    return (df if cols is None else df.select(*map(as_column, cols))).distinct()
+    return (df if cols is None else df.select(*as_columns(cols))).distinct()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_columns
 from tabwright.operators.filters import all_of, distinct_rows
 from tabwright.operators.reshape import as_rows, record
 
@@ -60,7 +60,7 @@ def _trace(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
     is_deduplicated = passes_early_steps & F.lit(deduplication is not None)
     return df.groupBy(
         F.coalesce(*failures, F.lit(len(steps))).alias("stopped_at"),
-        F.when(is_deduplicated, F.struct(*map(as_column, df.columns))).alias("row"),
+        F.when(is_deduplicated, F.struct(*as_columns(df.columns))).alias("row"),
     ).agg(F.count("*").alias("copies"))
 
 

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import ColumnOrName, as_column
+from tabwright.functions.columns import ColumnOrName, as_column, as_columns
 from tabwright.plans.sizing import Measured, local_frame, measure
 from tabwright.plans.skew import attach, salt, shuffle_partitions
 from tabwright.plans.workspace import checkpoint, stage
@@ -43,7 +43,7 @@ def head_rows(df: DataFrame, n: int, order_by: Sequence[str], name: str = "place
     if keys and keys[-1][0] is not None:
         df = df.where(leading <= keys[-1][0])
     nulls_last = (F.struct(F.isnull(as_column(key)), as_column(key)) for key in order_by)
-    entry = F.struct(*nulls_last, F.struct(*map(as_column, df.columns)).alias("row"))
+    entry = F.struct(*nulls_last, F.struct(*as_columns(df.columns)).alias("row"))
     return (
         df.orderBy(*order)
         .limit(n)
@@ -72,7 +72,7 @@ def surrogate_key(
     )
     number = F.col("_first_id") + F.col("_place") % (1 << _POSITION_BITS)
     return placed.join(F.broadcast(first_ids), "_block").select(
-        number.alias(name), *map(as_column, df.columns)
+        number.alias(name), *as_columns(df.columns)
     )
 
 
@@ -100,21 +100,21 @@ def running_place(
         return replace(measured, frame=block.withColumn(name, in_block).drop("_block"))
 
     partitions = shuffle_partitions(summary)
-    ranges = measured.frame.repartitionByRange(partitions, *by, *order)
+    ranges = measured.frame.repartitionByRange(partitions, *as_columns(by), *order)
     blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
-    totals = blocks.groupBy(*by, "_block").agg(F.sum(amount).alias("_total"))
+    totals = blocks.groupBy(*as_columns(by), "_block").agg(F.sum(amount).alias("_total"))
     before = _sum_before(F.col("_total"), by, ["_block"]).alias("_before")
     return measure(
-        attach(blocks, measure(totals.select(*by, "_block", before)), [*by, "_block"])
+        attach(blocks, measure(totals.select(*as_columns(by), "_block", before)), [*by, "_block"])
         .repartitionById(partitions, "_block")
         .withColumn(name, F.col("_before") + in_block)
-        .select(*map(as_column, [*summary.columns, name]))
+        .select(*as_columns([*summary.columns, name]))
     )
 
 
 def _sum_before(amount: Column, by: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(amount).over(so_far) - amount
+    in_order = Window.partitionBy(*as_columns(by)).orderBy(*order)
+    return F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
 
 def rank_rows(
@@ -137,4 +137,4 @@ def rank_rows(
         name,
         weight=None if dense else "_ties",
     )
-    return attach(keyed, ranks, ["_key"]).select(*map(as_column, df.columns), as_column(name))
+    return attach(keyed, ranks, ["_key"]).select(*as_columns(df.columns), as_column(name))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType, StringType
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.operators.columns import nan_to_null
 from tabwright.operators.reshape import as_rows, per_column, record
 from tabwright.plans.sizing import local_frame
@@ -92,7 +92,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """
     counts = null_counts(df).collect()
     undecided = [name for name, _, n_missing in counts if n_missing < 2]
-    repeating = duplicate_value_columns(df.select(*map(as_column, undecided)))
+    repeating = duplicate_value_columns(df.select(*as_columns(undecided)))
     rows = [
         (
             name,

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import as_columns
 from tabwright.plans.sizing import Measured, measure
 from tabwright.plans.skew import attach
 from tabwright.settings import QUANTILE_SORT_ROWS
@@ -55,13 +56,13 @@ def values_at_ranks(
     }
     progress = {"wide": F.count_if(~is_narrow), "open": F.count_if(~is_one_value)}
     ranges = start = measure(groups.withColumns(whole_range), **progress)
-    values = values.select(*keys, "value")
+    values = values.select(*as_columns(keys), "value")
     while ranges.figures["wide"]:
         ranges = measure(_narrow(values, keys, ranges, is_narrow), **progress)
     closed = _narrow(values, keys, ranges, is_narrow) if ranges.figures["open"] else ranges.frame
     found = (
-        closed.select(*keys, F.explode("_ranks").alias("_rank"), "_low")
-        .groupBy(*keys)
+        closed.select(*as_columns(keys), F.explode("_ranks").alias("_rank"), "_low")
+        .groupBy(*as_columns(keys))
         .agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("at_rank"))
     )
     return attach(found, start, keys).drop(*whole_range)
@@ -83,14 +84,14 @@ def _narrow(
     cells = (
         attach(values, ranges, keys)
         .where(value.between(low, high))
-        .groupBy(*keys, "_before", "_ranks", cell.alias("_position"))
+        .groupBy(*as_columns(keys), "_before", "_ranks", cell.alias("_position"))
         .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_inside"))
     )
     before, inside = F.col("_before"), F.col("_inside")
-    so_far = Window.partitionBy(*keys, "_before").orderBy("_position")
+    so_far = Window.partitionBy(*as_columns(keys), "_before").orderBy("_position")
     held_ranks = F.filter("_ranks", lambda rank: rank.between(before, before + inside - 1))
     return (
-        cells.repartition(*keys)
+        cells.repartition(*as_columns(keys))
         .withColumn("_before", before + F.sum(inside).over(so_far) - inside)
         .withColumn("_ranks", held_ranks)
         .where(F.size("_ranks") > 0)
@@ -110,7 +111,7 @@ def quantiles(
     An exact quantile is interpolated linearly at position p * (n - 1) of the sorted values.
     `approximate` takes a single pass with a fixed-size sketch instead.
     """
-    grouped = values.groupBy(*keys)
+    grouped = values.groupBy(*as_columns(keys))
     if approximate:
         sketch = F.percentile_approx("value", list(probabilities.values()), SKETCH_ACCURACY)
         named = (sketch[at].alias(name) for at, name in enumerate(probabilities))

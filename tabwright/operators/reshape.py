@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.functions.numbers import is_finite
 from tabwright.operators.filters import complete_rows, drop_nulls
 from tabwright.plans.sizing import local_frame
@@ -49,7 +49,7 @@ def finite_values(
     values = F.array(*(as_column(name).cast("double") for name in cols))
     return (
         drop_nulls(df, by)
-        .select(*map(as_column, [*by, *keep]), F.posexplode(values).alias(COLUMN, "value"))
+        .select(*as_columns([*by, *keep]), F.posexplode(values).alias(COLUMN, "value"))
         .where(is_finite("value"))
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.plans.sizing import Measured, local_frame
 from tabwright.settings import HOT_KEY_ROWS
 
@@ -67,7 +67,7 @@ def balanced_join(
         return reduce(lambda left, right: left.join(right, on, how), others, base)
 
     keys = [*on, "_cell"]
-    joined = _place(base, splits, on, 0).repartition(shuffle_partitions(base), *keys)
+    joined = _place(base, splits, on, 0).repartition(shuffle_partitions(base), *as_columns(keys))
     for axis, other in enumerate(others, start=1):
         placed = _place(other, splits, on, axis).drop("_strides").withColumn("_met", F.lit(True))
         # A table is split only where it has the key, so an empty cell there is no missing match.
@@ -84,15 +84,16 @@ def _plan_splits(tables: Sequence[DataFrame], on: list[str], how: str) -> DataFr
     """The hot keys with the strides of their grids, or None if no key is hot."""
     spark = tables[0].sparkSession
     cell_rows = HOT_KEY_ROWS.get(spark)
+    key = as_columns(on)
     keys = reduce(
         DataFrame.union,
-        (table.select(*on, F.lit(axis).alias("_axis")) for axis, table in enumerate(tables)),
+        (table.select(*key, F.lit(axis).alias("_axis")) for axis, table in enumerate(tables)),
     )
     counts = [F.count_if(F.col("_axis") == axis) for axis in range(len(tables))]
     load = math.prod(F.greatest(count, F.lit(1)).cast("double") for count in counts)
     hot = (
         keys.where(_has_key(on) if how == "inner" else F.lit(True))
-        .groupBy(*on)
+        .groupBy(*key)
         .agg(F.array(*counts).alias("_counts"), load.alias("_load"))
         .where(F.col("_load") > cell_rows)
         .orderBy(F.desc("_load"))
@@ -128,7 +129,7 @@ def _axis_length(axis: int) -> Column:
 
 def _place(table: DataFrame, splits: DataFrame, on: list[str], axis: int) -> DataFrame:
     """One copy of each row per grid cell that it belongs to. Ordinary keys have only cell 0."""
-    same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
+    same_key = [as_column(name).eqNullSafe(as_column(f"_hot_{name}")) for name in on]
     stride, length, copy = F.col("_strides")[axis], _axis_length(axis), F.col("_copy")
     copies = F.coalesce((F.element_at("_strides", -1) / length).cast("int"), F.lit(1))
     position = F.pmod(salt(table), length).cast("int")
@@ -137,5 +138,5 @@ def _place(table: DataFrame, splits: DataFrame, on: list[str], axis: int) -> Dat
         table.join(F.broadcast(splits), same_key, "left")
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         .withColumn("_cell", F.when(stride.isNotNull(), cell).otherwise(0))
-        .select(*map(as_column, table.columns), "_strides", "_cell")
+        .select(*as_columns(table.columns), "_strides", "_cell")
     )

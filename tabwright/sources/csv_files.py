@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabwright.errors import SchemaError
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.functions.numbers import REAL_NUMBER
 from tabwright.sources.files import require_input, require_replaceable
 
@@ -123,7 +123,7 @@ def read_csv(
         require_input(spark, path), enforceSchema=True, emptyValue=marker if "" in na_values else ""
     )
     names = raw.columns[1:] if index_col else raw.columns
-    texts = raw.select(*map(as_column, names)).replace(dict.fromkeys(others))
+    texts = raw.select(*as_columns(names)).replace(dict.fromkeys(others))
     kinds = texts.agg(*(F.max(_kind(as_column(name))) for name in names)).first()
     return texts.select(
         *(_typed(as_column(name), kind).alias(name) for name, kind in zip(names, kinds))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabwright.functions.columns import as_column
+from tabwright.functions.columns import as_column, as_columns
 from tabwright.sources.files import require_input, require_replaceable
 
 
@@ -30,7 +30,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(require_replaceable(df.sparkSession, path))
     stored = scan_table(df.sparkSession, path, df.schema)
-    return stored.select(*map(as_column, df.columns)) if partition_by else stored
+    return stored.select(*as_columns(df.columns)) if partition_by else stored
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tabwright.operators import contingency, distributions, tails
 from tabwright.operators.correlation import correlation_matrix, correlation_with
-from tabwright.operators.density import kernel_density
+from tabwright.operators.density import kernel_density, violin_density
 from tabwright.operators.fit_line import prediction_fit
 from tabwright.operators.lowess import residual_lowess
 from tabwright.operators.quantiles import quantiles
@@ -59,6 +59,13 @@ def test_describe_and_box_stats(spark):
     assert rows(distributions.box_stats(df, ["v"])) == [("v", 8, 2.0, 3.0, 4.25, 1.0, 5.0, 0, 1)]
 
 
+def test_measures_and_groups_may_have_dots_in_their_names(spark, either_plan):
+    df = frame(spark, "`stay.days` INT, `ward.name` STRING", *((day, "a") for day in range(41)))
+    for summarize in (distributions.describe, distributions.box_stats, violin_density):
+        summary = summarize(df, ["stay.days"], ["ward.name"]).first().asDict()
+        assert (summary["ward.name"], summary["median"]) == ("a", 20.0)
+
+
 def test_a_value_on_the_fence_is_no_outlier(spark):
     df = frame(spark, "id INT, v INT", *enumerate([-2, 2, 3, 4, 7]))
     assert rows(distributions.list_outliers(df, ["v"], ["id"])) == [("v", 0, -2, "low", -1, 7)]
