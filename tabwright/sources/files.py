@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from tabwright.errors import MissingInputError, OccupiedOutputError
 
+_scratch_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,9 +58,17 @@ def make_scratch_folder(spark: SparkSession, parent: str, label: str) -> str:
     system, created = _resolve(spark, path)
     system.mkdirs(created)
     system.deleteOnExit(created)
+    _scratch_folders.add(path)
     return path
 
 
+def drop_scratch_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from `make_scratch_folder` early. Any other path raises `KeyError`."""
+    _scratch_folders.remove(path)
+    system, created = _resolve(spark, path)
+    system.delete(created, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON document to a single file."""
     system, location = _resolve(spark, path)
