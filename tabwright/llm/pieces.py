@@ -5,6 +5,7 @@ import os
 import string
 from collections.abc import Callable, Iterable
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tabwright.errors import ConfigurationError
-from tabwright.llm.arrays import Ragged
+from tabwright.llm.arrays import Ragged, offsets_of
 
 # A task remembers pieces until they fill this much. The frequent ones come early.
 _MEMO_BYTES = 16 * 1024 * 1024
-_PIECES_PER_CALL = 512
+_PIECES_PER_CALL = 128
 
 # The last but one byte of every white space character beyond ASCII is one of these.
 _WIDE_BLANK_BYTES = b"\xc2\x80\x81\x9a"
@@ -52,10 +53,11 @@ class TokenizerSpec:
             raise ConfigurationError(f"{path} has tokens that reach across words")
 
     def load(self) -> Tokenizer:
-        """The library's tokenizer, without truncation or padding."""
+        """The library's tokenizer, without truncation, padding or anything added afterwards."""
         tokenizer = Tokenizer.from_str(self.source)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.post_processor = None
         return tokenizer
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -78,14 +80,23 @@ class TokenizerSpec:
 
 
 def _encode_with(tokenizer: Tokenizer, pieces: list[str]) -> Ragged:
-    ids, owners = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for start in range(0, len(pieces), _PIECES_PER_CALL):
-        some = pieces[start : start + _PIECES_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        owners.append(np.array(encoding.word_ids, np.int64) + start)
-    lengths = np.bincount(np.concatenate(owners), minlength=len(pieces))
-    return Ragged.of_lengths(np.concatenate(ids), lengths)
+    """The library's ids for each piece.
+
+    A call costs more than a word does, so pieces go in together wherever `cut` would part them
+    again. The offsets of the tokens then tell which piece each belongs to.
+    """
+    edges = offsets_of(list(map(len, pieces)))
+    text, calls = "".join(pieces), []
+    for number, at in enumerate(edges[:-1].tolist()):
+        if number % _PIECES_PER_CALL == 0 or text[at] not in " \n" or text[at - 1].isspace():
+            calls.append(at)
+    ids, starts = [], []
+    for first, end in pairwise([*calls, len(text)]):
+        encoding = tokenizer.encode(text[first:end], add_special_tokens=False)
+        ids += encoding.ids
+        starts += [first + start for start, _ in encoding.offsets]
+    owners = np.searchsorted(edges[:-1], starts, "right") - 1
+    return Ragged.of_lengths(np.array(ids, np.int32), np.bincount(owners, minlength=len(pieces)))
 
 
 class PieceMemo:
