@@ -2,8 +2,8 @@
 
 Rounds of large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014) turn every component into a star around its smallest node. They take only minima and
-joins, so a node may have any number of neighbours. Between rounds each task contracts the edges
-that it happens to hold, which settles most graphs in a round or two.
+balanced joins, so a node may have any number of neighbours. Between rounds each task contracts the
+edges that it happens to hold, which settles most graphs in a round or two.
 """
 
 import numpy as np
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.batches import Batches, joined_rows
 from tabwright.llm.storage import settle
+from tabwright.plans.sizing import measure
+from tabwright.plans.skew import attach
 
 _EDGES_PER_CONTRACTION = 1_000_000
 
@@ -50,11 +52,13 @@ def _are_stars(edges: DataFrame) -> bool:
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
     """Add `lowest`: the smallest neighbour of that end of each edge, or else the end itself."""
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min(edges["root"]).alias("lowest"))
-    return edges.join(lowest, end, "left").withColumn("lowest", F.coalesce("lowest", end))
+    joined = attach(edges, measure(lowest), [end], "left")
+    return joined.withColumn("lowest", F.coalesce("lowest", end))
 
 
 def _star_round(edges: DataFrame) -> DataFrame:
-    large = _with_lowest(edges, "root").select("node", F.col("lowest").alias("root")).distinct()
+    large = _with_lowest(edges, "root").select("node", F.col("lowest").alias("root"))
+    large = settle(large.distinct(), "components")
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     small = _with_lowest(large, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
     return small.distinct()

@@ -6,7 +6,8 @@
 3. The nodes that stars connect form a family, and the links within it are confirmed exactly. A
    member that is not like its star's hub may still be like another member, and is not lost.
 4. A large family is cut into blocks that each get a copy of its most central node. Whatever links
-   up with that node is settled. Only the strays that remain are held against the other blocks.
+   up with that node is settled. Of the strays that remain, only those that share enough of their
+   shingles with the rest are held against the other blocks.
 
 No link is false. One is missed only if its ends fall into different families, which at the very
 threshold happens at most `minhash.MISS_RATE` of the time, and far less often above it.
@@ -14,6 +15,8 @@ threshold happens at most `minhash.MISS_RATE` of the time, and far less often ab
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +25,14 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_columns
 from tabwright.llm.arrays import Ragged, mix, run_starts
-from tabwright.llm.batches import Batches, resized
+from tabwright.llm.batches import Batches, resized, text_bytes
 from tabwright.llm.components import connected_components
 from tabwright.llm.minhash import band_buckets, band_width, shingle_sets
+from tabwright.llm.parcels import PARCELS, by_shard, opened, pack, parcel_batch, shard_count
 from tabwright.llm.row_keys import ROW_KEY, join_back, keyed
 from tabwright.llm.storage import discard, settle
+from tabwright.plans.sizing import measure
+from tabwright.plans.skew import attach
 from tabwright.settings import Setting
 
 SHINGLE_WORDS = 5
@@ -38,6 +44,11 @@ BLOCK_SHINGLES = Setting("spark.tabwright.blockShingles", 500_000)
 # A node weighs at least this many shingles, which bounds the number of nodes in a block.
 _LEAST_WEIGHT = 128
 
+# Stands for the holder of a shingle that is not private to a stray.
+_MANY = 0
+
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
 _SKETCHES = (
     "key_id BIGINT, key_hash BIGINT, has_no_id BOOLEAN, "
     "n_shingles BIGINT, node BIGINT, buckets ARRAY<BIGINT>"
@@ -64,7 +75,16 @@ class _Likeness:
                 .append_column("buckets", band_buckets(sets, width).to_lists())
             )
 
-    def _are_alike(self, overlaps: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    def deal_shingles(self, batches: Batches, shards: int) -> Batches:
+        """Each batch's distinct shingles, with the `holder` of those that it holds just once."""
+        for batch in resized(batches):
+            sets = shingle_sets(batch["text"], self.shingle_words)
+            keys, first, counts = np.unique(sets.values, return_index=True, return_counts=True)
+            holders = np.where(counts > 1, _MANY, batch["holder"].to_numpy()[sets.rows()[first]])
+            dealt = by_shard(keys % shards)
+            yield parcel_batch({shard: pack(keys[at], holders[at]) for shard, at in dealt})
+
+    def are_alike(self, overlaps: Numbers, both_sizes: Numbers) -> Numbers:
         least, of = self.threshold.as_integer_ratio()
         return of * overlaps >= least * (both_sizes - overlaps)
 
@@ -88,18 +108,18 @@ class _Likeness:
         shared = Ragged(codes[kept], np.searchsorted(kept, sets.offsets))
 
         reach, in_hub = shared.lengths, np.zeros(len(starts), bool)
-        is_waiting = self._are_alike(reach, sizes + reach)
+        is_waiting = self.are_alike(reach, sizes + reach)
         for hub in np.flatnonzero(is_waiting & block["is_hub"].to_numpy()):
             is_waiting[hub] = False
             star = np.flatnonzero(is_waiting & (labels != labels[hub]))
             at_most = np.minimum(reach[star], reach[hub])
-            star = star[self._are_alike(at_most, sizes[star] + sizes[hub])]
+            star = star[self.are_alike(at_most, sizes[star] + sizes[hub])]
             if len(star):
                 rays = shared.take(star)
                 in_hub[shared[hub]] = True
                 overlaps = Ragged(in_hub[rays.values], rays.offsets).sums(np.int64)
                 in_hub[shared[hub]] = False
-                linked = star[self._are_alike(overlaps, sizes[star] + sizes[hub])]
+                linked = star[self.are_alike(overlaps, sizes[star] + sizes[hub])]
                 merged = np.isin(labels, labels[[hub, *linked]])
                 labels[merged] = labels[merged.argmax()]
         return pa.table({"node": block["node"], "was": block["label"], "label": labels})
@@ -119,7 +139,7 @@ def star_edges(nodes: DataFrame) -> DataFrame:
     """The distinct edges from each `node` to the smallest node, or `hub`, of its buckets."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    stars = entries.join(hubs.where("size > 1"), "bucket")
+    stars = attach(entries, measure(hubs.where("size > 1")), ["bucket"])
     return stars.groupBy("node", "hub").agg(F.sum("size").alias("company"))
 
 
@@ -130,19 +150,21 @@ def _family_members(nodes: DataFrame) -> DataFrame:
     each edited in their own way, that is the original.
     """
     stars = settle(star_edges(nodes), "stars")
-    members = (
+    members = settle(
         stars.groupBy("node")
         .agg(F.sum("company").alias("company"))
         .join(connected_components(stars.select("node", "hub")), "node", "left")
         .join(nodes.drop("buckets"), "node")
-        .withColumn("family", F.coalesce("root", "node"))
+        .withColumn("family", F.coalesce("root", "node")),
+        "members",
     )
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     blocks = F.least(F.ceil(weight / BLOCK_SHINGLES.get(nodes.sparkSession)), F.count("*"))
     centre = F.max(F.struct("company", "node"))["node"]
     families = members.groupBy("family").agg(blocks.alias("blocks"), centre.alias("centre"))
     block = F.pmod("node", "blocks").alias("block")
-    return members.join(families, "family").select(*ROW_KEY, "node", "centre", "blocks", block)
+    placed = attach(members, measure(families), ["family"])
+    return placed.select(*ROW_KEY, "node", "n_shingles", "centre", "blocks", block)
 
 
 def _each_below(count: str) -> Column:
@@ -159,12 +181,51 @@ def _links_within_blocks(members: DataFrame, likeness: _Likeness) -> DataFrame:
     return _confirmed(blocks, ["centre", "block"], likeness).select("node", "label").distinct()
 
 
+def _count_private(batches: Batches, shards: int) -> Batches:
+    """Among one shard's shingles, count those that just one stray holds, and send it that count."""
+    if parcels := list(opened(batches)):
+        shingles, holders = map(np.concatenate, zip(*parcels))
+        _, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        nodes, counts = np.unique(holders[first[counts == 1]], return_counts=True)
+        yield parcel_batch({to: pack(nodes[at], counts[at]) for to, at in by_shard(nodes % shards)})
+
+
+def _sum_private(batches: Batches) -> Batches:
+    if parcels := list(opened(batches)):
+        holders, counts = map(np.concatenate, zip(*parcels))
+        nodes, codes = np.unique(holders, return_inverse=True)
+        yield pa.record_batch({"node": nodes, "private": np.bincount(codes, counts)})
+
+
+def _without_loners(labelled: DataFrame, likeness: _Likeness) -> DataFrame:
+    """Leave out the strays that have too many shingles to themselves to be like any other node.
+
+    Such are the many documents that only share boilerplate, and the copies that were edited too
+    much. Finding them costs one pass, where comparing them would cost one per block.
+    """
+    rows = settle(labelled, "divided")
+    shards = shard_count(rows, text_bytes(rows))
+    private = (
+        rows.select("text", F.expr(f"IF(label = centre, {_MANY}, node) AS holder"))
+        .mapInArrow(partial(likeness.deal_shingles, shards=shards), PARCELS)
+        .repartitionById(shards, "shard")
+        .mapInArrow(partial(_count_private, shards=shards), PARCELS)
+        .repartitionById(shards, "shard")
+        .mapInArrow(_sum_private, "node BIGINT, private DOUBLE")
+    )
+    reach = F.col("n_shingles") - F.zeroifnull("private")
+    can_link = likeness.are_alike(reach, F.col("n_shingles") + reach)
+    kept = settle(rows.join(private, "node", "left").where(can_link).drop("private"), "divided")
+    discard(rows)
+    return kept
+
+
 def _links_across_blocks(labelled: DataFrame, likeness: _Likeness) -> DataFrame:
     """Links between labels, from holding each batch of a family's strays against each block."""
-    rows = labelled.where("blocks > 1").withColumn("is_centre", F.lit(False))
+    rows = _without_loners(labelled, likeness).withColumn("is_centre", F.lit(False))
     stray_share = F.count_if(F.expr("label != centre")) / F.count("*")
     counts = rows.groupBy("centre").agg(F.ceil(F.max("blocks") * stray_share).alias("batches"))
-    rows = rows.join(counts.where("batches > 0"), "centre")
+    rows = attach(rows, measure(counts.where("batches > 0")), ["centre"])
     strays = (
         rows.where("label != centre")
         .withColumns({"batch": F.pmod(F.xxhash64("node"), "batches"), "is_hub": F.lit(True)})
@@ -186,30 +247,33 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     sketches = settle(rows.mapInArrow(likeness.sketch, _SKETCHES).where("n_shingles > 0"), "sets")
 
     first = F.min(F.struct("has_no_id", *ROW_KEY)).alias("first")
-    firsts = settle(sketches.groupBy("node").agg(first), "nodes")
+    firsts = settle(sketches.groupBy("node").agg(first, F.count("*").alias("rows")), "nodes")
     nodes = sketches.join(firsts.select("first.*"), ROW_KEY, "semi").dropDuplicates(ROW_KEY)
     with_texts = _family_members(nodes).join(rows, ROW_KEY).dropDuplicates(ROW_KEY)
     members = settle(with_texts.drop(*ROW_KEY, "has_no_id"), "families")
     labels = settle(_links_within_blocks(members, likeness), "labels")
-    links = labels.union(_links_across_blocks(members.join(labels, "node"), likeness))
+    links, divided = labels, members.where("blocks > 1")
+    if not divided.isEmpty():
+        links = labels.union(_links_across_blocks(divided.join(labels, "node"), likeness))
 
     grouped = firsts.join(connected_components(links), "node", "left")
-    grouped = grouped.select("node", "first", F.coalesce("root", "node").alias("group"))
-    leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
+    grouped = settle(grouped.withColumn("root", F.coalesce("root", "node")), "nodes")
+    groups = grouped.groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("n"))
+    leaders = attach(grouped, measure(groups.where("n > 1")), ["root"]).select("node", "leader")
+    keys = sketches.groupBy(*ROW_KEY, "node", "n_shingles").agg(first, F.count("*").alias("copies"))
     results = (
-        sketches.groupBy(*ROW_KEY, "node", "n_shingles")
-        .agg(F.count("*").alias("copies"))
-        .join(grouped.join(leaders, "group"), "node")
+        attach(keys, measure(leaders), ["node"], "left")
+        .withColumn("leader", F.coalesce("leader", "first"))
         .select(
             *ROW_KEY,
             "n_shingles",
             F.expr("IF(leader.has_no_id, NULL, leader.key_id) AS component_id"),
-            F.expr("leader.key_id = key_id AND leader.key_hash = key_hash AS is_first"),
+            F.expr("leader = first AS is_first"),
             "copies",
         )
     )
     results = settle(results, "groups")
-    discard(sketches, firsts, members, labels)
+    discard(sketches, firsts, members, labels, grouped)
     return results
 
 
