@@ -132,6 +132,14 @@ class Ragged:
         totals[is_filled] = np.add.reduceat(self.values, starts, dtype=totals.dtype)
         return totals
 
+    def true_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the longest runs of true values that stay within one row."""
+        goes_on = np.zeros(len(self.values) + 1, bool)
+        goes_on[1:-1] = self.values[1:] & self.values[:-1]
+        goes_on[self.offsets] = False
+        starts = np.flatnonzero(self.values & ~goes_on[:-1])
+        return starts, np.flatnonzero(self.values & ~goes_on[1:]) + 1
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 

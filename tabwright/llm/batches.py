@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tabwright.llm.arrays import offsets_of
+from tabwright.operators.columns import require_columns
 
 Batches = Iterator[pa.RecordBatch]
-Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
+Kernel = Callable[..., Sequence[pa.Array | np.ndarray]]
 
 # Kernels need some thirty times their input as working memory.
 BATCH_BYTES = 4 * 1024 * 1024
@@ -58,17 +59,29 @@ def joined_rows(batches: Iterable[pa.RecordBatch], rows: int) -> Batches:
         yield pa.concat_batches(held)
 
 
-def append_columns(df: DataFrame, kernel: Kernel, schema: str, column: str = "text") -> DataFrame:
-    """Append the columns that `kernel` computes from `column`, in place of any of those names."""
-    added = StructType.fromDDL(schema)
-    kept = df.drop(*added.names)
+def append_columns(
+    df: DataFrame, kernel: Kernel, schema: str, inputs: Sequence[str] = ("text",)
+) -> DataFrame:
+    """Append the columns that `kernel` computes from `inputs`, in place of any of those names.
+
+    The first input decides the size of the batches.
+    """
+    added, names = StructType.fromDDL(schema), [name.lower() for name in df.columns]
+    require_columns(df.toDF(*names), inputs)
+    sources = [str(names.index(name)) for name in inputs]
+    kept = [at for at, name in enumerate(names) if name not in added.names]
+    fields = [*(df.schema[at] for at in kept), *added]
+
+    # Columns travel under their positions, since a name may hold dots or occur twice.
+    output = StructType([StructField(str(at), field.dataType) for at, field in enumerate(fields)])
 
     def append(batches: Batches) -> Batches:
-        for batch in resized(batches, column):
-            columns = [*batch.columns, *kernel(batch[column])]
-            yield pa.record_batch(columns, names=[*batch.schema.names, *added.names])
+        for batch in resized(batches, sources[0]):
+            columns = [*batch.select(kept).columns, *kernel(*batch.select(sources).columns)]
+            yield pa.record_batch(columns, names=output.names)
 
-    return kept.mapInArrow(append, StructType([*kept.schema, *added]))
+    appended = df.toDF(*map(str, range(len(names)))).mapInArrow(append, output)
+    return appended.toDF(*(field.name for field in fields))
 
 
 def text_bytes(docs: DataFrame) -> int:

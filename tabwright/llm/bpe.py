@@ -150,4 +150,4 @@ def decode_bpe(encoded: DataFrame, tokenizer_path: str, *, readable: bool = Fals
     pass through, but for an earlier `decoded`.
     """
     decoder = BpeDecoder(tokenizer_path, readable=readable)
-    return append_columns(encoded, lambda ids: [decoder.decode(ids)], "decoded STRING", "ids")
+    return append_columns(encoded, lambda ids: [decoder.decode(ids)], "decoded STRING", ["ids"])

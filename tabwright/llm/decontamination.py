@@ -132,8 +132,8 @@ def find_contamination(
     item_id = F.col("item_id").cast("long")
     items = benchmark.select(item_id, F.col("text").alias("item_text")).distinct()
     items = items.withColumns(dict(zip(_ITEM_KEY, map(F.xxhash64, items.columns))))
-    seeded = append_columns(items, seeds_and_size, "seeds ARRAY<LONG>, n_tokens LONG", "item_text")
-    items = settle(seeded, "benchmark")
+    seeded = "seeds ARRAY<BIGINT>, n_tokens BIGINT"
+    items = settle(append_columns(items, seeds_and_size, seeded, ["item_text"]), "benchmark")
     item_seeds = items.select(*_ITEM_KEY, "n_tokens", F.explode("seeds").alias("seed"))
 
     screen = partial(_suspects, seed_filter=_seed_filter(item_seeds), min_match=min_match)

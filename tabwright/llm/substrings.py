@@ -19,10 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabwright.llm.arrays import KarpRabin, Ragged, mix, positions_in, ranges
-from tabwright.llm.batches import Batches, resized, text_bytes
+from tabwright.llm.batches import Batches, append_columns, resized, text_bytes
 from tabwright.llm.parcels import PARCELS, SHARD_BYTES, by_shard, opened, parcel_batch, shard_count
 from tabwright.llm.row_keys import ROW_KEY, join_back, keyed
 from tabwright.llm.storage import settle
@@ -182,41 +181,33 @@ def _removed_words(words: Words, repeats: pa.Array) -> np.ndarray:
     return np.cumsum(opens - closes)[:-1] > 0
 
 
-def _cut(batches: Batches) -> Batches:
-    """Replace each row's loose spans by the columns of `remove_repeats`."""
-    for batch in resized(batches):
-        words = split_words(batch["text"])
-        is_removed = _removed_words(words, batch["repeats"])
-        goes_on = np.zeros(len(is_removed) + 1, bool)
-        goes_on[1:-1] = is_removed[1:] & is_removed[:-1]
-        goes_on[words.offsets] = False
-        starts = np.flatnonzero(is_removed & ~goes_on[:-1])
-        ends = np.flatnonzero(is_removed & ~goes_on[1:]) + 1
-        docs = np.searchsorted(words.offsets, starts, "right") - 1
-        base = words.offsets[docs]
-
-        # A passage takes the white space after it along, or at a text's end the space before it.
-        is_last, edges = ends == words.offsets[docs + 1], words.texts.offsets
-        earlier_end = np.where(starts == base, edges[docs], words.ends[starts - 1])
-        cut_from = np.where(is_last, earlier_end, words.starts[starts])
-        cut_to = np.where(is_last, edges[docs + 1], words.starts[np.where(is_last, 0, ends)])
-        bounds = np.stack([cut_from, cut_to], axis=1).ravel()
-        stretches = np.diff(bounds, prepend=0, append=edges[-1])
-        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        lost = np.bincount(docs, cut_to - cut_from, len(batch)).astype(np.int64)
-        kept = Ragged.of_lengths(words.texts.values[stays], words.texts.lengths - lost).to_binary()
-
-        spans = pa.record_batch({"start": starts - base, "end": ends - base}).to_struct_array()
-        first_spans = pa.array(np.searchsorted(starts, words.offsets), pa.int32())
-        added = {
-            "repeats": pa.ListArray.from_arrays(first_spans, spans),
-            "n_words": np.diff(words.offsets),
-            "n_removed": Ragged(is_removed, words.offsets).sums(np.int64),
-            "kept_text": kept.cast(pa.large_string()).cast(pa.string()),
-        }
-        given = batch.drop_columns(["repeats"])
-        columns, names = [*given.columns, *added.values()], [*given.schema.names, *added]
-        yield pa.record_batch(columns, names=names)
+def _text_without(words: Words, docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A passage takes the white space after it along, or at a text's end the space before it."""
+    is_last, edges = ends == words.offsets[docs + 1], words.texts.offsets
+    earlier_end = np.where(starts == words.offsets[docs], edges[docs], words.ends[starts - 1])
+    cut_from = np.where(is_last, earlier_end, words.starts[starts])
+    cut_to = np.where(is_last, edges[docs + 1], words.starts[np.where(is_last, 0, ends)])
+    stretches = np.diff(np.stack([cut_from, cut_to], axis=1).ravel(), prepend=0, append=edges[-1])
+    stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    lost = np.bincount(docs, cut_to - cut_from, len(words.texts)).astype(np.int64)
+    kept = Ragged.of_lengths(words.texts.values[stays], words.texts.lengths - lost)
+    return kept.to_binary().cast(pa.large_string()).cast(pa.string())
+
+
+def _cut(texts: pa.Array, repeats: pa.Array) -> list:
+    """The columns of `remove_repeats`, from each text's loose spans."""
+    words = split_words(texts)
+    is_removed = Ragged(_removed_words(words, repeats), words.offsets)
+    starts, ends = is_removed.true_runs()
+    docs = np.searchsorted(words.offsets, starts, "right") - 1
+    spans = {"start": starts - words.offsets[docs], "end": ends - words.offsets[docs]}
+    first_spans = pa.array(np.searchsorted(starts, words.offsets), pa.int32())
+    return [
+        pa.ListArray.from_arrays(first_spans, pa.record_batch(spans).to_struct_array()),
+        is_removed.lengths,
+        is_removed.sums(np.int64),
+        _text_without(words, docs, starts, ends),
+    ]
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -235,8 +226,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be positive")
-    added = StructType.fromDDL(_COLUMNS)
-    given = docs.drop(*added.names)
-    spanned = join_back(given, settle(_repeated_spans(docs, window), "repeats"))
-    cut = spanned.mapInArrow(_cut, StructType([*given.schema, *added]))
+    spanned = join_back(docs, settle(_repeated_spans(docs, window), "repeats"))
+    cut = append_columns(spanned, _cut, _COLUMNS, ["text", "repeats"])
     return cut.withColumn("kept_text", F.when(F.isnotnull("text"), F.col("kept_text")))

@@ -70,11 +70,7 @@ def split_words(texts: pa.Array, word_bytes: bytes = NOT_BLANK) -> Words:
     """Find the longest runs of `word_bytes`. A null text has no words."""
     rows = Ragged.of_bytes(texts)
     inside = np.frombuffer(rows.values.tobytes().translate(word_bytes), bool)
-    goes_on = np.zeros(len(inside) + 1, bool)
-    goes_on[1:-1] = inside[1:] & inside[:-1]
-    goes_on[rows.offsets] = False
-    starts = np.flatnonzero(inside & ~goes_on[:-1])
-    ends = np.flatnonzero(inside & ~goes_on[1:]) + 1
+    starts, ends = Ragged(inside, rows.offsets).true_runs()
     return Words(rows, starts, ends, np.searchsorted(starts, rows.offsets))
 
 
