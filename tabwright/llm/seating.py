@@ -17,8 +17,10 @@ import numpy as np
 from tabwright.llm.arrays import pair_hash
 
 _TABULATED_CUSTOMERS = 1024
-_CANDIDATES = 6
-_STRIDE_FACTOR = 3
+
+# A step draws among this many counts. Most dishes are so small that a few cover all theirs.
+_CANDIDATES = 16
+_FEW = 4
 
 
 def uniform(keys: np.ndarray, stream: int) -> np.ndarray:
@@ -93,17 +95,22 @@ class Seating:
         The spacing shrinks from step to step, so a dish of any size settles within one sweep.
         """
         tables, log_appeals = tables.copy(), np.log(np.maximum(appeals, 1e-300))
-        for step in range(int(math.log(customers.max(initial=1), _STRIDE_FACTOR)), -1, -1):
-            stride = _STRIDE_FACTOR**step
-            rows = np.flatnonzero(customers > stride)
+
+        def draw(rows: np.ndarray, stride: int, candidates: int) -> None:
             size, now = customers[rows], tables[rows]
-            below = (uniform(keys[rows], 2 * step) * _CANDIDATES).astype(np.int64)
-            below = np.where(size <= _CANDIDATES, (now - 1) // stride, below)
-            options = now + stride * (np.arange(_CANDIDATES)[:, None] - below)
+            below = (uniform(keys[rows], 2 * stride) * candidates).astype(np.int64)
+            below = np.where(size <= stride * candidates, (now - 1) // stride, below)
+            options = now + stride * (np.arange(candidates)[:, None] - below)
             possible = np.clip(options, 1, size)
             logs = self.log_stirling(size, possible) + possible * log_appeals[rows]
             logs[options != possible] = -np.inf
             weights = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
-            chosen = (weights < uniform(keys[rows], 2 * step + 1) * weights[-1]).sum(axis=0)
+            chosen = (weights < uniform(keys[rows], 2 * stride + 1) * weights[-1]).sum(axis=0)
             tables[rows] = options[chosen, np.arange(len(rows))]
+
+        large = np.flatnonzero(customers > _CANDIDATES)
+        for power in range(int(customers.max(initial=0) // _CANDIDATES).bit_length(), 0, -1):
+            draw(large[2 * customers[large] > _CANDIDATES << power], 1 << power, _CANDIDATES)
+        draw(np.flatnonzero(customers > _FEW), 1, _CANDIDATES)
+        draw(np.flatnonzero((customers > 1) & (customers <= _FEW)), 1, _FEW)
         return tables
