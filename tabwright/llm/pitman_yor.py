@@ -176,11 +176,11 @@ def _seat_root(batches: Batches, sampler: Sampler, sweep: int, root: _Root) -> B
 def _sweep_contexts(
     bigrams: DataFrame, words: DataFrame, root: _Root, sampler: Sampler, sweep: int
 ) -> DataFrame:
-    frequent = words.where("count > 1")
+    words = words.hint("shuffle_hash")
     appeal = F.col("zest") * F.col("weight") / (sampler.root.strength + root.customers)
     seated = (
-        bigrams.join(frequent.select("word", "weight"), "word")
-        .join(frequent.select(F.col("word").alias("context"), "zest"), "context")
+        bigrams.join(words.select("word", "weight"), "word")
+        .join(words.select(F.col("word").alias("context"), "zest"), "context")
         .select(*bigrams.columns, appeal.alias("appeal"))
         .mapInArrow(partial(_seat_contexts, sampler=sampler, sweep=sweep), _BIGRAMS)
     )
@@ -193,7 +193,8 @@ def _sweep_root(
     """A word has as many tables as occurrences, less the customers who joined another's table."""
     joiners = "customers - tables"
     joined = (
-        bigrams.selectExpr(f"stack(2, context, {joiners}, 0L, word, 0L, {joiners}) AS (word, a, b)")
+        bigrams.where(f"{joiners} > 0")
+        .selectExpr(f"stack(2, context, {joiners}, 0L, word, 0L, {joiners}) AS (word, a, b)")
         .groupBy("word")
         .agg(F.sum("a").alias("as_context"), F.sum("b").alias("as_dish"))
     )
@@ -205,13 +206,12 @@ def _sweep_root(
     )
     seat = partial(_seat_root, sampler=sampler, sweep=sweep, root=root)
     seated = counted.mapInArrow(seat, f"{counted.schema.toDDL()}, weight FLOAT, zest FLOAT")
-    needed = {name: F.when(F.col("count") > 1, F.col(name)) for name in ("weight", "zest")}
-    seated = seated.withColumns(needed)
     if sweep > sampler.burn_in:
         seated = seated.withColumns({f"{name}_{sweep}": F.col(name) for name in _WORD_SEATING})
     seated = settle(seated, "words")
-    totals = seated.agg(F.sum("root_customers"), F.sum("root_tables")).first()
-    return seated, _Root(root.dishes, totals[0] or 0, totals[1] or 0)
+    beyond_one = (F.zeroifnull(F.sum(F.col(name) - 1)) for name in _WORD_SEATING[1:])
+    customers, tables = seated.agg(*beyond_one).first()
+    return seated, _Root(root.dishes, root.dishes + customers, root.dishes + tables)
 
 
 @dataclass(frozen=True)
@@ -261,9 +261,13 @@ class _Posterior:
 def _sample(
     words: DataFrame, bigrams: DataFrame, sampler: Sampler
 ) -> tuple[DataFrame, DataFrame, _Posterior]:
-    """Run the chain from the seating with the fewest tables, which is Kneser-Ney's."""
+    """Run the chain from the seating with the fewest tables, which is Kneser-Ney's.
+
+    Words and bigrams with one customer have only one seating, and sit the sweeps out.
+    """
     dishes, train_tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     roots = [_Root(dishes, dishes, dishes)]
+    words, bigrams = words.where("count > 1"), bigrams.where("customers > 1")
     for sweep in range(sampler.burn_in + sampler.samples + 1):
         if sweep:
             earlier, bigrams = bigrams, _sweep_contexts(bigrams, words, roots[-1], sampler, sweep)
@@ -306,16 +310,17 @@ def score_documents(
     dealt = map_blocks(blocks, partial(_deal_bigrams, shards=shards), PARCELS).drop("block")
     repeated = dealt.repartitionById(shards, "shard").mapInArrow(_repeated_bigrams, _BIGRAMS)
     repeated, words = settle(repeated, "bigrams"), settle(words, "words")
-    words, seated, posterior = _sample(words, repeated.where("customers > 1"), sampler)
+    frequent, seated, posterior = _sample(words, repeated, sampler)
 
     bigrams = seated.union(repeated.where("customers = 1"))
     bigrams = bigrams.mapInArrow(_keyed_bigrams, "key BIGINT, customers BIGINT, table_sum BIGINT")
     sweeps = range(sampler.burn_in + 1, sampler.burn_in + sampler.samples + 1)
     samples = [f"{name}_{sweep}" for sweep in sweeps for name in _WORD_SEATING]
-    figures = words.select(F.col("word").alias("key"), "count", *samples)
+    figures = frequent.unionByName(words.where("count = 1"), allowMissingColumns=True).fillna(1)
+    figures = figures.select(F.col("word").alias("key"), "count", *samples)
     of_bigrams = look_up(blocks, Block.distinct_bigrams, bigrams, shards)
     of_words = look_up(blocks, lambda block: block.words, figures, shards)
-    discard(repeated, seated, words)
+    discard(repeated, seated, words, frequent)
 
     def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
         return posterior.score(stored, replies)
