@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_columns
 from tabwright.operators.filters import all_of, distinct_rows
 from tabwright.operators.reshape import as_rows, record
+from tabwright.plans.sizing import Observed
 
 
 @dataclass(frozen=True, eq=False)
@@ -100,10 +101,9 @@ class ObservedFunnel:
     def __init__(self, df: DataFrame, steps: Sequence[Step]):
         if _deduplication(steps) is None:
             raise ValueError("an observed funnel needs a Deduplicate step")
-        self._steps, self._observation = steps, Observation()
-        trace = _trace(df, steps).observe(self._observation, _remaining(steps))
-        self.frame = trace.where(F.col("stopped_at") == len(steps)).select("row.*")
+        self._steps, self._trace = steps, Observed(_trace(df, steps), remaining=_remaining(steps))
+        self.frame = self._trace.frame.where(F.col("stopped_at") == len(steps)).select("row.*")
 
     def report(self) -> list[dict]:
         """The rows of `cleaning_funnel`. Call this after the write."""
-        return _report(self._steps, self._observation.get["remaining"])
+        return _report(self._steps, self._trace.figures()["remaining"])

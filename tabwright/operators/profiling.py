@@ -1,13 +1,13 @@
 """Column profiles: types, missing values, repeats and distinct counts. NaN counts as missing."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from tabwright.functions.columns import as_column, as_columns
 from tabwright.operators.columns import nan_to_null
 from tabwright.operators.reshape import as_rows, per_column, record
-from tabwright.plans.sizing import local_frame
+from tabwright.plans.sizing import Observed, local_frame
 
 _SKETCH_MERGERS = 512
 
@@ -34,17 +34,16 @@ class ObservedCounts:
 
     def __init__(self, df: DataFrame):
         self._schema = df.schema
-        self._observation = Observation()
-        missing = [F.count_if(_is_missing(field.name, field.dataType)) for field in df.schema]
-        self.frame = df.observe(
-            self._observation,
-            F.count("*").alias("rows"),
-            *(count.alias(f"missing_{at}") for at, count in enumerate(missing)),
-        )
+        missing = {
+            f"missing_{at}": F.count_if(_is_missing(field.name, field.dataType))
+            for at, field in enumerate(df.schema)
+        }
+        self._observed = Observed(df, rows=F.count("*"), **missing)
+        self.frame = self._observed.frame
 
     def report(self) -> dict:
         """The row count, and each column's type and nulls. Call this after the write."""
-        seen = self._observation.get
+        seen = self._observed.figures()
         return {
             "rows": seen["rows"],
             "types": {field.name: field.dataType.simpleString() for field in self._schema},

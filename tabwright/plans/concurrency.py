@@ -21,11 +21,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 
 def write_together(
-    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+    spark: SparkSession, builders: Mapping[str, DataFrame | Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:
     """Build and overwrite independent tables of a folder side by side; return them as stored."""
 
     def write(name: str) -> DataFrame:
-        return write_table(builders[name](), f"{folder}/{name}")
+        table = builders[name]
+        return write_table(table() if callable(table) else table, f"{folder}/{name}")
 
     return dict(zip(builders, run_together(spark, [partial(write, name) for name in builders])))

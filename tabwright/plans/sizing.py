@@ -1,7 +1,9 @@
 """Size checks in front of everything that is broadcast or collected."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -14,7 +16,13 @@ from tabwright.functions.columns import as_column
 from tabwright.plans.workspace import checkpoint
 from tabwright.settings import SMALL_TABLE_BYTES
 
-MAX_COLLECTED_ROWS = 200_000
+# No schema can usefully have more columns, or more levels in a column's metadata.
+MAX_SCHEMA_ENTRIES = 200_000
+
+# How long to wait for the event that carries observed figures, before computing them afresh.
+OBSERVATION_SECONDS = 30
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -26,6 +34,40 @@ class Measured:
     is_small: bool
     figures: Mapping[str, object] = field(default_factory=dict)
 
+    @cached_property
+    def _fetched(self) -> pa.Table:
+        return self.frame.toArrow()
+
+    def map_batches(self, kernel: Callable[[Batches], Batches], schema: str) -> "Measured":
+        """`mapInArrow` for a kernel whose output is no larger than its input, give or take.
+
+        A small table is fetched once and handled on the spot, which saves a job for every pass.
+        """
+        if not self.is_small:
+            return measure(self.frame.mapInArrow(kernel, schema))
+        fields = StructType.fromDDL(schema)
+        types = to_arrow_schema(fields)
+        batches = [batch.cast(types) for batch in kernel(iter(self._fetched.to_batches()))]
+        table = pa.Table.from_batches(batches) if batches else types.empty_table()
+        return Measured(self.frame.sparkSession.createDataFrame(table, fields), len(table), True)
+
+
+class Observed:
+    """Aggregates of a table that are gathered while `frame` is computed, which saves a scan."""
+
+    def __init__(self, df: DataFrame, **figures: Column):
+        self._table, self._observation = df, Observation()
+        self._figures = [figure.alias(name) for name, figure in figures.items()]
+        self.frame = df.observe(self._observation, *self._figures)
+
+    def figures(self) -> dict[str, object]:
+        """Call this after the action. If Spark has dropped their event, the table is read again."""
+        seen = {}
+        waiter = threading.Thread(target=lambda: seen.update(self._observation.get), daemon=True)
+        waiter.start()
+        waiter.join(OBSERVATION_SECONDS)
+        return dict(seen) or self._table.agg(*self._figures).first().asDict()
+
 
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(8 * (len(schema) + 1)).cast("long")
@@ -45,17 +87,16 @@ def measure(df: DataFrame, **figures: Column) -> Measured:
     Catalyst cannot estimate the output of an aggregate, so it would shuffle every fact row just
     to join a handful of group statistics. `figures` are further aggregates for the same pass.
     """
-    observation = Observation()
-    metrics = {"_rows": F.count("*"), "_bytes": F.sum(_row_bytes(df.schema)), **figures}
-    frame = checkpoint(df.observe(observation, *(metrics[name].alias(name) for name in metrics)))
-    seen = dict(observation.get)
+    observed = Observed(df, _rows=F.count("*"), _bytes=F.sum(_row_bytes(df.schema)), **figures)
+    frame = checkpoint(observed.frame)
+    seen = observed.figures()
     rows, size = seen.pop("_rows"), seen.pop("_bytes") or 0
     is_small = size < SMALL_TABLE_BYTES.get(df.sparkSession)
     return Measured(frame.coalesce(1) if is_small else frame, rows, is_small, seen)
 
 
-def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
-    """Collect a table that becomes a schema or a model; raise rather than cut it short."""
+def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_SCHEMA_ENTRIES) -> list[Row]:
+    """Collect a table that becomes part of a schema; raise rather than cut it short."""
     rows = df.take(max_rows + 1)
     if len(rows) > max_rows:
         raise TooLargeError(f"more than {max_rows} {what}")
