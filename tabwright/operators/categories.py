@@ -10,7 +10,10 @@ from tabwright.operators.columns import nan_to_null, numeric_columns, project_co
 from tabwright.operators.ordering import running_place
 from tabwright.operators.reshape import melt
 from tabwright.plans.sizing import collect_bounded
-from tabwright.plans.skew import attach
+from tabwright.plans.skew import attach, shuffle_partitions
+from tabwright.settings import FAN_OUT
+
+_LEVELS_PER_STRETCH = 1024
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -67,9 +70,15 @@ def as_category(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def for_each_level(df: DataFrame, levels: DataFrame) -> DataFrame:
     """Repeat each row for every row of `levels`, for reports that must show absent levels too.
 
-    Levels are numbered and joined by number, so they need not fit in memory.
+    Levels are numbered and joined by number, so they need not fit in memory. Unless they are
+    few, each row is first dealt out to the tasks once per stretch of levels.
     """
-    numbered = running_place(levels, levels.columns, "_level")
-    numbers = F.when(F.lit(numbered.rows > 0), F.sequence(F.lit(1), F.lit(numbered.rows)))
-    repeated = df.withColumn("_level", F.explode(numbers.cast("array<bigint>")))
+    numbered, level = running_place(levels, levels.columns, "_level"), F.col("_level")
+    last = F.lit(max(numbered.rows, 1)).cast("bigint")
+    starts = F.sequence(F.lit(1), last, F.lit(_LEVELS_PER_STRETCH))
+    repeated = df.withColumn("_level", F.explode(starts))
+    if numbered.rows > FAN_OUT.get(df.sparkSession):
+        repeated = repeated.repartition(shuffle_partitions(df))
+    stretch = F.sequence(level, F.least(level + _LEVELS_PER_STRETCH - 1, last))
+    repeated = repeated.withColumn("_level", F.explode(stretch))
     return attach(repeated, numbered, ["_level"]).drop("_level")

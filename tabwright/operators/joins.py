@@ -1,5 +1,6 @@
 """Joins between an entity, its child tables and a catalogue. Hot keys are split throughout."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_column
 from tabwright.operators.filters import drop_nulls
+from tabwright.operators.ordering import running_place
 from tabwright.plans.sizing import Measured, measure
-from tabwright.plans.skew import attach, balanced_join
+from tabwright.plans.skew import attach_many, balanced_join, gather_cells, salt, shuffle_partitions
 
 
 def bridge_join(
@@ -16,24 +18,45 @@ def bridge_join(
 ) -> DataFrame:
     """Resolve a key that need not be unique in `dim`: one row per matching pair.
 
-    The dimension is measured first. A small one is broadcast, so that the facts are not shuffled.
+    The dimension is measured first. A small one is broadcast, and then only the facts that match
+    many of its rows are shuffled.
     """
-    return attach(facts, dim if isinstance(dim, Measured) else measure(dim), [on], how)
+    return attach_many(facts, dim if isinstance(dim, Measured) else measure(dim), [on], how)
 
 
-def left_join_chain(base: DataFrame, children: Sequence[DataFrame], on: str) -> DataFrame:
+def left_join_chain(
+    base: DataFrame, children: Sequence[DataFrame], on: str, order_by: str | None = None
+) -> DataFrame:
     """Left-join child tables on one key: a row per entity and combination of its children.
 
-    An entity without rows in some child table stays, with nulls for that table.
+    An entity without rows in some child table stays, with nulls for that table. `order_by` sorts
+    by a column of `base`, nulls last. Entities are then sorted with their children still packed,
+    and cut into ranges of equal output, so the combinations are built once and never shuffled.
     """
-    return balanced_join(base, children, [on], "left")
+    if order_by is None:
+        return balanced_join(base, children, [on], "left")
+    packed = gather_cells(base, children, [on])
+    arrays = packed.columns[len(base.columns) :]
+    size = math.prod((F.greatest(F.size(name), F.lit(1)) for name in arrays), start=F.lit(1.0))
+    sized = packed.withColumns({"_size": size, "_salt": salt(packed)})
+    sized, parts = measure(sized, total=F.sum("_size")), shuffle_partitions(base)
+    order = [as_column(order_by).asc_nulls_last(), "_salt"]
+    placed = running_place(sized, order, "_before", weight="_size", start=0).frame
+    part = (F.col("_before") * parts / (sized.figures["total"] or 1)).cast("int")
+    rows = placed.repartitionById(parts, part).sortWithinPartitions("_before")
+    for name in arrays:
+        rows = rows.select("*", F.inline_outer(name))
+    return rows.drop("_size", "_salt", "_before", *arrays)
 
 
-def left_join_cast_keys(base: DataFrame, children: Sequence[DataFrame], on: str) -> DataFrame:
+def left_join_cast_keys(
+    base: DataFrame, children: Sequence[DataFrame], on: str, order_by: str | None = None
+) -> DataFrame:
     """`left_join_chain` with keys compared as text, for tables that type the key differently."""
     text = as_column(on).cast("string")
     keyed = [child.withColumn("_key_text", text).drop(on) for child in children]
-    return left_join_chain(base.withColumn("_key_text", text), keyed, "_key_text").drop("_key_text")
+    joined = left_join_chain(base.withColumn("_key_text", text), keyed, "_key_text", order_by)
+    return joined.drop("_key_text")
 
 
 def join_group_count(facts: DataFrame, dim: DataFrame, on: str, counted: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sorting, ranking and numbering, without sending a table through a single window partition."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import accumulate
 
@@ -76,8 +76,30 @@ def surrogate_key(
     )
 
 
+def reserve_ids(df: DataFrame, by: str, size: str, starts: Mapping[str, int]) -> DataFrame:
+    """Give each row `size` consecutive ids from `first_id`, without gaps in each sequence `by`.
+
+    `starts` has each sequence's first id. One staging serves all sequences, and a row that will
+    be multiplied can take its ids before that. Nothing is shuffled: each partition sorts its rows
+    into runs of one sequence and size, and just one count per run is collected.
+    """
+    runs = df.sortWithinPartitions(by, size).withColumn("_place", F.monotonically_increasing_id())
+    placed = stage(runs, "reserved").withColumn("_block", F.shiftright("_place", _POSITION_BITS))
+    counts = placed.groupBy(by, size, "_block").agg(F.min("_place"), F.count("*"))
+    free, firsts = dict(starts), []
+    for sequence, ids_per_row, block, first_place, rows in sorted(counts.collect()):
+        firsts.append((sequence, ids_per_row, block, first_place, free[sequence]))
+        free[sequence] += ids_per_row * rows
+    schema = f"{by} STRING, {size} BIGINT, _block BIGINT, _first_place BIGINT, _first_id BIGINT"
+    firsts = F.broadcast(local_frame(df.sparkSession, firsts, schema))
+    first_id = F.col("_first_id") + (F.col("_place") - F.col("_first_place")) * F.col(size)
+    return placed.join(firsts, [by, size, "_block"]).select(
+        first_id.alias("first_id"), *as_columns(df.columns)
+    )
+
+
 def running_place(
-    summary: DataFrame,
+    summary: DataFrame | Measured,
     order_by: Sequence[ColumnOrName],
     name: str,
     *,
@@ -94,12 +116,12 @@ def running_place(
     order = [as_column(key) for key in order_by]
     amount = F.lit(1) if weight is None else as_column(weight)
     in_block = start + _sum_before(amount, [*by, "_block"], order)
-    measured = measure(summary)
+    measured = summary if isinstance(summary, Measured) else measure(summary)
     if measured.is_small:
         block = measured.frame.withColumn("_block", F.spark_partition_id())
         return replace(measured, frame=block.withColumn(name, in_block).drop("_block"))
 
-    partitions = shuffle_partitions(summary)
+    partitions = shuffle_partitions(measured.frame)
     ranges = measured.frame.repartitionByRange(partitions, *as_columns(by), *order)
     blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
     totals = blocks.groupBy(*as_columns(by), "_block").agg(F.sum(amount).alias("_total"))
@@ -108,7 +130,7 @@ def running_place(
         attach(blocks, measure(totals.select(*as_columns(by), "_block", before)), [*by, "_block"])
         .repartitionById(partitions, "_block")
         .withColumn(name, F.col("_before") + in_block)
-        .select(*as_columns([*summary.columns, name]))
+        .select(*as_columns([*measured.frame.columns, name]))
     )
 
 

@@ -7,15 +7,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tabwright.functions.columns import as_column, as_columns
-from tabwright.plans.sizing import Measured, local_frame
-from tabwright.settings import HOT_KEY_ROWS
+from tabwright.plans.sizing import Measured, measure
+from tabwright.settings import FAN_OUT, HOT_KEY_ROWS
 
-# Only the heaviest keys are split. Each other key yields under a thousandth of the output, and
-# is joined whole in the ordinary way.
-MAX_HOT_KEYS = 1000
+# A hot key gets up to this many cells per shuffle partition, which evens out their sizes.
+_CELLS_PER_PARTITION = 4
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -23,13 +21,17 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _row_hash(df: DataFrame, *others: Column) -> Column:
+    return F.xxhash64(*others, *(as_column(name) for name, kind in df.dtypes if "map<" not in kind))
+
+
 def salt(df: DataFrame) -> Column:
-    """A hash that scatters rows, copies of one row included, and is the same in a retried task.
+    """A hash that scatters rows, and is the same in a retried task.
 
-    `rand()` would not do: it depends on the order of rows in a partition, which a retry changes.
+    Only copies of a row within one partition stay together. `rand()` would not do: it depends on
+    the order of rows in a partition, which a retry changes.
     """
-    hashable = (as_column(name) for name, kind in df.dtypes if "map<" not in kind)
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+    return _row_hash(df, F.spark_partition_id())
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -45,9 +47,28 @@ def attach(facts: DataFrame, summary: Measured, on: Sequence[str], how: str = "i
     """Join a measured table to facts: by broadcast if it is small, else by a balanced shuffle."""
     if summary.is_small:
         return facts.join(F.broadcast(summary.frame), list(on), how)
+    if facts.isStreaming:
+        return facts.join(summary.frame, list(on), how)
     return balanced_join(facts, [summary.frame], on, how)
 
 
+def attach_many(
+    facts: DataFrame, entries: Measured, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`attach` for a table with any number of entries per key.
+
+    A broadcast would multiply facts in whichever task reads them. So the facts that meet many
+    entries, and only those, are first dealt out evenly.
+    """
+    if entries.is_small:
+        counts = entries.frame.groupBy(*as_columns(on)).agg(F.count("*").alias("_entries"))
+        prolific = F.broadcast(counts.where(F.col("_entries") > FAN_OUT.get(facts.sparkSession)))
+        if not prolific.isEmpty():
+            hot, cold = (facts.join(prolific, list(on), way) for way in ("semi", "anti"))
+            facts = cold.unionByName(hot.repartition(shuffle_partitions(facts)))
+    return attach(facts, entries, on, how)
+
+
 def balanced_join(
     base: DataFrame, others: Sequence[DataFrame], on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -62,7 +83,7 @@ def balanced_join(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     on = list(on)
     others = [other.where(_has_key(on)) for other in others]
-    splits = _plan_splits([base, *others], on, how)
+    splits = plan_splits([base, *others], on, how, _CELLS_PER_PARTITION * shuffle_partitions(base))
     if splits is None:
         return reduce(lambda left, right: left.join(right, on, how), others, base)
 
@@ -76,14 +97,41 @@ def balanced_join(
     return joined.drop("_cell", "_strides")
 
 
+def gather_cells(base: DataFrame, others: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """A left `balanced_join` that stops short of multiplying the rows of `others`.
+
+    Each base row comes with one array per other table, `_rows_1` and so on, whose combinations are
+    its joined rows. A hot key is split into cells, so that a row stands for a bounded number.
+    """
+    on = list(on)
+    tables = [base, *(other.where(_has_key(on)) for other in others)]
+    splits, parts = plan_splits(tables, on, "left", max_cells=2**30), []
+    names = [f"_rows_{axis}" for axis in range(len(tables))]
+    cell = as_columns(on) if splits is None else [*as_columns(on), "_cell", "_strides"]
+    for axis, table in enumerate(tables):
+        placed = table if splits is None else _place(table, splits, on, axis)
+        row = F.struct(*as_columns(name for name in table.columns if name not in on))
+        parts.append(placed.select(*cell, row.alias(names[axis])))
+    united = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
+    cells = united.groupBy(*cell).agg(*(F.collect_list(name).alias(name) for name in names))
+    for axis, name in enumerate(names if splits is not None else ()):
+        cells = cells.where((F.size(name) > 0) | (_axis_length(axis) == 1))
+    return cells.select(*as_columns(on), F.inline(names[0]), *names[1:])
+
+
 def _has_key(on: Sequence[str]) -> Column:
     return reduce(operator.and_, (as_column(name).isNotNull() for name in on))
 
 
-def _plan_splits(tables: Sequence[DataFrame], on: list[str], how: str) -> DataFrame | None:
-    """The hot keys with the strides of their grids, or None if no key is hot."""
-    spark = tables[0].sparkSession
-    cell_rows = HOT_KEY_ROWS.get(spark)
+def plan_splits(
+    tables: Sequence[DataFrame], on: list[str], how: str, max_cells: int
+) -> DataFrame | None:
+    """Every hot key with the strides of its grid, fit to broadcast, or None if no key is hot.
+
+    If they are too many to broadcast, most are a negligible part of a task. Then just those keys
+    are split that outweigh a cell, and there are fewer of these than cells.
+    """
+    cell_rows = HOT_KEY_ROWS.get(tables[0].sparkSession)
     key = as_columns(on)
     keys = reduce(
         DataFrame.union,
@@ -91,35 +139,34 @@ def _plan_splits(tables: Sequence[DataFrame], on: list[str], how: str) -> DataFr
     )
     counts = [F.count_if(F.col("_axis") == axis) for axis in range(len(tables))]
     load = math.prod(F.greatest(count, F.lit(1)).cast("double") for count in counts)
-    hot = (
+    hot = measure(
         keys.where(_has_key(on) if how == "inner" else F.lit(True))
         .groupBy(*key)
         .agg(F.array(*counts).alias("_counts"), load.alias("_load"))
-        .where(F.col("_load") > cell_rows)
-        .orderBy(F.desc("_load"))
-        .take(MAX_HOT_KEYS)
+        .where(F.col("_load") > cell_rows),
+        load=F.sum("_load"),
     )
-    if not hot:
+    if not hot.rows:
         return None
-    max_cells = 4 * shuffle_partitions(keys)
-    schema = StructType(
-        [
-            *(StructField(f"_hot_{name}", keys.schema[name].dataType) for name in on),
-            StructField("_strides", ArrayType(IntegerType())),
-        ]
+    all_cells = _CELLS_PER_PARTITION * shuffle_partitions(keys)
+    least_load = 0 if hot.is_small else hot.figures["load"] / all_cells
+    cells = F.least(F.col("_load") / cell_rows, F.lit(max_cells))
+    return hot.frame.where(F.col("_load") > least_load).select(
+        *(as_column(name).alias(f"_hot_{name}") for name in on),
+        _grid_strides(F.col("_counts"), cells, len(tables)).alias("_strides"),
     )
-    rows = [(*row[: len(on)], _grid_strides(row["_counts"], cell_rows, max_cells)) for row in hot]
-    return local_frame(spark, rows, schema)
 
 
-def _grid_strides(counts: Sequence[int], cell_rows: int, max_cells: int) -> list[int]:
+def _grid_strides(counts: Column, cells: Column, axes: int) -> Column:
     """Running products of the axis lengths, found by halving the fullest axis again and again."""
-    lengths = [1] * len(counts)
-    cells = min(max_cells, math.prod(max(count, 1) for count in counts) / cell_rows)
-    while math.prod(lengths) < cells:
-        fullest = max(range(len(counts)), key=lambda axis: counts[axis] / lengths[axis])
-        lengths[fullest] *= 2
-    return [math.prod(lengths[:axis]) for axis in range(len(lengths) + 1)]
+
+    def halve_fullest(strides: Column, _: Column) -> Column:
+        fill = F.transform(counts, lambda count, axis: count / strides[axis + 1] * strides[axis])
+        after = F.array_position(fill, F.array_max(fill))
+        return F.transform(strides, lambda stride, at: stride * F.when(at >= after, 2).otherwise(1))
+
+    halvings = F.array_repeat(F.lit(0), F.ceil(F.log2(cells)).cast("int"))
+    return F.aggregate(halvings, F.array_repeat(F.lit(1), axes + 1), halve_fullest)
 
 
 def _axis_length(axis: int) -> Column:
@@ -128,14 +175,21 @@ def _axis_length(axis: int) -> Column:
 
 
 def _place(table: DataFrame, splits: DataFrame, on: list[str], axis: int) -> DataFrame:
-    """One copy of each row per grid cell that it belongs to. Ordinary keys have only cell 0."""
+    """One copy of each row per grid cell that it belongs to. Ordinary keys have only cell 0.
+
+    Hot rows take turns along their axis, so even equal ones part. They are sorted first, which
+    gives a row the same turn in a retried task.
+    """
     same_key = [as_column(name).eqNullSafe(as_column(f"_hot_{name}")) for name in on]
     stride, length, copy = F.col("_strides")[axis], _axis_length(axis), F.col("_copy")
     copies = F.coalesce((F.element_at("_strides", -1) / length).cast("int"), F.lit(1))
-    position = F.pmod(salt(table), length).cast("int")
+    position = F.pmod("_turn", length).cast("int")
     cell = copy % stride + stride * (position + length * (copy / stride).cast("int"))
+    in_turn = F.xxhash64(*as_columns(on)), _row_hash(table)
     return (
         table.join(F.broadcast(splits), same_key, "left")
+        .sortWithinPartitions(*(F.when(stride.isNotNull(), part) for part in in_turn))
+        .withColumn("_turn", F.monotonically_increasing_id() + F.hash(F.spark_partition_id()))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         .withColumn("_cell", F.when(stride.isNotNull(), cell).otherwise(0))
         .select(*as_columns(table.columns), "_strides", "_cell")

@@ -24,6 +24,9 @@ SMALL_TABLE_BYTES = Setting("spark.tabwright.smallTableBytes", 16 * 1024 * 1024)
 # A join key that yields more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.tabwright.hotKeyRows", 20_000)
 
+# Rows that a join multiplies by more than this are first dealt out evenly over all tasks.
+FAN_OUT = Setting("spark.tabwright.fanOut", 16)
+
 # The lines of an uploaded file over this size are parsed by several tasks.
 LARGE_FILE_BYTES = Setting("spark.tabwright.largeFileBytes", 1024 * 1024)
 

@@ -27,6 +27,7 @@ _DUCKDB_TYPES = {
 LARGE_TABLE_PLANS = {
     settings.SMALL_TABLE_BYTES.key: "0",
     settings.HOT_KEY_ROWS.key: "20",
+    settings.FAN_OUT.key: "1",
     settings.LARGE_FILE_BYTES.key: "30",
     settings.QUANTILE_SORT_ROWS.key: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

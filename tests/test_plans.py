@@ -1,16 +1,18 @@
 """Size checks, the shared folder and joins with hot keys."""
 
 import random
+import threading
 from functools import reduce
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabwright.errors import ConfigurationError, TooLargeError
 from tabwright.plans.concurrency import run_together
 from tabwright.plans.sizing import collect_bounded, measure
-from tabwright.plans.skew import attach, balanced_join
+from tabwright.plans.skew import attach, balanced_join, plan_splits
 from tabwright.plans.workspace import new_work_dir, shared_folder
 from tabwright.settings import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from tests.support import (
@@ -79,11 +81,28 @@ def test_balanced_join_equals_a_plain_join_whichever_side_is_hot(spark, either_p
     assert_same_rows(balanced_join(base, others, ["k"], how), rows(plain))
 
 
+@pytest.mark.parametrize("partitions", [1, 32])
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key):
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key, partitions):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
-    copies = spark.range(0, 60_000, numPartitions=32).select(key.alias("k"))
+    copies = spark.range(0, 60_000, numPartitions=partitions).select(key.alias("k"))
     with configured(spark, LARGE_TABLE_PLANS | {HOT_KEY_ROWS.key: "500"}):
         joined = balanced_join(copies, [spark.range(60_000).toDF("k")], ["k"], "left")
         assert joined.count() == 60_000
         assert largest_partition_share(joined) < 0.25
+
+
+def test_thousands_of_hot_keys_are_all_split(spark):
+    keys = spark.range(100_000).select(F.least(F.expr("id DIV 30"), F.lit(2500)).alias("k"))
+    with configured(spark, {HOT_KEY_ROWS.key: "20"}):
+        assert plan_splits([keys], ["k"], "inner", 32).where("_strides[1] > 1").count() == 2501
+    with configured(spark, LARGE_TABLE_PLANS):
+        assert rows(plan_splits([keys], ["k"], "inner", 32)) == [(2500, [1, 32])]
+
+
+def test_figures_whose_event_was_dropped_are_computed_afresh(spark, monkeypatch):
+    over = threading.Event()
+    monkeypatch.setattr("tabwright.plans.sizing.OBSERVATION_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: over.wait() and {}))
+    assert measure(spark.range(7), top=F.max("id")).figures == {"top": 6}
+    over.set()

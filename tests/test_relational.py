@@ -37,6 +37,26 @@ def test_left_join_chain_keeps_every_entity_and_text_keys_change_nothing(spark):
     assert_same_rows(joins.left_join_cast_keys(base, [first, as_text], "k"), expected)
 
 
+def test_an_ordered_chain_equals_the_plain_one_sorted(spark, either_plan):
+    sizes = {1: (2, 30, 9), 2: (1, 0, 40), 3: (0, 5, 5), 4: (25, 1, 0), None: (30, 2, 2)}
+    sizes |= {key: (1, key % 3, key % 2) for key in range(5, 30)}
+    lot, tables = random.Random(0), []
+    for side in range(3):
+        values = [(k, lot.choice([None, 1, 2, 3])) for k in sizes for _ in range(sizes[k][side])]
+        tables.append(frame(spark, f"k INT, v{side} INT", *values))
+    ordered = rows(joins.left_join_chain(tables[0], tables[1:], "k", order_by="v0"))
+    assert_same_rows(joins.left_join_chain(tables[0], tables[1:], "k"), ordered)
+    assert ordered == sorted(ordered, key=lambda row: row[1] or math.inf)
+
+
+def test_one_entity_with_most_combinations_is_built_by_all_tasks(spark):
+    base = spark.range(1000).selectExpr("id AS k", "id AS name")
+    children = [
+        spark.range(1500).selectExpr("if(id < 1000, id, 7) AS k", f"0 AS v{side}") for side in "ab"
+    ]
+    assert largest_partition_share(joins.left_join_chain(base, children, "k", "name")) < 0.25
+
+
 def test_the_reference_line_is_unweighted_and_the_key_figure_pooled(spark):
     flags = [("a", "Yes"), ("a", "No"), ("a", "No"), ("a", "No"), (None, "Yes"), ("c", None)]
     df = frame(spark, "g STRING, flag STRING", *flags)
