@@ -46,12 +46,18 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
     return read_saved_csv(spark, path, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
-def run_import(spark: SparkSession, source: str, output: str) -> dict:
+def read_report_file(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
+    """A raw report from Parquet or header CSV, with those expected columns that it has."""
+    return read_input(spark, source, REPORT_SCHEMAS["csv"], multiline=multiline, strict=False)
+
+
+def run_import(spark: SparkSession, source: str, output: str, multiline: bool = False) -> dict:
     """Import a report from header CSV or Parquet, and return the saved import's report.
 
-    Missing expected columns are warned about, and those present are kept.
+    Missing expected columns are warned about, and those present are kept. A CSV file is split
+    between tasks at line ends, so a value that spans lines is an error unless `multiline` is set.
     """
-    report = read_input(spark, source, REPORT_SCHEMAS["csv"], multiline=False, strict=False)
+    report = read_report_file(spark, source, multiline)
     missing = missing_columns(report, REPORT_COLUMNS)
     flights = import_flights(spread(report))
     return save_flights(flights, output, lambda: {"missing_columns": missing})

@@ -55,7 +55,7 @@ def _slot_table(spark: SparkSession, path: str) -> MergedTable:
         sums = (F.sum(name).alias(name) for name in ("n_flights", "total_delay"))
         return totals.groupBy(*_SLOT_KEY).agg(*sums)
 
-    return MergedTable(spark, path, _SLOT_TOTALS, add_up)
+    return MergedTable(spark, path, _SLOT_TOTALS, add_up, _SLOT_KEY)
 
 
 def start_slot_means(spark: SparkSession, reports: Feed, table: str) -> StreamingQuery:

@@ -19,9 +19,6 @@ from tabwright.sources.tables import scan_table, write_table
 
 log = logging.getLogger(__name__)
 
-# Every warning is stored with the import. The log repeats this many of them.
-LOGGED_WARNINGS = 20
-
 
 class ImportedUploads(NamedTuple):
     """The stored outcome of an import: flights, left-out lines and files with missing columns."""
@@ -123,8 +120,9 @@ def import_uploads(files: DataFrame, output: str) -> ImportedUploads:
         return stored.where(F.col("outcome") == name).select("file_id", *columns)
 
     warnings = part("warning", "missing_columns")
-    for file_id, missing in warnings.take(LOGGED_WARNINGS):
-        log.warning("file %s is missing expected columns: %s", file_id, missing)
+    # One line per set of missing columns, so at most one per subset of the twelve.
+    for missing, count in sorted(warnings.groupBy("missing_columns").count().collect()):
+        log.warning("%d file(s) lack %s; see %s/outcome=warning", count, missing, output)
     flights = part("flight", *REPORT_COLUMNS.values())
     return ImportedUploads(flights, part("rejected", "line_number", "line"), warnings)
 

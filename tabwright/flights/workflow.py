@@ -38,6 +38,7 @@ def run_delay_workflow(
     num_alphas: int = DEFAULT_NUM_ALPHAS,
     order: int = 1,
     resume: bool = False,
+    multiline: bool = False,
 ) -> list[dict]:
     """Run import, cleaning and training, each on the saved output of the one before.
 
@@ -47,7 +48,7 @@ def run_delay_workflow(
     """
     imported, cleaned = f"{run_dir}/import", f"{run_dir}/clean"
     stages = {
-        "import": (run_import, {"source": source}),
+        "import": (run_import, {"source": source, "multiline": multiline}),
         "clean": (run_cleaning, {"source": imported, "airport": airport, "month": month}),
         "train": (run_training, {"source": cleaned, "num_alphas": num_alphas, "order": order}),
     }

@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructType
 
 from tabwright.errors import SchemaError
 from tabwright.functions.columns import as_column
@@ -57,6 +57,14 @@ def conform_schema(df: DataFrame, mapping: Mapping[str, str], strict: bool = Fal
     )
 
 
+def cast_columns(df: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of `schema`, under its types. A value that does not fit is an error."""
+    declared = StructType.fromDDL(schema)
+    if missing := missing_columns(df, declared.names):
+        raise SchemaError(f"missing expected columns: {missing}")
+    return df.select(*(as_column(f.name).cast(f.dataType).alias(f.name) for f in declared))
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the numeric columns."""
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]

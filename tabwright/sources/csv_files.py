@@ -1,22 +1,31 @@
 """Header CSV that keeps its values: quotes are doubled, and spaces and line breaks survive.
 
-A path may be one file or a folder of files with the same header. Spark can split a file over
-several tasks only if no value spans lines, so pass `multiline=False` for very large single files.
+A path may be one file or a folder of files, each with its own order of columns. Spark can split a
+file over several tasks only if no value spans lines, so pass `multiline=False` for very large
+single files. A value that does span lines is then an error.
 """
 
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tabwright.errors import SchemaError
-from tabwright.functions.columns import as_column, as_columns
+from tabwright.errors import DataError, SchemaError
+from tabwright.functions.columns import as_column
 from tabwright.functions.numbers import REAL_NUMBER
-from tabwright.sources.files import require_input, require_replaceable
+from tabwright.sources.files import as_pattern, require_input, require_replaceable
 
-# Spark reads "" as null when its null text is empty. This noncharacter keeps the two apart.
-_NO_NULL_TEXT = "\uffff"
+# Spark reads "" as null when its null text is empty. A text that no file holds keeps the two apart.
+_NO_NULL_TEXT = f"\uffff{uuid.uuid4().hex}"
+
+# Any number of whole fields, and then one whose opening quote the line does not close.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 # Bounds the work of one task when a written file is read back unsplit.
 ROWS_PER_FILE = 1_000_000
@@ -59,10 +68,45 @@ def _reader(spark: SparkSession, multiline: bool, null_text: str | None = None)
     return spark.read.options(**csv_options(multiline, null_text))
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """The names in the first line of the first file; '' for an unnamed column."""
-    first = _reader(spark, multiline=False).option("header", False).csv(require_input(spark, path))
-    return [name or "" for name in first.head() or ()]
+class _Layout(NamedTuple):
+    """Some files and the `header` that they share, in which an unnamed column is ''."""
+
+    header: list[str]
+    files: list[str]
+
+
+def _layouts(spark: SparkSession, path: str, multiline: bool) -> list[_Layout]:
+    """Group the files by their first lines, which Spark reads. Empty files are left out."""
+    lines, line = spark.read.text(require_input(spark, path)), F.col("value")
+    if not multiline:
+        is_open = line.contains('"') & line.rlike(_OPEN_QUOTE)
+        if broken := lines.where(is_open).agg(F.min(line)).first()[0]:
+            raise DataError(f"{path} has an open quote, so read it as multiline: {broken[:200]}")
+
+    groups = [[path]]
+    if len(lines.inputFiles()) > 1:
+        starts = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        firsts = starts.groupBy("_metadata.file_path").agg(F.first(F.xxhash64(line)))
+        files = defaultdict(list)
+        for file, first_line in sorted(firsts.collect()):
+            files[first_line].append(as_pattern(unquote(file)))
+        groups = list(files.values()) if len(files) > 1 else groups
+
+    def header(files: list[str]) -> list[str]:
+        first = _reader(spark, multiline=False).option("header", False).csv(files).head()
+        return [name or "" for name in first or ()]
+
+    return [_Layout(header(files), files) for files in groups]
+
+
+def _usable_names(header: Sequence[str]) -> list[str]:
+    """Number the unnamed and the repeated names of a header, in a way that order cannot change."""
+    seen, names = Counter(), []
+    for name in header:
+        earlier = seen[name.lower()]
+        names.append(f"{name}_c{earlier}" if earlier or not name else name)
+        seen[name.lower()] += 1
+    return names
 
 
 def read_saved_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -86,21 +130,23 @@ def read_typed_csv(
     an error; unless `strict`, the column is left out and the value is null.
     """
     declared = StructType.fromDDL(schema)
-    header = [name.lower() for name in _header(spark, path)]
-    missing = [name for name in declared.names if name.lower() not in header]
-    if missing and strict:
-        raise SchemaError(f"{path} lacks the columns {missing}")
-
-    # Spark can compare the other files' headers with this one only if its names are usable.
-    names = [f"_c{at}" if name in ("", *header[:at]) else name for at, name in enumerate(header)]
     fields = {field.name.lower(): field for field in declared}
-    rows = _reader(spark, multiline, null_text).csv(
-        path,
-        StructType([fields.get(name, StructField(name, StringType())) for name in names]),
-        enforceSchema=names != header,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-    )
-    return rows.select(*(as_column(name) for name in declared.names if name not in missing))
+
+    def read(layout: _Layout) -> DataFrame:
+        names = [name.lower() for name in _usable_names(layout.header)]
+        missing = [name for name in declared.names if name.lower() not in names]
+        if missing and strict:
+            raise SchemaError(f"{layout.files[0]} lacks the columns {missing}")
+        return _reader(spark, multiline, null_text).csv(
+            layout.files,
+            StructType([fields.get(name, StructField(name, StringType())) for name in names]),
+            enforceSchema=True,
+            mode="FAILFAST" if strict else "PERMISSIVE",
+        )
+
+    parts = map(read, _layouts(spark, path, multiline))
+    rows = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
+    return rows.select(*(as_column(name) for name in declared.names if name in rows.columns))
 
 
 def read_csv(
@@ -114,16 +160,30 @@ def read_csv(
     """Read a header CSV and infer from all its values whether a column is integer, real or text.
 
     Only `na_values` mark a missing value, so a level named 'None' stays. Spark's own inference
-    knows a single marker, and would also turn text into dates and booleans. `index_col` sets the
-    first column aside.
+    knows a single marker, and would also turn text into dates and booleans. Zero-padded digits
+    such as '007' are text. `index_col` sets the first column aside. All files must name the same
+    columns.
     """
     # The parser handles one marker and empty text itself, far more cheaply than a projection.
     marker, *others = [text for text in na_values if text] or [_NO_NULL_TEXT]
-    raw = _reader(spark, multiline, marker).csv(
-        require_input(spark, path), enforceSchema=True, emptyValue=marker if "" in na_values else ""
-    )
-    names = raw.columns[1:] if index_col else raw.columns
-    texts = raw.select(*as_columns(names)).replace(dict.fromkeys(others))
+    empty = marker if "" in na_values else ""
+
+    def read(layout: _Layout) -> DataFrame:
+        fields = [StructField(name, StringType()) for name in _usable_names(layout.header)]
+        reader = _reader(spark, multiline, marker)
+        raw = reader.csv(layout.files, StructType(fields), enforceSchema=True, emptyValue=empty)
+        return raw.drop(*raw.columns[:1]) if index_col else raw
+
+    parts = [read(layout) for layout in _layouts(spark, path, multiline)]
+    names = parts[0].columns
+    if not names:
+        raise SchemaError(f"{path} has no header")
+    if odd := {name for part in parts for name in set(part.columns) ^ set(names)}:
+        raise SchemaError(f"only some files of {path} have the columns {sorted(odd)}")
+    texts = reduce(DataFrame.unionByName, parts)
+    if others:
+        is_marker = {name: as_column(name).isin(others) for name in names}
+        texts = texts.select(*(F.when(~is_marker[n], as_column(n)).alias(n) for n in names))
     kinds = texts.agg(*(F.max(_kind(as_column(name))) for name in names)).first()
     return texts.select(
         *(_typed(as_column(name), kind).alias(name) for name, kind in zip(names, kinds))
@@ -132,7 +192,8 @@ def read_csv(
 
 def _kind(text: Column) -> Column:
     return (
-        F.when(text.rlike(r"\A *+[+-]?+[0-9]++ *+\z"), _integer_kind(text))
+        F.when(text.rlike(r"\A *+[+-]?+(?:0|[1-9][0-9]*+) *+\z"), _integer_kind(text))
+        .when(text.rlike(r"\A *+[+-]?+0[0-9]"), _TEXT)
         .when(text.rlike(REAL_NUMBER), _REAL)
         .when(text.isNotNull(), _TEXT)
     )

@@ -1,19 +1,45 @@
-"""Category dictionaries as JSON files."""
+"""Category dictionaries as JSON files with one entry per line, so that none is ever held whole."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabwright.sources.files import read_json, write_json
+from tabwright.sources.files import require_input, write_text
 
+# A JSON string and a number, as a member of an object or as a pair. Some tools quote the number.
+_ENTRY = r'("(?:[^"\\]++|\\.)*+")\s*+[:,]\s*+"?+(-?+[0-9]++)"?+'
 
-def save_dictionary(
-    spark: SparkSession, codes: Mapping[str, int], path: str, *, as_pairs: bool = False
-) -> None:
-    """Write one JSON object from category to code, or an array of [category, code] pairs."""
-    write_json(spark, path, list(codes.items()) if as_pairs else dict(codes))
 
+def save_dictionary(dictionary: DataFrame, path: str, *, as_pairs: bool = False) -> None:
+    """Write one JSON object from `level` to `code`, or an array of [level, code] pairs.
 
-def load_dictionary(spark: SparkSession, path: str) -> dict[str, int]:
-    """Read a dictionary saved in either form, with its categories in sorted order."""
-    return dict(sorted(dict(read_json(spark, path)).items()))
+    One file has one writer, so the entries are streamed to it a partition at a time.
+    """
+    opening, separator, closing = "[,]" if as_pairs else "{:}"
+    in_array = F.to_json(F.array("level"))
+    level = F.substring(in_array, 2, F.length(in_array) - 2)
+    entries = dictionary.select(F.concat_ws(f"{separator} ", level, "code"))
+
+    def lines() -> Iterator[str]:
+        yield opening
+        for number, (entry,) in enumerate(entries.toLocalIterator()):
+            yield (",\n" if number else "\n") + (f"[{entry}]" if as_pairs else entry)
+        yield f"\n{closing}\n"
+
+    write_text(dictionary.sparkSession, path, lines())
+
+
+def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """The `level` and `code` of a dictionary in either form. An entry must not span lines."""
+    line = F.col("value")
+    is_whole = F.regexp_replace(line, _ENTRY, "").rlike(r"\A[\[\]{},\s]*+\z")
+    levels, codes = (F.regexp_extract_all(line, F.lit(_ENTRY), part) for part in (1, 2))
+    entries = F.when(is_whole, F.arrays_zip(levels.alias("level"), codes.alias("code")))
+    complaint = F.raise_error(F.concat(F.lit(f"not a dictionary entry in {path}: "), line))
+    level = F.from_json(F.concat(F.lit("["), "level", F.lit("]")), "ARRAY<STRING>")[0]
+    return (
+        spark.read.text(require_input(spark, path))
+        .select(F.inline(entries.otherwise(complaint)))
+        .select(level.alias("level"), F.col("code").cast("int"))
+    )

@@ -1,13 +1,20 @@
 """Paths and small documents, through the same file systems that Spark reads its tables from."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
+from itertools import islice
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from tabwright.errors import MissingInputError, OccupiedOutputError
 
+_PIECES_PER_WRITE = 10_000
+
 _scratch_folders: set[str] = set()
 
 
@@ -52,6 +59,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would read at `path`."""
+    return sorted(map(unquote, spark.read.text(require_input(spark, path)).inputFiles()))
+
+
+def as_pattern(file: str) -> str:
+    """The glob pattern that matches just this file."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", file)
+
+
 def make_scratch_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder of a new, random name. It alone is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -69,21 +86,29 @@ def drop_scratch_folder(spark: SparkSession, path: str) -> None:
     system.delete(created, True)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """How a file begins."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
+    """Write text to a single file as it comes."""
+    system, location = _resolve(spark, path)
+    pieces = iter(pieces)
+    with closing(system.create(location, True)) as stream:
+        while some := list(islice(pieces, _PIECES_PER_WRITE)):
+            stream.write("".join(some).encode())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON document to a single file."""
-    system, location = _resolve(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(json.dumps(document, indent=2).encode())
-    finally:
-        stream.close()
+    write_text(spark, path, [json.dumps(document, indent=2)])
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file that holds one JSON document."""
     system, location = _resolve(spark, require_input(spark, path))
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()

@@ -1,17 +1,39 @@
 """Job inputs, which may be Parquet tables or header CSV."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.plans.workspace import stage
+from tabwright.errors import ConfigurationError
+from tabwright.plans.concurrency import write_together
+from tabwright.plans.workspace import new_work_dir, stage
 from tabwright.sources.csv_files import read_typed_csv
-from tabwright.sources.tables import scan_table
+from tabwright.sources.files import data_files, exists, first_bytes
+from tabwright.sources.tables import scan_table, table_path
+
+# The session property that declares all inputs to be 'parquet' or 'csv', whatever they look like.
+INPUT_FORMAT = "spark.tabwright.inputFormat"
+
+_PARQUET_MAGIC = b"PAR1"
 
 
-def is_parquet(path: str) -> bool:
-    """Whether a path names a Parquet table. A path with any other ending names header CSV."""
+def names_parquet(path: str) -> bool:
+    """Whether a path ends like that of a Parquet table."""
     return path.rstrip("/").endswith(".parquet")
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether an input is Parquet: as `INPUT_FORMAT` says, else by its name or its first file."""
+    declared = spark.conf.get(INPUT_FORMAT, "")
+    if declared not in ("", "parquet", "csv"):
+        raise ConfigurationError(f"{INPUT_FORMAT} must be 'parquet' or 'csv', not {declared!r}")
+    if declared or names_parquet(path):
+        return declared != "csv"
+    files = data_files(spark, path)
+    return bool(files) and first_bytes(spark, files[0], len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+
+
 def read_input(
     spark: SparkSession, path: str, schema: str, *, reused: bool = False, **csv_options
 ) -> DataFrame:
@@ -19,7 +41,29 @@ def read_input(
 
     CSV that is `reused` by several passes is parsed once, in full, and staged as Parquet.
     """
-    if is_parquet(path):
+    if holds_parquet(spark, path):
         return scan_table(spark, path)
     rows = read_typed_csv(spark, path, schema, **csv_options)
     return stage(rows, "input") if reused else rows
+
+
+def as_source_folder(
+    spark: SparkSession, folder: str, schemas: Mapping[str, str], null_text: str | None = None
+) -> str:
+    """A folder with these tables as Parquet, given one in which some may be `<name>.csv`.
+
+    Queries pass over a table many times, so CSV is parsed just once, into a work folder. A folder
+    without such CSV is returned as it is.
+    """
+    found = {
+        name: path
+        for name in schemas
+        for path in (f"{folder}/{name}.csv", table_path(folder, name))
+        if exists(spark, path)
+    }
+    if all(map(names_parquet, found.values())):
+        return folder
+    read, staged = partial(read_input, spark, null_text=null_text), new_work_dir(spark, "tables")
+    tables = {f"{name}.parquet": partial(read, path, schemas[name]) for name, path in found.items()}
+    write_together(spark, tables, staged)
+    return staged

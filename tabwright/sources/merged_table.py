@@ -1,11 +1,13 @@
 """A keyed Parquet table that takes frequent merges without being rewritten by each of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabwright.plans.sizing import local_frame
+from tabwright.functions.columns import as_columns
+from tabwright.plans.sizing import local_frame, measure
 from tabwright.sources.files import matching_paths, write_json
 
 _MARKER = "_committed.json"
@@ -19,13 +21,15 @@ class MergedTable:
     as a new snapshot, so reads stay short. A folder counts once its marker exists, which makes a
     merge that was stopped halfway invisible. Superseded folders are left in place.
 
-    `combine` reduces any rows of `schema` to one row per key, and must be associative.
+    `combine` reduces any rows of `schema` to one row per key, and must be associative. If the
+    `keys` are named, only the snapshot's rows with a changed key are combined again.
     """
 
     spark: SparkSession
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str] = ()
     snapshot_every: int = 16
 
     def _versions(self, kind: str) -> dict[int, str]:
@@ -45,15 +49,34 @@ class MergedTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders.values())
 
+    def _combined(self, folders: dict[int, str]) -> DataFrame:
+        """A snapshot with its changes. The snapshot is shuffled only if very many keys changed."""
+        if len(folders) < 2:
+            return self._scan(folders)
+        oldest, *later = sorted(folders.items())
+        snapshot, changes = self._scan(dict([oldest])), self._scan(dict(later))
+        key = F.struct(*as_columns(self.keys))
+        changed = measure(changes.select(key.alias("_key")).distinct()) if self.keys else None
+        if changed is None or not changed.is_small:
+            return self.combine(self._scan(folders))
+        touched, untouched = (
+            snapshot.join(F.broadcast(changed.frame), key == F.col("_key"), how)
+            for how in ("semi", "anti")
+        )
+        return untouched.unionByName(self.combine(touched.unionByName(changes)))
+
+    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
+        folder = f"{self.path}/{kind}-{version:010d}"
+        rows.write.mode("overwrite").parquet(folder)
+        write_json(self.spark, f"{folder}/{_MARKER}", {"version": version})
+
     def exists(self) -> bool:
         """Whether any merge has been completed."""
         return bool(self._current())
 
     def read(self) -> DataFrame:
         """The table as of the last completed merge."""
-        current = self._current()
-        rows = self._scan(current)
-        return self.combine(rows) if len(current) > 1 else rows
+        return self._combined(self._current())
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge rows in. A `version` that the table already holds is a replay, and is skipped."""
@@ -64,10 +87,6 @@ class MergedTable:
             # A replayed batch must still be computed, since that is what commits a stream's state.
             rows.write.format("noop").mode("overwrite").save()
             return
-        if 0 < len(current) < self.snapshot_every:
-            folder = f"{self.path}/changes-{version:010d}"
-        else:
-            folder = f"{self.path}/snapshot-{version:010d}"
-            rows = self._scan(current).unionByName(rows)
-        self.combine(rows).write.mode("overwrite").parquet(folder)
-        write_json(self.spark, f"{folder}/{_MARKER}", {"version": version})
+        self._commit(self.combine(rows), "changes" if current else "snapshot", version)
+        if len(current) >= self.snapshot_every:
+            self._commit(self.read(), "snapshot", version)

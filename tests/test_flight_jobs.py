@@ -38,6 +38,17 @@ def test_import_reads_csv_and_reports_rows_nulls_and_missing_columns(spark, tmp_
     assert "ORIGIN" in report["missing_columns"] and "ORIGIN" in caplog.text
 
 
+def test_a_value_that_spans_lines_is_refused_or_read_whole(spark, tmp_path):
+    source, output = tmp_path / "report.csv", str(tmp_path / "import")
+    source.write_text('YEAR,REMARK,DEST\n2025,"late ""crew""\nand rain",SFO\n')
+    with pytest.raises(DataError, match="multiline"):
+        ingest.run_import(spark, str(source), output)
+    ingest.run_import(spark, str(source), output, multiline=True)
+    assert rows(ingest.read_flights(spark, output)) == [(2025, "SFO")]
+    source.write_text('YEAR,REMARK,DEST\n2025,5" of snow,SFO\n2025,"a,",SFO\n')
+    assert ingest.run_import(spark, str(source), output)["nulls"]["dest_airport"] == 0
+
+
 def test_cleaning_reports_its_steps_and_is_stable(spark, tmp_path):
     flights = [flight(), flight(), flight(origin="lax"), flight(month=2), flight(delay=None)]
     source = write_report_file(tmp_path / "report.csv", [*flights, flight(dest=None)])
@@ -102,7 +113,8 @@ def test_uploads_are_imported_by_exact_name_and_bad_lines_set_aside(files, tmp_p
     assert imported.flights.count() == 7
     assert_same_rows(imported.rejected, [(0, 3, "1,2,3,4,5,6"), (0, 4, '"1,2025')])
     assert sorted(file_id for file_id, _ in imported.warnings.collect()) == [0, 1, 3, 4]
-    assert "file 3 is missing expected columns: DAY_OF_MONTH" in caplog.text
+    assert "2 file(s) lack DAY_OF_MONTH" in caplog.text
+    assert sum(int(message.split()[0]) for message in caplog.messages) == 4
 
 
 def test_every_upload_gets_a_header_and_a_period_verdict(files):

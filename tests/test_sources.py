@@ -1,20 +1,25 @@
 """CSV files, tables and dictionaries. The awkward texts here are made up for the tests."""
 
+import json
 import math
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError, OccupiedOutputError, SchemaError
 from tabwright.sources.csv_files import read_csv, read_saved_csv, read_typed_csv, write_csv
 from tabwright.sources.dictionaries import load_dictionary, save_dictionary
+from tabwright.sources.inputs import INPUT_FORMAT, read_input
 from tabwright.sources.merged_table import MergedTable
 from tabwright.sources.tables import insert_select, replace_partitions, scan_table, write_table
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, configured, frame, rows
 
 AWKWARD = ["", None, " a ", "a,b", '"', "\\", '\\"', "x\ny", "x\r\ny", "#", "\u00e9", "NA", "None"]
+AWKWARD += ["\uffff"]
 
 
 def test_saved_csv_keeps_every_value(spark, tmp_path):
@@ -89,11 +94,40 @@ def test_typed_csv_fails_on_a_value_that_does_not_fit(spark, tmp_path, value):
         read_typed_csv(spark, str(tmp_path / "in.csv"), "price DECIMAL(4,2)").collect()
 
 
-def test_files_with_different_headers_are_not_mixed_silently(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(("before", "after"), [("", ""), (",", ""), ("", ",")])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline, before, after):
+    for name, lines in {"a.csv": "x,y 1,2", "b [2].csv": "y,x 4,3", "c.csv": "x,y 5,6"}.items():
+        (tmp_path / name).write_text("".join(f"{before}{line}{after}\n" for line in lines.split()))
+    (tmp_path / "empty.csv").touch()
+    typed = read_typed_csv(spark, str(tmp_path), "x INT, y INT", multiline=multiline)
+    inferred = read_csv(spark, str(tmp_path), index_col=bool(before), multiline=multiline)
+    for table in (typed, inferred.select("x", "y")):
+        assert_same_rows(table, [(1, 2), (3, 4), (5, 6)])
+
+
+def test_files_that_name_different_columns_are_refused_unless_the_read_is_lenient(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_typed_csv(spark, str(tmp_path), "x INT, y INT").collect()
+    (tmp_path / "b.csv").write_text("z,x\n4,3\n")
+    with pytest.raises(SchemaError, match="'y', 'z'"):
+        read_csv(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match="b.csv"):
+        read_typed_csv(spark, str(tmp_path), "x INT, y INT")
+    lenient = read_typed_csv(spark, str(tmp_path), "x INT, y INT", strict=False)
+    assert_same_rows(lenient, [(1, 2), (3, None)])
+
+
+def test_zero_padded_digits_stay_text(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,count,share\n000001,0,0.5\n12,-10,-0.25\n")
+    assert rows(read_csv(spark, str(tmp_path))) == [("000001", 0, 0.5), ("12", -10, -0.25)]
+
+
+def test_an_input_is_told_by_its_content_or_by_the_declared_format(spark, tmp_path):
+    write_table(frame(spark, "a INT", 1), f"{tmp_path}/table")
+    (tmp_path / "misnamed.parquet").write_text("a\n2\n")
+    assert rows(read_input(spark, f"{tmp_path}/table", "a INT")) == [(1,)]
+    with configured(spark, {INPUT_FORMAT: "csv"}):
+        assert rows(read_input(spark, f"{tmp_path}/misnamed.parquet", "a INT")) == [(2,)]
 
 
 @pytest.mark.parametrize("read", [read_csv, scan_table, load_dictionary])
@@ -129,9 +163,20 @@ def test_replace_partitions_leaves_the_others(spark, tmp_path):
 
 @pytest.mark.parametrize("as_pairs", [False, True])
 def test_dictionary_round_trip(spark, tmp_path, as_pairs):
-    codes, path = {"b ": 2, "": 0, 'a"\u00e9': 1}, str(tmp_path / "codes.json")
-    save_dictionary(spark, codes, path, as_pairs=as_pairs)
-    assert list(load_dictionary(spark, path).items()) == sorted(codes.items())
+    codes, path = {"b ": 2, "": 0, 'a"\u00e9': 1, '": 7,\n]\\': 3}, tmp_path / "codes.json"
+    dictionary = frame(spark, "level STRING, code INT", *codes.items())
+    save_dictionary(dictionary, str(path), as_pairs=as_pairs)
+    document = json.loads(path.read_text(encoding="utf-8"))
+    assert dict(document) == codes and isinstance(document, list) == as_pairs
+    (tmp_path / "one-line.json").write_text(json.dumps(document))
+    for saved in (path, tmp_path / "one-line.json"):
+        assert_same_rows(load_dictionary(spark, str(saved)), codes.items())
+
+
+def test_a_dictionary_entry_that_spans_lines_is_not_skipped(spark, tmp_path):
+    (tmp_path / "codes.json").write_text('{"a":\n0}')
+    with pytest.raises(SparkRuntimeException, match="not a dictionary entry"):
+        load_dictionary(spark, str(tmp_path)).collect()
 
 
 @pytest.fixture
@@ -139,7 +184,8 @@ def totals(spark, tmp_path):
     def add_up(df):
         return df.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return MergedTable(spark, str(tmp_path), "key STRING, total BIGINT", add_up, snapshot_every=2)
+    schema = "key STRING, total BIGINT"
+    return MergedTable(spark, str(tmp_path), schema, add_up, keys=["key"], snapshot_every=2)
 
 
 def test_merged_table_skips_replays_and_folds_changes_into_snapshots(spark, tmp_path, totals):
@@ -157,3 +203,12 @@ def test_a_merge_that_stopped_halfway_is_invisible_and_can_be_repeated(spark, tm
     assert rows(totals.read()) == [("a", 1)]
     totals.merge(change)
     assert rows(totals.read()) == [("a", 2)]
+
+
+def test_a_small_merge_combines_only_its_own_keys(spark, totals):
+    totals.merge(frame(spark, totals.schema, (None, 1), *((str(key), 1) for key in range(500))))
+    totals.merge(frame(spark, totals.schema, ("7", 1), (None, 1), ("new", 1)))
+    combined = []
+    watched = replace(totals, combine=lambda df: combined.append(df.count()) or totals.combine(df))
+    assert_same_rows(watched.read().groupBy("total").count(), [(1, 500), (2, 2)])
+    assert combined == [5]
