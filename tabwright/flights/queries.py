@@ -8,17 +8,26 @@ Unless they say otherwise, they concern the January departures from LAX.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.flights import cleaning, ingest, scoring, slots, streams, training, uploads, workflow
+from tabwright.flights import (
+    cleaning,
+    forecast,
+    ingest,
+    scoring,
+    slots,
+    streams,
+    training,
+    uploads,
+    workflow,
+)
+from tabwright.models.encoding import label_encode
 from tabwright.models.metrics import regression_metrics
 from tabwright.models.ridge_model import RidgeModel, load_model, model_table, save_model
-from tabwright.operators.categories import level_lists
 from tabwright.operators.columns import coerce_numeric
 from tabwright.operators.distributions import describe
 from tabwright.operators.filters import filter_equals
 from tabwright.operators.funnel import cleaning_funnel
 from tabwright.operators.profiling import null_counts
 from tabwright.operators.reshape import stack
-from tabwright.plans.sizing import local_frame
 from tabwright.plans.workspace import checkpoint, new_work_dir
 from tabwright.sources.dictionaries import load_dictionary, save_dictionary
 from tabwright.sources.tables import load_table, scan_table, table_path
@@ -106,7 +115,7 @@ def flight_files_period_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def delay_quartiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Departure delays of every origin, with quartiles from a sketch of fixed size."""
+    """Departure delays of every origin, with quartiles within a thousandth of their ranks."""
     delays = coerce_numeric(load_table(spark, sf_dir, "flights"), ["dep_delay"])
     extremes = (F.col(name).cast("int") for name in ("min_value", "max_value"))
     summary = describe(delays, ["dep_delay"], ["origin"], approximate=True)
@@ -121,10 +130,9 @@ def delay_slots(spark: SparkSession, sf_dir: str) -> DataFrame:
 def destination_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training destinations with their codes, as loaded from the saved JSON dictionary."""
     train = slots.train_slots(_slots(spark, sf_dir))
-    airports = level_lists(train, ["dest_airport"])["dest_airport"]
     path = f"{new_work_dir(spark, 'dictionary')}/destinations.json"
-    save_dictionary(spark, {airport: code for code, airport in enumerate(airports)}, path)
-    return local_frame(spark, load_dictionary(spark, path).items(), "airport STRING, code INT")
+    save_dictionary(label_encode(train, "dest_airport"), path)
+    return load_dictionary(spark, path).toDF("airport", "code")
 
 
 def slot_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,8 +198,15 @@ def delay_prediction_line(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delay_models_per_origin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test error of a separate model for every origin and month."""
-    cleaned = cleaning.clean_flights(_imported(spark, sf_dir), airport=None, month=None)
-    return training.train_per_origin(cleaned, f"{new_work_dir(spark, 'delay-models')}/models")
+    models = new_work_dir(spark, "delay-models")
+    return forecast.run_per_origin_training(spark, table_path(sf_dir, "flights"), models)
+
+
+def delay_forecast_per_origin(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every flight's delay as forecast by its origin's latest saved model of an earlier month."""
+    source, models = table_path(sf_dir, "flights"), new_work_dir(spark, "delay-models")
+    forecast.run_per_origin_training(spark, source, models)
+    return forecast.run_forecast(spark, source, models)
 
 
 def served_model_errors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,14 +7,12 @@ followed by the time's fault ('format', 'hour', 'minute'), and 'ok'.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.errors import MissingInputError
 from tabwright.flights.schema import REQUEST_SCHEMA
 from tabwright.flights.training import DELAY_DESIGN
 from tabwright.functions.text import normalize_code
 from tabwright.functions.times import parse_hhmm_strict
 from tabwright.models.encoding import lookup_codes
 from tabwright.models.ridge_model import LEVEL_WEIGHTS, RidgeModel, load_model
-from tabwright.plans.sizing import collect_bounded
 from tabwright.sources.inputs import read_input
 from tabwright.sources.tables import write_table
 
@@ -23,11 +21,8 @@ REQUEST_FIELDS = ("arrival_airport", "departure_time", "arrival_time")
 
 def served_model(airports: DataFrame, weights: DataFrame) -> RidgeModel:
     """The linear model in a dictionary table (airport, code) and a weight table (term, weight)."""
-    terms = dict(collect_bounded(weights.select("term", "weight"), "model weights"))
-    if not terms:
-        raise MissingInputError("no model to score with: the weight table is empty")
-    codes = dict(collect_bounded(airports.select("airport", "code"), "served airports"))
-    return RidgeModel.from_terms(DELAY_DESIGN, None, codes, terms)
+    dictionary = airports.select(F.col("airport").alias("level"), "code")
+    return RidgeModel.from_terms(DELAY_DESIGN, None, dictionary, weights)
 
 
 def _normalize(requests: DataFrame) -> DataFrame:
@@ -67,7 +62,7 @@ def validation_summary(requests: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def score_requests(requests: DataFrame, model: RidgeModel) -> DataFrame:
-    """One response per request, for a table or a stream. Nothing is shuffled.
+    """One response per request, for a table or a stream. Only a very large model needs a shuffle.
 
     The airport is echoed normalised and the times as typed. Seconds and the prediction, in minutes
     to two decimals, are null unless the status is 'ok'.

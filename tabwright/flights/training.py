@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.flights.ingest import read_flights
 from tabwright.flights.slots import SLOT_KEYS, SLOT_TIMES, build_slots, held_out_slots, train_slots
-from tabwright.models.ridge import (
-    RidgeFit,
-    Roles,
-    best_fit,
-    ridge_by_group,
-    ridge_fit,
-    ridge_sweep,
-)
+from tabwright.models.ridge import RidgeFit, Roles, best_fit, ridge_fit, ridge_sweep
 from tabwright.models.ridge_model import RidgeDesign, RidgeModel, save_model
 from tabwright.models.splits import random_split
 from tabwright.operators.constraints import single_period
@@ -41,7 +34,7 @@ VALIDATION_FRACTION = 0.3
 
 MODEL_GROUP = ("org_airport", "year", "month")
 
-_BY_DATE = Roles(column="split", fit="train")
+BY_DATE = Roles(column="split", fit="train")
 _WITH_VALIDATION = Roles(column="role", fit="fit", known=("validation",))
 
 
@@ -66,30 +59,32 @@ def train_delay_model(
 ) -> dict:
     """Choose a penalty on validation slots, test that model and save it; return its figures.
 
-    `output` gets the `model` folder that scoring loads, and the `predictions` of all slots beside
-    their actual delays. The chosen model is not refitted on the validation slots.
+    `output` gets the `model` folder that scoring loads, the `predictions` of all slots beside
+    their actual delays, and the tables of the performance `chart`. The chosen model is not refitted
+    on the validation slots.
     """
     spark = slots.sparkSession
     slots = checkpoint(assign_roles(slots, seed).select("split", *SLOT_KEYS, "mean_delay", "role"))
     fits = ridge_sweep(slots, design, alphas, _WITH_VALIDATION)
     best = best_fit(fits, "validation")
-    predictions = best.model.predict(slots.withColumn("alpha", F.lit(best.model.alpha)))
+    predictions = best.model.predict(slots.withColumn("alpha", F.lit(best.alpha)))
     run_together(
         spark,
         [
             lambda: save_model(spark, best.model, f"{output}/model"),
             lambda: write_table(predictions, f"{output}/predictions"),
+            lambda: performance_chart(predictions, f"{output}/chart"),
         ],
     )
     return {
         "train_slots": best.n["fit"] + best.n.get("validation", 0),
         "test_slots": best.n.get("test", 0),
-        "destinations": len(best.model.codes),
-        "best_alpha": best.model.alpha,
+        "destinations": best.model.levels.rows,
+        "best_alpha": best.alpha,
         **_errors(best, "validation"),
         **_errors(best, "test"),
         "fits": [
-            {"alpha": fit.model.alpha, "order": design.order, **_errors(fit, "validation")}
+            {"alpha": fit.alpha, "order": design.order, **_errors(fit, "validation")}
             for fit in fits
         ],
     }
@@ -120,11 +115,13 @@ def run_standardized_training(
     """Train on saved cleaned flights with standardised features, testing from the cutoff day on.
 
     Unscaled, the penalty hardly touches the two times, whose weights are tiny. Standardised, it
-    shrinks times and destinations alike. Each flight is split by the cutoff of its own month.
+    shrinks times and destinations alike. Several months or years are refused.
     """
-    slots = build_slots(read_flights(spark, source), boundary="test")
+    cleaned = read_flights(spark, source)
+    year, month = single_period(cleaned)
     design, alphas = replace(DELAY_DESIGN, standardize=True), penalty_grid(num_alphas)
-    return write_report(spark, output, train_delay_model(slots, output, design, alphas, seed))
+    figures = train_delay_model(build_slots(cleaned, boundary="test"), output, design, alphas, seed)
+    return write_report(spark, output, {"year": year, "month": month, **figures})
 
 
 def penalty_path(spark: SparkSession, report: dict) -> DataFrame:
@@ -150,12 +147,12 @@ def fit_delay_model(slots: DataFrame, alpha: float = DEFAULT_ALPHA, order: int =
 
 def compare_penalties(slots: DataFrame, num_alphas: int = DEFAULT_NUM_ALPHAS) -> DataFrame:
     """One row per penalty, fitted on all train slots; the lowest test error `is_best`."""
-    fits = ridge_sweep(slots, DELAY_DESIGN, penalty_grid(num_alphas), _BY_DATE)
+    fits = ridge_sweep(slots, DELAY_DESIGN, penalty_grid(num_alphas), BY_DATE)
     best = best_fit(fits, "test")
     return local_frame(
         slots.sparkSession,
         [
-            (run, fit.model.alpha, fit.mse["train"], *_errors(fit, "test").values(), fit is best)
+            (run, fit.alpha, fit.mse["train"], *_errors(fit, "test").values(), fit is best)
             for run, fit in enumerate(fits, start=1)
         ],
         "run INT, alpha DOUBLE, train_mse DOUBLE, test_mse DOUBLE, test_rmse DOUBLE,"
@@ -169,7 +166,7 @@ def compare_orders(
     """One row per polynomial order, with its number of terms and its train and test errors."""
     slots, rows = checkpoint(slots), []
     for order in orders:
-        (fit,) = ridge_sweep(slots, replace(DELAY_DESIGN, order=order), [alpha], _BY_DATE)
+        (fit,) = ridge_sweep(slots, replace(DELAY_DESIGN, order=order), [alpha], BY_DATE)
         rows.append((order, fit.model.width, fit.mse["train"], *_errors(fit, "test").values()))
     schema = "poly_order INT, n_terms BIGINT, train_mse DOUBLE, test_mse DOUBLE, test_rmse DOUBLE"
     return local_frame(slots.sparkSession, rows, schema)
@@ -187,23 +184,3 @@ def performance_chart(predictions: DataFrame, output: str, bins: int = 20) -> Da
         "predicted": lambda: histogram(tested, "predicted", bins),
     }
     return write_together(tested.sparkSession, parts, output)["line"]
-
-
-def train_per_origin(cleaned: DataFrame, output: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
-    """Fit and save one model per origin and month; return the errors of those with test slots.
-
-    Each row of the saved table is one model, with its own dictionary and weights.
-    """
-    slots = build_slots(cleaned, by=MODEL_GROUP)
-    fits = ridge_by_group(slots, DELAY_DESIGN, [alpha], MODEL_GROUP, _BY_DATE)
-    models = write_table(fits, output)
-    return models.where(F.map_contains_key("n", "test")).select(
-        F.col("org_airport").alias("origin"),
-        "year",
-        "month",
-        F.col("n")["train"].alias("train_slots"),
-        F.col("n")["test"].alias("test_slots"),
-        F.size("dictionary").cast("bigint").alias("destinations"),
-        F.col("mse")["test"].alias("test_mse"),
-        F.sqrt(F.col("mse")["test"]).alias("test_rmse"),
-    )

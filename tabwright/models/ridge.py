@@ -1,16 +1,18 @@
-"""Ridge regression on numeric inputs and one category, for many penalties in a single pass.
+"""Ridge regression on numeric inputs and one category, for many penalties in a single scan.
 
 One aggregate gives the moments of each level within each role (fitting, validation or test rows).
-They determine the weights for every penalty and also the errors of every role, so a sweep costs
-one scan however many penalties it tries.
+Two passes over those moments do the rest, so a category may have any number of levels. The first
+eliminates each level and leaves a small system for the shared weights. The second substitutes
+those back, which gives each level's own weights and the errors of every role.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,20 +20,28 @@ from pyspark.sql.types import StructType
 from tabwright.errors import DataError
 from tabwright.functions.columns import as_column, as_columns
 from tabwright.models.polynomials import term_value
-from tabwright.models.ridge_blocks import Blocks, RidgePath
-from tabwright.models.ridge_model import RidgeDesign, RidgeModel
+from tabwright.models.ridge_blocks import (
+    Blocks,
+    Elimination,
+    compress,
+    shared_variances,
+    shared_weights,
+)
+from tabwright.models.ridge_model import LEVELS_SCHEMA, RidgeDesign, RidgeModel
 from tabwright.operators.filters import complete_rows
-from tabwright.plans.sizing import collect_bounded
-from tabwright.plans.skew import shuffle_partitions
+from tabwright.operators.ordering import running_place
+from tabwright.plans.sizing import Batches, Measured, measure
+from tabwright.plans.skew import attach, shuffle_partitions
+from tabwright.plans.workspace import checkpoint
 
 # Errors that differ by less than this share are tied.
 _TIE = 1e-12
 
-_FIT_COLUMNS = (
-    "alpha DOUBLE, poly_order INT, dictionary MAP<STRING, INT>,"
-    " weights ARRAY<STRUCT<term: STRING, level: STRING, weight: DOUBLE>>,"
-    " n MAP<STRING, BIGINT>, mse MAP<STRING, DOUBLE>"
-)
+# A group with more levels than this is eliminated by several tasks.
+LEVELS_PER_TASK = 50_000
+
+_REMAINDER = "remainder ARRAY<DOUBLE>"
+_ERRORS = "role STRING, n BIGINT, errors ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -48,143 +58,288 @@ class Roles:
 
 @dataclass(frozen=True)
 class RidgeFit:
-    """One penalty's model, with the number of rows `n` and the error `mse` of each role."""
+    """One penalty's outcome: the number of rows `n` and the error `mse` of each role."""
 
-    model: RidgeModel
+    alpha: float
     n: Mapping[str, int]
     mse: Mapping[str, float]
+    build_model: Callable[[], RidgeModel]
+
+    @cached_property
+    def model(self) -> RidgeModel:
+        """The model itself. Its table of levels is computed when it is first asked for."""
+        return self.build_model()
+
+
+def _usable_rows(df: DataFrame, design: RidgeDesign, roles: Roles) -> DataFrame:
+    level = as_column(design.category).cast("string") if design.category else F.lit("")
+    rows = complete_rows(df, [*design.numeric, design.target])
+    rows = rows.withColumns({"_level": level, "_role": as_column(roles.column)})
+    return rows.where("_level IS NOT NULL AND _role IS NOT NULL")
 
 
 def _level_moments(
-    df: DataFrame, design: RidgeDesign, roles: Roles, by: Sequence[str] = ()
+    rows: DataFrame, design: RidgeDesign, roles: Roles, by: Sequence[str] = ()
 ) -> DataFrame:
+    """One row per `level`, with whether it `is_known` and its `moments` in each role."""
     values = [term_value(factors) for factors in [*design.shared_terms[1:], (design.target,)]]
     covariances = [F.covar_pop(values[a], values[b]) for a, b in zip(*np.triu_indices(len(values)))]
-    level = as_column(design.category).cast("string") if design.category else F.lit("")
-    role = as_column(roles.column)
+    moments = F.struct(
+        F.col("_role").alias("role"),
+        F.count("*").alias("n"),
+        F.array(*map(F.avg, values)).alias("mean"),
+        F.array(*covariances).alias("covariance"),
+    )
+    is_known = F.max(F.col("_role").isin(roles.fit, *roles.known)).cast("int")
     return (
-        complete_rows(df, [*design.numeric, design.target])
-        .where(level.isNotNull() & role.isNotNull())
-        .groupBy(*as_columns(by), role.alias("role"), level.alias("level"))
-        .agg(
-            F.count("*").alias("n"),
-            F.array(*map(F.avg, values)).alias("mean"),
-            F.array(*covariances).alias("covariance"),
-        )
+        rows.groupBy(*as_columns(by), "_role", "_level")
+        .agg(moments.alias("moments"))
+        .groupBy(*as_columns(by), F.col("_level").alias("level"))
+        .agg(is_known.alias("is_known"), F.collect_list("moments").alias("moments"))
     )
 
 
-def _as_blocks(moments: Sequence[Mapping]) -> Blocks:
-    n = np.array([row["n"] for row in moments], dtype=float)
-    mean = np.array([row["mean"] for row in moments])
-    scatter = np.zeros((*mean.shape, mean.shape[1]))
-    a, b = np.triu_indices(mean.shape[1])
-    scatter[:, a, b] = scatter[:, b, a] = n[:, None] * [row["covariance"] for row in moments]
-    return Blocks(n, mean, scatter)
+def _scale(design: RidgeDesign, roles: Roles) -> list[Column]:
+    """The aggregates that a standardised penalty depends on."""
+    target = F.when(F.col("_role") == roles.fit, as_column(design.target))
+    return [F.count(target).alias("fit_rows"), F.stddev_pop(target).alias("target_std")]
+
+
+class _Levels:
+    """Some rows of `_level_moments`, with their fitted levels eliminated."""
+
+    def __init__(self, moments: pa.Array, problem: "_Problem"):
+        self._size, entries = len(moments), moments.flatten()
+        self._level_of = np.repeat(np.arange(self._size), moments.value_lengths())
+        self._roles = entries.field("role").to_numpy(zero_copy_only=False)
+        width = len(problem.design.shared_terms)
+        a, b = np.triu_indices(width)
+        n = entries.field("n").to_numpy().astype(float)
+        covariances = entries.field("covariance").flatten().to_numpy().reshape(-1, len(a))
+        scatter = np.zeros((len(n), width, width))
+        scatter[:, a, b] = scatter[:, b, a] = n[:, None] * covariances
+        mean = entries.field("mean").flatten().to_numpy().reshape(-1, width)
+        self._blocks, self._is_fitted = Blocks(n, mean, scatter), self._roles == problem.fit_role
+        fitted = self._blocks.take(self._is_fitted)
+        self.elimination = Elimination(fitted, problem.own_penalty(fitted))
+
+    def own_weights(self, alpha: float, shared: np.ndarray) -> np.ndarray:
+        """One row per level, which is zero for a level without fitted rows."""
+        fitted = self.elimination.own_weights(alpha, shared)
+        own = np.zeros((self._size, fitted.shape[1]))
+        own[self._level_of[self._is_fitted]] = fitted
+        return own
+
+    def errors(self, alphas: Sequence[float], shared: np.ndarray) -> list[dict]:
+        """Per role, its rows and its summed squared error under each alpha."""
+        totals = np.repeat(shared[:, None], self._size, axis=1)
+        for weights, alpha, row in zip(totals, alphas, shared):
+            own = self.own_weights(alpha, row)
+            weights[:, : own.shape[1]] += own
+        found = []
+        for role in set(self._roles):
+            part, at = self._blocks.take(self._roles == role), self._level_of[self._roles == role]
+            errors = [part.squared_error(weights[at]) for weights in totals]
+            found.append({"role": role, "n": int(part.n.sum()), "errors": errors})
+        return found
 
 
-def _penalties(design: RidgeDesign, fitted: Blocks) -> tuple[np.ndarray, np.ndarray]:
-    """What a squared weight costs at alpha 1, for the shared and for each level's own terms."""
-    own_terms = len(design.own_terms)
-    shared, own = np.ones(len(design.shared_terms)), np.ones((len(fitted.n), own_terms))
+@dataclass(frozen=True)
+class _Problem:
+    """One model's sweep. `fit_rows` and `target_std` matter only for a standardised design."""
+
+    design: RidgeDesign
+    alphas: Sequence[float]
+    fit_role: str
+    fit_rows: int = 0
+    target_std: float | None = None
+
+    def __post_init__(self):
+        if not self.alphas or min(self.alphas) < 0:
+            raise ValueError("a sweep needs at least one alpha, and none below 0")
+
+    def _cost(self, variances: np.ndarray) -> np.ndarray:
+        """What the squared weights of standardised terms cost at alpha 1, in the terms' units."""
+        return np.where(variances > 0, variances, 1.0) * self.fit_rows / (self.target_std or 1.0)
+
+    def own_penalty(self, fitted: Blocks) -> np.ndarray:
+        """Copies of a term share its weight equally, which divides its cost by their number."""
+        copies = np.array([self.design.copies(factors) for factors in self.design.own_terms])
+        if self.design.standardize:
+            return self._cost(fitted.own_variances(self.fit_rows))[:, : len(copies)] / copies
+        return np.ones((len(fitted.n), len(copies))) / copies
+
+    def eliminate(self, batches: Batches) -> Batches:
+        """The first pass: one remainder for all these levels."""
+        levels = (_Levels(batch["moments"], self) for batch in batches)
+        if parts := [some.elimination.remainder(self.alphas) for some in levels]:
+            yield pa.record_batch({"remainder": [compress(np.hstack(parts)).ravel()]})
+
+    def solve(self, remainders: Iterable[Sequence[float]]) -> np.ndarray:
+        """The shared weights for each alpha."""
+        width = len(self.design.shared_terms) + 1
+        shape = (len(self.alphas) + 2, width, width)
+        merged = compress(np.hstack([np.zeros(shape), *(np.reshape(r, shape) for r in remainders)]))
+        if not merged.any():
+            raise DataError("there are no complete rows to fit on")
+        penalty = np.ones(width - 1)
+        if self.design.standardize:
+            penalty = self._cost(shared_variances(merged))
+        penalty[0] = 0.0
+        return shared_weights(merged, self.alphas, penalty)
+
+    def score(self, shared: np.ndarray, batches: Batches) -> Batches:
+        """The second pass, for the errors of all alphas."""
+        for batch in batches:
+            if found := _Levels(batch["moments"], self).errors(self.alphas, shared):
+                yield pa.RecordBatch.from_pylist(found)
+
+    def substitute(self, alpha: float, shared: np.ndarray, batches: Batches) -> Batches:
+        """The second pass, for the known levels of one alpha's model."""
+        for batch in batches:
+            own = _as_lists(_Levels(batch["moments"], self).own_weights(alpha, shared))
+            levels = {"level": batch["level"], "code": batch["code"].cast(pa.int32()), "own": own}
+            yield pa.record_batch(levels).filter(batch["is_known"].cast(pa.bool_()))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _solved(
+    df: DataFrame, design: RidgeDesign, alphas: Sequence[float], roles: Roles
+) -> tuple[_Problem, Measured, np.ndarray]:
+    problem, rows = _Problem(design, alphas, roles.fit), _usable_rows(df, design, roles)
     if design.standardize:
-        overall, by_level = (np.where(part > 0, part, 1.0) for part in fitted.variances())
-        scale = fitted.n.sum() / np.sqrt(overall[-1])
-        shared, own = scale * overall[:-1], scale * by_level[:, :own_terms]
-    shared[0] = 0.0
-    # Copies of a term share its weight equally, which divides its cost by their number.
-    return shared, own / [design.copies(factors) for factors in design.own_terms]
+        problem = replace(problem, **rows.agg(*_scale(design, roles)).first().asDict())
+    moments = _level_moments(rows, design, roles)
+    levels = running_place(moments, ["level"], "code", weight="is_known", start=0)
+    one_per_task = levels.map_batches(problem.eliminate, _REMAINDER).frame.collect()
+    return problem, levels, problem.solve(row["remainder"] for row in one_per_task)
 
 
-def _fit_moments(
-    moments: Sequence[Mapping], design: RidgeDesign, roles: Roles, alphas: Sequence[float]
-) -> list[RidgeFit]:
-    """One fit per alpha from one model's `_level_moments`; none without rows to fit on."""
-    moments = sorted(moments, key=lambda row: (row["role"], row["level"]))
-    role = np.array([row["role"] for row in moments])
-    if roles.fit not in role:
-        return []
-    known = {row["level"] for row in moments if row["role"] in (roles.fit, *roles.known)}
-    codes = {level: code for code, level in enumerate(sorted(known if design.category else ()))}
-    unseen = len(codes)
-    code = np.array([codes.get(row["level"], unseen) for row in moments])
-    blocks = _as_blocks(moments)
-    parts = {name: (blocks.take(role == name), code[role == name]) for name in set(role.tolist())}
-    n = {name: int(part.n.sum()) for name, (part, _) in parts.items()}
-
-    fitted, fitted_codes = parts[roles.fit]
-    path = RidgePath(fitted, *_penalties(design, fitted))
-    fits = []
-    for alpha in alphas:
-        own = np.zeros((unseen + 1, len(design.own_terms)))
-        shared, own[fitted_codes] = path.weights(alpha)
-        model = RidgeModel(design, alpha, codes, shared, own[:unseen])
-        totals = model.total_weights()
-        mse = {name: part.mean_squared_error(totals[at]) for name, (part, at) in parts.items()}
-        fits.append(RidgeFit(model, n, mse))
-    return fits
+def _model(problem: _Problem, levels: Measured, alpha: float, shared: np.ndarray) -> RidgeModel:
+    weights = levels.map_batches(partial(problem.substitute, alpha, shared), LEVELS_SCHEMA)
+    return RidgeModel(problem.design, alpha, shared, weights)
 
 
 def ridge_sweep(
     df: DataFrame, design: RidgeDesign, alphas: Sequence[float], roles: Roles = Roles()
 ) -> list[RidgeFit]:
     """Fit every alpha on the fitting rows and score it on all roles. Alpha 0 means its limit."""
-    if not alphas or min(alphas) < 0:
-        raise ValueError("a sweep needs at least one alpha, and none below 0")
-    moments = collect_bounded(_level_moments(df, design, roles), "levels in one model")
-    fits = _fit_moments(moments, design, roles, alphas)
-    if not fits:
-        raise DataError("there are no complete rows to fit on")
-    return fits
+    problem, levels, shared = _solved(df, design, alphas, roles)
+    scored, n, errors = levels.map_batches(partial(problem.score, shared), _ERRORS), {}, {}
+    for role, rows, sums in scored.frame.collect():
+        n[role], errors[role] = n.get(role, 0) + rows, errors.get(role, 0.0) + np.array(sums)
+    return [
+        RidgeFit(
+            alpha,
+            n,
+            {role: float(errors[role][at] / n[role]) for role in n},
+            partial(_model, problem, levels, alpha, shared[at]),
+        )
+        for at, alpha in enumerate(alphas)
+    ]
 
 
 def ridge_fit(df: DataFrame, design: RidgeDesign, alpha: float) -> RidgeModel:
     """Fit one penalty on all complete rows."""
     roles = Roles(column="_role")
     rows = df.withColumn(roles.column, F.lit(roles.fit))
-    return ridge_sweep(rows, design, [alpha], roles)[0].model
+    problem, levels, (shared,) = _solved(rows, design, [alpha], roles)
+    return _model(problem, levels, alpha, shared)
 
 
 def best_fit(fits: Sequence[RidgeFit], role: str) -> RidgeFit:
     """The fit with the lowest error on a role: the smallest alpha on ties, or without such rows."""
     lowest = min(fit.mse.get(role, 0.0) for fit in fits)
     tied = [fit for fit in fits if fit.mse.get(role, 0.0) <= lowest * (1 + _TIE)]
-    return min(tied, key=lambda fit: fit.model.alpha)
+    return min(tied, key=lambda fit: fit.alpha)
 
 
-def ridge_by_group(
-    df: DataFrame,
-    design: RidgeDesign,
-    alphas: Sequence[float],
-    by: Sequence[str],
-    roles: Roles = Roles(),
+def _one_row_per_group(
+    df: DataFrame, keys: Sequence[str], summarize: Callable[[pa.Table], list], schema: str
 ) -> DataFrame:
-    """A separate sweep per group: one row per group and alpha, for groups with rows to fit on.
+    output = StructType([*df.select(*as_columns(keys)).schema, *StructType.fromDDL(schema)])
+    types = to_arrow_schema(output)
 
-    A row holds the model (`alpha`, `poly_order`, `dictionary`, `weights`) and, by role, `n` and
-    `mse`. The task that solves a group receives one row of moments per level, never the group's
-    own rows, so a group may hold any share of the data.
-    """
-    keys = as_columns(by)
-    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL(_FIT_COLUMNS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def solve(key: tuple, moments: pa.Table) -> pa.Table:
-        group = {name: value.as_py() for name, value in zip(by, key)}
-        rows = [
-            {
-                **group,
-                "alpha": fit.model.alpha,
-                "poly_order": design.order,
-                "dictionary": fit.model.codes,
-                "weights": list(fit.model.terms()),
-                "n": fit.n,
-                "mse": fit.mse,
-            }
-            for fit in _fit_moments(moments.to_pylist(), design, roles, alphas)
-        ]
-        return pa.Table.from_pylist(rows, arrow_schema)
+    def apply(rows: pa.Table) -> pa.Table:
+        return pa.table([*rows.select(keys).slice(0, 1).columns, *summarize(rows)], schema=types)
 
     # Moments are few bytes but much arithmetic, so their partitions must not be merged by size.
-    moments = _level_moments(df, design, roles, by).repartition(shuffle_partitions(df), *keys)
-    return moments.groupBy(*keys).applyInArrow(solve, schema)
+    dealt = df.repartition(shuffle_partitions(df), *as_columns(keys))
+    return dealt.groupBy(*as_columns(keys)).applyInArrow(apply, output)
+
+
+def ridge_by_group(
+    df: DataFrame, design: RidgeDesign, alpha: float, by: Sequence[str], roles: Roles = Roles()
+) -> tuple[DataFrame, DataFrame]:
+    """A separate model for each group that has rows to fit on and no null key, as two tables.
+
+    The first has a row per group: `alpha`, `poly_order`, the `shared` weights, `n_levels` and, by
+    role, `n` and `mse`. The second has a row per known level: `level`, `code` and `own` weights.
+    A group may hold any share of the rows and any number of levels.
+    """
+    sweep, rows = _Problem(design, [alpha], roles.fit), _usable_rows(df, design, roles)
+    moments, keys = checkpoint(_level_moments(rows, design, roles, by)), as_columns(by)
+    is_fitted = F.max(F.array_contains("moments.role", roles.fit)).alias("is_fitted")
+    tasks = F.ceil(F.count("*") / LEVELS_PER_TASK).alias("tasks")
+    groups = moments.groupBy(*keys).agg(tasks, F.sum("is_known").alias("n_levels"), is_fitted)
+    scale = ["fit_rows", "target_std"] if design.standardize else []
+    if scale:
+        groups = groups.join(rows.groupBy(*keys).agg(*_scale(design, roles)), list(by))
+    levels = attach(moments, measure(groups.where("is_fitted")), by)
+    levels = levels.withColumn("task", F.pmod(F.xxhash64("level"), "tasks"))
+
+    def problem_of(table: pa.Table) -> _Problem:
+        return replace(sweep, **{name: table[name][0].as_py() for name in scale})
+
+    def eliminate(table: pa.Table) -> list:
+        return next(problem_of(table).eliminate(table.to_batches())).columns
+
+    def solve(table: pa.Table) -> list:
+        return [_as_lists(problem_of(table).solve(table["remainder"].to_pylist()))]
+
+    def substitute(table: pa.Table) -> list:
+        part = _Levels(table["moments"].combine_chunks(), problem_of(table))
+        shared = np.array(table["shared"][0].as_py())
+        own = _as_lists(part.own_weights(alpha, shared))
+        weights = table.select(["level", "is_known"]).append_column("own", own).to_struct_array()
+        packed = pa.ListArray.from_arrays([0, len(table)], weights.combine_chunks())
+        return [packed, [part.errors([alpha], shared[None])]]
+
+    about = [*by, "n_levels", *scale]
+    remainders = _one_row_per_group(levels, [*about, "task"], eliminate, _REMAINDER)
+    solved = measure(_one_row_per_group(remainders, about, solve, "shared ARRAY<DOUBLE>"))
+    parts = _one_row_per_group(
+        attach(levels.drop("n_levels", *scale), solved, by),
+        [*by, "task"],
+        substitute,
+        "weights ARRAY<STRUCT<level STRING, is_known INT, own ARRAY<DOUBLE>>>,"
+        f" errors ARRAY<STRUCT<{_ERRORS}>>",
+    )
+    return _group_tables(checkpoint(parts), solved.frame.drop(*scale), by, sweep)
+
+
+def _group_tables(
+    parts: DataFrame, solved: DataFrame, by: Sequence[str], sweep: _Problem
+) -> tuple[DataFrame, DataFrame]:
+    def by_role(name: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("role", name))).alias(name)
+
+    keys = as_columns(by)
+    errors = (
+        parts.select(*keys, F.inline("errors"))
+        .groupBy(*keys, "role")
+        .agg(F.sum("n").alias("n"), (F.sum(F.col("errors")[0]) / F.sum("n")).alias("mse"))
+        .groupBy(*keys)
+        .agg(by_role("n"), by_role("mse"))
+    )
+    settings = {"alpha": F.lit(float(sweep.alphas[0])), "poly_order": F.lit(sweep.design.order)}
+    known = parts.select(*keys, F.inline("weights")).where("is_known = 1")
+    coded = running_place(known, ["level"], "code", by=by, start=0).frame
+    return (
+        solved.join(errors, list(by)).withColumns(settings),
+        coded.select(*keys, "level", F.col("code").cast("int"), "own"),
+    )

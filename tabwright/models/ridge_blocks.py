@@ -9,13 +9,15 @@ Inputs are unscaled and terms repeat, so the work is done on square roots of the
 rotations. Forming and subtracting the normal equations would lose the penalty in rounding.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# Relative sizes below which a variance, or a singular value, is rounding noise.
+# Relative sizes below which a variance, a singular value or a deviation is rounding noise.
 _NO_VARIANCE = 1e-13
 _NO_DIRECTION = 1e-9
+_NO_SPREAD = 1e-13
 
 
 class Blocks(NamedTuple):
@@ -28,25 +30,19 @@ class Blocks(NamedTuple):
     def take(self, chosen: np.ndarray) -> "Blocks":
         return Blocks(*(part[chosen] for part in self))
 
-    def mean_squared_error(self, weights: np.ndarray) -> float:
-        """The error over all rows, given each category's total weights with the constant first."""
+    def squared_error(self, weights: np.ndarray) -> float:
+        """The summed error of all rows, given each category's total weights, constant first."""
         miss = np.column_stack([weights[:, 1:], -np.ones(len(weights))])
         bias = weights[:, 0] + (miss * self.mean).sum(axis=1)
         within = np.einsum("ki,kij,kj->k", miss, self.scatter, miss)
-        return float((self.n * bias**2 + np.maximum(within, 0)).sum() / self.n.sum())
+        return float((self.n * bias**2 + np.maximum(within, 0)).sum())
 
-    def variances(self) -> tuple[np.ndarray, np.ndarray]:
-        """Population variances of the constant, each term and the target.
-
-        The first array has them over all rows. The second has, per category, those of their
-        products with the category's indicator.
-        """
-        share = (self.n / self.n.sum())[:, None]
+    def own_variances(self, all_rows: float) -> np.ndarray:
+        """Per category, the variance over all rows of its indicator times each term."""
+        share = (self.n / all_rows)[:, None]
         mean = np.pad(self.mean, ((0, 0), (1, 0)), constant_values=1.0)
         within = np.pad(np.einsum("kii->ki", self.scatter), ((0, 0), (1, 0))) / self.n[:, None]
-        gap = mean - mean[0]
-        overall = (share * (within + (gap - (share * gap).sum(axis=0)) ** 2)).sum(axis=0)
-        return overall, share * (within + (1 - share) * mean**2)
+        return share * (within + (1 - share) * mean**2)
 
 
 def _equivalent_rows(blocks: Blocks) -> np.ndarray:
@@ -86,9 +82,14 @@ class _Binding(NamedTuple):
     free: np.ndarray
 
 
-def _reduce_binding(rows: np.ndarray, sizes: np.ndarray) -> _Binding:
+def compress(rows: np.ndarray) -> np.ndarray:
+    """A square triangle that fits exactly like these rows, or one for each in a stack of them."""
+    padding = [(0, 0)] * (rows.ndim - 2) + [(0, rows.shape[-1]), (0, 0)]
+    return np.linalg.qr(np.pad(rows, padding), mode="r")
+
+
+def _reduce_binding(triangle: np.ndarray, sizes: np.ndarray) -> _Binding:
     """Reduce rows [inputs, target] to their real directions, relative to the inputs' `sizes`."""
-    triangle = np.linalg.qr(np.pad(rows, ((0, rows.shape[1]), (0, 0))), mode="r")
     left, singular, right = np.linalg.svd(triangle[:, :-1] / sizes, full_matrices=False)
     is_real = singular > _NO_DIRECTION
     singular, target = singular[is_real], left[:, is_real].T @ triangle[:, -1]
@@ -99,8 +100,8 @@ def _reduce_binding(rows: np.ndarray, sizes: np.ndarray) -> _Binding:
     )
 
 
-class RidgePath:
-    """All ridge solutions of one problem, from factorisations that do not depend on alpha.
+class Elimination:
+    """Takes some categories out of a ridge problem, by factorisations that serve every alpha.
 
     A solution minimises the squared error plus alpha times the sum of penalty * weight squared. A
     category has own weights for as many leading terms as `own_penalty` has columns.
@@ -110,7 +111,7 @@ class RidgePath:
     shared weights alone.
     """
 
-    def __init__(self, blocks: Blocks, shared_penalty: np.ndarray, own_penalty: np.ndarray):
+    def __init__(self, blocks: Blocks, own_penalty: np.ndarray):
         rows = _equivalent_rows(blocks)
         own_terms = own_penalty.shape[1]
         own_inputs, own_scale = rows[:, :, :own_terms], np.sqrt(own_penalty)[:, None, :]
@@ -122,24 +123,47 @@ class RidgePath:
         self._absorbs = is_absorbed[:, :own_terms]
         self._absorbed, self._strength = rotated[is_absorbed], strength[self._absorbs]
         self._directions = directions / own_scale
-        self._penalty_rows = np.pad(np.diag(np.sqrt(shared_penalty)), ((0, 0), (0, 1)))
-        binding = rotated[~is_absorbed]
-        binding[:, :own_terms] = 0.0
-        self._binding = _reduce_binding(binding, _column_sizes(np.vstack(rows)[:, :-1]))
-
-    def weights(self, alpha: float) -> tuple[np.ndarray, np.ndarray]:
-        """The shared weights and every category's own. Alpha 0 is the limit from above."""
-        price = 1 / (self._strength**2 + alpha)
-        priced = np.vstack([self._absorbed * np.sqrt(price)[:, None], self._penalty_rows])
-        if alpha > 0:
-            rows = np.vstack([self._binding.rows, np.sqrt(alpha) * priced])
-            shared = _least_squares(rows[:, :-1], rows[:, -1])
-        else:
-            # The binding rows come first, and the prices settle only what those leave free.
-            _, fit, free = self._binding
-            inputs, target = priced[:, :-1], priced[:, -1]
-            shared = fit + free @ _least_squares(inputs @ free, target - inputs @ fit)
+        self._rows, self._binding = rows.reshape(-1, rows.shape[2]), rotated[~is_absorbed]
+        self._binding[:, :own_terms] = 0.0
+
+    def remainder(self, alphas: Sequence[float]) -> np.ndarray:
+        """What is left for the shared weights, in a size that is the same for any categories.
+
+        It is a stack of triangles: of all rows, of the binding ones, and of the absorbed ones at
+        each alpha's price. To merge remainders, join them along their rows and `compress` them.
+        """
+        priced = (self._absorbed / np.sqrt(self._strength**2 + alpha)[:, None] for alpha in alphas)
+        return np.stack([compress(rows) for rows in (self._rows, self._binding, *priced)])
+
+    def own_weights(self, alpha: float, shared: np.ndarray) -> np.ndarray:
+        """Every category's own weights, once the shared ones are known."""
         miss = self._absorbed[:, -1] - self._absorbed[:, :-1] @ shared
         along = np.zeros(self._absorbs.shape)
-        along[self._absorbs] = miss * self._strength * price
-        return shared, np.einsum("kij,ki->kj", self._directions, along)
+        along[self._absorbs] = miss * self._strength / (self._strength**2 + alpha)
+        return np.einsum("kij,ki->kj", self._directions, along)
+
+
+def shared_variances(remainder: np.ndarray) -> np.ndarray:
+    """The population variance of each shared term, the constant first."""
+    rows = remainder[0, :, :-1]
+    spread = np.linalg.norm(rows[1:], axis=0)
+    return np.where(spread > _NO_SPREAD * np.abs(rows[0]), spread / rows[0, 0], 0.0) ** 2
+
+
+def shared_weights(
+    remainder: np.ndarray, alphas: Sequence[float], penalty: np.ndarray
+) -> np.ndarray:
+    """One row of weights per alpha, from the remainder of all categories. Alpha 0 is the limit."""
+    binding = _reduce_binding(remainder[1], _column_sizes(remainder[0, :, :-1]))
+    penalty_rows = np.pad(np.diag(np.sqrt(penalty)), ((0, 0), (0, 1)))
+
+    def solve(alpha: float, absorbed: np.ndarray) -> np.ndarray:
+        priced = np.vstack([absorbed, penalty_rows])
+        if alpha > 0:
+            rows = np.vstack([binding.rows, np.sqrt(alpha) * priced])
+            return _least_squares(rows[:, :-1], rows[:, -1])
+        # The binding rows come first, and the prices settle only what those leave free.
+        inputs, target, (_, fit, free) = priced[:, :-1], priced[:, -1], binding
+        return fit + free @ _least_squares(inputs @ free, target - inputs @ fit)
+
+    return np.array([solve(alpha, absorbed) for alpha, absorbed in zip(alphas, remainder[2:])])

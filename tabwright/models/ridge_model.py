@@ -1,7 +1,6 @@
 """A fitted ridge model: its terms, its predictions, and saving and loading it."""
 
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +8,20 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError
 from tabwright.functions.columns import as_column
+from tabwright.functions.numbers import number_array
 from tabwright.models.polynomials import monomials, term_count, term_name, term_value
-from tabwright.plans.sizing import collect_bounded, local_frame
+from tabwright.operators.reshape import as_rows, record
+from tabwright.plans.concurrency import run_together
+from tabwright.plans.sizing import Measured, local_frame, measure
+from tabwright.plans.skew import attach
 from tabwright.sources.dictionaries import load_dictionary, save_dictionary
 from tabwright.sources.files import read_json, write_json
 from tabwright.sources.tables import scan_table, write_table
 
 WEIGHTS_SCHEMA = "term STRING, level STRING, weight DOUBLE"
 
+LEVELS_SCHEMA = "level STRING, code INT, own ARRAY<DOUBLE>"
+
 LEVEL_WEIGHTS = "_level_weights"
 
 
@@ -29,7 +34,8 @@ class RidgeDesign:
 
     Without `standardize`, a fit minimises the summed squared error plus alpha times the summed
     squared weights of the unscaled terms. With it, target and terms are first scaled to unit
-    population variance, and the error is the mean squared error.
+    population variance, and a fit minimises the mean squared error plus alpha / s times the summed
+    squared weights. s is the target's deviation before scaling, so alpha is in the target's unit.
     """
 
     target: str
@@ -57,83 +63,77 @@ class RidgeDesign:
         """How often an own term occurs: an indicator equals its powers, and each has a weight."""
         return self.order - len(factors)
 
-    def own_names(self, code: int, factors: tuple[str, ...]) -> list[str]:
+    def own_names(self, code: Column, factors: tuple[str, ...]) -> list[Column]:
         """The names of the `copies` of one level's own term."""
-        level = f"{self.level_prefix}{code}"
+        level = F.concat(F.lit(self.level_prefix), code)
         powers = range(1, self.copies(factors) + 1)
-        return [term_name((level,) * power + factors) for power in powers]
+        return [F.concat_ws("*", *[level] * power, *map(F.lit, factors)) for power in powers]
+
+    def value(self, shared: Column, own: Column) -> Column:
+        """A row's prediction from two arrays of weights. A null `own` stands for zeros."""
+        return sum(
+            (shared[at] + F.coalesce(F.get(own, at), F.lit(0.0))) * term_value(factors)
+            for at, factors in enumerate(self.shared_terms)
+        )
 
 
 @dataclass(frozen=True, eq=False)
 class RidgeModel:
-    """The `shared` weights, and in `own` one row of weights per level, in the order of `codes`."""
+    """The few `shared` weights, and a table of any size with each level's code and own weights."""
 
     design: RidgeDesign
     alpha: float | None
-    codes: Mapping[str, int]
     shared: np.ndarray
-    own: np.ndarray
+    levels: Measured
 
     @classmethod
     def from_terms(
-        cls,
-        design: RidgeDesign,
-        alpha: float | None,
-        codes: Mapping[str, int],
-        weights: Mapping[str, float],
+        cls, design: RidgeDesign, alpha: float | None, dictionary: DataFrame, weights: DataFrame
     ) -> "RidgeModel":
-        """The model with these named weights. An absent term weighs 0."""
-        shared = [weights.get(term_name(factors), 0.0) for factors in design.shared_terms]
-        own = [
-            sum(weights.get(name, 0.0) for name in design.own_names(code, factors))
-            for code in codes.values()
-            for factors in design.own_terms
-        ]
-        shape = len(codes), len(design.own_terms)
-        return cls(design, alpha, codes, np.array(shared), np.reshape(own, shape))
+        """The model in a dictionary (level, code) and a table of weights (term, weight).
+
+        An absent term weighs 0, but a table without any is no model.
+        """
+        names = [design.own_names(F.col("code"), factors) for factors in design.own_terms]
+
+        def total(terms: list) -> Column:
+            return F.zeroifnull(F.sum(F.when(F.col("term").isin(*terms), F.col("weight"))))
+
+        def own_weights() -> Measured:
+            terms = F.array(*(name for copies in names for name in copies)).cast("array<string>")
+            levels = (
+                dictionary.select("level", F.col("code").cast("int"))
+                .withColumn("term", F.explode_outer(terms))
+                .join(weights.select("term", "weight"), "term", "left")
+                .groupBy("level", "code")
+                .agg(F.array(*map(total, names)).cast("array<double>").alias("own"))
+            )
+            return measure(levels).map_batches(iter, LEVELS_SCHEMA)
+
+        totals = (total([term_name(factors)]) for factors in design.shared_terms)
+        actions = [weights.agg(F.count("*"), *totals).first, own_weights]
+        (count, *shared), levels = run_together(weights.sparkSession, actions)
+        if not count:
+            raise MissingInputError("no model to score with: the weight table is empty")
+        return cls(design, alpha, np.array(shared), levels)
 
     @property
     def width(self) -> int:
         """The number of all terms, counting the products of two indicators, which are always 0."""
-        return term_count(len(self.codes) + len(self.design.numeric), self.design.order)
-
-    def terms(self) -> Iterator[tuple[str, str | None, float]]:
-        """Name, level and weight of each term that can be non-zero."""
-        for factors, weight in zip(self.design.shared_terms, self.shared.tolist()):
-            yield term_name(factors), None, weight
-        for (level, code), weights in zip(self.codes.items(), self.own.tolist()):
-            for factors, weight in zip(self.design.own_terms, weights):
-                names = self.design.own_names(code, factors)
-                yield from ((name, level, weight / len(names)) for name in names)
-
-    def total_weights(self) -> np.ndarray:
-        """Per level, shared plus own weights. A last row has those of an unseen level."""
-        missing_terms = len(self.shared) - self.own.shape[1]
-        return self.shared + np.pad(self.own, ((0, 1), (0, missing_terms)))
+        indicators = self.levels.rows if self.design.category else 0
+        return term_count(indicators + len(self.design.numeric), self.design.order)
 
     def with_level_weights(self, df: DataFrame) -> DataFrame:
-        """Add `LEVEL_WEIGHTS`, the total weights of each row's level, or null if it is unseen.
-
-        The weights are broadcast. They are no larger than the model, which is already in memory.
-        """
+        """Add `LEVEL_WEIGHTS`, the own weights of each row's level, or null if it is unseen."""
         if self.design.category is None:
             return df.withColumn(LEVEL_WEIGHTS, F.lit(None).cast("array<double>"))
-        levels = local_frame(
-            df.sparkSession,
-            zip(self.codes, self.total_weights().tolist()),
-            f"_level STRING, {LEVEL_WEIGHTS} ARRAY<DOUBLE>",
-        )
-        is_level = as_column(self.design.category).cast("string") == F.col("_level")
-        return df.join(F.broadcast(levels), is_level, "left").drop("_level")
+        weights = self.levels.frame.select("level", "own").toDF("_level", LEVEL_WEIGHTS)
+        keyed = df.withColumn("_level", as_column(self.design.category).cast("string"))
+        return attach(keyed, replace(self.levels, frame=weights), ["_level"], "left").drop("_level")
 
     def prediction(self) -> Column:
         """The model's value for a row of `with_level_weights`."""
-        return sum(
-            F.coalesce(F.col(LEVEL_WEIGHTS)[at], F.lit(weight)) * term_value(factors)
-            for at, (factors, weight) in enumerate(
-                zip(self.design.shared_terms, self.shared.tolist())
-            )
-        )
+        return self.design.value(number_array(self.shared), F.col(LEVEL_WEIGHTS))
 
     def predict(self, df: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the model's value to each row. An unseen level has all indicators 0."""
@@ -142,7 +142,15 @@ class RidgeModel:
 
 def model_table(spark: SparkSession, model: RidgeModel) -> DataFrame:
     """One row per `term`, with its `weight` and the `level` of its indicator, if it has one."""
-    return local_frame(spark, model.terms(), WEIGHTS_SCHEMA)
+    design = model.design
+    shared = [(term_name(term), None, w) for term, w in zip(design.shared_terms, model.shared)]
+    own = [
+        record(term=name, level=F.col("level"), weight=F.col("own")[at] / design.copies(factors))
+        for at, factors in enumerate(design.own_terms)
+        for name in design.own_names(F.col("code"), factors)
+    ]
+    table = local_frame(spark, shared, WEIGHTS_SCHEMA)
+    return table.union(model.levels.frame.select(as_rows(own))) if own else table
 
 
 def save_model(spark: SparkSession, model: RidgeModel, path: str) -> None:
@@ -150,9 +158,17 @@ def save_model(spark: SparkSession, model: RidgeModel, path: str) -> None:
 
     The settings are blank until the rest is written, so a half-replaced model cannot be loaded.
     """
+    weights, dictionary = model_table(spark, model), model.levels.frame
+    if model.levels.is_small:
+        weights, dictionary = weights.coalesce(1), dictionary.coalesce(1)
     write_json(spark, f"{path}/model.json", {})
-    write_table(model_table(spark, model).coalesce(1), f"{path}/weights")
-    save_dictionary(spark, model.codes, f"{path}/dictionary.json")
+    run_together(
+        spark,
+        [
+            lambda: write_table(weights, f"{path}/weights"),
+            lambda: save_dictionary(dictionary, f"{path}/dictionary.json"),
+        ],
+    )
     write_json(spark, f"{path}/model.json", {"alpha": model.alpha, **asdict(model.design)})
 
 
@@ -163,10 +179,6 @@ def load_model(spark: SparkSession, path: str) -> RidgeModel:
         raise MissingInputError(f"the model in {path} was not saved completely")
     alpha = settings.pop("alpha")
     design = RidgeDesign(**{**settings, "numeric": tuple(settings["numeric"])})
-    weights = scan_table(spark, f"{path}/weights", WEIGHTS_SCHEMA).select("term", "weight")
-    codes = load_dictionary(spark, f"{path}/dictionary.json")
-    terms_per_level = sum(map(design.copies, design.own_terms))
-    expected = len(design.shared_terms) + len(codes) * terms_per_level
-    return RidgeModel.from_terms(
-        design, alpha, codes, dict(collect_bounded(weights, "model weights", expected))
-    )
+    dictionary = load_dictionary(spark, f"{path}/dictionary.json")
+    weights = scan_table(spark, f"{path}/weights", WEIGHTS_SCHEMA)
+    return RidgeModel.from_terms(design, alpha, dictionary, weights)

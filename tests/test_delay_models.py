@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.flights import queries, sql, training
-from tabwright.models.ridge_model import load_model
-from tabwright.sources.tables import scan_table
+from tabwright.errors import DataError, MissingInputError
+from tabwright.flights import forecast, ingest, queries, scoring, sql, training
+from tabwright.flights.schema import FLIGHT_SCHEMA
+from tabwright.models.ridge_model import load_model, model_table, save_model
+from tabwright.sources.tables import load_table, scan_table
 from tests import brute_force
 from tests.brute_force import mean_squared_error
-from tests.support import assert_same_rows, rows, sql_frame, tables
+from tests.support import assert_same_rows, frame, rows, sql_frame, tables
 
 SLOT = ["dest_airport", "hour_depart", "hour_arrive", "mean_delay"]
 ALPHAS = [step / 5 for step in range(20)]
@@ -117,7 +119,7 @@ def test_held_out_delays_never_affect_the_model(spark, tmp_path):
     weights = []
     for table in (slots, altered):
         training.train_delay_model(table, str(tmp_path), training.DELAY_DESIGN, ALPHAS)
-        weights.append(load_model(spark, f"{tmp_path}/model").terms())
+        weights.append(rows(model_table(spark, load_model(spark, f"{tmp_path}/model"))))
     assert_same_rows(*weights)
 
 
@@ -171,3 +173,72 @@ def test_approximate_quartiles_lie_within_a_thousandth_of_their_rank(spark, fold
         for p, value in zip((0.25, 0.5, 0.75), found[origin][5:]):
             low, high = max(math.floor((p - 0.001) * n), 1), min(math.ceil((p + 0.001) * n) + 1, n)
             assert ordered[low - 1] <= value <= ordered[high - 1]
+
+
+def test_a_quarter_of_a_million_destinations_train_save_load_and_score(spark, tmp_path):
+    count = 250_000
+    slots = spark.range(2 * count).selectExpr(
+        "'train' AS split",
+        "concat('D', id DIV 2) AS dest_airport",
+        "int(id % 2 * 3600) AS hour_depart",
+        "0 AS hour_arrive",
+        "double(id DIV 2 % 10 + id % 2) AS mean_delay",
+    )
+    save_model(spark, training.fit_delay_model(slots, alpha=2.0), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    assert model.levels.rows == count
+    requests = spark.range(count + 1).selectExpr(
+        "id AS request_id",
+        "concat('d', id) AS arrival_airport",
+        "'0100' AS departure_time",
+        "'0000' AS arrival_time",
+    )
+    # Two slots against a penalty of 2 halve each destination's distance from the mean.
+    miss = "abs(predicted_departure_delay_minutes - (5.5 + (request_id % 10 - 4.5) / 2))"
+    responses = scoring.score_requests(requests, model).groupBy("status")
+    found = responses.agg(F.count("*"), F.max(F.expr(miss)))
+    assert_same_rows(found, [("ok", count, 0.0), ("unknown_airport", 1, None)])
+
+
+def test_the_standardized_trainer_refuses_several_periods(spark, tmp_path):
+    flights = [(year, 1, 5, 1, "LAX", "SFO", 830, 834, 4, 1000, 1004, 4) for year in (2024, 2025)]
+    ingest.save_flights(frame(spark, FLIGHT_SCHEMA, *flights), f"{tmp_path}/clean")
+    with pytest.raises(DataError, match="2 year"):
+        training.run_standardized_training(spark, f"{tmp_path}/clean", f"{tmp_path}/train")
+
+
+def test_each_flight_is_forecast_by_the_latest_saved_model_of_an_earlier_month(spark, folder):
+    def seconds(hhmm):
+        is_valid = hhmm == 2400 or (0 <= hhmm < 2400 and hhmm % 100 < 60)
+        return hhmm // 100 % 24 * 3600 + hhmm % 100 * 60 if is_valid else None
+
+    models = {}
+    slots = sql_frame(folder, sql.SLOTS_PER_ORIGIN).groupby(list(training.MODEL_GROUP))
+    for (origin, *period), group in slots:
+        if train := slots_with(group, "split", "train"):
+            known = {slot[0] for slot in train}
+            models.setdefault(origin, {})[tuple(period)] = known, brute_force.ridge(train, 3.8)
+
+    found = queries.delay_forecast_per_origin(spark, folder).collect()
+    flights = load_table(spark, folder, "flights").select(*forecast.TIMETABLE)
+    assert_same_rows(flights, [row[: len(forecast.TIMETABLE)] for row in found])
+    for row in found:
+        earlier = [month for month in models.get(row.origin, ()) if month < (row.year, row.month)]
+        assert (row.model_year, row.model_month) == max(earlier, default=(None, None))
+        times, expected = (row.crs_dep_time, row.crs_arr_time), ("no_model", None)
+        if earlier:
+            known, predict = models[row.origin][max(earlier)]
+            if None in (row.dest, *times):
+                expected = "missing_field", None
+            elif row.dest not in known:
+                expected = "unknown_airport", None
+            elif None in map(seconds, times):
+                expected = "bad_time", None
+            else:
+                expected = "ok", pytest.approx(predict(row.dest, *map(seconds, times)), abs=1e-4)
+        assert (row.status, row.predicted) == expected
+
+
+def test_forecasting_refuses_to_run_without_saved_models(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        forecast.forecast_delays(load_table(spark, tables("sf0.001"), "flights"), str(tmp_path))

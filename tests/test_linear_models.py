@@ -83,6 +83,11 @@ def test_omnibus_follows_chi_square_with_two_degrees_of_freedom_on_normal_sample
     assert diagnostics.omnibus_statistic(7, 0.1, 3.0) is None
 
 
+def test_omnibus_matches_the_published_example():
+    # The 62 cholesterol values of D'Agostino, Belanger and D'Agostino (1990) have this shape.
+    assert diagnostics.omnibus_statistic(62, 1.0235, 4.5774) == pytest.approx(14.75, abs=0.005)
+
+
 def test_principal_components(line):
     complete = line.where("y < 99")
     components = pca.fit_pca(complete, ["a", "b"])
@@ -122,7 +127,7 @@ def slots_of(shape):
 @pytest.mark.parametrize(("order", "standardize"), [(1, False), (1, True), (2, False)])
 @pytest.mark.parametrize("shape", ["mixed", "one row per level", "fixed gap per level"])
 def test_ridge_equals_the_exact_minimiser_even_where_the_system_is_singular(
-    spark, shape, order, standardize
+    spark, either_plan, shape, order, standardize
 ):
     train = slots_of(shape)
     held_out = [("a", 30_000, 41_000, 2.0), ("aa", 0, 0, -3.0), ("unseen", 60_000, 7_200, 9.0)]
@@ -136,6 +141,38 @@ def test_ridge_equals_the_exact_minimiser_even_where_the_system_is_singular(
             assert fit.mse[role] == pytest.approx(expected, rel=1e-6, abs=1e-9)
 
 
+def test_a_standardized_fit_minimises_its_objective_on_explicitly_standardized_rows(spark):
+    train, alpha = slots_of("mixed"), 1.4
+    levels = sorted({level for level, *_ in train})
+    table = np.array([[*(level == known for known in levels), *rest] for level, *rest in train])
+    mean, std = table.mean(axis=0), table.std(axis=0)
+    x, y = np.hsplit((table - mean) / std, [-1])
+    penalty = alpha / std[-1] * np.eye(x.shape[1])
+    weights = np.linalg.solve(x.T @ x / len(x) + penalty, x.T @ y / len(x))
+    df = frame(spark, SLOT_SCHEMA, *train)
+    model = ridge.ridge_fit(df, replace(DESIGN, standardize=True), alpha)
+    predicted = [row["predicted"] for row in model.predict(df).collect()]
+    assert predicted == pytest.approx((x @ weights).ravel() * std[-1] + mean[-1])
+
+
+@pytest.mark.parametrize("standardize", [False, True])
+def test_a_group_may_be_eliminated_by_several_tasks(spark, monkeypatch, standardize):
+    monkeypatch.setattr(ridge, "LEVELS_PER_TASK", 2)
+    groups = {shape: slots_of(shape) for shape in ("mixed", "one row per level")}
+    labelled = [(*row, "fit", name) for name, slots in groups.items() for row in slots]
+    untrained = ("a", 1, 1, 1.0, "test", "nothing to fit on")
+    df = frame(spark, f"{SLOT_SCHEMA}, role STRING, name STRING", *labelled, untrained)
+    design = replace(DESIGN, standardize=standardize)
+    models, levels = ridge.ridge_by_group(df, design, 0.4, ["name"])
+    errors, codes = [], []
+    for name, slots in groups.items():
+        exact = brute_force.ridge(slots, 0.4, standardize=standardize)
+        errors.append((name, brute_force.mean_squared_error(exact, slots)))
+        codes += [(name, *pair) for pair in enumerate(sorted({slot[0] for slot in slots}))]
+    assert_same_rows(models.select("name", "mse.fit"), errors)
+    assert_same_rows(levels.select("name", "code", "level"), codes)
+
+
 def test_ties_go_to_the_smallest_penalty(spark):
     df = frame(spark, SLOT_SCHEMA, *slots_of("single row")).withColumn("role", F.lit("fit"))
     fits = ridge.ridge_sweep(df, DESIGN, [1.0, 0.0, 2.0])
@@ -150,7 +187,8 @@ def test_a_loaded_model_predicts_like_the_exact_minimiser(spark, tmp_path, order
     model = ridge.ridge_fit(frame(spark, SLOT_SCHEMA, *train), replace(DESIGN, order=order), 3.8)
     save_model(spark, model, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
-    assert (loaded.design, loaded.alpha, loaded.codes) == (model.design, 3.8, model.codes)
+    assert (loaded.design, loaded.alpha) == (model.design, 3.8)
+    assert_same_rows(loaded.levels.frame.drop("own"), rows(model.levels.frame.drop("own")))
     exact = brute_force.ridge(train, 3.8, order)
     for level, x, y, _, predicted in rows(loaded.predict(frame(spark, SLOT_SCHEMA, *train))):
         assert predicted == pytest.approx(exact(level, x, y), abs=1e-5)
