@@ -43,13 +43,18 @@ def _all_cells(counts: DataFrame) -> DataFrame:
     return grid.join(counts, ["row", "col"], "left").fillna({"observed": 0})
 
 
-def crosstab(df: DataFrame, row: str, col: str, levels: Sequence[str] | None = None) -> DataFrame:
-    """Two-way counts in wide form: one count column per level of `col`, 0 for absent pairs.
+def crosstab(df: DataFrame, row: str, col: str, *, wide: bool = True) -> DataFrame:
+    """Two-way counts for all levels in the data, 0 for absent pairs.
 
-    Naming the `levels` fixes the schema and saves the pass that finds them.
+    The wide form has one count column per level of `col`. The long form has one row per pair with
+    its count `n`, and so takes any number of levels.
     """
-    pivoted = drop_nulls(df, [row, col]).groupBy(as_column(row))
-    return pivoted.pivot(quoted(col), None if levels is None else list(levels)).count().fillna(0)
+    if not wide:
+        cells = _all_cells(_pair_counts(df, [row], col))
+        return cells.select("row", "col", "observed").toDF(row, col, "n")
+    counts = drop_nulls(df, [row, col]).groupBy(as_column(row)).pivot(quoted(col)).count()
+    # Levels may differ only in case, which makes them ambiguous as column names.
+    return counts.toDF(*map(str, range(len(counts.columns)))).fillna(0).toDF(*counts.columns)
 
 
 def crosstab_margins(df: DataFrame, row: str, col: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_columns
@@ -13,9 +13,6 @@ from tabwright.operators.reshape import COLUMN, finite_values, with_column_names
 from tabwright.plans.sizing import measure
 from tabwright.plans.skew import attach
 
-# Beyond this many bandwidths a kernel is under 1e-31 of its peak, too little to change a result.
-KERNEL_REACH = 12
-
 # Densities below this are reported as 0.
 DENSITY_FLOOR = 1e-12
 
@@ -54,6 +51,15 @@ def violin_density(
     return with_column_names(_curves(values, keys, summary, grid, overhang=2, binned=False), cols)
 
 
+def _reach(bandwidth: Column) -> Column:
+    """The distance beyond which all kernels together are under the last digit of any density.
+
+    They add at most the height that one kernel has there, and no density is below the floor.
+    """
+    negligible = math.ulp(DENSITY_FLOOR) / 2 * math.sqrt(2 * math.pi)
+    return bandwidth * F.sqrt(-2 * F.least(F.log(bandwidth) + math.log(negligible), F.lit(0.0)))
+
+
 def _curves(
     values: DataFrame, keys: list[str], summary: DataFrame, grid: int, overhang: int, binned: bool
 ) -> DataFrame:
@@ -61,6 +67,7 @@ def _curves(
     curves = measure(
         summary.where(F.col("max_value") > F.col("min_value"))
         .withColumn("bandwidth", F.col("std") * F.pow("n", -0.2))
+        .withColumn("_reach", _reach(bandwidth))
         .withColumn("_start", F.col("min_value") - overhang * bandwidth)
         .withColumn("_end", F.col("max_value") + overhang * bandwidth)
     )
@@ -74,8 +81,8 @@ def _curves(
         centres = attach(pooled, curves, keys)
 
     step = (end - start) / (grid - 1)
-    first = F.greatest(F.ceil((value - KERNEL_REACH * bandwidth - start) / step), F.lit(0))
-    last = F.least(F.floor((value + KERNEL_REACH * bandwidth - start) / step), F.lit(grid - 1))
+    first = F.greatest(F.ceil((value - F.col("_reach") - start) / step), F.lit(0))
+    last = F.least(F.floor((value + F.col("_reach") - start) / step), F.lit(grid - 1))
     x = grid_point(F.col("point"), start, end, grid - 1)
     distance = (x - value) / bandwidth
     mass = (
@@ -89,5 +96,5 @@ def _curves(
         curves.frame.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
         .join(mass, [*keys, "point"], "left")
         .withColumns({"x": x, "density": F.when(density >= DENSITY_FLOOR, density).otherwise(0.0)})
-        .drop("std", "_start", "_end", "_mass")
+        .drop("std", "_start", "_end", "_reach", "_mass")
     )

@@ -82,7 +82,7 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def impute_median(df: DataFrame, cols: Sequence[str], *, approximate: bool = False) -> DataFrame:
-    """Fill columns with their medians; `approximate` finds them in a single pass."""
+    """Fill columns with their medians; `approximate` finds them in fewer passes."""
     return impute(df, dict.fromkeys(cols, "approx_median" if approximate else "median"))
 
 

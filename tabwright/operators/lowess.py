@@ -3,7 +3,7 @@
 Every pass reads all pairs, and only figures per grid point are collected between passes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
 from functools import partial
 
@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.numbers import equal_width_bin, number_array
+from tabwright.functions.columns import as_column
+from tabwright.functions.numbers import equal_width_bin, is_finite, number_array
+from tabwright.operators.filters import complete_rows
 from tabwright.operators.quantiles import extent, quantiles, values_at_ranks
-from tabwright.operators.reshape import COLUMN, finite_pairs, finite_values
 from tabwright.plans.sizing import local_frame
 from tabwright.plans.skew import spread
 from tabwright.plans.workspace import cached
@@ -33,77 +34,108 @@ def residual_lowess(
     frac: float = 2 / 3,
     iters: int = 3,
     grid: int = 50,
+    by: str | None = None,
 ) -> DataFrame:
     """The `trend` of `resid` at `grid` points from the smallest to the largest `fitted` value.
 
     Each point fits a line to the nearest `frac` of all pairs, with tricube weights. `iters` refits
-    then discount the pairs that lie far from the previous trend.
+    then discount the pairs that lie far from the previous trend. `by` names a text column with the
+    few curves of one chart, which then share every pass.
     """
-    with cached(spread(finite_pairs(df, fitted, resid))) as pairs:
-        n, low, high = pairs.agg(*extent("x")).first()
-        points = np.linspace(low, high, grid) if n else np.empty(0)
-        trend = np.zeros(len(points))
-        neighbours = int(Fraction(frac).limit_denominator() * n)
-        if neighbours and low < high:
-            radii = _radii(pairs, points, neighbours)
-            trend = _local_lines(pairs, F.lit(1.0), points, radii, trend)
-            for _ in range(iters):
-                robustness = _robustness(pairs, points, trend)
-                if robustness is None:
-                    break
-                trend = _local_lines(pairs, robustness, points, radii, trend)
-    rows = zip(range(grid), points, trend)
-    return local_frame(df.sparkSession, rows, "point INT, fitted DOUBLE, trend DOUBLE")
-
-
-def _radii(pairs: DataFrame, points: np.ndarray, neighbours: int) -> np.ndarray:
-    """The exact distance from each grid point to its `neighbours`-th nearest pair.
+    name = F.lit("") if by is None else as_column(by)
+    x, y = (as_column(measure).cast("double") for measure in (fitted, resid))
+    named = complete_rows(df, [fitted, resid]).select(name, x, y).toDF("name", "x", "y")
+    with cached(spread(named)) as named:
+        extents = named.groupBy("name").agg(*extent("x")).collect()
+        is_curve = [F.col("name").eqNullSafe(row["name"]) for row in extents]
+        curve = (F.array_position(F.array(*is_curve, F.lit(True)), True) - 1).cast("int")
+        pairs = named.select(curve.alias("curve"), "x", "y")
+        points = np.array([np.linspace(low, high, grid) for *_, low, high in extents])
+        share, trend = Fraction(frac).limit_denominator(), np.zeros(points.shape)
+        neighbours = {
+            number: int(share * n)
+            for number, (_, n, low, high) in enumerate(extents)
+            if share * n >= 1 and low < high
+        }
+        robustness = dict.fromkeys(neighbours, F.lit(1.0))
+        radii = _radii(pairs, points, neighbours) if neighbours else None
+        for refit in range(iters + 1):
+            if refit and robustness:
+                robustness = _robustness(pairs, points, trend, robustness)
+            if robustness:
+                trend = _local_lines(pairs, _by_curve(robustness), points, radii, trend)
+    rows = [
+        (row["name"], point, points[number, point], trend[number, point])
+        for number, row in enumerate(extents)
+        for point in range(grid)
+    ]
+    schema = "name STRING, point INT, fitted DOUBLE, trend DOUBLE"
+    table = local_frame(df.sparkSession, rows, schema)
+    return table.drop("name") if by is None else table.withColumnRenamed("name", by)
+
+
+def _by_curve(values: Mapping[int, Column]) -> Column:
+    """The value of a pair's own curve, or null for a curve that is not listed."""
+    return F.coalesce(*(F.when(F.col("curve") == curve, values[curve]) for curve in values))
+
+
+def _radii(pairs: DataFrame, points: np.ndarray, neighbours: Mapping[int, int]) -> np.ndarray:
+    """The exact distance from each grid point to its curve's `neighbours`-th nearest pair.
 
     A histogram shows which few cells straddle the edge of a point's neighbourhood. Distances are
     computed only for the pairs in those cells. The broadcast list of them is bounded by the
     number of cells times the number of points.
     """
-    cell = equal_width_bin(F.col("x"), F.lit(points[0]), F.lit(points[-1]), _CELLS)
-    binned = pairs.withColumn("cell", cell)
-    cells, counts, lows, highs = np.array(binned.groupBy("cell").agg(*extent("x")).collect()).T
-
-    def deciding(distances: np.ndarray) -> float:
-        order = distances.argsort()
-        return distances[order[counts[order].cumsum().searchsorted(neighbours)]]
+    spans = {curve: map(F.lit, points[curve, [0, -1]]) for curve in neighbours}
+    cell = _by_curve({curve: equal_width_bin(F.col("x"), *spans[curve], _CELLS) for curve in spans})
+    binned = pairs.withColumn("cell", cell).where(F.col("curve").isin(list(neighbours)))
+    histograms = np.array(binned.groupBy("curve", "cell").agg(*extent("x")).collect())
 
     edge_cells, searches = [], []
-    for point, at in enumerate(points):
-        nearest = np.maximum(np.maximum(lows - at, at - highs), 0)
-        furthest = np.maximum(highs - at, at - lows)
-        is_inside = furthest < deciding(nearest)
-        is_edge = ~is_inside & (nearest <= deciding(furthest))
-        edge_cells += [(int(number), point, at) for number in cells[is_edge]]
-        rank = neighbours - 1 - int(counts[is_inside].sum())
-        bounds = nearest[is_edge].min(), furthest[is_edge].max()
-        searches.append((point, rank, int(counts[is_edge].sum()), *bounds))
+    for curve, wanted in neighbours.items():
+        _, cells, counts, lows, highs = histograms[histograms[:, 0] == curve].T
+        for point, at in enumerate(points[curve], start=curve * points.shape[1]):
+            nearest = np.maximum(np.maximum(lows - at, at - highs), 0)
+            furthest = np.maximum(highs - at, at - lows)
+            is_inside = furthest < _reaching(nearest, counts, wanted)
+            is_edge = ~is_inside & (nearest <= _reaching(furthest, counts, wanted))
+            edge_cells += [(curve, int(number), point, at) for number in cells[is_edge]]
+            rank = wanted - 1 - int(counts[is_inside].sum())
+            bounds = nearest[is_edge].min(), furthest[is_edge].max()
+            searches.append((point, rank, int(counts[is_edge].sum()), *bounds))
 
     spark = pairs.sparkSession
-    edges = local_frame(spark, edge_cells, "cell INT, point INT, at DOUBLE")
-    distances = binned.join(F.broadcast(edges), "cell").select(
+    edges = local_frame(spark, edge_cells, "curve INT, cell INT, point INT, at DOUBLE")
+    distances = binned.join(F.broadcast(edges), ["curve", "cell"]).select(
         "point", F.abs(F.col("x") - F.col("at")).alias("value")
     )
     groups = local_frame(
         spark, searches, "point INT, rank BIGINT, n BIGINT, min_value DOUBLE, max_value DOUBLE"
     )
     found = values_at_ranks(distances, ["point"], groups, F.array("rank"))
-    radii = sorted(found.select("point", F.col("at_rank")[F.col("rank")]).collect())
-    return np.array([radius for _, radius in radii])
+    radii = np.zeros(points.shape)
+    for point, radius in found.select("point", F.col("at_rank")[F.col("rank")]).collect():
+        radii.flat[point] = radius
+    return radii
+
+
+def _reaching(distances: np.ndarray, counts: np.ndarray, wanted: int) -> float:
+    """The distance at which the cells together hold the wanted number of pairs."""
+    order = distances.argsort()
+    return distances[order[counts[order].cumsum().searchsorted(wanted)]]
 
 
 def _sum_neighbourhoods(
     points: np.ndarray, radii: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One partition's `_SUMS` per grid point, and the range of the gaps that carry weight."""
-    sums = np.zeros((len(points), len(_SUMS)))
-    low, high = np.full(len(points), np.inf), np.full(len(points), -np.inf)
-    for batch in batches:
-        x, y, robustness = (column.to_numpy() for column in batch.sort_by("x").columns)
-        for point, (at, radius) in enumerate(zip(points, radii)):
+    sums = np.zeros((points.size, len(_SUMS)))
+    low, high = np.full(points.size, np.inf), np.full(points.size, -np.inf)
+    for batch, curve in ((batch, curve) for batch in batches for curve in range(len(points))):
+        own = batch.filter(batch["curve"].to_numpy() == curve).sort_by("x")
+        _, x, y, robustness = (column.to_numpy() for column in own.columns)
+        first_point = curve * points.shape[1]
+        for point, (at, radius) in enumerate(zip(points[curve], radii[curve]), first_point):
             gap = x - at
             near = slice(gap.searchsorted(-radius, "right"), gap.searchsorted(radius))
             gap, target = gap[near], y[near]
@@ -116,7 +148,7 @@ def _sum_neighbourhoods(
                 sums[point, 3:] += weight @ target, moment @ target
                 low[point], high[point] = min(low[point], gap[0]), max(high[point], gap[-1])
     yield pa.record_batch(
-        {"point": np.arange(len(points)), "low": low, "high": high, **dict(zip(_SUMS, sums.T))}
+        {"point": np.arange(points.size), "low": low, "high": high, **dict(zip(_SUMS, sums.T))}
     )
 
 
@@ -137,20 +169,24 @@ def _local_lines(
     trend = last.copy()
     for point, has_spread, w, wg, wgg, wy, wgy in totals.collect():
         if has_spread and w * wgg > wg * wg:
-            trend[point] = (wgg * wy - wg * wgy) / (w * wgg - wg * wg)
+            trend.flat[point] = (wgg * wy - wg * wgy) / (w * wgg - wg * wg)
     return trend
 
 
-def _robustness(pairs: DataFrame, points: np.ndarray, trend: np.ndarray) -> Column | None:
-    """Bisquare weights from each pair's distance to the trend; None if its median is 0."""
+def _distance_to_trend(points: np.ndarray, trend: np.ndarray) -> Column:
     steps = len(points) - 1
     position = (F.col("x") - points[0]) * (steps / (points[-1] - points[0]))
     left = F.least(F.floor(position), F.lit(steps - 1))
     on_trend = number_array(trend)[left] + number_array(np.diff(trend))[left] * (position - left)
-    error = F.abs(F.col("y") - on_trend)
-    errors = finite_values(pairs.select(error.alias("error")), ["error"])
-    (summary,) = quantiles(errors, [COLUMN], {"median": 0.5}).collect()
-    limit = 6 * summary["median"]
-    if limit == 0:
-        return None
-    return F.when(error < limit, (1 - (error / limit) ** 2) ** 2).otherwise(0.0)
+    return F.abs(F.col("y") - on_trend)
+
+
+def _robustness(
+    pairs: DataFrame, points: np.ndarray, trend: np.ndarray, curves: Iterable[int]
+) -> dict[int, Column]:
+    """Bisquare weights from each pair's distance to its trend, unless a curve's median one is 0."""
+    errors = {curve: _distance_to_trend(points[curve], trend[curve]) for curve in curves}
+    values = pairs.select("curve", _by_curve(errors).alias("value")).where(is_finite("value"))
+    medians = quantiles(values, ["curve"], {"median": 0.5}).select("curve", "median").collect()
+    scaled = {curve: errors[curve] / (6 * median) for curve, median in medians if median > 0}
+    return {curve: F.greatest(1 - error**2, F.lit(0.0)) ** 2 for curve, error in scaled.items()}

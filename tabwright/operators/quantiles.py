@@ -20,8 +20,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 CELLS_PER_RANGE = 4096
 
-# The sketch behind approximate quantiles is off by at most n / this many ranks.
-SKETCH_ACCURACY = 2500
+# An approximate quantile is off by less than this share of the ranks.
+RANK_ERROR = 0.001
 
 
 def extent(value: str = "value") -> list[Column]:
@@ -34,27 +34,29 @@ def extent(value: str = "value") -> list[Column]:
 
 
 def values_at_ranks(
-    values: DataFrame, keys: Sequence[str], groups: DataFrame, ranks: Column
+    values: DataFrame, keys: Sequence[str], groups: DataFrame, ranks: Column, error: float = 0.0
 ) -> DataFrame:
     """Add to each group `at_rank`, a map from rank (counted from 0) to the value at that rank.
 
     `values` holds non-null `keys` and a finite `value`. `groups` has one row per key, with the
     number `n` of its values and bounds `min_value` and `max_value` on them. `ranks` is an
-    expression over `groups` that gives a short array.
+    expression over `groups` that gives a short array. With an `error`, narrowing stops as soon as
+    a range holds only that share of its group, and the range's lowest value stands in.
     """
     if not keys:
         raise ValueError("selection needs a key column; `finite_values` provides one")
     sort_rows = QUANTILE_SORT_ROWS.get(values.sparkSession)
-    is_one_value = F.col("_low") == F.col("_high")
-    is_narrow = is_one_value | (F.col("_inside") <= sort_rows)
+    is_settled = (F.col("_low") == F.col("_high")) | (F.col("_inside") <= F.col("_slack"))
+    is_narrow = is_settled | (F.col("_inside") <= sort_rows)
     whole_range = {
         "_low": F.col("min_value"),
         "_high": F.col("max_value"),
         "_inside": F.col("n"),
+        "_slack": F.floor(F.col("n") * error),
         "_before": F.lit(0).cast("bigint"),
         "_ranks": F.array_distinct(ranks.cast("array<bigint>")),
     }
-    progress = {"wide": F.count_if(~is_narrow), "open": F.count_if(~is_one_value)}
+    progress = {"wide": F.count_if(~is_narrow), "open": F.count_if(~is_settled)}
     ranges = start = measure(groups.withColumns(whole_range), **progress)
     values = values.select(*as_columns(keys), "value")
     while ranges.figures["wide"]:
@@ -84,7 +86,7 @@ def _narrow(
     cells = (
         attach(values, ranges, keys)
         .where(value.between(low, high))
-        .groupBy(*as_columns(keys), "_before", "_ranks", cell.alias("_position"))
+        .groupBy(*as_columns(keys), "_slack", "_before", "_ranks", cell.alias("_position"))
         .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_inside"))
     )
     before, inside = F.col("_before"), F.col("_inside")
@@ -109,17 +111,12 @@ def quantiles(
     """Per group of finite values: its `extent`, any further `figures` and the named quantiles.
 
     An exact quantile is interpolated linearly at position p * (n - 1) of the sorted values.
-    `approximate` takes a single pass with a fixed-size sketch instead.
+    `approximate` saves passes by settling for a value within `RANK_ERROR` of that position.
     """
-    grouped = values.groupBy(*as_columns(keys))
-    if approximate:
-        sketch = F.percentile_approx("value", list(probabilities.values()), SKETCH_ACCURACY)
-        named = (sketch[at].alias(name) for at, name in enumerate(probabilities))
-        return grouped.agg(*extent(), *figures, *named)
-
+    groups = values.groupBy(*as_columns(keys)).agg(*extent(), *figures)
     positions = {name: (F.col("n") - 1) * p for name, p in probabilities.items()}
     ranks = F.array(*(side(at) for at in positions.values() for side in (F.floor, F.ceil)))
-    found = values_at_ranks(values, keys, grouped.agg(*extent(), *figures), ranks)
+    found = values_at_ranks(values, keys, groups, ranks, RANK_ERROR if approximate else 0.0)
 
     def interpolated(position: Column) -> Column:
         below, above = F.col("at_rank")[F.floor(position)], F.col("at_rank")[F.ceil(position)]

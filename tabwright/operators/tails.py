@@ -1,43 +1,88 @@
-"""Tail probabilities of finished test statistics, by the finite sums for whole degrees of freedom.
+"""Tail probabilities of finished test statistics, from the incomplete beta and gamma functions.
 
-See Abramowitz and Stegun, Handbook of Mathematical Functions, sections 26.4 and 26.7. Very many
-degrees of freedom take the normal approximations given there.
+Both are evaluated by the series and continued fractions of Abramowitz and Stegun, Handbook of
+Mathematical Functions, 6.5.29, 6.5.31 and 26.5.8. A trillion rows would cancel most digits of a
+double, so the arithmetic is decimal, and the same method serves every number of degrees of freedom.
 """
 
 import math
-
-import numpy as np
+from collections.abc import Iterator
+from decimal import MIN_EMIN, Context, Decimal, localcontext
+from itertools import count
 
 SIGNIFICANCE = 0.05
 
-_MAX_SUMMED_DOF = 200_000
+_DIGITS = Context(prec=40, Emin=MIN_EMIN)
+_CONVERGED = Decimal("1e-28")
+
+# The divisors of the odd powers in Stirling's series for the logarithm of the gamma function.
+_STIRLING_DIVISORS = (12, -360, 1260, -1680, 1188)
+
+
+def _log_gamma(x: Decimal) -> Decimal:
+    shifted = x + 30
+    series = sum(1 / (by * shifted ** (2 * k + 1)) for k, by in enumerate(_STIRLING_DIVISORS))
+    scale = (Decimal(math.tau) / shifted).sqrt() / math.prod(x + k for k in range(30))
+    return shifted * (shifted.ln() - 1) + series + scale.ln()
+
+
+def _continued_fraction(first: Decimal, terms: Iterator[tuple[Decimal, Decimal]]) -> Decimal:
+    """first + a1 / (b1 + a2 / (b2 + ...)), by Lentz's method."""
+    value, upper, lower = first, first, Decimal(0)
+    for a, b in terms:
+        upper, lower = b + a / upper, 1 / (b + a * lower)
+        value *= upper * lower
+        if abs(upper * lower - 1) < _CONVERGED:
+            break
+    return value
+
+
+def _lower_beta(a: Decimal, b: Decimal, x: Decimal) -> Decimal:
+    """The regularised incomplete beta function."""
+    if x > (a + 1) / (a + b + 2) + _CONVERGED:
+        return 1 - _lower_beta(b, a, 1 - x)
+
+    def terms() -> Iterator[tuple[Decimal, Decimal]]:
+        for m in count():
+            yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), Decimal(1)
+            yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), Decimal(1)
+
+    front = a * x.ln() + b * (1 - x).ln() + _log_gamma(a + b) - _log_gamma(a + 1) - _log_gamma(b)
+    return front.exp() / _continued_fraction(Decimal(1), terms())
+
+
+def _upper_gamma(a: Decimal, x: Decimal) -> Decimal:
+    """The regularised upper incomplete gamma function."""
+    front = (a * x.ln() - x - _log_gamma(a)).exp()
+    if x > a + 1:
+        terms = ((m * (a - m), x + 2 * m + 1 - a) for m in count(1))
+        return front / _continued_fraction(x + 1 - a, terms)
+    total = term = 1 / a
+    while term > total * _CONVERGED:
+        a += 1
+        term *= x / a
+        total += term
+    return 1 - front * total
 
 
 def chi_square_tail(statistic: float, dof: int) -> float:
     """The probability of a chi-square value above `statistic`; 1 without degrees of freedom."""
     if dof <= 0 or statistic <= 0:
         return 1.0
-    if dof > _MAX_SUMMED_DOF:
-        variance = 2 / (9 * dof)
-        return math.erfc((math.cbrt(statistic / dof) - 1 + variance) / math.sqrt(2 * variance)) / 2
-    half = statistic / 2
-    powers = (dof / 2 - step for step in range(1, dof // 2 + 1))
-    total = math.fsum(math.exp(a * math.log(half) - half - math.lgamma(a + 1)) for a in powers)
-    return min(1.0, total + (math.erfc(math.sqrt(half)) if dof % 2 else 0.0))
+    with localcontext(_DIGITS):
+        return float(_upper_gamma(Decimal(dof) / 2, Decimal(statistic) / 2))
+
+
+def f_tail(statistic: float, model_dof: int, residual_dof: int) -> float:
+    """The probability of an F value above `statistic`."""
+    with localcontext(_DIGITS):
+        x = residual_dof / (residual_dof + model_dof * Decimal(max(statistic, 0.0)))
+        return float(_lower_beta(Decimal(residual_dof) / 2, Decimal(model_dof) / 2, x))
 
 
 def student_two_sided(t: float, dof: int) -> float:
     """The probability of a Student's t value further from zero than `t`."""
-    if math.isinf(t):
-        return 0.0
-    if dof > _MAX_SUMMED_DOF:
-        return math.erfc(abs(t) * (1 - 1 / (4 * dof)) / math.sqrt(2 + t * t / dof))
-    angle = math.atan(abs(t) / math.sqrt(dof))
-    sine, cosine = math.sin(angle), math.cos(angle)
-    orders = np.arange(2 + dof % 2, dof - 1, 2)
-    series = (dof > 1) + float(np.cumprod((orders - 1) / orders * cosine**2).sum())
-    inside = 2 / math.pi * (angle + sine * cosine * series) if dof % 2 else sine * series
-    return max(0.0, 1 - inside)
+    return f_tail(t * t, 1, dof)
 
 
 def student_critical(confidence: float, dof: int) -> float:

@@ -16,7 +16,14 @@ from tabwright.operators.lowess import residual_lowess
 from tabwright.operators.quantiles import quantiles
 from tabwright.settings import QUANTILE_SORT_ROWS
 from tests import brute_force
-from tests.support import assert_same_rows, configured, frame, physical_plan, rows
+from tests.support import (
+    assert_same_rows,
+    configured,
+    frame,
+    largest_partition_share,
+    physical_plan,
+    rows,
+)
 
 VALUES = [1.0, 2.0, 2.0, 3.0, 3.0, 4.0, 5.0, 100.0, None, math.nan, -math.inf]
 PROBABILITIES = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "highest": 1.0}
@@ -178,6 +185,43 @@ def test_chi_square_tail_at_the_five_percent_points(critical, dof):
     assert tails.chi_square_tail(critical, dof) == pytest.approx(0.05, abs=1e-6)
 
 
+@pytest.mark.parametrize("dof", [1, 2, 9, 10**3, 10**6, 10**9, 10**12])
+def test_f_tail_equals_its_closed_form_for_two_terms_at_any_size(dof):
+    for f in (0.0, 1e-4, 0.9, 3.0, 300.0):
+        expected = math.exp(-dof / 2 * math.log1p(2 * f / dof))
+        assert tails.f_tail(f, 2, dof) == pytest.approx(expected, rel=1e-12, abs=0)
+
+
+def test_tails_keep_their_digits_far_out_and_at_a_billion_degrees_of_freedom():
+    assert tails.chi_square_tail(1200.0, 2) == pytest.approx(math.exp(-600), rel=1e-12, abs=0)
+    assert tails.student_two_sided(math.inf, 5) == 0.0
+    dof, t = 10**9, 2.0
+    first_order = math.exp(-t * t / 2) / math.sqrt(math.tau) * (t**3 + t) / (2 * dof)
+    expected = math.erfc(t / math.sqrt(2)) + first_order
+    assert tails.student_two_sided(t, dof) == pytest.approx(expected, rel=1e-12)
+    at_the_mean = 0.5 - 1 / (3 * math.sqrt(math.pi * dof))
+    assert tails.chi_square_tail(dof, dof) == pytest.approx(at_the_mean, rel=1e-12)
+
+
+def test_a_crosstab_counts_every_level(spark):
+    df = frame(spark, "a STRING, b STRING", ("F", "Yes"), ("F", "yes"), ("M", "Unknown"))
+    assert_same_rows(contingency.crosstab(df, "a", "b"), [("F", 0, 1, 1), ("M", 1, 0, 0)])
+    cells = rows(contingency.crosstab(df, "a", "b", wide=False))
+    assert (len(cells), sum(n for *_, n in cells)) == (6, 3)
+
+
+def test_a_large_grid_of_cells_is_built_by_all_tasks(spark):
+    df = spark.range(20_000).selectExpr("string(id % 1500) AS a", "string(id % 1499) AS b")
+    assert largest_partition_share(contingency.chi_square_test(df, "a", "b").select("a")) < 0.25
+
+
+def test_distant_kernels_count_when_the_bandwidth_is_tiny(spark):
+    values = np.append(np.zeros(200), 1.0) * 1e-40
+    curve = kernel_density(frame(spark, "v DOUBLE", *values), ["v"]).orderBy("point").toPandas()
+    exact = brute_force.kernel_density(values, curve["x"].to_numpy())
+    assert curve["density"].to_numpy() == pytest.approx(np.where(exact >= 1e-12, exact, 0))
+
+
 @pytest.mark.parametrize("pairs", [[(1, 1), (2, 2)], [(1, 1), (1, 2), (1, 3)]])
 def test_prediction_fit_needs_three_pairs_and_some_spread(spark, pairs):
     assert rows(prediction_fit(frame(spark, "x INT, y INT", *pairs), "x", "y")) == []
@@ -191,3 +235,13 @@ def test_lowess_equals_the_literal_method(spark, shape):
     df = frame(spark, "x DOUBLE, y DOUBLE", *zip(x, y), (None, 1.0), (1.0, math.nan))
     expected = zip(range(50), *brute_force.lowess(x, y))
     assert_same_rows(residual_lowess(df, "x", "y"), expected)
+
+
+def test_curves_that_share_their_passes_may_stop_at_different_refits(spark):
+    x = np.linspace(0, 6, 200)
+    curves = {"wavy": (x, np.sin(3 * x)), "flat": (x + 9, 0 * x), "one stack": (0 * x, x)}
+    pairs = [(name, *pair) for name, curve in curves.items() for pair in zip(*curve)]
+    df = frame(spark, "g STRING, x DOUBLE, y DOUBLE", *pairs)
+    trends = (zip([name] * 50, range(50), *brute_force.lowess(*curves[name])) for name in curves)
+    assert_same_rows(residual_lowess(df, "x", "y", by="g"), [row for t in trends for row in t])
+    assert rows(residual_lowess(df.limit(0), "x", "y")) == []
