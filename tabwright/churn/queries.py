@@ -135,6 +135,12 @@ def churn_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare_models(spark, regression.fit_models(_design(spark, sf_dir)))
 
 
+def churn_model_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole summary of both models, with residual diagnostics and their p-values, as saved."""
+    output = new_work_dir(spark, "churn-summary")
+    return regression.run_model_summary(spark, table_path(sf_dir, TABLE), output)
+
+
 def churn_backward_elimination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model reduced one term at a time, with a refit after each."""
     return backward_elimination(spark, regression.fit_full_model(_design(spark, sf_dir)))

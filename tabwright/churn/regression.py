@@ -1,12 +1,11 @@
 """The linear probability model of churn, in full and reduced to its significant terms."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.churn.preparation import prepare_features
 from tabwright.churn.schema import read_accounts
+from tabwright.models.diagnostics import summarize_models
 from tabwright.models.ols import (
     LinearFit,
     compare_models,
@@ -17,8 +16,7 @@ from tabwright.models.ols import (
     prune_by_pvalue,
 )
 from tabwright.operators.lowess import residual_lowess
-from tabwright.operators.reshape import stack
-from tabwright.plans.concurrency import run_together
+from tabwright.plans.concurrency import write_together
 from tabwright.sources.reports import write_report
 
 RESPONSE = "churn_yes"
@@ -76,12 +74,21 @@ def run_regression(spark: SparkSession, source: str, output: str) -> DataFrame:
     return ols_coefficients(spark, fits).withColumn("p_value", F.round("p_value", 6))
 
 
-def residual_trends(design: DataFrame) -> DataFrame:
-    """Per model, the smoothed residual along the fitted values; a sound model's is flat."""
-
-    def trend(model: str, fit: LinearFit) -> DataFrame:
-        return residual_lowess(fitted_residuals(design, {model: fit}), "fitted", "residual")
+def run_model_summary(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Fit both models and return their whole summaries, with tests of the residuals.
 
+    `output` gets the tables `summary` and `coefficients`.
+    """
+    design = design_table(read_accounts(spark, source))
     fits = fit_models(design)
-    curves = run_together(design.sparkSession, [partial(trend, *item) for item in fits.items()])
-    return stack(dict(zip(fits, curves)), "model")
+    tables = {
+        "summary": summarize_models(design, fits, order_by="caseorder"),
+        "coefficients": ols_coefficients(spark, fits),
+    }
+    return write_together(spark, tables, output)["summary"]
+
+
+def residual_trends(design: DataFrame) -> DataFrame:
+    """Per model, the smoothed residual along the fitted values; a sound model's is flat."""
+    residuals = fitted_residuals(design, fit_models(design))
+    return residual_lowess(residuals, "fitted", "residual", by="model")

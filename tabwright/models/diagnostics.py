@@ -1,19 +1,32 @@
 """Checks of a least-squares fit's assumptions."""
 
 import math
+from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_column
-from tabwright.models.ols import CONST, LinearFit
+from tabwright.models.ols import CONST, LinearFit, compare_models
+from tabwright.operators.tails import chi_square_tail, f_tail
 from tabwright.plans.concurrency import run_together
 from tabwright.plans.sizing import local_frame
 
 # Consecutive rows are compared within runs of this many key bits, so no window exceeds 65,536 rows.
 _RUN_BITS = 16
 
+# A smaller p-value is given as 0.
+_SMALLEST_P = 1e-300
+
+_SUMMARY_COUNTS = "model STRING, n_rows BIGINT, n_terms INT, df_model INT, df_residual BIGINT"
+_SUMMARY_FIGURES = (
+    *("r2", "adj_r2", "f_statistic", "f_p_value", "log_likelihood", "aic", "bic"),
+    *("skewness", "kurtosis", "omnibus", "omnibus_p_value", "jarque_bera", "jarque_bera_p_value"),
+    *("durbin_watson", "condition_number"),
+)
+
 
 def ols_fit_summary(df: DataFrame, fit: LinearFit, order_by: str) -> DataFrame:
     """One row on the residuals' shape, normality and serial correlation, and on conditioning.
@@ -46,6 +59,33 @@ def ols_fit_summary(df: DataFrame, fit: LinearFit, order_by: str) -> DataFrame:
     )
 
 
+def summarize_models(df: DataFrame, fits: Mapping[str, LinearFit], order_by: str) -> DataFrame:
+    """One row per named `model` that has terms: its measures of fit and its `ols_fit_summary`.
+
+    The F, omnibus and Jarque-Bera statistics each come with their p-value.
+    """
+    spark = df.sparkSession
+
+    def summarize(measures: dict) -> tuple:
+        fit = fits[measures["model"]]
+        row = measures | ols_fit_summary(df, fit, order_by).first().asDict()
+        predictors = len(set(fit.terms) - {CONST})
+        tests = {
+            "f_p_value": ("f_statistic", lambda f: f_tail(f, predictors, fit.dof)),
+            "omnibus_p_value": ("omnibus", partial(chi_square_tail, dof=2)),
+            "jarque_bera_p_value": ("jarque_bera", partial(chi_square_tail, dof=2)),
+        }
+        for name, (statistic, tail) in tests.items():
+            p_value = None if row[statistic] is None else tail(row[statistic])
+            row[name] = 0.0 if p_value and p_value < _SMALLEST_P else p_value
+        counts = row["model"], fit.n, len(fit.terms), predictors, fit.dof
+        return *counts, *(row[name] for name in _SUMMARY_FIGURES)
+
+    models = [partial(summarize, row.asDict()) for row in compare_models(spark, fits).collect()]
+    schema = ", ".join([_SUMMARY_COUNTS, *(f"{name} DOUBLE" for name in _SUMMARY_FIGURES)])
+    return local_frame(spark, run_together(spark, models), schema)
+
+
 def squared_successive_differences(df: DataFrame, value: Column, order_by: str) -> DataFrame:
     """One row: the `total` of the squared steps of `value` along a unique integer key.
 

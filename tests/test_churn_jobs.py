@@ -113,6 +113,28 @@ def test_residual_diagnostics(spark, folder, accounts, models):
     assert_same_rows(queries.churn_residual_diagnostics(spark, folder), [expected])
 
 
+def test_the_summary_diagnoses_each_model_on_its_own_residuals(spark, folder, accounts, models):
+    summary = queries.churn_model_summary(spark, folder)
+    comparison = queries.churn_model_comparison(spark, folder)
+    assert_same_rows(summary.select(*comparison.columns), comparison.collect())
+    for row in summary.collect():
+        terms, residuals = (models[row.model][part] for part in ("terms", "residuals"))
+        scores = (residuals - residuals.mean()) / residuals.std()
+        assert row.df_model == len({*terms} - {"const"})
+        assert row.df_residual == len(scores) - len(terms)
+        assert (row.skewness, row.kurtosis) == pytest.approx([(scores**n).mean() for n in (3, 4)])
+        jumps = (np.diff(residuals) ** 2).sum() / (residuals**2).sum()
+        assert row.durbin_watson == pytest.approx(jumps)
+        assert row.condition_number == pytest.approx(np.linalg.cond(accounts[terms]))
+        for name in ("omnibus", "jarque_bera"):
+            assert math.log(row[f"{name}_p_value"]) == pytest.approx(-row[name] / 2)
+        # The F density, integrated from the statistic on.
+        a, b, f = row.df_model / 2, row.df_residual / 2, row.f_statistic + np.linspace(0, 99, 10**6)
+        scale = a * math.log(a / b) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+        density = np.exp(scale + (a - 1) * np.log(f) - (a + b) * np.log1p(a * f / b))
+        assert row.f_p_value == pytest.approx(np.trapezoid(density, f), rel=1e-5, abs=0)
+
+
 def test_residual_trend(spark, folder, accounts, models):
     expected = []
     for name, model in models.items():
