@@ -8,7 +8,7 @@ from tabwright.operators.contingency import crosstab, crosstab_margins
 from tabwright.operators.correlation import correlation_with
 from tabwright.operators.distributions import describe, histogram, histogram_auto, scatter_grid
 from tabwright.plans.workspace import new_work_dir
-from tabwright.readmissions import association, dashboard
+from tabwright.readmissions import association, dashboard, preparation
 from tabwright.sources.tables import load_table, table_path
 from tabwright.streaming.feeds import Feed
 
@@ -23,6 +23,17 @@ ACUTE_CARE = {
 MEASURES = ("totalcharge", "additional_charges", "vitd_levels")
 
 
+def readmission_prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The extract with its time zones collapsed to a few labels, as saved with its categories."""
+    output = new_work_dir(spark, "extract")
+    return preparation.run_preparation(spark, table_path(sf_dir, TABLE), output)
+
+
+def readmission_category_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The levels of the prepared extract's categorical columns, with their codes."""
+    return preparation.extract_levels(load_table(spark, sf_dir, TABLE))
+
+
 def readmission_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All dashboard views, with both filters open."""
     return dashboard.run_dashboard(spark, table_path(sf_dir, TABLE))
@@ -66,9 +77,8 @@ def overweight_gender_crosstab(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def overweight_gender_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stacked bars of patients who are and are not overweight: one wide row per gender."""
-    bars = crosstab(load_table(spark, sf_dir, TABLE), "gender", "overweight", ["No", "Yes"])
-    return bars.toDF("gender", "not_overweight", "overweight")
+    """The stacked bars of overweight by gender: one segment per gender and answer in the data."""
+    return crosstab(load_table(spark, sf_dir, TABLE), "gender", "overweight", wide=False)
 
 
 def readmission_category_shares(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
+from tabwright.admissions.sql import ZONE_LABEL
 from tabwright.operators import sql
+from tabwright.readmissions.preparation import CATEGORIES
 from tabwright.readmissions.schema import FACTORS
 
 _TABLE = "readmissions"
@@ -128,10 +130,8 @@ UNION ALL SELECT 'column_total', 'All', gender, count(*) FROM known GROUP BY ALL
 UNION ALL SELECT 'grand_total', 'All', 'All', count(*) FROM known
 """
 
-OVERWEIGHT_GENDER_BARS = """
-SELECT gender, count(*) FILTER (overweight = 'No') AS not_overweight,
-    count(*) FILTER (overweight = 'Yes') AS overweight
-FROM readmissions WHERE gender IS NOT NULL AND overweight IS NOT NULL GROUP BY gender
+OVERWEIGHT_GENDER_BARS = f"""
+SELECT gender, overweight, n FROM ({OVERWEIGHT_GENDER_CROSSTAB}) WHERE kind = 'cell'
 """
 
 READMISSION_CATEGORY_SHARES = sql.value_shares(
@@ -164,3 +164,13 @@ VITAMIN_D_CHARGE_CORRELATIONS = f"""
 SELECT column_a AS column_name, n, r
 FROM ({sql.correlations(_TABLE, ["totalcharge", "additional_charges"], ["vitd_levels"])})
 """
+
+READMISSION_PREPARE = f"SELECT * REPLACE ({ZONE_LABEL} AS timezone) FROM {_TABLE}"
+
+READMISSION_CATEGORY_LEVELS = f"""
+SELECT column_name, value AS level, (row_number() OVER (PARTITION BY column_name ORDER BY
+    if(column_name SIMILAR TO 'age|item.', TRY_CAST(value AS INTEGER), 0), value) - 1)::INTEGER
+    AS code
+FROM ({sql.long_form(f"({READMISSION_PREPARE})", CATEGORIES, "VARCHAR")})
+WHERE value IS NOT NULL GROUP BY column_name, value
+"""
