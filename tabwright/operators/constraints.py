@@ -97,6 +97,16 @@ def check_type_limits(
     )
 
 
+def limit_problems(limits: Mapping[str, str]) -> Column:
+    """What `check_type_limits` finds in a row, as text like 'name: too_long'; empty if nothing."""
+    texts = {name: as_column(name).cast("string") for name in limits}
+    problems = (
+        F.when(is_filled(text), F.concat(F.lit(f"{name}: "), _limit_problem(text, limits[name])))
+        for name, text in texts.items()
+    )
+    return F.concat_ws(", ", *problems)
+
+
 def period_check(df: DataFrame, year: str, month: str, by: Sequence[str] = ()) -> DataFrame:
     """Whether each group lies in a single month: its `status`, and `year` and `month` if 'ok'."""
     periods = distinct_rows(df, [*by, year, month]).groupBy(*as_columns(by))

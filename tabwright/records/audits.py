@@ -10,6 +10,7 @@ from tabwright.operators.constraints import check_foreign_key, check_type_limits
 from tabwright.operators.filters import drop_nulls, filter_non_blank
 from tabwright.operators.reshape import stack
 from tabwright.plans.concurrency import run_together
+from tabwright.plans.sizing import Observed
 from tabwright.records.patients import patient_versions
 from tabwright.records.schema import DETAIL_TABLES, LISTING_LIMITS, RECORD_LIMITS
 from tabwright.sources.tables import write_table
@@ -67,7 +68,9 @@ def audit_tables(
     }
 
     def store(name: str) -> int:
-        return write_table(audits[name], f"{folder}/{name}").count()
+        findings = Observed(audits[name], rows=F.count("*"))
+        write_table(findings.frame, f"{folder}/{name}")
+        return findings.figures()["rows"]
 
     counts = run_together(records.sparkSession, [partial(store, name) for name in audits])
     return dict(zip(audits, counts))

@@ -5,20 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.columns import rename_columns
 from tabwright.operators.joins import bridge_join
 from tabwright.operators.ordering import surrogate_key
-from tabwright.records.schema import CATALOG_COLUMNS, CATALOG_FILE_SCHEMA, TABLE_SCHEMAS
+from tabwright.records.schema import TABLE_SCHEMAS
+from tabwright.records.staging import read_listings
 from tabwright.sources.files import exists
-from tabwright.sources.inputs import read_input
 from tabwright.sources.tables import insert_select, scan_table
 
 
-def read_listings(spark: SparkSession, source: str) -> DataFrame:
-    """Listings from Parquet, or from a delivered CSV in which every value must fit its type."""
-    return rename_columns(read_input(spark, source, CATALOG_FILE_SCHEMA), CATALOG_COLUMNS)
-
-
 def run_catalog_load(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Append a delivery to the catalogue table, continuing its ids; return the whole table.
 

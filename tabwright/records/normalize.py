@@ -3,27 +3,33 @@
 Rows that break a constraint are kept and reported, where a database would refuse the whole load.
 """
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.text import is_filled
 from tabwright.functions.times import parse_us_date
-from tabwright.operators.filters import distinct_rows, filter_non_blank
-from tabwright.operators.ordering import surrogate_key
-from tabwright.operators.reshape import melt, stack
-from tabwright.plans.concurrency import write_together
-from tabwright.plans.sizing import local_frame
+from tabwright.operators.columns import cast_columns
+from tabwright.operators.filters import distinct_rows, drop_nulls
+from tabwright.operators.ordering import reserve_ids, running_place, surrogate_key
+from tabwright.operators.reshape import as_rows, melt, record, stack
+from tabwright.plans.concurrency import run_together, write_together
+from tabwright.plans.sizing import local_frame, measure
+from tabwright.plans.skew import attach, attach_many
 from tabwright.records.audits import audit_tables
-from tabwright.records.catalog import link_trackers, read_listings
 from tabwright.records.patients import patient_versions
-from tabwright.records.schema import DETAIL_TABLES, RECORD_LIMITS, RECORD_SCHEMA, TABLE_SCHEMAS
-from tabwright.sources.inputs import read_input
+from tabwright.records.schema import (
+    DETAIL_TABLES,
+    LISTING_SCHEMA,
+    RECORD_LIMITS,
+    RECORD_SCHEMA,
+    TABLE_SCHEMAS,
+)
+from tabwright.records.staging import read_listings, read_records
+from tabwright.records.store import Tables, start_generation
 from tabwright.sources.reports import write_report
-from tabwright.sources.tables import scan_table
-
-Tables = Mapping[str, DataFrame]
+from tabwright.sources.tables import write_table
 
 
 def patient_table(records: DataFrame) -> DataFrame:
@@ -32,42 +38,62 @@ def patient_table(records: DataFrame) -> DataFrame:
     return surrogate_key(patients, order_by=patients.columns)
 
 
-def detail_table(records: DataFrame, name: str) -> DataFrame:
-    """One of the `DETAIL_TABLES`: a row per staging row whose entry is not blank."""
-    source, column = DETAIL_TABLES[name]
-    value = parse_us_date(source) if RECORD_LIMITS[source] == "DATE" else F.col(source)
-    entries = filter_non_blank(records, source)
-    return surrogate_key(entries.select("patient_id", value.alias(column)))
-
-
-def tracker_table(records: DataFrame, fitness_records: DataFrame) -> DataFrame:
-    """The bridge from patients to every numbered listing of the model that they wear."""
-    return surrogate_key(link_trackers(records, fitness_records).drop("model_name"))
+def child_tables(
+    records: DataFrame,
+    fitness_records: DataFrame | None = None,
+    last_ids: Mapping[str, int] | None = None,
+) -> Tables:
+    """The four `DETAIL_TABLES` and, given the numbered listings, the bridge `trackers`.
 
-
-def detail_builders(records: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The four detail tables, for `write_together`."""
-    return {name: partial(detail_table, records, name) for name in DETAIL_TABLES}
+    A detail table has a row per staging row whose entry is not blank. The bridge has one for every
+    listing of the model that a staging row names. Ids go on from `last_ids`. One scan numbers all
+    tables: a staging row reserves an id per listing, and each link adds its listing's rank to that.
+    """
+    one = F.lit(1).cast("bigint")
+    entries = [
+        record(table_name=name, entry=F.col(source), size=F.when(is_filled(source), one))
+        for name, (source, _) in DETAIL_TABLES.items()
+    ]
+    if fitness_records is not None:
+        listings = drop_nulls(fitness_records.select("model_name", "id"))
+        listings = listings.toDF("entry", "fitness_record_id")
+        ranked = running_place(listings, ["fitness_record_id"], "rank", by=["entry"], start=0)
+        sizes = measure(ranked.frame.groupBy("entry").count().toDF("tracker", "links"))
+        records = attach(records, sizes, ["tracker"], "left")
+        entries.append(record(table_name="trackers", entry=F.col("tracker"), size=F.col("links")))
+
+    starts = {name: (last_ids or {}).get(name, 0) + 1 for name in TABLE_SCHEMAS}
+    filled = records.select("patient_id", as_rows(entries)).where("size > 0")
+    numbered, tables = reserve_ids(filled, "table_name", "size", starts), {}
+    for name, (source, column) in DETAIL_TABLES.items():
+        value = parse_us_date("entry") if RECORD_LIMITS[source] == "DATE" else F.col("entry")
+        own = numbered.where(F.col("table_name") == name)
+        tables[name] = own.select(F.col("first_id").alias("id"), "patient_id", value.alias(column))
+    if fitness_records is not None:
+        links = attach_many(numbered.where("table_name = 'trackers'"), ranked, ["entry"])
+        tables["trackers"] = links.withColumn("id", F.col("first_id") + F.col("rank"))
+    return {name: cast_columns(rows, TABLE_SCHEMAS[name]) for name, rows in tables.items()}
 
 
 def normalize_tables(records: DataFrame, listings: DataFrame, folder: str) -> Tables:
-    """Write all seven tables, parents first, and return them as stored."""
-    spark = records.sparkSession
-    builders = {
-        "patients": partial(patient_table, records),
-        "fitness_records": partial(surrogate_key, listings),
-    }
-    parents = write_together(spark, builders, folder)
-    bridge = {"trackers": partial(tracker_table, records, parents["fitness_records"])}
-    return parents | write_together(spark, bridge | detail_builders(records), folder)
+    """Write all seven tables under their declared types, parents first; return them as stored.
 
+    Deliveries that were loaded on top of earlier tables in this folder no longer count.
+    """
+    spark, records = records.sparkSession, cast_columns(records, RECORD_SCHEMA)
+    start_generation(spark, folder)
+
+    def listings_and_children() -> tuple[DataFrame, Tables]:
+        numbered = surrogate_key(cast_columns(listings, LISTING_SCHEMA))
+        stored = write_table(numbered, f"{folder}/fitness_records")
+        return stored, child_tables(records, stored)
 
-def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """The seven tables that `normalize_tables` wrote to a folder."""
-    return {
-        name: scan_table(spark, f"{folder}/{name}", schema)
-        for name, schema in TABLE_SCHEMAS.items()
-    }
+    patients, (fitness_records, children) = run_together(
+        spark,
+        [lambda: write_table(patient_table(records), f"{folder}/patients"), listings_and_children],
+    )
+    parents = {"patients": patients, "fitness_records": fitness_records}
+    return parents | write_together(spark, children, folder)
 
 
 def table_summary(tables: Tables) -> DataFrame:
@@ -113,7 +139,7 @@ def run_normalization(spark: SparkSession, records: str, catalog: str, folder: s
     The findings are stored under `audits` and counted in the folder's report. Every table is
     overwritten, so a run that was stopped can simply be started again.
     """
-    staged = read_input(spark, records, RECORD_SCHEMA, reused=True)
+    staged = read_records(spark, records, reused=True)
     tables = normalize_tables(staged, read_listings(spark, catalog), folder)
     write_report(spark, folder, audit_tables(tables, staged, f"{folder}/audits"))
     return table_summary(tables)

@@ -16,7 +16,7 @@ from tabwright.plans.sizing import measure
 from tabwright.plans.skew import attach
 from tabwright.plans.workspace import stage
 from tabwright.records.schema import PATIENT_DETAILS, RECORD_SCHEMA, UPDATE_SCHEMA
-from tabwright.sources.inputs import read_input
+from tabwright.records.staging import read_records, read_updates
 from tabwright.sources.merged_table import MergedTable
 from tabwright.sources.tables import scan_table, write_table
 
@@ -47,7 +47,9 @@ class PatientTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
-        self._patients = MergedTable(spark, f"{path}/patients", _STORED_SCHEMA, _latest)
+        self._patients = MergedTable(
+            spark, f"{path}/patients", _STORED_SCHEMA, _latest, ["patient_id"]
+        )
         self._anonymous = MergedTable(
             spark, f"{path}/set_aside/updates", UPDATE_SCHEMA, DataFrame.distinct
         )
@@ -119,6 +121,6 @@ class PatientTable:
 def run_upsert(spark: SparkSession, records: str, updates: str, table: str) -> DataFrame:
     """Merge a delivery into the patient table, first creating it from `records` if it is new."""
     patients = PatientTable(spark, table)
-    patients.start_from(read_input(spark, records, RECORD_SCHEMA))
-    patients.merge(read_input(spark, updates, UPDATE_SCHEMA))
+    patients.start_from(read_records(spark, records))
+    patients.merge(read_updates(spark, updates))
     return patients.read()

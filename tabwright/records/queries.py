@@ -7,7 +7,7 @@ from tabwright.operators.ordering import surrogate_key
 from tabwright.operators.reshape import stack
 from tabwright.plans.concurrency import write_together
 from tabwright.plans.workspace import new_work_dir
-from tabwright.records import audits, catalog, normalize, patients, reports, streams
+from tabwright.records import audits, catalog, incremental, normalize, patients, reports, streams
 from tabwright.sources.tables import load_table, table_path, write_table
 from tabwright.streaming.feeds import Feed
 
@@ -25,6 +25,15 @@ def records_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     return normalize.run_normalization(spark, records, listings, new_work_dir(spark, "records"))
 
 
+def records_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every patient with their rows in each table, after all updates are loaded on top of them."""
+    folder = new_work_dir(spark, "records")
+    records, listings = load_table(spark, sf_dir, RECORDS), load_table(spark, sf_dir, LISTINGS)
+    normalize.normalize_tables(records, listings, folder)
+    incremental.run_incremental_load(spark, table_path(sf_dir, UPDATES), folder)
+    return reports.run_patient_overview(spark, folder)
+
+
 def patients_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The patient table with gapless ids in key order, as written."""
     table = normalize.patient_table(load_table(spark, sf_dir, RECORDS))
@@ -33,8 +42,8 @@ def patients_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def patient_details_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four detail tables as written, one below the other."""
-    builders = normalize.detail_builders(load_table(spark, sf_dir, RECORDS))
-    tables = write_together(spark, builders, new_work_dir(spark, "records"))
+    details = normalize.child_tables(load_table(spark, sf_dir, RECORDS))
+    tables = write_together(spark, details, new_work_dir(spark, "records"))
     return stack(tables, "table_name").select(
         "table_name",
         "id",

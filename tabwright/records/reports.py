@@ -12,9 +12,10 @@ from tabwright.operators.joins import (
     left_join_chain,
 )
 from tabwright.operators.ordering import rank_rows, sort_rows
+from tabwright.operators.reshape import stack
 from tabwright.plans.workspace import checkpoint, stage
-from tabwright.records.normalize import Tables, read_tables
 from tabwright.records.schema import CATALOG_COLUMNS, DETAIL_TABLES, PATIENT_DETAILS
+from tabwright.records.store import Tables, read_tables
 
 SHORT_BATTERY_DAYS = 5
 
@@ -28,6 +29,15 @@ _EXPORTED_IDS = {
     "appointments": "appointment_id",
 }
 
+# The name of each child table's count in the overview.
+_COUNTS = {
+    "medical_conditions": "n_conditions",
+    "medications": "n_medications",
+    "allergies": "n_allergies",
+    "appointments": "n_appointments",
+    "trackers": "n_trackers",
+}
+
 
 def device_report(tables: Tables) -> DataFrame:
     """One row per patient and combination of their details and devices, ordered by name.
@@ -41,8 +51,8 @@ def device_report(tables: Tables) -> DataFrame:
     worn = bridge_join(tables["trackers"].drop("id"), devices, "fitness_record_id", "left")
     details = [tables[name].drop("id") for name in DETAIL_TABLES]
     patients = tables["patients"].select("patient_id", "name", "date_of_birth")
-    report = left_join_chain(patients, [*details, worn.drop("fitness_record_id")], "patient_id")
-    return sort_rows(report.drop("patient_id"), ["name"])
+    children = [*details, worn.drop("fitness_record_id")]
+    return left_join_chain(patients, children, "patient_id", order_by="name").drop("patient_id")
 
 
 def full_export(tables: Tables) -> DataFrame:
@@ -59,7 +69,7 @@ def full_export(tables: Tables) -> DataFrame:
         links.withColumnRenamed("id", "tracker_id"), listings.drop("id"), "listing", "left"
     ).drop("listing")
     details = [tables[name].withColumnRenamed("id", key) for name, key in _EXPORTED_IDS.items()]
-    export = left_join_cast_keys(patients, [*details, worn], "patient_id").select(
+    return left_join_cast_keys(patients, [*details, worn], "patient_id", "name_rank").select(
         "name_rank",
         "id",
         "patient_id",
@@ -69,7 +79,24 @@ def full_export(tables: Tables) -> DataFrame:
         "fitness_record_id",
         *CATALOG_COLUMNS.values(),
     )
-    return sort_rows(export, ["name_rank"])
+
+
+def patient_overview(tables: Tables) -> DataFrame:
+    """Each patient row with its patient's number of rows per child table, and last appointment."""
+    counts = [F.count_if(F.col("table_name") == t).alias(name) for t, name in _COUNTS.items()]
+    children = (
+        stack({table: tables[table] for table in _COUNTS}, "table_name")
+        .groupBy("patient_id")
+        .agg(*counts, F.max("last_appointment_date").alias("last_appointment_date"))
+    )
+    overview = tables["patients"].join(children, "patient_id", "left")
+    columns = [*tables["patients"].columns, *children.columns[1:]]
+    return overview.fillna(0, list(_COUNTS.values())).select(*columns)
+
+
+def run_patient_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every patient's details and devices in the normalised tables of a folder."""
+    return patient_overview(read_tables(spark, folder))
 
 
 def run_device_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,3 +139,30 @@ SELECT update_id, patient_id, model_name, brand_name, color
 FROM (SELECT DISTINCT ON (update_id) * FROM medical_updates)
     JOIN fitness_staging ON tracker = model_name
 """
+
+INCREMENTAL_LOAD_WITHOUT_IDS = f"""
+WITH accepted AS (
+    SELECT DISTINCT * FROM medical_updates
+    WHERE patient_id IS NOT NULL AND NOT coalesce(
+        length(name) > 50 OR length(gender) > 5 OR length(medical_conditions) > 100
+        OR length(medications) > 100 OR length(allergies) > 50
+        OR date_of_birth <> '' AND {_date("date_of_birth")} IS NULL
+        OR last_appointment_date <> '' AND {_date("last_appointment_date")} IS NULL, false)
+),
+staged AS (FROM medical_records UNION ALL BY NAME FROM accepted),
+patients AS (
+    SELECT DISTINCT * FROM ({_VERSIONS}) ANTI JOIN accepted USING (patient_id)
+    UNION ALL
+    SELECT patient_id, name, {_date("date_of_birth")}, gender FROM accepted
+    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY sent_at DESC, update_id DESC) = 1
+),
+models AS (SELECT model_name AS tracker, count(*) AS listings FROM fitness_staging GROUP BY ALL)
+SELECT patients.*,
+    count(*) FILTER (medical_conditions <> '') AS n_conditions,
+    count(*) FILTER (medications <> '') AS n_medications,
+    count(*) FILTER (allergies <> '') AS n_allergies,
+    count(*) FILTER (last_appointment_date <> '') AS n_appointments,
+    coalesce(sum(listings), 0)::BIGINT AS n_trackers,
+    max({_date("last_appointment_date")}) AS last_appointment_date
+FROM patients LEFT JOIN staged USING (patient_id) LEFT JOIN models USING (tracker) GROUP BY ALL
+"""

@@ -8,10 +8,9 @@ from tabwright.operators.filters import drop_nulls
 from tabwright.operators.joins import bridge_join
 from tabwright.plans.sizing import measure
 from tabwright.plans.workspace import cached
-from tabwright.records.catalog import read_listings
 from tabwright.records.patients import PatientTable
-from tabwright.records.schema import RECORD_SCHEMA, UPDATE_SCHEMA
-from tabwright.sources.inputs import read_input
+from tabwright.records.schema import UPDATE_SCHEMA
+from tabwright.records.staging import read_listings, read_records
 from tabwright.streaming.feeds import Feed, read_batches, write_batch
 from tabwright.streaming.repeats import first_arrivals
 
@@ -23,7 +22,7 @@ _LINK_SCHEMA = (
 def start_upserts(spark: SparkSession, records: str, updates: Feed, table: str) -> StreamingQuery:
     """Merge arriving updates into the patient table, creating it from `records` if it is new."""
     patients = PatientTable(spark, table)
-    patients.start_from(read_input(spark, records, RECORD_SCHEMA))
+    patients.start_from(read_records(spark, records))
     arrivals = updates.read(spark, UPDATE_SCHEMA)
     return updates.for_each_batch(arrivals, table, lambda batch, _: patients.merge(batch))
 

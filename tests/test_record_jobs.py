@@ -2,16 +2,31 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabwright.records import catalog, normalize, queries, reports, sql
+from tabwright.records import catalog, incremental, normalize, queries, reports, sql, streams
 from tabwright.records.patients import PatientTable
-from tabwright.records.schema import CATALOG_COLUMNS, RECORD_SCHEMA, UPDATE_SCHEMA
+from tabwright.records.schema import CATALOG_COLUMNS, RECORD_SCHEMA, TABLE_SCHEMAS, UPDATE_SCHEMA
+from tabwright.records.store import read_tables
 from tabwright.sources.reports import read_report
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows, sql_frame
-
+from tabwright.sources.tables import load_table, scan_table, table_path, write_table
+from tabwright.streaming.feeds import Feed
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    largest_partition_share,
+    rows,
+    sql_frame,
+    tables,
+)
+
+SMALL = tables("sf0.001")
 CATALOG_HEADER = ",".join(CATALOG_COLUMNS)
 
 
@@ -139,3 +154,64 @@ def test_the_latest_update_wins_whatever_the_order_of_merges(spark, tmp_path):
         ],
     )
     assert_same_rows(table.set_aside_records(), refused)
+
+
+def test_equal_wearers_of_a_much_listed_model_are_linked_by_all_tasks(spark):
+    records = spark.range(2000).coalesce(1).selectExpr("1L AS patient_id", "'hot' AS tracker")
+    listings = spark.range(500).withColumn("model_name", F.lit("hot"))
+    assert largest_partition_share(catalog.link_trackers(records, listings)) < 0.25
+
+
+def test_parquet_staging_of_other_types_gives_the_declared_tables(spark, tmp_path):
+    retyped = {"medical_records": ("patient_id", "int"), "fitness_staging": ("rating", "double")}
+    for name, (column, kind) in retyped.items():
+        table = load_table(spark, SMALL, name).withColumn(column, F.col(column).cast(kind))
+        write_table(table, f"{tmp_path}/{name}")
+    folder = f"{tmp_path}/tables"
+    normalize.run_normalization(spark, *(f"{tmp_path}/{name}" for name in retyped), folder)
+    for name, schema in TABLE_SCHEMAS.items():
+        assert scan_table(spark, f"{folder}/{name}").schema == StructType.fromDDL(schema)
+    exported = rows(reports.run_full_export(spark, folder))
+    assert len(exported) == len(rows(reports.run_device_report(spark, folder))) > 0
+
+
+def test_a_loaded_catalogue_feeds_the_linking_stream(spark, tmp_path):
+    catalog.run_catalog_load(spark, table_path(SMALL, "fitness_staging"), f"{tmp_path}/catalog")
+    feed = Feed(table_path(SMALL, "medical_updates"))
+    streams.start_linking(spark, feed, f"{tmp_path}/catalog", f"{tmp_path}/out").awaitTermination()
+    links = streams.links_so_far(spark, f"{tmp_path}/out")
+    assert_matches_sql(links, sql.TRACKER_LINKS_STREAM, SMALL)
+
+
+def test_the_incremental_load_matches_its_statement(spark, folder):
+    overview = queries.records_incremental_load(spark, folder).checkpoint()
+    assert_matches_sql(overview.drop("id"), sql.INCREMENTAL_LOAD_WITHOUT_IDS, folder)
+    assert overview.toPandas()["id"].is_unique
+
+
+def test_deliveries_may_overlap_come_late_and_be_interrupted(spark, tmp_path, monkeypatch):
+    folder, updates = str(tmp_path), load_table(spark, SMALL, "medical_updates")
+    staging = [load_table(spark, SMALL, name) for name in ("medical_records", "fitness_staging")]
+    before = {name: rows(t) for name, t in normalize.normalize_tables(*staging, folder).items()}
+    counts = [incremental.load_delivery(updates.where("update_id > 40"), folder)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "write_report", Mock(side_effect=InterruptedError))
+        incremental.load_delivery(updates.where("update_id < 9"), folder)
+    counts.append(incremental.load_delivery(updates, folder))
+
+    overview = reports.run_patient_overview(spark, folder)
+    assert_matches_sql(overview.drop("id"), sql.INCREMENTAL_LOAD_WITHOUT_IDS, SMALL)
+    assert sum(sum(count.values()) for count in counts) == updates.distinct().count()
+    reasons = [row.reason for row in incremental.rejected_updates(spark, folder).collect()]
+    assert len(reasons) == sum(count["rejected"] for count in counts) and all(reasons)
+    after = {name: rows(table) for name, table in read_tables(spark, folder).items()}
+    for name in after.keys() - {"patients"}:
+        assert set(before[name]) <= set(after[name])
+        assert sorted(row[0] for row in after[name]) == list(range(1, len(after[name]) + 1))
+    former = {row[:2] for row in before["patients"]}
+    new = sorted(row[:2] for row in after["patients"] if row[:2] not in former)
+    assert [number for number, _ in new] == [len(former) + 1 + n for n in range(len(new))]
+    assert not {patient for _, patient in new} & {patient for _, patient in former}
+
+    normalize.normalize_tables(*staging, folder)
+    assert_same_rows(read_tables(spark, folder)["patients"], before["patients"])
