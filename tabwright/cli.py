@@ -12,38 +12,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.admissions import cleaning as admission_cleaning
 from tabwright.admissions import queries as admission_queries
+from tabwright.admissions.schema import RAW_SCHEMA
 from tabwright.churn import preparation, regression
 from tabwright.churn import queries as churn_queries
+from tabwright.churn.schema import ACCOUNT_SCHEMA
 from tabwright.errors import TabwrightError
+from tabwright.exploration.report import run_exploration
 from tabwright.flights import cleaning as flight_cleaning
-from tabwright.flights import ingest, scoring, training, uploads, workflow
+from tabwright.flights import forecast, ingest, scoring, training, uploads, workflow
 from tabwright.flights import queries as flight_queries
 from tabwright.flights import streams as flight_streams
+from tabwright.flights.schema import REPORT_SCHEMAS, REQUEST_SCHEMA
 from tabwright.readmissions import association, dashboard
+from tabwright.readmissions import preparation as extract_preparation
 from tabwright.readmissions import queries as readmission_queries
-from tabwright.records import catalog, normalize, patients, reports
+from tabwright.readmissions.schema import EXTRACT_SCHEMA
+from tabwright.records import catalog, incremental, normalize, patients, reports
 from tabwright.records import queries as record_queries
 from tabwright.records import streams as record_streams
+from tabwright.records.schema import LISTING_SCHEMA, RECORD_SCHEMA, UPDATE_SCHEMA
 from tabwright.session import build_session
 from tabwright.sources.csv_files import write_csv
-from tabwright.sources.inputs import is_parquet
+from tabwright.sources.inputs import INPUT_FORMAT, as_source_folder, names_parquet
 from tabwright.sources.tables import write_table
 from tabwright.streaming.feeds import Feed
 
+# The tables that each module's queries read, with the types that they have when given as CSV.
+_TABLES = {
+    flight_queries: {
+        "flights": REPORT_SCHEMAS["parquet"],
+        "flight_files": "file_id BIGINT, file_name STRING, content STRING",
+        "delay_requests": REQUEST_SCHEMA,
+        "served_airports": "airport STRING, code INT",
+        "served_weights": "term STRING, weight DOUBLE",
+    },
+    admission_queries: {admission_queries.TABLE: RAW_SCHEMA},
+    readmission_queries: {readmission_queries.TABLE: EXTRACT_SCHEMA},
+    churn_queries: {churn_queries.TABLE: ACCOUNT_SCHEMA},
+    record_queries: {
+        record_queries.RECORDS: RECORD_SCHEMA,
+        record_queries.UPDATES: UPDATE_SCHEMA,
+        record_queries.LISTINGS: LISTING_SCHEMA,
+    },
+}
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (
-        flight_queries,
-        admission_queries,
-        readmission_queries,
-        churn_queries,
-        record_queries,
-    )
+    for module in _TABLES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
 JOBS: dict[str, Callable] = {
+    "explore": run_exploration,
     "flights-import": ingest.run_import,
     "flights-import-uploads": uploads.run_upload_import,
     "flights-clean": flight_cleaning.run_cleaning,
@@ -52,11 +73,14 @@ JOBS: dict[str, Callable] = {
     "delay-train": training.run_training,
     "delay-train-standardized": training.run_standardized_training,
     "delay-run": workflow.run_delay_workflow,
+    "delay-train-per-origin": forecast.run_per_origin_training,
+    "delay-forecast": forecast.run_forecast,
     "delay-score": scoring.run_scoring,
     "delay-score-stream": flight_streams.start_scoring,
     "delay-slots-stream": flight_streams.start_slot_means,
     "admissions-assess": admission_cleaning.run_assessment,
     "admissions-clean": admission_cleaning.run_cleaning,
+    "readmission-prepare": extract_preparation.run_preparation,
     "readmission-dashboard": dashboard.run_dashboard,
     "readmission-dashboard-stream": dashboard.start_dashboard,
     "readmission-test": association.run_factor_test,
@@ -64,7 +88,10 @@ JOBS: dict[str, Callable] = {
     "churn-prepare": preparation.run_preparation,
     "churn-classes": preparation.run_class_report,
     "churn-regress": regression.run_regression,
+    "churn-summarize": regression.run_model_summary,
     "records-normalize": normalize.run_normalization,
+    "records-load": incremental.run_incremental_load,
+    "records-overview": reports.run_patient_overview,
     "records-device-report": reports.run_device_report,
     "records-export": reports.run_full_export,
     "catalog-load": catalog.run_catalog_load,
@@ -82,7 +109,7 @@ _ARGUMENT_FORMS = {
 }
 
 
-def _add_command(commands, name: str, function: Callable) -> None:
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
     """Required parameters become positional arguments, and the others options."""
     description = inspect.getdoc(function)
     summary = description.partition("\n")[0].replace("%", "%%")
@@ -103,6 +130,7 @@ def _add_command(commands, name: str, function: Callable) -> None:
             parser.add_argument("--interval", help="keep running, with a batch every '1 minute'")
     if signature.return_annotation is DataFrame:
         parser.add_argument("--save", help="write the result here: Parquet if *.parquet, else CSV")
+    return parser
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -112,13 +140,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark property"
     )
+    parser.add_argument(
+        "--input-format", choices=["parquet", "csv"], help="default: told from each input"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
         _add_command(commands, name, job)
-    query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")
+    query = commands.add_parser("query", help="Run a query on a folder of Parquet or CSV tables.")
     queries = query.add_subparsers(required=True, metavar="NAME")
     for name, function in QUERIES.items():
-        _add_command(queries, name, function)
+        command = _add_command(queries, name, function)
+        command.add_argument("--null-text", help="what marks a missing value in CSV, such as NA")
     return parser
 
 
@@ -128,6 +160,9 @@ def _call(spark: SparkSession, options: argparse.Namespace) -> object:
         value = getattr(options, parameter.name)
         if parameter.annotation is Feed:
             value = Feed(value, options.file_format, options.files_per_batch, options.interval)
+        elif parameter.name == "sf_dir":
+            schemas = _TABLES[inspect.getmodule(options.function)]
+            value = as_source_folder(spark, value, schemas, options.null_text)
         arguments[parameter.name] = value
     return options.function(spark, **arguments)
 
@@ -136,7 +171,7 @@ def _deliver(result: object, save: str | None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and save:
-        (write_table if is_parquet(save) else write_csv)(result, save)
+        (write_table if names_parquet(save) else write_csv)(result, save)
     elif isinstance(result, DataFrame):
         result.show(50, truncate=40)
     elif result is not None:
@@ -149,6 +184,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
     spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
+    if options.input_format:
+        spark.conf.set(INPUT_FORMAT, options.input_format)
     try:
         _deliver(_call(spark, options), getattr(options, "save", None))
     except TabwrightError as error:

@@ -6,7 +6,7 @@ Null, NaN and infinite values are skipped throughout, and so are rows with a nul
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_column, as_columns
@@ -100,6 +100,28 @@ def histogram(df: DataFrame, col: str, bins: int, density: bool = False) -> Data
     return _count_bins(values, *values.agg(*extent()).first(), bins, density)
 
 
+def histograms(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
+    """The `histogram` of each `column_name` that has values, all from the same two scans."""
+    values, low, high = finite_values(df, cols), F.col("low"), F.col("high")
+    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
+    ends = (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
+    spans = measure(values.groupBy(COLUMN).agg(*ends))
+    own_bin = equal_width_bin(F.col("value"), low, high, bins).alias("bin")
+    counts = attach(values, spans, [COLUMN]).groupBy(COLUMN, own_bin).count()
+    every_bin = spans.frame.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    table = every_bin.join(counts, [COLUMN, "bin"], "left")
+    return with_column_names(table.select(COLUMN, *_bin_columns(low, high, bins)), cols)
+
+
+def _bin_columns(low: Column, high: Column, bins: int) -> list[Column]:
+    return [
+        F.col("bin"),
+        grid_point(F.col("bin"), low, high, bins).alias("bin_low"),
+        grid_point(F.col("bin") + 1, low, high, bins).alias("bin_high"),
+        F.coalesce("count", F.lit(0)).alias("n_values"),
+    ]
+
+
 def histogram_auto(df: DataFrame, col: str, density: bool = False) -> DataFrame:
     """A `histogram` with the narrower of the Freedman-Diaconis and the Sturges bin width."""
     values = finite_values(df, [col])
@@ -122,12 +144,7 @@ def _count_bins(
     every_bin = values.sparkSession.range(bins if n else 0).select(
         F.col("id").cast("int").alias("bin")
     )
-    table = every_bin.join(counts, "bin", "left").select(
-        "bin",
-        grid_point(F.col("bin"), *span, bins).alias("bin_low"),
-        grid_point(F.col("bin") + 1, *span, bins).alias("bin_high"),
-        F.coalesce("count", F.lit(0)).alias("n_values"),
-    )
+    table = every_bin.join(counts, "bin", "left").select(*_bin_columns(*span, bins))
     area = n * (high - low) / bins
     return table.withColumn("density", F.try_divide("n_values", F.lit(area))) if density else table
 

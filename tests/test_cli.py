@@ -9,7 +9,7 @@ from tabwright.models.ridge_model import load_model
 from tabwright.sources.csv_files import read_csv
 from tabwright.sources.reports import read_report
 from tabwright.sources.tables import scan_table, table_path
-from tests.support import assert_same_rows, rows, tables
+from tests.support import assert_same_rows, duck, rows, tables
 
 SMALL = tables("sf0.001")
 
@@ -28,6 +28,7 @@ def test_a_trained_model_scores_alike_in_batch_and_as_a_stream(spark, tmp_path,
     assert [stage["status"] for stage in json.loads(capsys.readouterr().out)] == ["succeeded"] * 3
     assert [fit["alpha"] for fit in read_report(spark, f"{run}/train")["fits"]] == [0, 0.2, 0.4]
     assert load_model(spark, f"{run}/train/model").design.order == 2
+    assert scan_table(spark, f"{run}/train/chart/line").count() == 100
     assert cli.main(["delay-score", requests, f"{run}/train/model", batch]) == 0
     assert cli.main(["delay-score-stream", requests, f"{run}/train/model", stream]) == 0
     assert_same_rows(scan_table(spark, stream), rows(scan_table(spark, batch)))
@@ -38,6 +39,14 @@ def test_a_query_can_be_saved(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "means")).columns == ["churn", "n", "mean_charge"]
 
 
+def test_a_query_reads_csv_tables_like_parquet_ones(spark, tmp_path):
+    duck(SMALL).execute(f"COPY subscribers TO '{tmp_path}/subscribers.csv' (NULLSTR 'NA')")
+    options = ["--null-text", "NA", "--save", f"{tmp_path}/means.parquet"]
+    assert cli.main(["query", "churn_mean_charge", str(tmp_path), *options]) == 0
+    expected = rows(cli.QUERIES["churn_mean_charge"](spark, SMALL))
+    assert_same_rows(scan_table(spark, f"{tmp_path}/means.parquet"), expected)
+
+
 def test_a_missing_input_gives_a_failure_status(spark, tmp_path, capsys):
     assert cli.main(["flights-import", str(tmp_path / "absent.csv"), str(tmp_path / "out")]) == 1
     assert "input not found" in capsys.readouterr().err
