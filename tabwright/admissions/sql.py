@@ -3,7 +3,7 @@
 from tabwright.admissions import schema
 from tabwright.operators import sql
 from tabwright.operators.sql import finite, long_form
-from tabwright.readmissions.sql import AGE_BAND
+from tabwright.readmissions.sql import AGE_BAND, ZONE_LABEL
 
 _TABLE = "admissions_raw"
 _TYPES = dict(column.split() for column in schema.RAW_SCHEMA.split(","))
@@ -13,26 +13,6 @@ _REALS = [name for name, kind in _TYPES.items() if kind == "DOUBLE"]
 _NO_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _REALS)
 _NO_MARKERS = ", ".join(f"if({name} IN ('', 'NA'), NULL, {name}) AS {name}" for name in _TEXTS)
 
-# The label that `timezone` collapses to.
-ZONE_LABEL = """
-    CASE
-        WHEN lower(timezone) SIMILAR TO 'america/(new_york|detroit|toronto|kentucky/louisville)'
-            OR lower(timezone)
-                SIMILAR TO 'america/indiana/(indianapolis|vincennes|marengo|winamac|vevay)'
-            THEN 'Eastern Daylight Time'
-        WHEN lower(timezone) SIMILAR TO
-            'america/(chicago|menominee|indiana/(tell_city|knox)|north_dakota/(beulah|new_salem))'
-            THEN 'Central Daylight Time'
-        WHEN lower(timezone) IN ('america/denver', 'america/boise') THEN 'Mountain Daylight Time'
-        WHEN lower(timezone) = 'america/phoenix' THEN 'Mountain Standard Time'
-        WHEN lower(timezone) = 'america/los_angeles' THEN 'Pacific Daylight Time'
-        WHEN lower(timezone) SIMILAR TO 'america/(anchorage|nome|sitka|yakutat)'
-            THEN 'Alaska Daylight Time'
-        WHEN lower(timezone) = 'america/puerto_rico' THEN 'Atlantic Standard Time'
-        WHEN lower(timezone) IN ('america/adak', 'america/honolulu', 'pacific/honolulu')
-            THEN 'Hawaii-Aleutian Standard Time'
-        ELSE timezone END"""
-
 ADMISSIONS_PREVIEW = f"""
 SELECT (row_number() OVER (ORDER BY caseorder))::INTEGER AS place, * REPLACE ({_NO_NAN})
 FROM admissions_raw QUALIFY place <= 10
