@@ -22,6 +22,8 @@ from tabwright.llm.row_keys import ROW_KEY, join_back, keyed
 from tabwright.llm.storage import settle
 from tabwright.llm.tiling import greedy_tiles
 from tabwright.llm.words import folded_words
+from tabwright.plans.sizing import measure
+from tabwright.plans.skew import attach
 
 MIN_MATCH = 5
 THRESHOLD = 0.5
@@ -84,7 +86,7 @@ def _telling_seeds(item_seeds: DataFrame, min_match: int, threshold: float) -> D
     of_item = Window.partitionBy(*_ITEM_KEY)
     place = F.row_number().over(of_item.orderBy(F.desc("uses"), "seed"))
     return (
-        item_seeds.join(popularity, "seed")
+        attach(item_seeds, measure(popularity), ["seed"])
         .withColumn("is_spared", (place < least_seeds) & (F.col("uses") > 1))
         .withColumn("needed", least_seeds - F.count_if("is_spared").over(of_item))
         .where("NOT is_spared")

@@ -28,7 +28,15 @@ from tabwright.llm.arrays import Ragged, mix, run_starts
 from tabwright.llm.batches import Batches, resized, text_bytes
 from tabwright.llm.components import connected_components
 from tabwright.llm.minhash import band_buckets, band_width, shingle_sets
-from tabwright.llm.parcels import PARCELS, by_shard, opened, pack, parcel_batch, shard_count
+from tabwright.llm.parcels import (
+    PARCELS,
+    Opened,
+    by_shard,
+    map_shards,
+    pack,
+    parcel_batch,
+    shard_count,
+)
 from tabwright.llm.row_keys import ROW_KEY, join_back, keyed
 from tabwright.llm.storage import discard, settle
 from tabwright.plans.sizing import measure
@@ -181,20 +189,18 @@ def _links_within_blocks(members: DataFrame, likeness: _Likeness) -> DataFrame:
     return _confirmed(blocks, ["centre", "block"], likeness).select("node", "label").distinct()
 
 
-def _count_private(batches: Batches, shards: int) -> Batches:
+def _count_private(parcels: Opened, shards: int) -> Batches:
     """Among one shard's shingles, count those that just one stray holds, and send it that count."""
-    if parcels := list(opened(batches)):
-        shingles, holders = map(np.concatenate, zip(*parcels))
-        _, first, counts = np.unique(shingles, return_index=True, return_counts=True)
-        nodes, counts = np.unique(holders[first[counts == 1]], return_counts=True)
-        yield parcel_batch({to: pack(nodes[at], counts[at]) for to, at in by_shard(nodes % shards)})
+    shingles, holders = map(np.concatenate, zip(*parcels))
+    _, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+    nodes, counts = np.unique(holders[first[counts == 1]], return_counts=True)
+    yield parcel_batch({to: pack(nodes[at], counts[at]) for to, at in by_shard(nodes % shards)})
 
 
-def _sum_private(batches: Batches) -> Batches:
-    if parcels := list(opened(batches)):
-        holders, counts = map(np.concatenate, zip(*parcels))
-        nodes, codes = np.unique(holders, return_inverse=True)
-        yield pa.record_batch({"node": nodes, "private": np.bincount(codes, counts)})
+def _sum_private(parcels: Opened) -> Batches:
+    holders, counts = map(np.concatenate, zip(*parcels))
+    nodes, codes = np.unique(holders, return_inverse=True)
+    yield pa.record_batch({"node": nodes, "private": np.bincount(codes, counts)})
 
 
 def _without_loners(labelled: DataFrame, likeness: _Likeness) -> DataFrame:
@@ -205,14 +211,10 @@ def _without_loners(labelled: DataFrame, likeness: _Likeness) -> DataFrame:
     """
     rows = settle(labelled, "divided")
     shards = shard_count(rows, text_bytes(rows))
-    private = (
-        rows.select("text", F.expr(f"IF(label = centre, {_MANY}, node) AS holder"))
-        .mapInArrow(partial(likeness.deal_shingles, shards=shards), PARCELS)
-        .repartitionById(shards, "shard")
-        .mapInArrow(partial(_count_private, shards=shards), PARCELS)
-        .repartitionById(shards, "shard")
-        .mapInArrow(_sum_private, "node BIGINT, private DOUBLE")
-    )
+    held = rows.select("text", F.expr(f"IF(label = centre, {_MANY}, node) AS holder"))
+    shingles = held.mapInArrow(partial(likeness.deal_shingles, shards=shards), PARCELS)
+    counts = map_shards(shingles, partial(_count_private, shards=shards), PARCELS)
+    private = map_shards(counts, _sum_private, "node BIGINT, private DOUBLE")
     reach = F.col("n_shingles") - F.zeroifnull("private")
     can_link = likeness.are_alike(reach, F.col("n_shingles") + reach)
     kept = settle(rows.join(private, "node", "left").where(can_link).drop("private"), "divided")

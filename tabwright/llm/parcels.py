@@ -6,14 +6,15 @@ entry per word therefore send each shard one compressed parcel per batch of docu
 
 import math
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tabwright.llm.arrays import run_starts
+from tabwright.llm.batches import Batches
 from tabwright.plans.skew import shuffle_partitions
 from tabwright.settings import Setting
 
@@ -23,6 +24,8 @@ SHARD_BYTES = Setting("spark.tabwright.shardBytes", 8 * 1024 * 1024)
 
 PARCELS = "shard INT, parcel BINARY"
 
+Opened = Iterator[list[np.ndarray]]
+
 # An array's NumPy type code, its number of items and its compressed size.
 _HEADER = "<3sQQ"
 
@@ -66,6 +69,15 @@ def parcel_batch(parcels: dict[int, bytes]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["shard", "parcel"])
 
 
-def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The arrays of each parcel that a task receives."""
-    return (unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+def grouped_by_shard(df: DataFrame) -> GroupedData:
+    """Deal shards to the shuffle partitions in turn, which is more even than hashing them."""
+    return df.repartitionById(shuffle_partitions(df), "shard").groupBy("shard")
+
+
+def map_shards(parcels: DataFrame, kernel: Callable[[Opened], Batches], schema: str) -> DataFrame:
+    """Call `kernel` once per shard. Parcels are opened one at a time, as it asks for them."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernel(unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+
+    return grouped_by_shard(parcels).applyInArrow(apply, schema)

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.arrays import Ragged, pair_hash
 from tabwright.llm.batches import Batches, joined_rows, text_bytes
-from tabwright.llm.parcels import PARCELS, by_shard, opened, pack, parcel_batch, shard_count, unpack
+from tabwright.llm.parcels import (
+    PARCELS,
+    Opened,
+    by_shard,
+    map_shards,
+    pack,
+    parcel_batch,
+    shard_count,
+    unpack,
+)
 from tabwright.llm.seating import Seating, gamma
 from tabwright.llm.storage import discard, settle
 from tabwright.llm.token_blocks import Block, answers, look_up, map_blocks, shard_of, token_blocks
@@ -126,19 +135,18 @@ def _deal_bigrams(block: Block, shards: int) -> pa.RecordBatch:
     return parcel_batch(parcels)
 
 
-def _repeated_bigrams(batches: Batches) -> Batches:
+def _repeated_bigrams(parcels: Opened) -> Batches:
     """One shard's training bigrams that occur again anywhere, each seated at one table."""
-    parts = [(words[at.reshape(2, -1)], n.reshape(2, -1)) for words, at, n in opened(batches)]
-    if parts:
-        ends, counts = map(np.hstack, zip(*parts))
-        keys, codes = np.unique(pair_hash(*ends.view(np.uint64)), return_inverse=True)
-        trained, others = (np.bincount(codes, row).astype(np.int64) for row in counts)
-        example = np.empty(len(keys), np.int64)
-        example[codes] = np.arange(len(codes))
-        kept = np.flatnonzero((trained > 0) & (trained + others > 1))
-        ones = np.ones_like(kept)
-        columns = [*ends[:, example[kept]], trained[kept], ones, 0 * ones]
-        yield pa.record_batch(columns, names=_BIGRAM_COLUMNS)
+    parts = ((words[at.reshape(2, -1)], counts.reshape(2, -1)) for words, at, counts in parcels)
+    ends, counts = map(np.hstack, zip(*parts))
+    keys, codes = np.unique(pair_hash(*ends.view(np.uint64)), return_inverse=True)
+    trained, others = (np.bincount(codes, row).astype(np.int64) for row in counts)
+    example = np.empty(len(keys), np.int64)
+    example[codes] = np.arange(len(codes))
+    kept = np.flatnonzero((trained > 0) & (trained + others > 1))
+    ones = np.ones_like(kept)
+    columns = [*ends[:, example[kept]], trained[kept], ones, 0 * ones]
+    yield pa.record_batch(columns, names=_BIGRAM_COLUMNS)
 
 
 def _seat_contexts(batches: Batches, sampler: Sampler, sweep: int) -> Batches:
@@ -308,8 +316,8 @@ def score_documents(
     counts = map_blocks(blocks, _count_words, "word BIGINT, count BIGINT").groupBy("word")
     words = counts.agg(F.sum("count").alias("count"), F.lit(1).cast("long").alias("root_tables"))
     dealt = map_blocks(blocks, partial(_deal_bigrams, shards=shards), PARCELS).drop("block")
-    repeated = dealt.repartitionById(shards, "shard").mapInArrow(_repeated_bigrams, _BIGRAMS)
-    repeated, words = settle(repeated, "bigrams"), settle(words, "words")
+    repeated = settle(map_shards(dealt, _repeated_bigrams, _BIGRAMS), "bigrams")
+    words = settle(words, "words")
     frequent, seated, posterior = _sample(words, repeated, sampler)
 
     bigrams = seated.union(repeated.where("customers = 1"))

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.arrays import KarpRabin, Ragged, mix, positions_in, ranges
 from tabwright.llm.batches import Batches, append_columns, resized, text_bytes
-from tabwright.llm.parcels import PARCELS, SHARD_BYTES, by_shard, opened, parcel_batch, shard_count
+from tabwright.llm.parcels import (
+    PARCELS,
+    SHARD_BYTES,
+    Opened,
+    by_shard,
+    map_shards,
+    parcel_batch,
+    shard_count,
+)
 from tabwright.llm.row_keys import ROW_KEY, join_back, keyed
 from tabwright.llm.storage import settle
 from tabwright.llm.suffix_trees import Suffixes, anchor_runs, anchor_words, maximal_repeats
@@ -124,10 +132,10 @@ class _Partitioning:
             parts.setdefault(group, []).append(copies.take(rows))
         return parcel_batch({group: Suffixes.joined(parts[group]).packed() for group in parts})
 
-    def find_repeats(self, batches: Batches) -> Batches:
+    def find_repeats(self, parcels: Opened) -> Batches:
         """The repeated spans of one group. Copies are merged whenever its parcels pile up."""
         held, size, room = [], 0, 4 * self.batch_bytes
-        for arrays in opened(batches):
+        for arrays in parcels:
             held.append(Suffixes.of_arrays(arrays))
             size += sum(array.nbytes for array in arrays)
             if size > room:
@@ -162,13 +170,10 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     rows, size = keyed(docs, "text"), text_bytes(docs)
     # Suffixes overlap, so a group holds over three times the text that it stands for.
     plan = _Partitioning(window, shard_count(docs, 2 * size), SHARD_BYTES.get(docs.sparkSession))
-    return (
-        rows.mapInArrow(partial(plan.deal, crowded=_crowded_prefixes(rows, plan, size)), PARCELS)
-        .repartitionById(plan.groups, "shard")
-        .mapInArrow(plan.find_repeats, "key_id BIGINT, key_hash BIGINT, start BIGINT, end BIGINT")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
-    )
+    crowded = _crowded_prefixes(rows, plan, size)
+    dealt = rows.mapInArrow(partial(plan.deal, crowded=crowded), PARCELS)
+    spans = map_shards(dealt, plan.find_repeats, "key_id LONG, key_hash LONG, start LONG, end LONG")
+    return spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
 
 
 def _removed_words(words: Words, repeats: pa.Array) -> np.ndarray:

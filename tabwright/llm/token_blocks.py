@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.arrays import Ragged, pair_hash, positions_in, run_starts
 from tabwright.llm.batches import Batches, resized
-from tabwright.llm.parcels import PARCELS, SHARD_BYTES, by_shard, pack, parcel_batch, unpack
+from tabwright.llm.parcels import (
+    PARCELS,
+    SHARD_BYTES,
+    by_shard,
+    grouped_by_shard,
+    pack,
+    parcel_batch,
+    unpack,
+)
 from tabwright.llm.storage import settle
 from tabwright.llm.words import with_ends
 
@@ -118,7 +126,7 @@ def look_up(
 
     shard = F.shiftright((F.shiftright("key", 32) + 2**31) * shards, 32).cast("int")
     sides = map_blocks(blocks, ask, PARCELS), table.withColumn("shard", shard)
-    questions, entries = (side.repartitionById(shards, "shard").groupBy("shard") for side in sides)
+    questions, entries = map(grouped_by_shard, sides)
     return settle(questions.cogroup(entries).applyInArrow(answer, sides[0].schema), "answers")
 
 

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -76,6 +77,22 @@ def test_shuffled_reads_give_every_record_once_in_a_seeded_order(spark, tmp_path
     assert sorted(first) == sorted(other) == list(enumerate(map(ids_of, texts))) != first
 
 
+def test_a_task_that_dies_halfway_loses_and_doubles_no_record(spark, tmp_path, ids_of):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("a session that was already running allows no retries")
+
+    class Unreliable(DocumentEncoder):
+        def encode(self, texts):
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a failure made up for the test")
+            return super().encode(texts)
+
+    texts = [prose(n, 5) for n in range(9)]
+    unreliable = Unreliable(tokenizer_file(TOKENIZER), END_ID)
+    write_records(documents(spark, *texts), str(tmp_path), unreliable)
+    assert by_id(read_records(spark, str(tmp_path)), "ids") == list(map(ids_of, texts))
+
+
 def test_only_the_latest_index_counts(spark, tmp_path, encoder):
     with pytest.raises(MissingInputError):
         read_records(spark, str(tmp_path))
