@@ -19,7 +19,10 @@ DISCOUNT = 0.75
 
 # An expression may be this many times as frequent in one class before that counts as evidence.
 # Smaller differences mostly reflect the mix of languages and topics among the labelled texts.
-TOLERANCE = 5.0
+TOLERANCE = 10.0
+
+# Both counts get this benefit of the doubt, so that a word seen once or twice proves little.
+_DOUBT = 0.5
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ def _totals(groups: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
 
 def _class_shares(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """Divide each expression between the classes: as is `usual`, but for what a class owns."""
-    explained = TOLERANCE * (counts[:, ::-1] + 1) * usual / usual[:, ::-1] + 1
+    explained = TOLERANCE * (counts[:, ::-1] + _DOUBT) * usual / usual[:, ::-1] + _DOUBT
     owned = np.maximum(counts - explained, 0)
     pooled = counts.sum(axis=1, keepdims=True)
     return (owned + usual * (pooled - owned.sum(axis=1, keepdims=True))) / pooled
