@@ -3,8 +3,12 @@
 Each stage takes all that the one before it kept. All but the last return the columns of
 `documents`, and drop any others. Null ids and texts pass through like any row, and an empty table
 stays empty.
+
+usage: python corpus_pipeline.py SOURCE_FOLDER OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from tabwright.llm.storage import discard, settle
 from tabwright.llm.substrings import remove_repeats
 from tabwright.llm.toxicity import fit_toxicity, score_toxicity
 from tabwright.plans.skew import spread
-from tabwright.sources.tables import load_table
+from tabwright.session import build_session
+from tabwright.sources.tables import load_table, write_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -75,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, settle(stage(spark, docs, sf_dir), name)
         discard(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit, and save its result."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("source", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="where the Parquet table of token ids goes")
+    options = parser.parse_args()
+    write_table(run(build_session(), options.source), options.output)
+
+
+if __name__ == "__main__":
+    main()
