@@ -16,7 +16,7 @@ Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[..., Sequence[pa.Array | np.ndarray]]
 
 # Kernels need some thirty times their input as working memory.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 # What a row weighs besides its text, so that a batch of tiny rows is bounded too.
 _ROW_BYTES = 256

@@ -40,6 +40,8 @@ class BpeEncoder:
             raise ConfigurationError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
         merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         self.transducer = MergeTransducer(model["vocab"], merges, model["end_of_word_suffix"] or "")
+        library = self._spec.load()
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._added = {token["content"]: token["id"] for token in document["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -52,15 +54,10 @@ class BpeEncoder:
     def _memo(self) -> PieceMemo:
         return PieceMemo(self._spec, self._encode_pieces)
 
-    @cached_property
-    def _word_rules(self) -> tuple:
-        tokenizer = self._spec.load()
-        normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
-        return normalize, tokenizer.pre_tokenizer.pre_tokenize_str
-
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
         """An added token passes the transducer as an empty word, and gets its id afterwards."""
-        normalize, split = self._word_rules
+        normalize = str if self._normalizer is None else self._normalizer.normalize_str
+        split = self._splitter.pre_tokenize_str
         words, first_words, added_ids = [], [0], {}
         for piece in pieces:
             for part in self._added_pattern.split(piece):

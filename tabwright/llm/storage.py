@@ -16,25 +16,28 @@ from tabwright.plans.workspace import new_work_dir
 from tabwright.sources.files import drop_scratch_folder
 from tabwright.sources.tables import scan_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing can need the shuffle files behind a written table, and no kernel needs larger batches.
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def settle(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
-    """Write `df` to the shared folder and read it from there, where it outlives any executor.
-
-    Nothing can need the shuffle files behind it any more, so Spark is told to free them at once.
-    """
+    """Write `df` to the shared folder and read it from there, where it outlives any executor."""
     spark = df.sparkSession
     folder = new_work_dir(spark, label)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in _WHILE_SETTLING}
     try:
+        for key, value in _WHILE_SETTLING.items():
+            spark.conf.set(key, value)
         writer = df.write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{folder}/rows", compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     table = scan_table(spark, f"{folder}/rows", df.schema)
     _folders[table] = folder
     return table

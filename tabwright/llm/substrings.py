@@ -14,6 +14,7 @@ own (Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Constructio
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.arrays import KarpRabin, Ragged, mix, positions_in, ranges
-from tabwright.llm.batches import Batches, append_columns, resized, text_bytes
+from tabwright.llm.batches import BATCH_BYTES, Batches, append_columns, resized, text_bytes
 from tabwright.llm.parcels import (
     PARCELS,
     SHARD_BYTES,
@@ -44,11 +45,27 @@ _CROWDED_SHARE = 0.25
 # Tasks are told of at most this many crowded prefixes. Beyond that, all prefixes start out longer.
 _MAX_CROWDED_PREFIXES = 2_000_000
 
+_COPIES_PER_PARCEL = 512
+
 _COLUMNS = (
     "repeats ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, "
     "n_words BIGINT, n_removed BIGINT, kept_text STRING"
 )
 
+# The sorted hashes of the crowded prefixes, for each length that is in use, shortest first.
+Crowded = dict[int, np.ndarray]
+
+
+class _Anchored(NamedTuple):
+    """A batch of documents with its words, their rolling hashes and its `anchor_runs`."""
+
+    batch: pa.RecordBatch
+    words: Words
+    rolling: KarpRabin
+    anchors: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
+
 
 @dataclass(frozen=True)
 class _Partitioning:
@@ -63,14 +80,14 @@ class _Partitioning:
         longest = anchor_words(self.window)
         return sorted({min(2**power, longest) for power in range(longest.bit_length() + 1)})
 
-    def _anchored(self, batches: Batches) -> Iterator[tuple]:
-        for batch in resized(batches, max_bytes=self.batch_bytes):
+    def _anchored(self, batches: Batches) -> Iterator[_Anchored]:
+        for batch in resized(batches, max_bytes=min(self.batch_bytes, BATCH_BYTES)):
             words = split_words(batch["text"])
             hashes = words.hashes()
             rolling = KarpRabin(hashes.values)
-            anchors, firsts, counts = anchor_runs(hashes, rolling, self.window)
-            if len(anchors):
-                yield batch, words, rolling, anchors, firsts, counts
+            found = _Anchored(batch, words, rolling, *anchor_runs(hashes, rolling, self.window))
+            if len(found.anchors):
+                yield found
 
     def weigh_prefixes(self, batches: Batches) -> Batches:
         """The bytes of text behind each prefix, leaving out those that are not crowded in a batch.
@@ -88,49 +105,65 @@ class _Partitioning:
                 }
                 yield pa.record_batch(columns).filter(shares * self.groups >= _CROWDED_SHARE)
 
-    def deal(self, batches: Batches, crowded: dict[int, np.ndarray]) -> Batches:
-        """One parcel of suffixes per batch and group."""
-        for batch, words, rolling, anchors, firsts, counts in self._anchored(batches):
-            prefixes, waiting = np.zeros(len(anchors), np.uint64), np.arange(len(anchors))
-            for length, known in crowded.items():
-                prefixes[waiting] = rolling.at(anchors[waiting], length)
-                waiting = waiting[positions_in(known, prefixes[waiting]) >= 0]
-
-            singles = ranges(firsts[waiting], counts[waiting])
-            anchors, firsts, counts, prefixes = (
-                np.concatenate([np.delete(whole, waiting), apart])
-                for whole, apart in [
-                    (anchors, singles),
-                    (firsts, singles),
-                    (counts, np.ones_like(singles)),
-                    (prefixes, rolling.at(singles, self.window)),
-                ]
-            )
-            groups = (prefixes % self.groups).astype(np.int64)
-            yield self._parcels(batch, words, anchors, firsts, counts, groups)
-
-    def _parcels(self, batch, words: Words, anchors, firsts, counts, groups) -> pa.RecordBatch:
-        data = words.texts.values.tobytes()
-        docs = np.searchsorted(words.offsets, firsts, "right") - 1
-        keys = [batch[name].to_numpy()[docs] for name in ROW_KEY]
-        is_copy = np.zeros(len(docs), bool)
-        numbers = [*keys, firsts - words.offsets[docs], counts, anchors - firsts, is_copy]
-        bounds = np.stack([words.starts[firsts], words.ends[firsts + counts + self.window - 2]], 1)
+    def _grouped(self, found: _Anchored, crowded: Crowded, base: int) -> dict[str, np.ndarray]:
+        """The figures of each suffix, and the `group` of its shortest prefix that is not crowded.
 
-        parts, copies = {}, []
-        for group, rows in by_shard(groups):
+        Its text is given by `bounds`, which count the bytes of these documents from `base`.
+        """
+        batch, words, rolling, anchors, firsts, counts = found
+        prefixes, waiting = np.zeros(len(anchors), np.uint64), np.arange(len(anchors))
+        for length, known in crowded.items():
+            prefixes[waiting] = rolling.at(anchors[waiting], length)
+            waiting = waiting[positions_in(known, prefixes[waiting]) >= 0]
+
+        def parted(of_runs: np.ndarray, of_single_windows: np.ndarray) -> np.ndarray:
+            return np.concatenate([np.delete(of_runs, waiting), of_single_windows])
+
+        singles = ranges(firsts[waiting], counts[waiting])
+        whole = rolling.at(singles, self.window)
+        stems = parted(rolling.at(anchors, anchor_words(self.window)), whole) >> 32
+        leads = parted(anchors - firsts, np.zeros_like(singles))
+        firsts, counts = parted(firsts, singles), parted(counts, np.ones_like(singles))
+
+        docs = np.searchsorted(words.offsets, firsts, "right") - 1
+        lasts = firsts + counts + self.window - 2
+        return {
+            **{name: batch[name].to_numpy()[docs] for name in ROW_KEY},
+            "first": firsts - words.offsets[docs],
+            "windows": counts,
+            "lead": leads,
+            "stem": stems.astype(np.uint32),
+            "is_copy": np.zeros(len(docs), bool),
+            "bounds": base + np.stack([words.starts[firsts], words.ends[lasts]], axis=1),
+            "group": parted(prefixes, whole) % self.groups,
+        }
+
+    def deal(self, batches: Batches, crowded: Crowded) -> Batches:
+        """One parcel of distinct suffixes per batch and group, and some parcels of their copies."""
+        for batch in resized(batches, max_bytes=self.batch_bytes):
+            data, parts = bytearray(), []
+            for found in self._anchored([batch]):
+                parts.append(self._grouped(found, crowded, base=len(data)))
+                data += found.words.texts.values.data
+            if parts:
+                figures = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+                yield from self._parcels(data, **figures)
+
+    def _parcels(self, data: bytes, bounds: np.ndarray, group: np.ndarray, **figures) -> Batches:
+        parcels, copies = {}, []
+        for shard, rows in by_shard(group):
             texts = pa.array([data[a:b] for a, b in bounds[rows].tolist()], pa.large_binary())
-            dealt = Suffixes(*(column[rows] for column in numbers), texts)
+            dealt = Suffixes(texts=texts, **{name: figures[name][rows] for name in figures})
             distinct, repeated = dealt.without_copies()
-            parts[group] = [distinct]
+            parcels[shard] = distinct.packed()
             copies.append(repeated)
+        yield parcel_batch(parcels)
 
-        # Copies need no tree, so they are spread evenly instead of following their hot prefix.
+        # Copies need no tree, so they go to any group instead of following their hot prefix.
         copies = Suffixes.joined(copies)
-        scattered = mix((copies.key_id + np.arange(len(copies.first))).view(np.uint64))
-        for group, rows in by_shard(scattered % self.groups):
-            parts.setdefault(group, []).append(copies.take(rows))
-        return parcel_batch({group: Suffixes.joined(parts[group]).packed() for group in parts})
+        bundles = np.arange(len(copies.first)) // _COPIES_PER_PARCEL + figures["key_id"][0]
+        scattered = by_shard(mix(bundles.view(np.uint64)) % self.groups)
+        yield parcel_batch({shard: copies.take(rows).packed() for shard, rows in scattered})
 
     def find_repeats(self, parcels: Opened) -> Batches:
         """The repeated spans of one group. Copies are merged whenever its parcels pile up."""
@@ -151,8 +184,7 @@ class _Partitioning:
             yield maximal_repeats(distinct, self.window)
 
 
-def _crowded_prefixes(rows: DataFrame, plan: _Partitioning, size: int) -> dict[int, np.ndarray]:
-    """The sorted hashes of the crowded prefixes, for each length that is in use, shortest first."""
+def _crowded_prefixes(rows: DataFrame, plan: _Partitioning, size: int) -> Crowded:
     weights = rows.mapInArrow(plan.weigh_prefixes, "length BIGINT, prefix BIGINT, weight DOUBLE")
     totals = weights.groupBy("length", "prefix").agg(F.sum("weight").alias("weight"))
     is_crowded = F.col("weight") * plan.groups >= _CROWDED_SHARE * size

@@ -3,7 +3,7 @@
 Every window of words has an anchor: the position in it whose next few words hash lowest. Equal
 windows have their anchor at the same place, so a tree over just the suffixes that start at anchors
 holds every repeat, with some fifteen times fewer leaves than a full one. A suffix carries the words
-of the windows that chose it. Trees compare those words themselves, never their hashes.
+of the windows that chose it. Trees compare those words themselves, so no repeat is false.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def anchor_runs(words: Ragged, rolling: KarpRabin, window: int) -> tuple[np.ndar
 class Suffixes(NamedTuple):
     """Leaves of the tree. Each stands for `windows` consecutive windows, from word `first` on.
 
-    `texts` holds the words of those windows, of which `lead` come before the anchor. A suffix that
-    `is_copy` is already known to occur elsewhere as a whole, and may have given up its text.
+    `texts` holds the words of those windows, of which `lead` come before the anchor. `stem` is a
+    hash of the anchor's words. A suffix that `is_copy` is already known to occur elsewhere as a
+    whole, and may have given up its text.
     """
 
     key_id: np.ndarray
@@ -51,6 +52,7 @@ class Suffixes(NamedTuple):
     first: np.ndarray
     windows: np.ndarray
     lead: np.ndarray
+    stem: np.ndarray
     is_copy: np.ndarray
     texts: pa.Array
 
@@ -129,7 +131,10 @@ def maximal_repeats(suffixes: Suffixes, window: int) -> pa.RecordBatch:
     A deep internal node is a repeat that cannot be extended to the right. A second trie, over the
     words before the anchors, tells how far to the left its occurrences agree. The window that
     begins `lead` words before an anchor repeats if its leaf has company at both depths.
+
+    A suffix that is alone with its stem hangs near the root, so its branch is never built.
     """
+    suffixes = suffixes.take(np.flatnonzero(_have_company(suffixes.stem)))
     words, _ = split_words(suffixes.texts).coded()
     anchors = words.offsets[:-1] + suffixes.lead
     subtree = Trie(words.values, anchors, words.lengths - suffixes.lead, 1)
