@@ -54,12 +54,12 @@ class BpeEncoder:
     def _memo(self) -> PieceMemo:
         return PieceMemo(self._spec, self._encode_pieces)
 
-    def _encode_pieces(self, pieces: list[str]) -> Ragged:
+    def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         """An added token passes the transducer as an empty word, and gets its id afterwards."""
         normalize = str if self._normalizer is None else self._normalizer.normalize_str
         split = self._splitter.pre_tokenize_str
         words, first_words, added_ids = [], [0], {}
-        for piece in pieces:
+        for piece in pieces.to_pylist():
             for part in self._added_pattern.split(piece):
                 if part in self._added:
                     added_ids[len(words)] = self._added[part]

@@ -4,8 +4,9 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterable
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -47,9 +48,9 @@ class TokenizerSpec:
         added = "".join(token["content"] for token in json.loads(self.source)["added_tokens"])
         self._marks = set(string.punctuation.encode()) - set(added.encode())
         library, (pieces, _) = self.load(), self.cut(pa.array([_PROBE]))
-        by_piece = _encode_with(library, pieces.cast(pa.large_string()).to_pylist()).values
+        by_piece = [n for piece in pieces.to_pylist() for n in library.encode(piece).ids]
         has_blanks = any(map(str.isspace, added))
-        if has_blanks or by_piece.tolist() != _encode_with(library, [_PROBE]).values.tolist():
+        if has_blanks or by_piece != library.encode(_PROBE).ids:
             raise ConfigurationError(f"{path} has tokens that reach across words")
 
     def load(self) -> Tokenizer:
@@ -60,51 +61,53 @@ class TokenizerSpec:
         tokenizer.post_processor = None
         return tokenizer
 
-    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut texts where no token can cross: the pieces, and the first piece of each text.
-
-        That is where white space begins, and between an ASCII letter and a punctuation mark.
-        """
-        rows = Ragged.of_bytes(texts)
-        data = rows.values.tobytes()
+    def _may_cut(self, data: bytes) -> np.ndarray:
+        """Where no token can cross: where white space begins, and from ASCII letter to mark."""
         is_blank = _is_among(data, string.whitespace.encode())
         may_be_blank = is_blank.copy()
         may_be_blank[1:] |= _is_among(data, _WIDE_BLANK_BYTES)[:-1]
         is_letter = _is_among(data, string.ascii_letters.encode())
         is_mark = _is_among(data, self._marks)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (is_blank[1:] & ~may_be_blank[:-1]) | (is_mark[1:] & is_letter[:-1])
+        may_cut = np.zeros(len(data) + 1, bool)
+        may_cut[1:-1] = (is_blank[1:] & ~may_be_blank[:-1]) | (is_mark[1:] & is_letter[:-1])
+        return may_cut
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts wherever that changes no token: the pieces, and each text's first piece."""
+        rows = Ragged.of_bytes(texts)
+        is_cut = self._may_cut(rows.values.tobytes())
         is_cut[rows.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return Ragged(rows.values, cuts).to_binary(), np.searchsorted(cuts, rows.offsets)
-
+        pieces = Ragged(rows.values, cuts).to_binary().view(pa.large_string())
+        return pieces, np.searchsorted(cuts, rows.offsets)
 
-def _encode_with(tokenizer: Tokenizer, pieces: list[str]) -> Ragged:
-    """The library's ids for each piece.
+    def encode_pieces(self, tokenizer: Tokenizer, pieces: pa.Array) -> Ragged:
+        """The library's ids for each piece.
 
-    A call costs more than a word does, so pieces go in together wherever `cut` would part them
-    again. The offsets of the tokens then tell which piece each belongs to.
-    """
-    edges = offsets_of(list(map(len, pieces)))
-    text, calls = "".join(pieces), []
-    for number, at in enumerate(edges[:-1].tolist()):
-        if number % _PIECES_PER_CALL == 0 or text[at] not in " \n" or text[at - 1].isspace():
-            calls.append(at)
-    ids, starts = [], []
-    for first, end in pairwise([*calls, len(text)]):
-        encoding = tokenizer.encode(text[first:end], add_special_tokens=False)
-        ids += encoding.ids
-        starts += [first + start for start, _ in encoding.offsets]
-    owners = np.searchsorted(edges[:-1], starts, "right") - 1
-    return Ragged.of_lengths(np.array(ids, np.int32), np.bincount(owners, minlength=len(pieces)))
+        A call costs more than a word does, so pieces go in together wherever `cut` would part them
+        again. The offsets of the tokens then tell which piece each belongs to.
+        """
+        rows = Ragged.of_bytes(pieces)
+        data, edges = rows.values.tobytes(), offsets_of(pc.utf8_length(pieces))[:-1]
+        goes_on = self._may_cut(data)[rows.offsets[:-1]]
+        goes_on[::_PIECES_PER_CALL] = False
+        text, calls = data.decode(), edges[~goes_on]
+        ids, starts, counts = [], [], []
+        for first, end in pairwise([*calls.tolist(), len(text)]):
+            encoding = tokenizer.encode(text[first:end], add_special_tokens=False)
+            ids += encoding.ids
+            starts += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        owners = np.searchsorted(edges, np.repeat(calls, counts) + starts, "right") - 1
+        return Ragged.of_lengths(np.array(ids, np.int32), np.bincount(owners, minlength=len(edges)))
 
 
 class PieceMemo:
     """Encodes batches of texts, and passes only the pieces that are new to `encode_pieces`."""
 
-    def __init__(self, spec: TokenizerSpec, encode_pieces: Callable[[list[str]], Ragged]) -> None:
+    def __init__(self, spec: TokenizerSpec, encode_pieces: Callable[[pa.Array], Ragged]) -> None:
         self._spec, self._encode_pieces = spec, encode_pieces
-        self._pieces = pa.array([], pa.large_binary())
+        self._pieces = pa.array([], pa.large_string())
         self._ids = Ragged.of_lengths(np.zeros(0, np.int32), [])
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -114,8 +117,7 @@ class PieceMemo:
         places = pc.index_in(coded.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
         new_pieces = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new_pieces))
-        new_ids = self._encode_pieces(new_pieces.cast(pa.large_string()).to_pylist())
-        ids = self._ids.extended(new_ids)
+        ids = self._ids.extended(self._encode_pieces(new_pieces))
         if self._pieces.nbytes < _MEMO_BYTES:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new_pieces]), ids
         return ids.take(places[coded.indices.to_numpy()]).merge_rows(first_pieces)
@@ -138,7 +140,7 @@ class DocumentEncoder:
     def _memo(self) -> PieceMemo:
         tokenizer = self._spec.load()
         tokenizer.encode_special_tokens = self._plain_specials
-        return PieceMemo(self._spec, lambda pieces: _encode_with(tokenizer, pieces))
+        return PieceMemo(self._spec, partial(self._spec.encode_pieces, tokenizer))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """One row of ids per text, in the narrowest unsigned type. A null text is empty."""
