@@ -93,10 +93,12 @@ class _Partitioning:
         """The bytes of text behind each prefix, leaving out those that are not crowded in a batch.
 
         What is left out adds up to less than the crowded share, so no subtree exceeds twice that.
+        Equal suffixes count once, since they will be merged.
         """
-        for _, words, rolling, anchors, _, _ in self._anchored(batches):
+        for _, words, rolling, anchors, firsts, windows in self._anchored(batches):
+            _, once = np.unique(rolling.at(firsts, windows + self.window - 1), return_index=True)
             for length in self.prefix_lengths:
-                prefixes, counts = np.unique(rolling.at(anchors, length), return_counts=True)
+                prefixes, counts = np.unique(rolling.at(anchors[once], length), return_counts=True)
                 shares = counts / len(anchors)
                 columns = {
                     "length": np.full(len(prefixes), length),
@@ -105,10 +107,10 @@ class _Partitioning:
                 }
                 yield pa.record_batch(columns).filter(shares * self.groups >= _CROWDED_SHARE)
 
-    def _grouped(self, found: _Anchored, crowded: Crowded, base: int) -> dict[str, np.ndarray]:
+    def _grouped(self, found: _Anchored, crowded: Crowded, edges: np.ndarray) -> dict:
         """The figures of each suffix, and the `group` of its shortest prefix that is not crowded.
 
-        Its text is given by `bounds`, which count the bytes of these documents from `base`.
+        Its text is given by `bounds`, which are two of the `edges` between the words.
         """
         batch, words, rolling, anchors, firsts, counts = found
         prefixes, waiting = np.zeros(len(anchors), np.uint64), np.arange(len(anchors))
@@ -126,7 +128,6 @@ class _Partitioning:
         firsts, counts = parted(firsts, singles), parted(counts, np.ones_like(singles))
 
         docs = np.searchsorted(words.offsets, firsts, "right") - 1
-        lasts = firsts + counts + self.window - 2
         return {
             **{name: batch[name].to_numpy()[docs] for name in ROW_KEY},
             "first": firsts - words.offsets[docs],
@@ -134,7 +135,7 @@ class _Partitioning:
             "lead": leads,
             "stem": stems.astype(np.uint32),
             "is_copy": np.zeros(len(docs), bool),
-            "bounds": base + np.stack([words.starts[firsts], words.ends[lasts]], axis=1),
+            "bounds": edges[np.stack([firsts, firsts + counts + self.window - 1], axis=1)],
             "group": parted(prefixes, whole) % self.groups,
         }
 
@@ -143,8 +144,9 @@ class _Partitioning:
         for batch in resized(batches, max_bytes=self.batch_bytes):
             data, parts = bytearray(), []
             for found in self._anchored([batch]):
-                parts.append(self._grouped(found, crowded, base=len(data)))
-                data += found.words.texts.values.data
+                spaced = found.words.spaced()
+                parts.append(self._grouped(found, crowded, len(data) + spaced.offsets))
+                data += spaced.values.data
             if parts:
                 figures = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
                 yield from self._parcels(data, **figures)
@@ -160,7 +162,7 @@ class _Partitioning:
         yield parcel_batch(parcels)
 
         # Copies need no tree, so they go to any group instead of following their hot prefix.
-        copies = Suffixes.joined(copies)
+        copies = Suffixes.joined(copies).coalesced()
         bundles = np.arange(len(copies.first)) // _COPIES_PER_PARCEL + figures["key_id"][0]
         scattered = by_shard(mix(bundles.view(np.uint64)) % self.groups)
         yield parcel_batch({shard: copies.take(rows).packed() for shard, rows in scattered})

@@ -83,6 +83,15 @@ class Suffixes(NamedTuple):
         blank = marked._replace(texts=pa.repeat(pa.scalar(b"", self.texts.type), len(codes)))
         return marked.take(np.flatnonzero(is_kept)), blank.take(np.flatnonzero(~is_kept))
 
+    def coalesced(self) -> Suffixes:
+        """Join textless copies whose windows follow one another in a document."""
+        rows = self.take(np.lexsort([self.first, self.key_hash, self.key_id]))
+        ends, goes_on = rows.first + rows.windows, np.zeros(len(rows.first) + 1, bool)
+        is_same_row = (np.diff(rows.key_id) == 0) & (np.diff(rows.key_hash) == 0)
+        goes_on[1:-1] = is_same_row & (rows.first[1:] <= ends[:-1])
+        heads = rows.take(np.flatnonzero(~goes_on[:-1]))
+        return heads._replace(windows=ends[~goes_on[1:]] - heads.first)
+
     def spans(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
         """Ranges of the words of these suffixes, as word positions in their documents."""
         first = self.first[rows].astype(np.int64)

@@ -60,6 +60,11 @@ class Words:
         gaps_and_words = Ragged(self.texts.values, edges).to_binary()
         return gaps_and_words.take(np.arange(1, len(gaps_and_words), 2))
 
+    def spaced(self) -> Ragged:
+        """The bytes of each word followed by one space, whatever stood between the words."""
+        nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
+        return Ragged.of_bytes(pc.binary_join_element_wise(self.strings(), nothing, space))
+
     def coded(self) -> tuple[Ragged, pa.Array]:
         """One row of word codes per text, and the distinct words that they number."""
         encoded = self.strings().dictionary_encode()
