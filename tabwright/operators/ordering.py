@@ -80,22 +80,17 @@ def reserve_ids(df: DataFrame, by: str, size: str, starts: Mapping[str, int]) ->
     """Give each row `size` consecutive ids from `first_id`, without gaps in each sequence `by`.
 
     `starts` has each sequence's first id. One staging serves all sequences, and a row that will
-    be multiplied can take its ids before that. Nothing is shuffled: each partition sorts its rows
-    into runs of one sequence and size, and just one count per run is collected.
+    be multiplied can take its ids before that. Each partition sorts its rows into runs of one
+    sequence and size, and just one total per run is shuffled.
     """
     runs = df.sortWithinPartitions(by, size).withColumn("_place", F.monotonically_increasing_id())
     placed = stage(runs, "reserved").withColumn("_block", F.shiftright("_place", _POSITION_BITS))
-    counts = placed.groupBy(by, size, "_block").agg(F.min("_place"), F.count("*"))
-    free, firsts = dict(starts), []
-    for sequence, ids_per_row, block, first_place, rows in sorted(counts.collect()):
-        firsts.append((sequence, ids_per_row, block, first_place, free[sequence]))
-        free[sequence] += ids_per_row * rows
-    schema = f"{by} STRING, {size} BIGINT, _block BIGINT, _first_place BIGINT, _first_id BIGINT"
-    firsts = F.broadcast(local_frame(df.sparkSession, firsts, schema))
-    first_id = F.col("_first_id") + (F.col("_place") - F.col("_first_place")) * F.col(size)
-    return placed.join(firsts, [by, size, "_block"]).select(
-        first_id.alias("first_id"), *as_columns(df.columns)
-    )
+    run = [by, size, "_block"]
+    totals = placed.groupBy(run).agg(F.min("_place").alias("_first"), F.sum(size).alias("_ids"))
+    firsts = running_place(totals, run, "_taken", by=[by], weight="_ids", start=0)
+    start = F.create_map(*(F.lit(part) for entry in starts.items() for part in entry))[F.col(by)]
+    first_id = start + F.col("_taken") + (F.col("_place") - F.col("_first")) * F.col(size)
+    return attach(placed, firsts, run).select(first_id.alias("first_id"), *as_columns(df.columns))
 
 
 def running_place(

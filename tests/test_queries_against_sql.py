@@ -42,10 +42,21 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """The tables that a query writes or checkpoints, whose plans its result no longer shows."""
+    kind, seen = type(spark.range(0)), []
+    write, checkpoint = kind.write.fget, kind.checkpoint
+    monkeypatch.setattr(kind, "write", property(lambda df: seen.append(df) or write(df)))
+    monkeypatch.setattr(kind, "checkpoint", lambda df: seen.append(df) or checkpoint(df))
+    return seen
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, folder, name):
+def test_query_matches_its_statement(spark, folder, stored, name):
     result = QUERIES[name](spark, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    for plan in map(physical_plan, [*stored, result]):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert_matches_sql(result, STATEMENTS[name], folder)
 
 
