@@ -297,7 +297,7 @@ def score_documents(
 ) -> DataFrame:
     """Learn from all documents (`doc_id`, `text`) where `is_training` holds, and score every one.
 
-    To score new texts against a reference corpus, unite both and mark the reference as training.
+    To score new texts against a trusted corpus, unite both and mark the trusted rows as training.
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. They
     are told apart by 64-bit hashes. Gives one row per row, and no other columns of `docs`:
 

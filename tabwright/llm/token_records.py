@@ -31,6 +31,7 @@ from tabwright.llm.pieces import DocumentEncoder
 from tabwright.llm.storage import new_file, open_file
 from tabwright.operators.ordering import running_place
 from tabwright.plans.skew import salt, shuffle_partitions
+from tabwright.sources.files import qualified
 from tabwright.sources.tables import scan_table, write_table
 
 _LENGTH, _CHECKSUM, _HEAD = "<Q", "<I", "<q?B"
@@ -81,7 +82,7 @@ def write_records(docs: DataFrame, folder: str, encoder: DocumentEncoder) -> Dat
     record, ordered by a hash of their text. A null `text` is empty, and so holds just the end id.
     Other columns are ignored. Writing again replaces the index and leaves the old files unlisted.
     """
-    run = uuid.uuid4().hex[:12]
+    run, folder = uuid.uuid4().hex[:12], qualified(docs.sparkSession, folder)
 
     def write(batches: Batches) -> Batches:
         pending = resized(batches)
@@ -138,6 +139,7 @@ def _whole_file(path: str) -> Iterator[Record]:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file from frame to frame: `doc_id`, `start` (ids in earlier records) and `ids`."""
+    folder = qualified(spark, folder)
 
     def read(batches: Batches) -> Batches:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -157,6 +159,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
 
     Only the index is shuffled. Each record is then fetched from its offset.
     """
+    folder = qualified(spark, folder)
 
     def fetch(place: dict) -> Record:
         with open_file(f"{folder}/records/{place['file']}") as file:
