@@ -28,15 +28,7 @@ from tabwright.llm.arrays import Ragged, mix, run_starts
 from tabwright.llm.batches import Batches, resized, text_bytes
 from tabwright.llm.components import connected_components
 from tabwright.llm.minhash import band_buckets, band_width, shingle_sets
-from tabwright.llm.parcels import (
-    PARCELS,
-    Opened,
-    by_shard,
-    map_shards,
-    pack,
-    parcel_batch,
-    shard_count,
-)
+from tabwright.llm.parcels import PARCELS, Opened, map_shards, parcel_batch, rows_of, shard_count
 from tabwright.llm.row_keys import ROW_KEY, join_back, keyed
 from tabwright.llm.storage import discard, settle
 from tabwright.plans.sizing import measure
@@ -89,8 +81,7 @@ class _Likeness:
             sets = shingle_sets(batch["text"], self.shingle_words)
             keys, first, counts = np.unique(sets.values, return_index=True, return_counts=True)
             holders = np.where(counts > 1, _MANY, batch["holder"].to_numpy()[sets.rows()[first]])
-            dealt = by_shard(keys % shards)
-            yield parcel_batch({shard: pack(keys[at], holders[at]) for shard, at in dealt})
+            yield parcel_batch(keys % shards, rows_of(keys, holders))
 
     def are_alike(self, overlaps: Numbers, both_sizes: Numbers) -> Numbers:
         least, of = self.threshold.as_integer_ratio()
@@ -194,7 +185,7 @@ def _count_private(parcels: Opened, shards: int) -> Batches:
     shingles, holders = map(np.concatenate, zip(*parcels))
     _, first, counts = np.unique(shingles, return_index=True, return_counts=True)
     nodes, counts = np.unique(holders[first[counts == 1]], return_counts=True)
-    yield parcel_batch({to: pack(nodes[at], counts[at]) for to, at in by_shard(nodes % shards)})
+    yield parcel_batch(nodes % shards, rows_of(nodes, counts))
 
 
 def _sum_private(parcels: Opened) -> Batches:

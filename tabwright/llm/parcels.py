@@ -6,7 +6,8 @@ entry per word therefore send each shard one compressed parcel per batch of docu
 
 import math
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,11 @@ SHARD_BYTES = Setting("spark.tabwright.shardBytes", 8 * 1024 * 1024)
 
 PARCELS = "shard INT, parcel BINARY"
 
-Opened = Iterator[list[np.ndarray]]
+Arrays = Sequence[np.ndarray]
+Opened = Iterator[Arrays]
 
-# An array's NumPy type code, its number of items and its compressed size.
-_HEADER = "<3sQQ"
+# An array's NumPy type code and its number of items.
+_HEADER = "<3sQ"
 
 
 def shard_count(df: DataFrame, corpus_bytes: int) -> int:
@@ -35,38 +37,44 @@ def shard_count(df: DataFrame, corpus_bytes: int) -> int:
     return max(math.ceil(corpus_bytes / SHARD_BYTES.get(df.sparkSession)), shuffle_partitions(df))
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Compress flat arrays. Bytes of like significance go together, where they compress best."""
-    parts = []
-    for array in arrays:
-        planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
-        body = zstandard.compress(planes.tobytes(), 1)
-        parts += [struct.pack(_HEADER, array.dtype.str.encode(), len(array), len(body)), body]
-    return b"".join(parts)
-
-
-def unpack(parcel: bytes) -> list[np.ndarray]:
-    """The arrays that `pack` was given."""
-    arrays, at = [], 0
-    while at < len(parcel):
-        code, items, size = struct.unpack_from(_HEADER, parcel, at)
-        dtype, at = np.dtype(code.decode()), at + struct.calcsize(_HEADER) + size
-        planes = np.frombuffer(zstandard.decompress(parcel[at - size : at]), np.uint8)
-        arrays.append(np.stack(planes.reshape(dtype.itemsize, items), axis=1).ravel().view(dtype))
-    return arrays
-
-
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the ascending positions of its entries."""
+def pack(contents: Iterable[Arrays]) -> list[bytes]:
+    """One parcel for each set of flat arrays. Bytes of like significance go together."""
+    compressor, parcels = zstandard.ZstdCompressor(level=1), []
+    for arrays in contents:
+        parts = []
+        for array in arrays:
+            planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
+            parts += [struct.pack(_HEADER, array.dtype.str.encode(), len(array)), planes.tobytes()]
+        parcels.append(compressor.compress(b"".join(parts)))
+    return parcels
+
+
+def unpack(parcels: Iterable[pa.Scalar]) -> Opened:
+    """The arrays of each parcel, which is opened only when they are asked for."""
+    decompressor = zstandard.ZstdDecompressor()
+    for parcel in parcels:
+        data, arrays, at = decompressor.decompress(parcel.as_buffer()), [], 0
+        while at < len(data):
+            code, items = struct.unpack_from(_HEADER, data, at)
+            dtype, at = np.dtype(code.decode()), at + struct.calcsize(_HEADER)
+            planes = np.frombuffer(data, np.uint8, items * dtype.itemsize, at)
+            arrays.append(planes.reshape(dtype.itemsize, items).T.flatten().view(dtype))
+            at += len(planes)
+        yield arrays
+
+
+def parcel_batch(shards: np.ndarray, content: Callable[[np.ndarray], Arrays]) -> pa.RecordBatch:
+    """One row of `PARCELS` per shard that occurs, with the `content` of its entries' positions."""
     order = np.argsort(shards, kind="stable")
     starts = run_starts(shards[order])
-    return zip(shards[order[starts]].tolist(), np.split(order, starts[1:]))
+    parcels = pack(content(order[a:b]) for a, b in pairwise([*starts.tolist(), len(order)]))
+    columns = [shards[order[starts]].astype(np.int32), pa.array(parcels, pa.binary())]
+    return pa.record_batch(columns, names=["shard", "parcel"])
 
 
-def parcel_batch(parcels: dict[int, bytes]) -> pa.RecordBatch:
-    """Parcels by shard, as rows of the schema `PARCELS`."""
-    columns = [pa.array(parcels.keys(), pa.int32()), pa.array(parcels.values(), pa.binary())]
-    return pa.record_batch(columns, names=["shard", "parcel"])
+def rows_of(*columns: np.ndarray) -> Callable[[np.ndarray], Arrays]:
+    """The content of parcels whose entries have one number in each of these columns."""
+    return lambda rows: [column[rows] for column in columns]
 
 
 def grouped_by_shard(df: DataFrame) -> GroupedData:
@@ -75,9 +83,9 @@ def grouped_by_shard(df: DataFrame) -> GroupedData:
 
 
 def map_shards(parcels: DataFrame, kernel: Callable[[Opened], Batches], schema: str) -> DataFrame:
-    """Call `kernel` once per shard. Parcels are opened one at a time, as it asks for them."""
+    """Call `kernel` once per shard, with a stream of its parcels."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernel(unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+        return kernel(unpack(parcel for batch in batches for parcel in batch["parcel"]))
 
     return grouped_by_shard(parcels).applyInArrow(apply, schema)

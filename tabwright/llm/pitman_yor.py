@@ -21,19 +21,18 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.arrays import Ragged, pair_hash
 from tabwright.llm.batches import Batches, joined_rows, text_bytes
-from tabwright.llm.parcels import (
-    PARCELS,
-    Opened,
-    by_shard,
-    map_shards,
-    pack,
-    parcel_batch,
-    shard_count,
-    unpack,
-)
+from tabwright.llm.parcels import PARCELS, Opened, map_shards, parcel_batch, shard_count
 from tabwright.llm.seating import Seating, gamma
 from tabwright.llm.storage import discard, settle
-from tabwright.llm.token_blocks import Block, answers, look_up, map_blocks, shard_of, token_blocks
+from tabwright.llm.token_blocks import (
+    Block,
+    answers,
+    join_blocks,
+    look_up,
+    map_blocks,
+    shard_of,
+    token_blocks,
+)
 from tabwright.llm.words import split_words
 
 # The count that the baseline, an additively smoothed unigram model, adds to every word.
@@ -121,32 +120,31 @@ def _count_words(block: Block) -> pa.RecordBatch:
 
 
 def _deal_bigrams(block: Block, shards: int) -> pa.RecordBatch:
-    """Each shard's bigrams: their distinct words, both positions among those, and both counts."""
+    """For each shard: the block's number, its bigrams, and their counts in and out of training."""
     keys, codes, seen = np.unique(block.bigrams(), return_inverse=True, return_counts=True)
     trained = np.bincount(codes[block.in_training], minlength=len(keys))
-    ends = np.empty((2, len(keys)), np.int32)
-    ends[:, codes] = block.contexts, block.tokens
-    parcels = {}
-    for shard, rows in by_shard(shard_of(keys, shards)):
-        rows = rows[np.argsort(ends[0, rows])]
-        words, places = np.unique(ends[:, rows].ravel(), return_inverse=True)
-        counts = np.concatenate([trained[rows], seen[rows] - trained[rows]])
-        parcels[shard] = pack(block.words[words], places.astype(np.int32), counts.astype(np.int32))
-    return parcel_batch(parcels)
-
-
-def _repeated_bigrams(parcels: Opened) -> Batches:
-    """One shard's training bigrams that occur again anywhere, each seated at one table."""
-    parts = ((words[at.reshape(2, -1)], counts.reshape(2, -1)) for words, at, counts in parcels)
-    ends, counts = map(np.hstack, zip(*parts))
-    keys, codes = np.unique(pair_hash(*ends.view(np.uint64)), return_inverse=True)
+    sender, counts = np.array([block.number]), np.stack([trained, seen - trained], dtype=np.int32)
+    receivers = shard_of(keys, shards)
+    return parcel_batch(receivers, lambda rows: (sender, keys[rows], counts[:, rows].ravel()))
+
+
+def _sum_bigrams(parcels: Opened) -> Batches:
+    """One shard's training bigrams that occur again anywhere, each with a block that holds it."""
+    senders, keys, counts = zip(*parcels)
+    distinct, codes = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.hstack([pairs.reshape(2, -1) for pairs in counts])
     trained, others = (np.bincount(codes, row).astype(np.int64) for row in counts)
-    example = np.empty(len(keys), np.int64)
-    example[codes] = np.arange(len(codes))
-    kept = np.flatnonzero((trained > 0) & (trained + others > 1))
-    ones = np.ones_like(kept)
-    columns = [*ends[:, example[kept]], trained[kept], ones, 0 * ones]
-    yield pa.record_batch(columns, names=_BIGRAM_COLUMNS)
+    holders = np.empty_like(distinct)
+    holders[codes] = np.concatenate(senders).repeat(list(map(len, keys)))
+    found = pa.record_batch({"key": distinct, "customers": trained, "block": holders})
+    yield found.filter((trained > 0) & (trained + others > 1))
+
+
+def _first_seating(block: Block, bigrams: pa.Table) -> pa.Table:
+    """Spell out bigrams that the block holds, and seat each at a single table."""
+    at = pc.index_in(bigrams["key"], pa.array(block.bigrams())).to_numpy()
+    ends, ones = block.words[[block.contexts[at], block.tokens[at]]], np.ones(len(at), np.int64)
+    return pa.table([*ends, bigrams["customers"], ones, 0 * ones], names=_BIGRAM_COLUMNS)
 
 
 def _seat_contexts(batches: Batches, sampler: Sampler, sweep: int) -> Batches:
@@ -230,9 +228,9 @@ class _Posterior:
     train_tokens: int
     roots: list[_Root]
 
-    def score(self, stored: pa.Table, replies: pa.Table) -> pa.Table:
+    def score(self, block: Block, replies: pa.Table) -> pa.Table:
         """The scores of one block, from the figures of its words and bigrams."""
-        block, samples = Block(*unpack(stored["parcel"][0].as_py())), len(self.roots)
+        samples = len(self.roots)
         counts, *seatings = answers(replies.filter(pc.field("of_words")), 1 + 3 * samples)
         customers, table_sums = answers(replies.filter(~pc.field("of_words")), 2)
         _, bigram_of = np.unique(block.bigrams(), return_inverse=True)
@@ -275,7 +273,7 @@ def _sample(
     """
     dishes, train_tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     roots = [_Root(dishes, dishes, dishes)]
-    words, bigrams = words.where("count > 1"), bigrams.where("customers > 1")
+    words = words.where("count > 1")
     for sweep in range(sampler.burn_in + sampler.samples + 1):
         if sweep:
             earlier, bigrams = bigrams, _sweep_contexts(bigrams, words, roots[-1], sampler, sweep)
@@ -316,12 +314,13 @@ def score_documents(
     counts = map_blocks(blocks, _count_words, "word BIGINT, count BIGINT").groupBy("word")
     words = counts.agg(F.sum("count").alias("count"), F.lit(1).cast("long").alias("root_tables"))
     dealt = map_blocks(blocks, partial(_deal_bigrams, shards=shards), PARCELS).drop("block")
-    repeated = settle(map_shards(dealt, _repeated_bigrams, _BIGRAMS), "bigrams")
-    words = settle(words, "words")
-    frequent, seated, posterior = _sample(words, repeated, sampler)
+    repeated = map_shards(dealt, _sum_bigrams, "key BIGINT, customers BIGINT, block BIGINT")
+    repeated, words = settle(repeated, "bigrams"), settle(words, "words")
+    start = join_blocks(blocks, repeated.where("customers > 1"), _first_seating, _BIGRAMS)
+    frequent, seated, posterior = _sample(words, settle(start, "bigrams"), sampler)
 
-    bigrams = seated.union(repeated.where("customers = 1"))
-    bigrams = bigrams.mapInArrow(_keyed_bigrams, "key BIGINT, customers BIGINT, table_sum BIGINT")
+    bigrams = seated.mapInArrow(_keyed_bigrams, "key BIGINT, customers BIGINT, table_sum BIGINT")
+    bigrams = bigrams.union(repeated.where("customers = 1").select("key", "customers", F.lit(0)))
     sweeps = range(sampler.burn_in + 1, sampler.burn_in + sampler.samples + 1)
     samples = [f"{name}_{sweep}" for sweep in sweeps for name in _WORD_SEATING]
     figures = frequent.unionByName(words.where("count = 1"), allowMissingColumns=True).fillna(1)
@@ -330,10 +329,7 @@ def score_documents(
     of_words = look_up(blocks, lambda block: block.words, figures, shards)
     discard(repeated, seated, words, frequent)
 
-    def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
-        return posterior.score(stored, replies)
-
     replies = of_words.withColumn("of_words", F.lit(True))
     replies = replies.union(of_bigrams.withColumn("of_words", F.lit(False)))
-    scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
+    scores = join_blocks(blocks, replies, posterior.score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

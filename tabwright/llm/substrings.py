@@ -27,7 +27,6 @@ from tabwright.llm.parcels import (
     PARCELS,
     SHARD_BYTES,
     Opened,
-    by_shard,
     map_shards,
     parcel_batch,
     shard_count,
@@ -107,11 +106,8 @@ class _Partitioning:
                 }
                 yield pa.record_batch(columns).filter(shares * self.groups >= _CROWDED_SHARE)
 
-    def _grouped(self, found: _Anchored, crowded: Crowded, edges: np.ndarray) -> dict:
-        """The figures of each suffix, and the `group` of its shortest prefix that is not crowded.
-
-        Its text is given by `bounds`, which are two of the `edges` between the words.
-        """
+    def _grouped(self, found: _Anchored, crowded: Crowded) -> Suffixes:
+        """The suffixes of some documents, each in the group of its shortest uncrowded prefix."""
         batch, words, rolling, anchors, firsts, counts = found
         prefixes, waiting = np.zeros(len(anchors), np.uint64), np.arange(len(anchors))
         for length, known in crowded.items():
@@ -128,62 +124,47 @@ class _Partitioning:
         firsts, counts = parted(firsts, singles), parted(counts, np.ones_like(singles))
 
         docs = np.searchsorted(words.offsets, firsts, "right") - 1
-        return {
-            **{name: batch[name].to_numpy()[docs] for name in ROW_KEY},
-            "first": firsts - words.offsets[docs],
-            "windows": counts,
-            "lead": leads,
-            "stem": stems.astype(np.uint32),
-            "is_copy": np.zeros(len(docs), bool),
-            "bounds": edges[np.stack([firsts, firsts + counts + self.window - 1], axis=1)],
-            "group": parted(prefixes, whole) % self.groups,
-        }
+        spaced = words.spaced()
+        bounds = spaced.offsets[np.stack([firsts, firsts + counts + self.window - 1], axis=1)]
+        data = spaced.values.tobytes()
+        return Suffixes(
+            *(batch[name].to_numpy()[docs] for name in ROW_KEY),
+            first=firsts - words.offsets[docs],
+            windows=counts,
+            lead=leads,
+            stem=stems.astype(np.int64),
+            group=(parted(prefixes, whole) % self.groups).astype(np.int64),
+            is_copy=np.zeros(len(docs), bool),
+            texts=np.array([data[start:end] for start, end in bounds.tolist()], object),
+        )
 
     def deal(self, batches: Batches, crowded: Crowded) -> Batches:
         """One parcel of distinct suffixes per batch and group, and some parcels of their copies."""
         for batch in resized(batches, max_bytes=self.batch_bytes):
-            data, parts = bytearray(), []
-            for found in self._anchored([batch]):
-                spaced = found.words.spaced()
-                parts.append(self._grouped(found, crowded, len(data) + spaced.offsets))
-                data += spaced.values.data
-            if parts:
-                figures = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
-                yield from self._parcels(data, **figures)
-
-    def _parcels(self, data: bytes, bounds: np.ndarray, group: np.ndarray, **figures) -> Batches:
-        parcels, copies = {}, []
-        for shard, rows in by_shard(group):
-            texts = pa.array([data[a:b] for a, b in bounds[rows].tolist()], pa.large_binary())
-            dealt = Suffixes(texts=texts, **{name: figures[name][rows] for name in figures})
-            distinct, repeated = dealt.without_copies()
-            parcels[shard] = distinct.packed()
-            copies.append(repeated)
-        yield parcel_batch(parcels)
-
-        # Copies need no tree, so they go to any group instead of following their hot prefix.
-        copies = Suffixes.joined(copies).coalesced()
-        bundles = np.arange(len(copies.first)) // _COPIES_PER_PARCEL + figures["key_id"][0]
-        scattered = by_shard(mix(bundles.view(np.uint64)) % self.groups)
-        yield parcel_batch({shard: copies.take(rows).packed() for shard, rows in scattered})
+            if parts := [self._grouped(found, crowded) for found in self._anchored([batch])]:
+                distinct, copies = Suffixes(*map(np.concatenate, zip(*parts))).without_copies()
+                yield parcel_batch(distinct.group, distinct.contents())
+                # Copies need no tree, so they go to any group instead of following a hot prefix.
+                bundles = np.arange(len(copies.first)) // _COPIES_PER_PARCEL + distinct.key_id[0]
+                yield parcel_batch(mix(bundles.view(np.uint64)) % self.groups, copies.contents())
 
     def find_repeats(self, parcels: Opened) -> Batches:
         """The repeated spans of one group. Copies are merged whenever its parcels pile up."""
         held, size, room = [], 0, 4 * self.batch_bytes
-        for arrays in parcels:
-            held.append(Suffixes.of_arrays(arrays))
-            size += sum(array.nbytes for array in arrays)
+        for parcel in parcels:
+            held.append(parcel)
+            size += sum(array.nbytes for array in parcel)
             if size > room:
-                distinct, copies = Suffixes.joined(held).without_copies()
+                distinct, copies = Suffixes.of_parcels(held).without_copies()
                 yield copies.copied_spans(self.window)
-                held, size = [distinct], sum(column.nbytes for column in distinct)
+                held = [distinct.contents()(slice(None))]
+                size = sum(array.nbytes for array in held[0])
                 room = max(room, 2 * size)
-        if held:
-            distinct, copies = Suffixes.joined(held).without_copies()
-            held.clear()
-            yield copies.copied_spans(self.window)
-            yield distinct.copied_spans(self.window)
-            yield maximal_repeats(distinct, self.window)
+        distinct, copies = Suffixes.of_parcels(held).without_copies()
+        held.clear()
+        yield copies.copied_spans(self.window)
+        yield distinct.copied_spans(self.window)
+        yield maximal_repeats(distinct, self.window)
 
 
 def _crowded_prefixes(rows: DataFrame, plan: _Partitioning, size: int) -> Crowded:

@@ -8,15 +8,15 @@ of the windows that chose it. Trees compare those words themselves, so no repeat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tabwright.llm.arrays import KarpRabin, Ragged, ranges, run_starts
-from tabwright.llm.parcels import pack
+from tabwright.llm.parcels import Arrays
 from tabwright.llm.words import split_words
 
 
@@ -53,37 +53,37 @@ class Suffixes(NamedTuple):
     windows: np.ndarray
     lead: np.ndarray
     stem: np.ndarray
+    group: np.ndarray
     is_copy: np.ndarray
-    texts: pa.Array
+    texts: np.ndarray
 
     def take(self, rows: np.ndarray) -> Suffixes:
-        return Suffixes(*(column.take(rows) for column in self))
+        return Suffixes(*(column[rows] for column in self))
 
-    def packed(self) -> bytes:
-        texts = Ragged.of_bytes(self.texts)
-        return pack(*self[:-1], texts.values, texts.lengths)
+    def contents(self) -> Callable[[np.ndarray], Arrays]:
+        """How to make a parcel of some rows: all their numbers, and their texts line by line."""
+        numbers = np.stack(self[:-1], dtype=np.int64)
+        return lambda rows: (
+            numbers[:, rows].ravel(),
+            np.frombuffer(b"\n".join([*self.texts[rows], b""]), np.uint8),
+        )
 
     @classmethod
-    def of_arrays(cls, arrays: list[np.ndarray]) -> Suffixes:
-        return cls(*arrays[:-2], Ragged.of_lengths(*arrays[-2:]).to_binary())
-
-    @classmethod
-    def joined(cls, parts: Sequence[Suffixes]) -> Suffixes:
-        *numbers, texts = zip(*parts)
-        return cls(*map(np.concatenate, numbers), pa.concat_arrays(texts))
+    def of_parcels(cls, parcels: Sequence[Arrays]) -> Suffixes:
+        numbers = np.hstack([numbers.reshape(len(cls._fields) - 1, -1) for numbers, _ in parcels])
+        texts = [text for _, lines in parcels for text in lines.tobytes().split(b"\n")[:-1]]
+        return cls(*numbers, np.array(texts, object))
 
     def without_copies(self) -> tuple[Suffixes, Suffixes]:
         """One suffix per distinct text, and all others without their text."""
-        codes = self.texts.dictionary_encode().indices.to_numpy()
-        _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
-        is_kept = np.zeros(len(codes), bool)
-        is_kept[firsts] = True
-        is_kept &= pc.binary_length(self.texts).to_numpy() > 0
-        marked = self._replace(is_copy=self.is_copy | (counts[codes] > 1))
-        blank = marked._replace(texts=pa.repeat(pa.scalar(b"", self.texts.type), len(codes)))
-        return marked.take(np.flatnonzero(is_kept)), blank.take(np.flatnonzero(~is_kept))
-
-    def coalesced(self) -> Suffixes:
+        seen = {b"": len(self.texts)}
+        firsts = np.fromiter(map(seen.setdefault, self.texts, count()), np.int64)
+        marked = self._replace(is_copy=self.is_copy | (np.bincount(firsts)[firsts] > 1))
+        is_first = firsts == np.arange(len(firsts))
+        copies = marked._replace(texts=np.full(len(firsts), b"", object)).take(~is_first)
+        return marked.take(is_first), copies._coalesced()
+
+    def _coalesced(self) -> Suffixes:
         """Join textless copies whose windows follow one another in a document."""
         rows = self.take(np.lexsort([self.first, self.key_hash, self.key_id]))
         ends, goes_on = rows.first + rows.windows, np.zeros(len(rows.first) + 1, bool)
@@ -144,7 +144,7 @@ def maximal_repeats(suffixes: Suffixes, window: int) -> pa.RecordBatch:
     A suffix that is alone with its stem hangs near the root, so its branch is never built.
     """
     suffixes = suffixes.take(np.flatnonzero(_have_company(suffixes.stem)))
-    words, _ = split_words(suffixes.texts).coded()
+    words, _ = split_words(pa.array(suffixes.texts, pa.large_binary())).coded()
     anchors = words.offsets[:-1] + suffixes.lead
     subtree = Trie(words.values, anchors, words.lengths - suffixes.lead, 1)
     deep = np.flatnonzero(_have_company(subtree.nodes_at(anchor_words(window))))

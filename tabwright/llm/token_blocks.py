@@ -6,7 +6,7 @@ are dealt by hash. So neither a frequent word nor a group of copies makes any sh
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,10 +21,10 @@ from tabwright.llm.batches import Batches, resized
 from tabwright.llm.parcels import (
     PARCELS,
     SHARD_BYTES,
-    by_shard,
     grouped_by_shard,
     pack,
     parcel_batch,
+    rows_of,
     unpack,
 )
 from tabwright.llm.storage import settle
@@ -37,6 +37,7 @@ Tokenize = Callable[[pa.Array], Ragged]
 class Block:
     """Some documents, whose `tokens` are positions in the sorted word hashes `words`."""
 
+    number: int
     doc_ids: np.ndarray
     has_no_id: np.ndarray
     is_training: np.ndarray
@@ -75,12 +76,29 @@ def token_blocks(rows: DataFrame, tokenize: Tokenize) -> DataFrame:
             words, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
             tokens = places.astype(np.int32)[coded.indices.to_numpy()]
             about = [batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), batch["is_training"]]
-            parcel = pack(*map(np.asarray, about), hashes.lengths, words, tokens)
-            yield pa.record_batch({"block": [number], "parcel": [parcel]})
+            arrays = [*map(np.asarray, about), hashes.lengths, words, tokens]
+            yield pa.record_batch({"block": [number], "parcel": pack([arrays])})
 
     return settle(rows.mapInArrow(code, "block BIGINT, parcel BINARY"), "blocks", rows_per_file=1)
 
 
+def open_blocks(rows: pa.RecordBatch | pa.Table) -> Iterator[Block]:
+    """The blocks in some rows of `token_blocks`."""
+    numbers = rows["block"].to_pylist()
+    return (Block(number, *arrays) for number, arrays in zip(numbers, unpack(rows["parcel"])))
+
+
+def join_blocks(
+    blocks: DataFrame, rows: DataFrame, kernel: Callable[[Block, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What `kernel` makes of each block together with the `rows` that bear its `block` number."""
+
+    def apply(stored: pa.Table, addressed: pa.Table) -> pa.Table:
+        return kernel(next(open_blocks(stored)), addressed)
+
+    return blocks.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(apply, schema)
+
+
 def map_blocks(
     blocks: DataFrame, kernel: Callable[[Block], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -88,9 +106,9 @@ def map_blocks(
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            for number, parcel in zip(batch["block"], batch["parcel"]):
-                rows = kernel(Block(*unpack(parcel.as_py())))
-                yield rows.append_column("block", pa.repeat(number, len(rows)))
+            for block in open_blocks(batch):
+                rows = kernel(block)
+                yield rows.append_column("block", pa.repeat(block.number, len(rows)))
 
     return blocks.mapInArrow(apply, f"{schema}, block BIGINT")
 
@@ -111,17 +129,15 @@ def look_up(
 
     def ask(block: Block) -> pa.RecordBatch:
         keys = keys_of(block)
-        return parcel_batch({to: pack(keys[at]) for to, at in by_shard(shard_of(keys, shards))})
+        return parcel_batch(shard_of(keys, shards), rows_of(keys))
 
     def answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
         entries = entries.sort_by("key")
         known = entries["key"].to_numpy()
         values = np.stack([np.append(entries[name].to_numpy(), 0) for name in figures])
         values = values.astype(np.min_scalar_type(values.max()))
-        replies = [
-            pack(values[:, positions_in(known, *unpack(parcel.as_py()))].ravel())
-            for parcel in questions["parcel"]
-        ]
+        asked = unpack(questions["parcel"])
+        replies = pack([values[:, positions_in(known, keys)].ravel()] for (keys,) in asked)
         return questions.set_column(1, "parcel", pa.array(replies, pa.binary()))
 
     shard = F.shiftright((F.shiftright("key", 32) + 2**31) * shards, 32).cast("int")
@@ -132,5 +148,5 @@ def look_up(
 
 def answers(replies: pa.Table, figures: int) -> np.ndarray:
     """One block's replies from `look_up`, as a row per figure and a column per key."""
-    parcels = replies.sort_by("shard")["parcel"].to_pylist()
-    return np.hstack([unpack(parcel)[0].reshape(figures, -1) for parcel in parcels], dtype=float)
+    parcels = unpack(replies.sort_by("shard")["parcel"])
+    return np.hstack([values.reshape(figures, -1) for (values,) in parcels], dtype=float)

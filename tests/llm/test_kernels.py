@@ -53,7 +53,7 @@ def test_ragged_rows_behave_like_lists(lists):
 
 def test_parcels_keep_values_and_types():
     arrays = [np.array([-1, 2**62]), np.zeros(0, np.int32), np.array([True]), np.float32([0.5, 9])]
-    for sent, received in zip(arrays, unpack(pack(*arrays)), strict=True):
+    for sent, received in zip(arrays, *unpack(pa.array(pack([arrays]))), strict=True):
         assert sent.dtype == received.dtype and sent.tolist() == received.tolist()
 
 

@@ -71,8 +71,9 @@ def test_a_hot_prefix_does_not_crowd_one_group(spark):
     plan = substrings._Partitioning(window=35, groups=64, batch_bytes=100_000)
     crowded = substrings._crowded_prefixes(rows, plan, substrings.text_bytes(rows))
     sizes = Counter()
-    for row in pa.Table.from_batches(plan.deal(rows.toArrow().to_batches(), crowded)).to_pylist():
-        sizes[row["shard"]] += sum(array.nbytes for array in unpack(row["parcel"]))
+    dealt = pa.Table.from_batches(plan.deal(rows.toArrow().to_batches(), crowded))
+    for shard, parcel in zip(dealt["shard"].to_pylist(), unpack(dealt["parcel"])):
+        sizes[shard] += sum(array.nbytes for array in parcel)
     assert max(sizes.values()) < 2 * sizes.total() / plan.groups
 
 
