@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import Batches, joined_rows
-from tabwright.llm.storage import settle
-from tabwright.plans.sizing import measure
-from tabwright.plans.skew import attach
+from tabwright.llm.storage import join_summary, settle
 
 _EDGES_PER_CONTRACTION = 1_000_000
 
@@ -52,7 +50,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
     """Add `lowest`: the smallest neighbour of that end of each edge, or else the end itself."""
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min(edges["root"]).alias("lowest"))
-    joined = attach(edges, measure(lowest), [end], "left")
+    joined = join_summary(edges, lowest, end, "left")
     return joined.withColumn("lowest", F.coalesce("lowest", end))
 
 

@@ -30,9 +30,7 @@ from tabwright.llm.components import connected_components
 from tabwright.llm.minhash import band_buckets, band_width, shingle_sets
 from tabwright.llm.parcels import PARCELS, Opened, map_shards, parcel_batch, rows_of, shard_count
 from tabwright.llm.row_keys import ROW_KEY, join_back, keyed
-from tabwright.llm.storage import discard, settle
-from tabwright.plans.sizing import measure
-from tabwright.plans.skew import attach
+from tabwright.llm.storage import discard, join_summary, settle
 from tabwright.settings import Setting
 
 SHINGLE_WORDS = 5
@@ -138,7 +136,7 @@ def star_edges(nodes: DataFrame) -> DataFrame:
     """The distinct edges from each `node` to the smallest node, or `hub`, of its buckets."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    stars = attach(entries, measure(hubs.where("size > 1")), ["bucket"])
+    stars = join_summary(entries, hubs.where("size > 1"), "bucket")
     return stars.groupBy("node", "hub").agg(F.sum("size").alias("company"))
 
 
@@ -162,7 +160,7 @@ def _family_members(nodes: DataFrame) -> DataFrame:
     centre = F.max(F.struct("company", "node"))["node"]
     families = members.groupBy("family").agg(blocks.alias("blocks"), centre.alias("centre"))
     block = F.pmod("node", "blocks").alias("block")
-    placed = attach(members, measure(families), ["family"])
+    placed = join_summary(members, families, "family")
     return placed.select(*ROW_KEY, "node", "n_shingles", "centre", "blocks", block)
 
 
@@ -218,7 +216,7 @@ def _links_across_blocks(labelled: DataFrame, likeness: _Likeness) -> DataFrame:
     rows = _without_loners(labelled, likeness).withColumn("is_centre", F.lit(False))
     stray_share = F.count_if(F.expr("label != centre")) / F.count("*")
     counts = rows.groupBy("centre").agg(F.ceil(F.max("blocks") * stray_share).alias("batches"))
-    rows = attach(rows, measure(counts.where("batches > 0")), ["centre"])
+    rows = join_summary(rows, counts.where("batches > 0"), "centre")
     strays = (
         rows.where("label != centre")
         .withColumns({"batch": F.pmod(F.xxhash64("node"), "batches"), "is_hub": F.lit(True)})
@@ -242,6 +240,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     first = F.min(F.struct("has_no_id", *ROW_KEY)).alias("first")
     firsts = settle(sketches.groupBy("node").agg(first, F.count("*").alias("rows")), "nodes")
     nodes = sketches.join(firsts.select("first.*"), ROW_KEY, "semi").dropDuplicates(ROW_KEY)
+    nodes = settle(nodes, "nodes")
     with_texts = _family_members(nodes).join(rows, ROW_KEY).dropDuplicates(ROW_KEY)
     members = settle(with_texts.drop(*ROW_KEY, "has_no_id"), "families")
     labels = settle(_links_within_blocks(members, likeness), "labels")
@@ -252,10 +251,10 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     grouped = firsts.join(connected_components(links), "node", "left")
     grouped = settle(grouped.withColumn("root", F.coalesce("root", "node")), "nodes")
     groups = grouped.groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("n"))
-    leaders = attach(grouped, measure(groups.where("n > 1")), ["root"]).select("node", "leader")
+    leaders = join_summary(grouped, groups.where("n > 1"), "root").select("node", "leader")
     keys = sketches.groupBy(*ROW_KEY, "node", "n_shingles").agg(first, F.count("*").alias("copies"))
     results = (
-        attach(keys, measure(leaders), ["node"], "left")
+        join_summary(keys, leaders, "node", "left")
         .withColumn("leader", F.coalesce("leader", "first"))
         .select(
             *ROW_KEY,
@@ -266,7 +265,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
         )
     )
     results = settle(results, "groups")
-    discard(sketches, firsts, members, labels, grouped)
+    discard(sketches, firsts, nodes, members, labels, grouped)
     return results
 
 
