@@ -133,8 +133,8 @@ class BpeDecoder:
 def encode_bpe(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Append `ids`, the tokens of the whole `text`. A null or empty text has none.
 
-    Every row is encoded on its own, repeats included. Other columns pass through, but for an
-    earlier `ids`.
+    Every row is encoded on its own, repeats included, so an empty table stays empty. Where a rule
+    fits twice, the left place wins. Other columns pass through, but for an earlier `ids`.
     """
     encoder = BpeEncoder(tokenizer_path)
     return append_columns(docs, lambda texts: [encoder.encode(texts).to_lists()], "ids ARRAY<INT>")
@@ -143,8 +143,8 @@ def encode_bpe(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode_bpe(encoded: DataFrame, tokenizer_path: str, *, readable: bool = False) -> DataFrame:
     """Append `decoded`, the text of `ids` with its special tokens; see `BpeDecoder`.
 
-    A null or empty list gives an empty text, and null or unknown ids are skipped. Other columns
-    pass through, but for an earlier `decoded`.
+    A null or empty list gives an empty text, and null or unknown ids are skipped. Every row is
+    decoded on its own, however long. Other columns pass through, but for an earlier `decoded`.
     """
     decoder = BpeDecoder(tokenizer_path, readable=readable)
     return append_columns(encoded, lambda ids: [decoder.decode(ids)], "decoded STRING", ["ids"])

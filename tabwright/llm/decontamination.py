@@ -121,8 +121,9 @@ def find_contamination(
     item, by ascending id, with its `item_id`, its `coverage` and its `tiles`.
 
     A null text, or one with fewer than `min_match` tokens, matches nothing on either side. Repeated
-    documents each get the same result, and repeated items count once. Ids may be null. Other
-    columns of `docs` pass through, unless they bear one of the new names.
+    documents each get the same result, and repeated items count once. Ids may be null. An empty
+    benchmark leaves every document clean, and no documents give no rows. Other columns of `docs`
+    pass through, unless they bear one of the new names.
     """
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be positive, and threshold above 0 and at most 1")

@@ -86,6 +86,6 @@ def from_hex(stored: ColumnOrName) -> Column:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Append the hex `fingerprint` of each whole `text`, in place of any column of that name.
 
-    Nothing is shuffled. Repeated rows stay, with equal fingerprints.
+    Nothing is shuffled. Repeated rows stay, with equal fingerprints, and an empty table is empty.
     """
     return docs.withColumn("fingerprint", to_hex(fingerprint("text")))

@@ -171,6 +171,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - `spans`: the runs of words in one language. Words are runs of letters, counted from 0.
 
     A text that is null or has no letter gets 'und', 0 and no spans. Every row is labelled on its
-    own, repeats included. Other columns pass through, unless they bear one of the new names.
+    own, repeats included, so an empty table stays empty. Other columns pass through, unless they
+    bear one of the new names.
     """
     return append_columns(docs, model.label, _COLUMNS)

@@ -279,8 +279,8 @@ def near_duplicate_groups(
     id) and `kept` (whether that is the row's own id).
 
     A text that is null or has no words links with nothing. A null id counts as larger than all
-    others. Repeated rows all get the same result. Other columns pass through, unless they bear one
-    of the new names.
+    others. Repeated rows all get the same result, and an empty table stays empty. Texts count in
+    full, however long. Other columns pass through, unless they bear one of the new names.
     """
     groups = _groups(docs, shingle_words, threshold).drop("is_first", "copies")
     doc_id = F.col("doc_id").cast("long")

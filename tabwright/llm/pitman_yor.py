@@ -306,6 +306,7 @@ def score_documents(
 
     A null text is empty and has just its end. A null `is_training` is false, and ids may be null.
     Repeated rows count each time. Without training rows every token is unknown and scores 0.
+    Texts are scored in full, however long, and an empty table gives no rows.
     """
     training = F.coalesce(is_training, F.lit(False)).alias("is_training")
     blocks = token_blocks(docs.select(F.col("doc_id").cast("long"), training, "text"), _tokens)

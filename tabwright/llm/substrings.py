@@ -241,8 +241,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     - `kept_text`: what is left, with its own white space. A text without repeats is unchanged.
 
     A null text has no words and stays null. A text shorter than the window never repeats, while
-    longer repeated rows remove each other wholly. Ids may be null or repeated. Other columns pass
-    through, unless they bear one of the new names.
+    longer repeated rows remove each other wholly. Ids may be null or repeated, texts of any length,
+    and an empty table stays empty. Other columns pass through, unless they bear a new name.
     """
     if window < 1:
         raise ValueError("window must be positive")

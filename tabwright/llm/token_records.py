@@ -80,7 +80,8 @@ def write_records(docs: DataFrame, folder: str, encoder: DocumentEncoder) -> Dat
 
     File names sort in that order too. Null ids come first, and rows that share an id each get a
     record, ordered by a hash of their text. A null `text` is empty, and so holds just the end id.
-    Other columns are ignored. Writing again replaces the index and leaves the old files unlisted.
+    A text of any length is one record, an empty table gives an empty index, and other columns are
+    ignored. Writing again replaces the index and leaves the old files unlisted.
     """
     run, folder = uuid.uuid4().hex[:12], qualified(docs.sparkSession, folder)
 

@@ -117,8 +117,8 @@ def score_toxicity(
     """Append `score`, the probability that the whole `text` is toxic, and `predicted`, 0 or 1.
 
     A score at the threshold predicts 1. A null text is scored as an empty one, which offers no
-    evidence. Every row is scored on its own, repeats included. Other columns pass through, unless
-    they bear one of the new names.
+    evidence. Every row is scored on its own, repeats included, so an empty table stays empty.
+    Other columns pass through, unless they bear one of the new names.
     """
     scored = append_columns(docs, lambda texts: [model.score(texts)], "score DOUBLE")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
