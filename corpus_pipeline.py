@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes all that the one before it kept. All but the last return the columns of
-`documents`, and drop any others. Null ids and texts pass through like any row, and an empty table
-stays empty.
+`documents`, and drop any others. Any column may be null, texts are read in full however long,
+and an empty table stays empty.
 
 usage: python corpus_pipeline.py SOURCE_FOLDER OUTPUT
 """
@@ -28,19 +28,28 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the source folder's labelled documents takes for toxic."""
+    """Drop what a model of the source folder's labelled documents takes for toxic.
+
+    Null and empty texts score like the average document, and repeated rows share their fate.
+    """
     examples, labels = (load_table(spark, sf_dir, name) for name in ("documents", "labels"))
     scored = score_toxicity(spread(docs.select(COLUMNS)), fit_toxicity(examples, labels))
     return scored.where("predicted = 0").select(COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of documents that share 80% of their five-word shingles.
+
+    One of several repeated rows stays, a null id loses to any other, and rows without words stay.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 50 words that occur more than once, and drop documents that this empties."""
+    """Cut runs of 50 words that occur more than once, and drop documents that this empties.
+
+    Texts without such a run stay as they are, null and empty ones included.
+    """
     is_cut = F.col("n_removed") > 0
     n_chars = F.when(is_cut, F.length("kept_text")).otherwise(F.col("n_chars"))
     return (
@@ -52,13 +61,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold at least half of any item of the source folder's benchmark."""
+    """Drop documents that hold at least half of any item of the source folder's benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     found = find_contamination(docs.select(COLUMNS), load_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token `ids` and their number, with its id, language and source."""
+    """Each document's token `ids` and their number, with its id, language and source.
+
+    Null and empty texts get no tokens, and repeated rows stay.
+    """
     encoded = encode_bpe(spread(docs.select(COLUMNS)), tokenizer_file(TOKENIZER))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "ids")
