@@ -4,13 +4,14 @@ An update counts once, by its id, and a patient's latest update wins whenever it
 deliveries may be repeated, split or reordered without changing anything but the new ids.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.columns import cast_columns
 from tabwright.operators.constraints import limit_problems
 from tabwright.operators.ordering import surrogate_key
-from tabwright.operators.reshape import stack
 from tabwright.plans.concurrency import run_together, write_together
 from tabwright.plans.sizing import Observed
 from tabwright.plans.workspace import stage
@@ -62,11 +63,9 @@ def load_delivery(updates: DataFrame, folder: str) -> dict:
     fresh = cast_columns(updates, UPDATE_SCHEMA).distinct().join(seen, "update_id", "anti")
     outcomes = {"accepted": F.count_if(F.isnull("reason")), "rejected": F.count("reason")}
     judged = Observed(_judged(fresh), **outcomes)
-    highest = stack(tables, "table_name").groupBy("table_name").agg(F.max("id"))
-    ledger, last_ids = run_together(
-        spark, [lambda: write_table(judged.frame, f"{load}/updates"), highest.collect]
-    )
-    accepted, last_ids = ledger.where("reason IS NULL"), dict(last_ids)
+    write_ledger = partial(write_table, judged.frame, f"{load}/updates")
+    ledger, last_ids = run_together(spark, [write_ledger, partial(store.last_ids, tables, folder)])
+    accepted = ledger.where("reason IS NULL")
 
     def write_patients() -> None:
         rows = _patient_rows(accepted, tables["patients"], last_ids.get("patients", 0))

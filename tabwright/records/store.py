@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.reshape import stack
 from tabwright.plans.sizing import local_frame
 from tabwright.records.schema import PATIENT_DETAILS, TABLE_SCHEMAS
 from tabwright.sources.files import exists, matching_paths, read_json, write_json
@@ -72,3 +73,10 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
         updated = latest_versions(versions, keep=["id"]).select(*tables["patients"].columns)
         tables["patients"] = updated.unionByName(untouched)
     return tables
+
+
+def last_ids(tables: Tables, folder: str) -> dict[str, int]:
+    """The highest id that each table has ever had, those of replaced patient rows included."""
+    normalized = scan_table(tables["patients"].sparkSession, f"{folder}/patients", "id BIGINT")
+    ever = {**tables, "patients": tables["patients"].select("id").union(normalized)}
+    return dict(stack(ever, "table_name").groupBy("table_name").agg(F.max("id")).collect())
