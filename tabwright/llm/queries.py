@@ -18,6 +18,7 @@ from tabwright.llm.language_id import fit_languages, identify_languages
 from tabwright.llm.near_duplicates import near_duplicate_groups
 from tabwright.llm.pieces import DocumentEncoder, tokenizer_file
 from tabwright.llm.pitman_yor import score_documents
+from tabwright.llm.storage import settle
 from tabwright.llm.substrings import remove_repeats
 from tabwright.llm.token_records import read_records, write_records
 from tabwright.llm.toxicity import fit_toxicity, score_toxicity
@@ -87,7 +88,7 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoder = DocumentEncoder(tokenizer_file(TOKENIZER), END_ID)
     write_records(_documents(spark, sf_dir), folder, encoder)
     schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
-    return read_records(spark, folder).mapInArrow(_checksums, schema)
+    return settle(read_records(spark, folder).mapInArrow(_checksums, schema), "digests")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,12 +103,13 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the text."""
     path = tokenizer_file(TOKENIZER)
     encoded = encode_bpe(spread(_documents(spark, sf_dir)), path).drop("text")
-    return decode_bpe(encoded, path).select(
+    digests = decode_bpe(encoded, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return settle(digests, "digests")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
