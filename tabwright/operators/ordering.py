@@ -84,8 +84,8 @@ def reserve_ids(df: DataFrame, by: str, size: str, starts: Mapping[str, int]) ->
     sequence and size, and just one total per run is shuffled.
     """
     runs = df.sortWithinPartitions(by, size).withColumn("_place", F.monotonically_increasing_id())
-    placed = stage(runs, "reserved").withColumn("_block", F.shiftright("_place", _POSITION_BITS))
-    run = [by, size, "_block"]
+    placed = stage(runs, "reserved").withColumn("_task", F.shiftright("_place", _POSITION_BITS))
+    run = [by, size, "_task"]
     totals = placed.groupBy(run).agg(F.min("_place").alias("_first"), F.sum(size).alias("_ids"))
     firsts = running_place(totals, run, "_taken", by=[by], weight="_ids", start=0)
     start = F.create_map(*(F.lit(part) for entry in starts.items() for part in entry))[F.col(by)]

@@ -102,6 +102,16 @@ def test_surrogate_keys_are_gapless_and_follow_the_order(spark, either_plan):
     assert rows(ordering.surrogate_key(df.limit(0))) == []
 
 
+def test_reserved_ids_leave_no_gap_in_any_sequence(spark, either_plan):
+    wanted = spark.range(300).repartition(5).selectExpr("string(id % 2) AS s", "id % 7 + 1 AS n")
+    starts, ids = {"0": 1, "1": 2**40}, {"0": [], "1": []}
+    for first_id, sequence, size in rows(ordering.reserve_ids(wanted, "s", "n", starts)):
+        ids[sequence] += range(first_id, first_id + size)
+    for sequence, start in starts.items():
+        assert sorted(ids[sequence]) == list(range(start, start + len(ids[sequence])))
+    assert sum(map(len, ids.values())) == sum(n % 7 + 1 for n in range(300))
+
+
 def test_ranks_equal_those_of_a_global_window(spark, either_plan):
     lot = random.Random(0)
     df = frame(spark, "v INT", *(lot.choice([None, 7, lot.randrange(99)]) for _ in range(300)))
