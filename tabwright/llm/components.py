@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import Batches, joined_rows
-from tabwright.llm.storage import join_summary, settle
+from tabwright.llm.storage import settle
+from tabwright.plans.sizing import measure
+from tabwright.plans.skew import attach
 
 _EDGES_PER_CONTRACTION = 1_000_000
 
@@ -36,7 +38,9 @@ def _contract(batches: Batches) -> Batches:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    together = edges.hint("rebalance", "node")
+    """The more edges a task holds, the more it contracts, so a small graph is not spread thin."""
+    graph = measure(edges)
+    together = graph.frame if graph.is_small else graph.frame.hint("rebalance", "node")
     return settle(together.mapInArrow(_contract, "node BIGINT, root BIGINT"), "components")
 
 
@@ -50,7 +54,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
     """Add `lowest`: the smallest neighbour of that end of each edge, or else the end itself."""
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min(edges["root"]).alias("lowest"))
-    joined = join_summary(edges, lowest, end, "left")
+    joined = attach(edges, measure(lowest), [end], "left")
     return joined.withColumn("lowest", F.coalesce("lowest", end))
 
 

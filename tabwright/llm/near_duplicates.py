@@ -25,7 +25,9 @@ from tabwright.llm.components import connected_components
 from tabwright.llm.confirmation import Likeness, confirmed_links
 from tabwright.llm.minhash import band_buckets, band_width, shingle_sets
 from tabwright.llm.row_keys import ROW_KEY, join_back, keyed
-from tabwright.llm.storage import discard, join_summary, settle
+from tabwright.llm.storage import discard, settle
+from tabwright.plans.sizing import measure
+from tabwright.plans.skew import attach, balanced_join
 from tabwright.settings import Setting
 
 SHINGLE_WORDS = 5
@@ -64,7 +66,7 @@ def star_edges(nodes: DataFrame) -> DataFrame:
     """The distinct edges from each `node` to the smallest node, or `hub`, of its buckets."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    stars = join_summary(entries, hubs.where("size > 1"), "bucket")
+    stars = balanced_join(entries, [settle(hubs.where("size > 1"), "hubs")], ["bucket"])
     return stars.groupBy("node", "hub").agg(F.sum("size").alias("company"))
 
 
@@ -88,7 +90,7 @@ def _family_members(nodes: DataFrame) -> DataFrame:
     centre = F.max(F.struct("company", "node"))["node"]
     families = members.groupBy("family").agg(blocks.alias("blocks"), centre.alias("centre"))
     block = F.pmod("node", "blocks").alias("block")
-    placed = join_summary(members, families, "family")
+    placed = attach(members, measure(families), ["family"])
     return placed.select(*ROW_KEY, "node", "n_shingles", "centre", "blocks", block)
 
 
@@ -97,7 +99,7 @@ def _leaders(firsts: DataFrame, links: DataFrame) -> DataFrame:
     grouped = firsts.join(connected_components(links), "node", "left")
     grouped = settle(grouped.withColumn("root", F.coalesce("root", "node")), "nodes")
     groups = grouped.groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("n"))
-    return join_summary(grouped, groups.where("n > 1"), "root").select("node", "leader")
+    return attach(grouped, measure(groups.where("n > 1")), ["root"]).select("node", "leader")
 
 
 def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -119,7 +121,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     copies = F.count("*").alias("copies")
     keys = sketches.groupBy(*ROW_KEY, "node", "n_shingles").agg(_first_row(), copies)
     leader = F.coalesce("leader", "first")
-    results = join_summary(keys, leaders, "node", "left").select(
+    results = attach(keys, measure(leaders), ["node"], "left").select(
         *ROW_KEY,
         "n_shingles",
         F.when(~leader["has_no_id"], leader["key_id"]).alias("component_id"),

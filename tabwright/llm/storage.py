@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 
-from tabwright.plans.skew import balanced_join
 from tabwright.plans.workspace import new_work_dir
 from tabwright.sources.files import drop_scratch_folder
 from tabwright.sources.tables import scan_table
@@ -51,11 +50,6 @@ def discard(*tables: DataFrame) -> None:
             drop_scratch_folder(table.sparkSession, folder)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join rows with a summary of their groups, which is never broadcast. Hot groups are split."""
-    return balanced_join(rows, [settle(summary, "summary")], [on], how)
-
-
 def _locate(path: str) -> tuple[FileSystem, str]:
     if urlsplit(path).scheme not in ("", "file"):
         return FileSystem.from_uri(quote(path, safe=":/@"))

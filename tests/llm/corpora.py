@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.llm.near_duplicates import BLOCK_SHINGLES
 from tabwright.llm.parcels import SHARD_BYTES
+from tabwright.settings import SMALL_TABLE_BYTES
 from tests.support import frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING"
@@ -15,6 +16,7 @@ DOCUMENTS = "doc_id BIGINT, text STRING"
 MANY_SHARDS = {
     SHARD_BYTES.key: "3000",
     BLOCK_SHINGLES.key: "900",
+    SMALL_TABLE_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
