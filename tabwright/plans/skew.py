@@ -113,7 +113,9 @@ def gather_cells(base: DataFrame, others: Sequence[DataFrame], on: Sequence[str]
         row = F.struct(*as_columns(name for name in table.columns if name not in on))
         parts.append(placed.select(*cell, row.alias(names[axis])))
     united = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
-    cells = united.groupBy(*cell).agg(*(F.collect_list(name).alias(name) for name in names))
+    # Lists do not shrink before a shuffle, so they are built after it, by all tasks.
+    dealt = united.repartition(shuffle_partitions(base), *cell)
+    cells = dealt.groupBy(*cell).agg(*(F.collect_list(name).alias(name) for name in names))
     for axis, name in enumerate(names if splits is not None else ()):
         cells = cells.where((F.size(name) > 0) | (_axis_length(axis) == 1))
     return cells.select(*as_columns(on), F.inline(names[0]), *names[1:])
