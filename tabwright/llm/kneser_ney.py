@@ -3,7 +3,8 @@
 Models that are counted apart disagree on every rare expression by chance, and that noise drowns
 the few expressions that tell the classes apart. Here a class owns only the part of a count that
 the other class cannot explain. The rest is pooled and divided between both, so a rare or
-unremarkable expression is about equally likely under either model.
+unremarkable expression is about equally likely under either model. What a class owns is judged by
+how many of its texts use an expression, so one text that harps on a word proves nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tabwright.llm.arrays import Ragged, pair_hash, positions_in
+from tabwright.llm.arrays import Ragged, pair_hash, positions_in, run_starts
 from tabwright.llm.words import END
 
 DISCOUNT = 0.75
@@ -45,9 +46,8 @@ class ClassModels:
         return bigram + backoff * self.word_probabilities[_find(self.words, words)]
 
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
-        """The natural logarithm of each text's probability, under both models."""
-        tokens = self.probabilities(np.roll(texts.values, 1), texts.values)
-        return Ragged(np.log(tokens, dtype=np.float64), texts.offsets).sums()
+        """The natural logarithm of each token's probability, under both models."""
+        return np.log(self.probabilities(np.roll(texts.values, 1), texts.values), dtype=np.float64)
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -68,36 +68,43 @@ def _class_shares(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
     return (owned + usual * (pooled - owned.sum(axis=1, keepdims=True))) / pooled
 
 
+def _texts_using(expressions: np.ndarray, sources: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """In how many different `sources` of either class each of the numbered expressions occurs."""
+    uses = np.sort(expressions * len(classes) + sources)
+    used, users = np.divmod(uses[run_starts(uses)], len(classes))
+    return _totals(used, np.eye(2)[classes[users]], 0).astype(np.float32)
+
+
 def _distinct_trigrams(texts: Ragged, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Context, word and class of each trigram, once per class, so that copies add nothing."""
+    """Context, word and first text of each trigram, once per class, so that copies add nothing."""
     contexts, labels = np.roll(texts.values, 1), np.repeat(classes, texts.lengths)
     earlier = np.where(contexts == END, END, np.roll(contexts, 1))
     trigrams = pair_hash(pair_hash(earlier, contexts), texts.values) + labels.astype(np.uint64)
     _, first = np.unique(trigrams, return_index=True)
-    return contexts[first], texts.values[first], labels[first]
+    return contexts[first], texts.values[first], texts.rows()[first]
 
 
 def fit_class_models(texts: Ragged, classes: np.ndarray) -> ClassModels:
     """Estimate both models from rows of word hashes that end with `END`, of class 0 or 1."""
-    contexts, tokens, labels = _distinct_trigrams(texts, classes.astype(np.uint8))
+    classes = classes.astype(np.uint8)
+    contexts, tokens, sources = _distinct_trigrams(texts, classes)
     bigrams, first, bigram_of = np.unique(
         pair_hash(contexts, tokens), return_index=True, return_inverse=True
     )
-    counts = np.bincount(2 * bigram_of + labels, minlength=2 * len(bigrams))
-    counts = counts.reshape(-1, 2).astype(np.float32)
     words, word_of = np.unique(tokens[first], return_inverse=True)
     context_of = _find(words, contexts[first])
 
-    class_sizes = np.bincount(labels, minlength=2)[None] + 1
-    word_counts = _totals(word_of, counts, len(words))
+    class_sizes = np.bincount(classes[sources], minlength=2)[None] + 1
+    word_counts = _texts_using(word_of[bigram_of], sources, classes)
     word_shares = _class_shares(word_counts, class_sizes / class_sizes.sum())
     continuations = np.bincount(word_of)[:, None]
     mass = (continuations * word_shares).sum(axis=0) + class_sizes / class_sizes.sum()
     seen = (continuations - DISCOUNT) * word_shares / mass
     floor = (1 - seen.sum(axis=0)) / (len(words) + 1)
 
-    shares = _class_shares(counts, word_shares.astype(np.float32)[word_of])
-    pooled = counts.sum(axis=1, keepdims=True)
+    bigram_counts = _texts_using(bigram_of, sources, classes)
+    shares = _class_shares(bigram_counts, word_shares.astype(np.float32)[word_of])
+    pooled = np.bincount(bigram_of).astype(np.float32)[:, None]
     context_mass = _totals(context_of, pooled * shares, len(words)).astype(np.float32)
     backoff = DISCOUNT * _totals(context_of, shares, len(words)) / context_mass
     direct = (pooled - DISCOUNT) * shares / context_mass[context_of]

@@ -1,8 +1,9 @@
 """Toxicity scores from two language models, one of toxic and one of ordinary texts.
 
-A text's evidence is the difference of its two log-likelihoods per token. A logistic curve, fitted
-on texts that the models had not seen, turns that into a probability. The models come from a
-bounded sample and travel to the documents, so scoring a corpus is one scan without a shuffle.
+Evidence is the difference of the two log-likelihoods per token. It is averaged between the whole
+text and its worst passage, so that pages of ordinary prose do not hide an outburst. A logistic
+curve, fitted on texts that the models had not seen, turns that into a probability. The models come
+from a bounded sample and travel to the documents, so scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.arrays import Ragged
+from tabwright.llm.arrays import Ragged, offsets_of, ranges
 from tabwright.llm.batches import append_columns
 from tabwright.llm.kneser_ney import ClassModels, fit_class_models
 from tabwright.llm.sampling import collect_texts, sample_classes
@@ -25,6 +26,11 @@ THRESHOLD = 0.3
 
 # Added to every length, so that one odd word in a very short text is not taken for strong evidence.
 _NEUTRAL_TOKENS = 20
+_PASSAGE_TOKENS = 200
+
+# Sums of whole units are exact, so a text scores the same wherever it stands in its batch.
+_UNITS_PER_NAT = 2**24
+
 _FOLDS = 5
 _SLOPES = (1e-3, 1e5)
 
@@ -46,9 +52,22 @@ def _tokens(texts: pa.Array) -> Ragged:
     return with_ends(folded_words(texts).hashes())
 
 
+def highest_sums(rows: Ragged, widths: np.ndarray) -> np.ndarray:
+    """Per row of integers, the highest sum of as many consecutive ones as its width."""
+    running, counts = offsets_of(rows.values), rows.lengths - widths + 1
+    starts = ranges(rows.offsets[:-1], counts)
+    sums = running[starts + np.repeat(widths, counts)] - running[starts]
+    return np.maximum.reduceat(sums, offsets_of(counts)[:-1])
+
+
 def _evidence(models: ClassModels, tokens: Ragged) -> np.ndarray:
     ordinary, toxic = models.log_likelihoods(tokens).T
-    return (toxic - ordinary) / (tokens.lengths + _NEUTRAL_TOKENS)
+    ratios = Ragged(np.rint((toxic - ordinary) * _UNITS_PER_NAT).astype(np.int64), tokens.offsets)
+    whole, worst = (
+        highest_sums(ratios, widths) / (widths + _NEUTRAL_TOKENS)
+        for widths in (tokens.lengths, np.minimum(tokens.lengths, _PASSAGE_TOKENS))
+    )
+    return (whole + worst) / 2 / _UNITS_PER_NAT
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

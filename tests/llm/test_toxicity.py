@@ -5,11 +5,14 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tabwright.llm.arrays import Ragged
 from tabwright.llm.kneser_ney import DISCOUNT, fit_class_models
 from tabwright.llm.queries import toxicity_scores
-from tabwright.llm.toxicity import fit_toxicity, score_toxicity
+from tabwright.llm.toxicity import fit_toxicity, highest_sums, score_toxicity
 from tabwright.llm.words import split_words, with_ends
 from tabwright.sources.tables import load_table
 from tests.llm.corpora import DOCUMENTS, by_id, documents, prose
@@ -60,6 +63,38 @@ def test_rare_expressions_get_the_shared_kneser_ney_estimate():
     assert models.probabilities(np.array([a]), np.array([b]))[0] == pytest.approx([expected] * 2)
 
 
+def test_a_word_that_only_one_text_harps_on_is_no_evidence():
+    texts = [remark(n, n % 2 == 0) for n in range(200)]
+    texts[0] = " weather ".join(VOCABULARY)
+    models = fit_class_models(tokens(*texts), np.arange(200) % 2 == 0)
+    words = tokens(f"weather {INSULTS[0]}").values[:2]
+    ordinary, toxic = models.probabilities(np.full(2, 12345, np.uint64), words).T
+    harped_on, insult = toxic / ordinary
+    assert harped_on < 1.1 and insult > 5
+
+
+@given(st.lists(st.lists(st.integers(-9, 9), min_size=1), max_size=5), st.integers(1, 6))
+def test_highest_sums_equal_those_of_all_windows(lists, width):
+    numbers = Ragged.of_lists(pa.array(lists, pa.list_(pa.int64())))
+    expected = [
+        max(sum(row[at : at + width]) for at in range(max(len(row) - width, 0) + 1))
+        for row in lists
+    ]
+    assert highest_sums(numbers, np.minimum(numbers.lengths, width)).tolist() == expected
+
+
+def test_an_outburst_is_found_anywhere_in_a_long_text(model):
+    calm, outburst = remark(970, False, 20_000), " ".join([remark(971, True, 120), *INSULTS * 4])
+    texts = [f"{outburst} {calm}", f"{calm} {outburst} {calm}", f"{calm} {outburst}", calm]
+    assert (model.score(pa.array(texts)) > 0.5).tolist() == [True, True, True, False]
+
+
+def test_a_score_does_not_depend_on_the_rest_of_the_batch(model):
+    texts = [remark(980, True, 5000), remark(981, False, 700), remark(982, False, 3)]
+    alone = [model.score(pa.array([text]))[0] for text in texts]
+    assert model.score(pa.array(texts)).tolist() == alone
+
+
 def test_new_texts_of_any_length_are_told_apart(spark, model):
     cases = [(seed, seed % 2 == 0, size) for seed in range(900, 910) for size in (45, 400, 30_000)]
     scored = score_toxicity(documents(spark, *(remark(*case) for case in cases)), model)
