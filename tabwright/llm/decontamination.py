@@ -3,7 +3,7 @@
 1. Every run of `min_match` tokens is a seed. A Bloom filter of the benchmark's seeds, whose size
    is bounded, lets one scan discard nearly all documents. It never discards a shared seed.
 2. The remaining seeds are joined with the benchmark's. Pairs whose shared seeds could not cover
-   enough of the item are dropped.
+   enough of the item are dropped. A much quoted seed or item is split over tasks.
 3. The other pairs are tiled, and the share of the item that lies under tiles decides.
 
 Tokens are lower-cased runs of letters and digits, so changed case or punctuation hides nothing.
@@ -23,7 +23,7 @@ from tabwright.llm.storage import settle
 from tabwright.llm.tiling import greedy_tiles
 from tabwright.llm.words import folded_words
 from tabwright.plans.sizing import measure
-from tabwright.plans.skew import attach
+from tabwright.plans.skew import attach, attach_many
 
 MIN_MATCH = 5
 THRESHOLD = 0.5
@@ -143,15 +143,15 @@ def find_contamination(
     schema = "key_id BIGINT, key_hash BIGINT, text STRING, seeds ARRAY<BIGINT>"
     suspects = settle(keyed(docs, "text").mapInArrow(screen, schema).distinct(), "suspects")
 
+    doc_seeds = suspects.select(*ROW_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
     candidates = (
-        suspects.select(*ROW_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(_telling_seeds(item_seeds, min_match, threshold), "seed")
+        attach_many(doc_seeds, measure(_telling_seeds(item_seeds, min_match, threshold)), ["seed"])
         .groupBy(*ROW_KEY, *_ITEM_KEY, "needed")
         .count()
         .where("count >= needed")
     )
     leaks = (
-        candidates.join(items, _ITEM_KEY)
+        attach(candidates, measure(items.drop("seeds")), _ITEM_KEY)
         .join(suspects.select(*ROW_KEY, "text"), ROW_KEY)
         .select(*ROW_KEY, "item_id", "item_text", "text")
         .mapInArrow(partial(_tiled, min_match=min_match), _TILED)

@@ -71,6 +71,13 @@ def test_reordered_and_restyled_passages_are_caught(spark):
     assert by_id(found, "contaminated") == [True, True, True, False, False]
 
 
+def test_an_item_that_a_third_of_all_documents_quote(spark, either_plan):
+    items = [prose(seed, 20) for seed in range(5)]
+    texts = [f"{prose(100 + n, 15)} {items[3] if n % 3 == 0 else ''}" for n in range(300)]
+    found = find_contamination(documents(spark, *texts), frame(spark, BENCHMARK, *enumerate(items)))
+    assert by_id(found, "leaks.item_id") == [[3], [], []] * 100
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     item = prose(1, 12)
     items = [(1, item, 0), (1, item, 1), (None, item, 0), (2, None, 0), (3, "", 0), (4, "a b", 0)]
