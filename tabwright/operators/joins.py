@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import as_column
 from tabwright.operators.filters import drop_nulls
-from tabwright.operators.ordering import running_place
+from tabwright.operators.ordering import sort_weighted
 from tabwright.plans.sizing import Measured, measure
-from tabwright.plans.skew import attach_many, balanced_join, gather_cells, salt, shuffle_partitions
+from tabwright.plans.skew import attach_many, balanced_join, gather_cells
 
 
 def bridge_join(
@@ -38,15 +38,10 @@ def left_join_chain(
     packed = gather_cells(base, children, [on])
     arrays = packed.columns[len(base.columns) :]
     size = math.prod((F.greatest(F.size(name), F.lit(1)) for name in arrays), start=F.lit(1.0))
-    sized = packed.withColumns({"_size": size, "_salt": salt(packed)})
-    sized, parts = measure(sized, total=F.sum("_size")), shuffle_partitions(base)
-    order = [as_column(order_by).asc_nulls_last(), "_salt"]
-    placed = running_place(sized, order, "_before", weight="_size", start=0).frame
-    part = (F.col("_before") * parts / (sized.figures["total"] or 1)).cast("int")
-    rows = placed.repartitionById(parts, part).sortWithinPartitions("_before")
+    rows = sort_weighted(packed, order_by, size)
     for name in arrays:
         rows = rows.select("*", F.inline_outer(name))
-    return rows.drop("_size", "_salt", "_before", *arrays)
+    return rows.drop(*arrays)
 
 
 def left_join_cast_keys(

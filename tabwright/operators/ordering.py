@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import ColumnOrName, as_column, as_columns
-from tabwright.plans.sizing import Measured, local_frame, measure
+from tabwright.plans.sizing import Measured, Observed, local_frame, measure
 from tabwright.plans.skew import attach, salt, shuffle_partitions
 from tabwright.plans.workspace import checkpoint, stage
 
 # `monotonically_increasing_id` holds a row's position in its partition in this many low bits.
 _POSITION_BITS = 33
 
+# With this many bare keys per row, a range is at most a quarter too heavy, sampling error aside.
+_KEYS_PER_ROW = 4
+
 
 def sort_rows(
     df: DataFrame, keys: Sequence[ColumnOrName], descending: bool | Sequence[bool] = False
@@ -31,6 +34,32 @@ def sort_rows(
     return df.withColumn("_salt", salt(df)).orderBy(*order, "_salt").drop("_salt")
 
 
+def sort_weighted(df: DataFrame, key: ColumnOrName, weight: Column) -> DataFrame:
+    """Sort by `key`, nulls last, into partitions of about equal total `weight`, which is positive.
+
+    Spark cuts ranges from a sample of rows. So a heavy row enters the shuffle together with bare
+    copies of its key, in proportion to its weight. On average these are just a few per row.
+    """
+    weighed = df.select(
+        as_column(key).alias("key"),
+        F.monotonically_increasing_id().alias("tie"),
+        weight.alias("weight"),
+        F.struct(*as_columns(df.columns)).alias("row"),
+    )
+    observed = Observed(weighed, unit=F.greatest(F.min("weight"), F.avg("weight") / _KEYS_PER_ROW))
+    stored = checkpoint(observed.frame)
+    copies = F.ceil(F.col("weight") / (observed.figures()["unit"] or 1)).cast("int")
+    order = [F.asc_nulls_last("key"), "tie"]
+    return (
+        stored.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select("key", "tie", F.when(F.col("copy") == 1, F.col("row")).alias("row"))
+        .repartitionByRange(shuffle_partitions(df), *order)
+        .sortWithinPartitions(*order)
+        # A plain filter would be pushed down, and drop the bare keys before they are sampled.
+        .select(F.inline(F.when(F.isnotnull("row"), F.array("row"))))
+    )
+
+
 def head_rows(df: DataFrame, n: int, order_by: Sequence[str], name: str = "place") -> DataFrame:
     """The first `n` rows in an order, nulls last, numbered from 1.
 

@@ -107,12 +107,15 @@ def gather_cells(base: DataFrame, others: Sequence[DataFrame], on: Sequence[str]
     tables = [base, *(other.where(_has_key(on)) for other in others)]
     splits, parts = plan_splits(tables, on, "left", max_cells=2**30), []
     names = [f"_rows_{axis}" for axis in range(len(tables))]
-    cell = as_columns(on) if splits is None else [*as_columns(on), "_cell", "_strides"]
+    cell = as_columns(on)
     for axis, table in enumerate(tables):
-        placed = table if splits is None else _place(table, splits, on, axis)
         row = F.struct(*as_columns(name for name in table.columns if name not in on))
-        parts.append(placed.select(*cell, row.alias(names[axis])))
+        origin = F.lit(axis).alias("_axis"), _row_hash(table).alias("_hash")
+        parts.append(table.select(*cell, *origin, row.alias(names[axis])))
     united = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
+    if splits is not None:
+        united = _place(united, splits, on, F.col("_axis"), F.xxhash64("_axis", "_hash"))
+        cell = [*cell, "_cell", "_strides"]
     # Lists do not shrink before a shuffle, so they are built after it, by all tasks.
     dealt = united.repartition(shuffle_partitions(base), *cell)
     cells = dealt.groupBy(*cell).agg(*(F.collect_list(name).alias(name) for name in names))
@@ -171,12 +174,18 @@ def _grid_strides(counts: Column, cells: Column, axes: int) -> Column:
     return F.aggregate(halvings, F.array_repeat(F.lit(1), axes + 1), halve_fullest)
 
 
-def _axis_length(axis: int) -> Column:
+def _axis_length(axis: int | Column) -> Column:
     strides = F.col("_strides")
     return F.coalesce((strides[axis + 1] / strides[axis]).cast("int"), F.lit(1))
 
 
-def _place(table: DataFrame, splits: DataFrame, on: list[str], axis: int) -> DataFrame:
+def _place(
+    table: DataFrame,
+    splits: DataFrame,
+    on: list[str],
+    axis: int | Column,
+    row_hash: Column | None = None,
+) -> DataFrame:
     """One copy of each row per grid cell that it belongs to. Ordinary keys have only cell 0.
 
     Hot rows take turns along their axis, so even equal ones part. They are sorted first, which
@@ -187,7 +196,7 @@ def _place(table: DataFrame, splits: DataFrame, on: list[str], axis: int) -> Dat
     copies = F.coalesce((F.element_at("_strides", -1) / length).cast("int"), F.lit(1))
     position = F.pmod("_turn", length).cast("int")
     cell = copy % stride + stride * (position + length * (copy / stride).cast("int"))
-    in_turn = F.xxhash64(*as_columns(on)), _row_hash(table)
+    in_turn = F.xxhash64(*as_columns(on)), _row_hash(table) if row_hash is None else row_hash
     return (
         table.join(F.broadcast(splits), same_key, "left")
         .sortWithinPartitions(*(F.when(stride.isNotNull(), part) for part in in_turn))

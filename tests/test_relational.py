@@ -91,6 +91,14 @@ def test_sorting_spreads_copies_of_one_row(spark):
         assert largest_partition_share(ordering.sort_rows(df, df.columns)) < 0.25
 
 
+def test_a_weighted_sort_keeps_every_row_and_evens_out_the_weight(spark):
+    df = spark.range(4000).selectExpr("nullif(id % 100, 99) AS k", "if(id % 100 = 0, 500, 1) AS w")
+    ordered = ordering.sort_weighted(df, "k", F.col("w"))
+    assert rows(ordered) == rows(df.orderBy(F.asc_nulls_last("k")))
+    assert largest_partition_share(ordered.select(F.explode(F.sequence(F.lit(1), "w")))) < 0.2
+    assert rows(ordering.sort_weighted(df.limit(0), "k", F.col("w"))) == []
+
+
 def test_surrogate_keys_are_gapless_and_follow_the_order(spark, either_plan):
     values = [*range(-500, 500), None]
     df = frame(spark, "v INT", *random.Random(0).sample(values, len(values)))
