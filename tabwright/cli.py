@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -102,6 +102,7 @@ JOBS: dict[str, Callable] = {
 
 _ARGUMENT_FORMS = {
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
@@ -133,9 +134,19 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     return parser
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all jobs, and of all queries under the command `query`."""
-    parser = argparse.ArgumentParser(prog="tabwright", description=sys.modules["tabwright"].__doc__)
+def _add_queries(commands, queries: Mapping[str, Callable]) -> None:
+    query = commands.add_parser("query", help="Run a query on a folder of Parquet or CSV tables.")
+    names = query.add_subparsers(required=True, metavar="NAME")
+    for name, function in queries.items():
+        command = _add_command(names, name, function)
+        command.add_argument("--null-text", help="what marks a missing value in CSV, such as NA")
+
+
+def build_parser(
+    package: str, jobs: Mapping[str, Callable], queries: Mapping[str, Callable] | None = None
+) -> argparse.ArgumentParser:
+    """The parser of a package's jobs, and of its queries under the command `query`."""
+    parser = argparse.ArgumentParser(prog=package, description=sys.modules[package].__doc__)
     parser.add_argument("--master", help="a Spark master, unless spark-submit names one")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark property"
@@ -144,13 +155,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--input-format", choices=["parquet", "csv"], help="default: told from each input"
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
-    query = commands.add_parser("query", help="Run a query on a folder of Parquet or CSV tables.")
-    queries = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in QUERIES.items():
-        command = _add_command(queries, name, function)
-        command.add_argument("--null-text", help="what marks a missing value in CSV, such as NA")
+    if queries:
+        _add_queries(commands, queries)
     return parser
 
 
@@ -178,9 +186,8 @@ def _deliver(result: object, save: str | None) -> None:
         print(json.dumps(result, indent=2))
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job or query, and return the exit status."""
-    options = build_parser().parse_args(argv)
+def run(options: argparse.Namespace) -> int:
+    """Run the command that a `build_parser` parser has read, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
     spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
@@ -192,3 +199,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job or query, and return the exit status."""
+    return run(build_parser("tabwright", JOBS, QUERIES).parse_args(argv))
